@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.execution import scratch_folder, share_out, small_table
-from tablesmith.functions import sql
 from tablesmith.models.trees import Node, TreeEnsemble
 from tablesmith.models.vectors import training_set
 from tablesmith.operators import metrics
@@ -22,16 +21,24 @@ from tablesmith.operators.batches import as_matrix, rows_as_lists
 from tablesmith.operators.cells import elements
 from tablesmith.operators.ranking import report_rank
 
+# Every task carries all trees since the last checkpoint in its lineage.
+TREES_PER_CHECKPOINT = 5
+
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a boosted model. MLlib has no penalty on leaves; their least size regularizes."""
+    """The settings of a boosted model.
+
+    MLlib has no penalty on leaves. It regularizes by their least size, in rows or as a share of all rows, and
+    by the least reduction of variance, ``min_gain``, for which a node is split.
+    """
 
-    rounds: int = 30
-    max_depth: int = 4
-    learning_rate: float = 0.2
+    rounds: int = 20
+    max_depth: int = 3
+    learning_rate: float = 0.4
     min_leaf_rows: int = 20
     min_leaf_share: float = 0.0
+    min_gain: float = 0.0
     row_share: float = 1.0
     seed: int = 42
 
@@ -48,8 +55,10 @@ class Boosting:
             "stepSize": self.learning_rate,
             "minInstancesPerNode": self.min_leaf_rows,
             "minWeightFractionPerNode": self.min_leaf_share,
+            "minInfoGain": self.min_gain,
             "subsamplingRate": self.row_share,
             "seed": self.seed,
+            "checkpointInterval": TREES_PER_CHECKPOINT,
         }
 
 
@@ -76,8 +85,8 @@ def fit_classifier(
     encoded: DataFrame, features: Sequence[str], *, key: str, label: str, settings: Boosting = Boosting()
 ) -> TreeEnsemble:
     """Fit boosted trees for a 0/1 label on gap-free numeric features."""
-    with training_set(encoded, key, features, {"label": f"double({sql.quote(label)})"}) as rows:
-        return as_ensemble(encoded.sparkSession, settings.classifier().fit(rows), features)
+    model = settings.classifier().fit(training_set(encoded, features, key=key, label=label))
+    return as_ensemble(encoded.sparkSession, model, features)
 
 
 def auc_by_tree(encoded: DataFrame, trees: TreeEnsemble, label: str) -> DataFrame:

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 
-from tablesmith.functions import sql
 from tablesmith.models.vectors import feature_vector, positive_probability, training_set
 
 
@@ -25,7 +24,7 @@ def forest_score(
 ) -> DataFrame:
     """Add ``score`` to ``rows``: the probability of label 1 by a forest fitted on the gap-free columns."""
     forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=min_leaf_rows, seed=seed)
-    with training_set(training, key, columns, {"label": f"double({sql.quote(label)})"}) as vectors:
-        # Declaring both classes keeps the probability of 1 defined even if no training row has that label.
-        model = forest.fit(vectors.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}}))
+    vectors = training_set(training, columns, key=key, label=label)
+    # Declaring both classes keeps the probability of 1 defined even if no training row has that label.
+    model = forest.fit(vectors.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}}))
     return positive_probability(model, rows.withColumn("features", feature_vector(columns)), "score").drop("features")

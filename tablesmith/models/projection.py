@@ -88,8 +88,7 @@ class Clusters:
 
     @classmethod
     def fit(cls, df: DataFrame, key: str, columns: Sequence[str], k: int, seed: int = 0) -> Clusters:
-        with training_set(df, key, columns, {}) as rows:
-            model = KMeans(k=k, seed=seed, maxIter=100).fit(rows)
+        model = KMeans(k=k, seed=seed, maxIter=100).fit(training_set(df, columns, key=key))
         return cls(tuple(columns), sorted(centre.tolist() for centre in model.clusterCenters()))
 
     @classmethod

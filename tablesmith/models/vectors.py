@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -30,20 +29,20 @@ def positive_probability(model, rows: DataFrame, name: str) -> DataFrame:
     return scored.select(*rows.columns, vector_to_array("_probabilities")[1].alias(name))
 
 
-@contextmanager
-def training_set(df: DataFrame, key: str, features: Sequence[str], extra: Mapping[str, str]) -> Iterator[DataFrame]:
-    """Cached rows of ``features`` and the ``extra`` expressions, for as long as the context lasts.
+def training_set(
+    df: DataFrame, features: Sequence[str], *, key: str, label: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Rows of ``features``, ``label`` and the ``keep`` columns, checkpointed for a learner's many passes.
 
     MLlib samples rows partition by partition. Laying them out by their key makes a fit independent of how
-    the input happened to be stored. The cache rests on a checkpoint, so a lost executor costs one re-read.
+    the input happened to be stored.
     """
+    extra = {column: sql.quote(column) for column in keep} | ({"label": f"double({sql.quote(label)})"} if label else {})
     rows = materialize(sql.select(df, {"_key": sql.quote(key), "_values": sql.double_array(features), **extra}))
     cells = rows.count() * len(features)
+    if not cells:
+        raise ValueError("There are no rows or no features to learn from.")
     busy_cores = min(df.sparkSession.sparkContext.defaultParallelism, cells // MIN_CELLS_PER_PARTITION)
     partitions = max(1, busy_cores, math.ceil(cells / MAX_CELLS_PER_PARTITION))
     laid_out = rows.repartition(partitions, "_key").sortWithinPartitions("_key")
-    vectors = materialize(laid_out.select(array_to_vector("_values").alias("features"), *extra)).persist()
-    try:
-        yield vectors
-    finally:
-        vectors.unpersist()
+    return materialize(laid_out.select(array_to_vector("_values").alias("features"), *extra))

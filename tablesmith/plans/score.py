@@ -12,6 +12,7 @@ from tablesmith.functions import sql
 from tablesmith.functions.values import finite
 from tablesmith.models.risk_model import RiskModel
 from tablesmith.operators.tables import drop_small_groups
+from tablesmith.roles import Roles
 from tablesmith.sources.csv_exports import CsvExports
 from tablesmith.sources.landed import read_landed
 from tablesmith.sources.outputs import OutputFolder
@@ -36,7 +37,9 @@ def predict_exports(spark: SparkSession, landing: str, model: str, output: str)
     ``typed`` and ``encoded``, and ``predictions`` as CSV.
     """
     folder, scorer = OutputFolder(spark, output), RiskModel.load(spark, model)
-    exports = CsvExports(read_landed(spark, landing), STAY_ROLES, required=scorer.features)
+    # The model's roles come first: an id that it uses as a number may well be written as ``25102.0``.
+    roles = Roles.from_pairs((STAY_ROLES.by_column | scorer.encoder.roles.by_column).items())
+    exports = CsvExports(read_landed(spark, landing), roles, required=scorer.features)
     typed = folder.write_tables(typed=exports.typed(), refused=exports.refused(), quarantine=exports.unsound())["typed"]
     encoded = folder.write_table("encoded", scorer.encode(typed.select(*exports.origin, KEY, *scorer.features)))
     predictions = materialize(scorer.predict(encoded).selectExpr(*exports.origin, KEY, _PREDICTION))
