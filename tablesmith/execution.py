@@ -46,11 +46,12 @@ def materialize(df: DataFrame) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Share a small file scan among all cores ahead of costly per-row work.
 
-    A scan that already has more splits than the cluster has cores is returned as it is, so large
-    inputs are never shuffled for this.
+    A scan with more splits than the cluster has cores, or with enough files to keep most of them busy, is
+    returned as it is. So large inputs are never shuffled for this.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    is_wide_enough = splits > cores or min(splits, len(scan.inputFiles())) > cores // 2
+    return scan if is_wide_enough else scan.repartition(cores)
 
 
 def share_out(df: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -50,6 +50,12 @@ def double_array(columns: Iterable[str]) -> str:
     return array(f"double({quote(column)})" for column in columns)
 
 
+def total(terms: Sequence[str]) -> str:
+    """The sum of the terms, bracketed in halves so that a long sum does not nest deeply."""
+    half = len(terms) // 2
+    return f"({total(terms[:half])} + {total(terms[half:])})" if half else terms[0]
+
+
 def select(df: DataFrame, expressions: Mapping[str, str], keep: Iterable[str] = ()) -> DataFrame:
     """The ``keep`` columns followed by one column per named expression."""
     return df.selectExpr(*map(quote, keep), *(f"{sql} AS {quote(name)}" for name, sql in expressions.items()))

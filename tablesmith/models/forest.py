@@ -24,7 +24,7 @@ def forest_score(
 ) -> DataFrame:
     """Add ``score`` to ``rows``: the probability of label 1 by a forest fitted on the gap-free columns."""
     forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=min_leaf_rows, seed=seed)
-    vectors = training_set(training, columns, key=key, label=label)
+    vectors = training_set(training, columns, key=key, label=label, trees_per_pass=n_trees)
     # Declaring both classes keeps the probability of 1 defined even if no training row has that label.
     model = forest.fit(vectors.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}}))
     return positive_probability(model, rows.withColumn("features", feature_vector(columns)), "score").drop("features")

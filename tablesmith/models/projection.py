@@ -13,16 +13,12 @@ from pyspark.sql import functions as F
 
 from tablesmith.execution import small_table
 from tablesmith.functions import sql
+from tablesmith.functions.values import is_finite
 from tablesmith.models.vectors import training_set
-from tablesmith.operators.batches import as_matrix, rows_as_lists, sum_over_batches
+from tablesmith.operators.batches import as_matrix, sum_over_batches
 from tablesmith.operators.moments import column_means
 
 
-def _centred(rows: pa.Array, means: np.ndarray) -> np.ndarray:
-    values = as_matrix(rows, len(means))
-    return np.where(np.isfinite(values), values - means, 0)
-
-
 @dataclass(frozen=True)
 class PrincipalComponents:
     """The unscaled columns' means and directions of greatest variance. A gap counts as the mean.
@@ -41,7 +37,8 @@ class PrincipalComponents:
         means = np.array(list(column_means(df, columns).values()))
 
         def scatter(batch: pa.RecordBatch) -> np.ndarray:
-            centred = _centred(batch["values"], means)
+            values = as_matrix(batch["values"], len(means))
+            centred = np.where(np.isfinite(values), values - means, 0)
             return centred.T @ centred
 
         rows = df.selectExpr(f"{sql.double_array(columns)} AS values")
@@ -67,16 +64,13 @@ class PrincipalComponents:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the projections ``pc1``, ``pc2`` and so on."""
-        means, directions = self.means, self.directions
-
-        @F.arrow_udf("array<double>")
-        def project(rows: pa.Array) -> pa.Array:
-            # A matrix product may round equal rows differently, depending on their place in the batch.
-            centred = _centred(rows, means)
-            return rows_as_lists(np.column_stack([(centred * direction).sum(axis=1) for direction in directions]))
-
-        projected = df.withColumn("_scores", project(F.expr(sql.double_array(self.columns))))
-        return sql.select(projected, {name: f"_scores[{at}]" for at, name in enumerate(self.names)}, keep=df.columns)
+        values = zip(map(sql.quote, self.columns), self.means)
+        centred = sql.array(f"if({is_finite(value)}, {value} - {sql.literal(mean)}, 0D)" for value, mean in values)
+        scores = {
+            name: sql.total([f"_centred[{at}] * {sql.literal(loading)}" for at, loading in enumerate(direction)])
+            for name, direction in zip(self.names, self.directions)
+        }
+        return sql.select(df.withColumn("_centred", F.expr(centred)), scores, keep=df.columns)
 
 
 @dataclass(frozen=True)

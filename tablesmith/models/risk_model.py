@@ -5,8 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablesmith.functions import sql
 from tablesmith.functions.values import logistic
 from tablesmith.models.boosting import Boosting, fit_classifier, keep_best_trees
 from tablesmith.models.trees import TABLE_SCHEMA, TreeEnsemble
@@ -40,7 +40,7 @@ def _read_deployed_encoder(spark: SparkSession, path: str) -> TableEncoder:
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Scores raw rows, typed or as text, in one projection; the same plan serves tables and streams."""
+    """Scores raw rows, typed or as text, without a shuffle; the same plan serves tables and streams."""
 
     encoder: TableEncoder
     trees: TreeEnsemble
@@ -96,7 +96,7 @@ class RiskModel:
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add ``margin`` and ``probability`` to encoded rows."""
-        return sql.assign(sql.assign(encoded, {"margin": self.trees.margin()}), {"probability": logistic("margin")})
+        return self.trees.with_margin(encoded).withColumn("probability", F.expr(logistic("margin")))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """:meth:`encode`, then :meth:`predict`."""

@@ -6,10 +6,12 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablesmith.execution import small_table
 from tablesmith.functions import sql
@@ -19,6 +21,9 @@ TABLE_SCHEMA = (
     " leaf_value: double, cover: long>>"
 )
 
+# Keeps the nesting of a sum of trees shallow, however many the model has.
+TREES_PER_PROJECTION = 100
+
 
 class Node(NamedTuple):
     """A row goes left if its feature is at most the threshold. ``cover`` counts the training rows here."""
@@ -104,6 +109,11 @@ class TreeEnsemble:
         """The model as it stood after that tree."""
         return replace(self, trees={no: nodes for no, nodes in self.trees.items() if no <= last_tree_no})
 
+    def without_unused_features(self) -> TreeEnsemble:
+        """The same model over only the features that it splits on, or over the first if there are none."""
+        used = tuple(feature for feature, thresholds in self.thresholds.items() if thresholds)
+        return replace(self, features=used or self.features[:1])
+
     @cached_property
     def leaves(self) -> list[Leaf]:
         positions = {feature: position for position, feature in enumerate(self.features)}
@@ -124,9 +134,18 @@ class TreeEnsemble:
         """SQL for the array of the leaves that an encoded row reaches, in boosting order."""
         return sql.array(_decision(nodes) for nodes in self.trees.values())
 
-    def margin(self) -> str:
-        """SQL for an encoded row's margin. A fold keeps the expression flat however many trees there are."""
-        return f"aggregate({self.leaf_values()}, 0D, (margin, leaf) -> margin + leaf)"
+    def with_margin(self, encoded: DataFrame) -> DataFrame:
+        """Add the ``margin`` of each encoded row, summed in boosting order.
+
+        Whole-stage code generation would put all trees into one method, too large for the JVM to compile.
+        The ``transform`` takes the projection out of it, and each tree becomes a small method of its own,
+        which runs about eight times faster. The ``explode`` keeps later filters from copying the trees.
+        """
+        scored = encoded.withColumn("margin", F.lit(0.0))
+        for trees in batched(self.trees.values(), TREES_PER_PROJECTION):
+            total = " + ".join(["transform(array(margin), so_far -> so_far)[0]", *map(_decision, trees)])
+            scored = scored.withColumn("margin", F.expr(total)).withColumn("margin", F.explode_outer(F.array("margin")))
+        return scored
 
     def fold_alike(self, encoded: DataFrame, aggregates: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
         """Aggregate the rows that no split tells apart, so that costly work is done once for all of them.

@@ -30,7 +30,13 @@ def positive_probability(model, rows: DataFrame, name: str) -> DataFrame:
 
 
 def training_set(
-    df: DataFrame, features: Sequence[str], *, key: str, label: str | None = None, keep: Sequence[str] = ()
+    df: DataFrame,
+    features: Sequence[str],
+    *,
+    key: str,
+    label: str | None = None,
+    keep: Sequence[str] = (),
+    trees_per_pass: int = 1,
 ) -> DataFrame:
     """Rows of ``features``, ``label`` and the ``keep`` columns, checkpointed for a learner's many passes.
 
@@ -42,7 +48,8 @@ def training_set(
     cells = rows.count() * len(features)
     if not cells:
         raise ValueError("There are no rows or no features to learn from.")
-    busy_cores = min(df.sparkSession.sparkContext.defaultParallelism, cells // MIN_CELLS_PER_PARTITION)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, cells * trees_per_pass // MIN_CELLS_PER_PARTITION)
     partitions = max(1, busy_cores, math.ceil(cells / MAX_CELLS_PER_PARTITION))
     laid_out = rows.repartition(partitions, "_key").sortWithinPartitions("_key")
     return materialize(laid_out.select(array_to_vector("_values").alias("features"), *extra))

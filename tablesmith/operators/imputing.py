@@ -5,17 +5,22 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.execution import materialize
+from tablesmith.execution import materialize, shuffle_partitions
 from tablesmith.functions import sql
 from tablesmith.functions.features import gap_marks
-from tablesmith.functions.values import is_finite
-from tablesmith.operators.cells import numeric_cells
+from tablesmith.functions.values import finite, is_finite
+from tablesmith.operators.batches import as_lists, as_matrix
+from tablesmith.operators.cells import elements
 from tablesmith.operators.joins import lookup
 from tablesmith.operators.quantiles import count_values, exact_quantiles
 
+SMALL_GROUP_ROWS = 20_000
+
 
 def _filled(fills: Mapping[str, str], mark_gaps: bool) -> dict[str, str]:
     filled = {
@@ -29,12 +34,39 @@ def fill_gaps(df: DataFrame, values: Mapping[str, float], mark_gaps: bool = Fals
     return sql.assign(df, _filled({column: sql.literal(value) for column, value in values.items()}, mark_gaps))
 
 
+def _small_group_medians(rows: DataFrame, group: str, width: int) -> DataFrame:
+    """The medians of groups that fit one task, from a single shuffle of their rows."""
+
+    def medians(own: pa.Table) -> pa.Table:
+        values = as_matrix(own["values"], width)
+        present = np.isfinite(values)
+        ordered, counts = np.sort(np.where(present, values, np.nan), axis=0), present.sum(axis=0)
+        below, above = np.take_along_axis(ordered, np.array([(counts - 1) // 2, counts // 2]), axis=0)
+        fills = as_lists(pa.array(below + (above - below) / 2, mask=counts == 0), [width])
+        return own.select([group]).slice(0, 1).append_column("fills", fills)
+
+    schema = rows.select(group).selectExpr("*", "array(double(null)) AS fills").schema
+    tasks = shuffle_partitions(rows.sparkSession)
+    return rows.repartition(tasks, group).groupBy(group).applyInArrow(medians, schema)
+
+
 def _with_overall(df: DataFrame, group: str) -> DataFrame:
     """Count each row towards its own group and towards the null group, which stands for all rows."""
     own = sql.quote(group)
     return df.withColumn(group, F.expr(f"explode(if({own} IS NULL, array({own}), array({own}, null)))"))
 
 
+def _pack_fills(cells: DataFrame, groups: DataFrame, width: int) -> DataFrame:
+    """Turn rows of ``position`` and ``fill`` into an array of ``fills``, also for the ``groups`` without any."""
+    by_position = "map_from_entries(collect_list(struct(position, fill)) FILTER (WHERE fill IS NOT NULL))"
+    return (
+        cells.unionByName(groups, allowMissingColumns=True)
+        .groupBy(*groups.columns)
+        .agg(F.expr(by_position).alias("fills"))
+        .withColumn("fills", F.expr(f"transform(sequence(0, {width - 1}), position -> fills[position])"))
+    )
+
+
 @dataclass(frozen=True)
 class GroupFill:
     """Fill values per group. They grow with the number of groups, so they stay a table.
@@ -47,28 +79,38 @@ class GroupFill:
 
     @classmethod
     def of_medians(cls, df: DataFrame, columns: Sequence[str], group: str) -> GroupFill:
-        """Exact medians; an even count gives the mean of the two middle values."""
+        """Exact medians; an even count gives the mean of the two middle values.
+
+        Groups of up to ``SMALL_GROUP_ROWS`` rows are sorted in one task each. The larger ones, and the table
+        as a whole, go through counts of their distinct values.
+        """
+        sizes = materialize(df.dropna(subset=[group]).groupBy(group).count())
+        large = sizes.where(F.col("count") > SMALL_GROUP_ROWS).select(group)
+        rows = sql.select(df, {"values": sql.double_array(columns)}, keep=[group])
+        rows = lookup(rows, large.withColumn("large_group", F.col(group)), [group])
+        in_small_groups = rows.where(F.col(group).isNotNull() & F.col("large_group").isNull()).drop("large_group")
+
         by = [group, "position"]
-        counts = _with_overall(count_values(numeric_cells(df, columns, [group]), by), group)
+        values = elements(rows.select(F.col("large_group").alias(group), "values"), "values", [group])
+        counts = _with_overall(count_values(values.where(is_finite("value")), by), group)
         counts = counts.groupBy(*by, "value").agg(F.sum("n").alias("n"))
-        return cls._from_cells(df, exact_quantiles(counts, by, {"fill": 0.5}), columns, group)
+        by_counts = _pack_fills(exact_quantiles(counts, by, {"fill": 0.5}), large, len(columns))
+        return cls._from_arrays(by_counts.unionByName(_small_group_medians(in_small_groups, group, len(columns))), columns)
 
     @classmethod
     def of_means(cls, df: DataFrame, columns: Sequence[str], group: str) -> GroupFill:
         """Means over each group's values."""
-        by = [group, "position"]
-        sums = numeric_cells(df, columns, [group]).groupBy(*by).agg(F.expr("sum(value) AS s"), F.expr("count(*) AS n"))
-        means = _with_overall(sums, group).groupBy(*by).agg(F.expr("sum(s) / sum(n) AS fill"))
-        return cls._from_cells(df, means, columns, group)
+        by, value = [group, "position"], F.expr(finite("value"))
+        sums = elements(df, sql.double_array(columns), [group]).groupBy(*by)
+        sums = sums.agg(F.sum(value).alias("total"), F.count(value).alias("n"))
+        means = _with_overall(sums, group).groupBy(*by).agg(F.expr("try_divide(sum(total), sum(n))").alias("fill"))
+        in_order = F.expr("sort_array(collect_list(struct(position, fill))).fill")
+        return cls._from_arrays(means.groupBy(group).agg(in_order.alias("fills")), columns)
 
     @classmethod
-    def _from_cells(cls, df: DataFrame, fills: DataFrame, columns: Sequence[str], group: str) -> GroupFill:
-        # Groups without any value must be on record too: they are known, so they get no overall values.
-        entries = fills.unionByName(df.select(group).distinct(), allowMissingColumns=True)
-        by_position = "map_from_entries(collect_list(struct(position, fill)) FILTER (WHERE fill IS NOT NULL))"
-        known = entries.groupBy(group).agg(F.expr(by_position).alias("fills"))
-        wide = {column: f"fills[{position}]" for position, column in enumerate(columns)}
-        return cls(materialize(sql.select(known, wide, keep=[group])))
+    def _from_arrays(cls, fills: DataFrame, columns: Sequence[str]) -> GroupFill:
+        named = {column: f"fills[{position}]" for position, column in enumerate(columns)}
+        return cls(sql.select(materialize(fills), named, keep=fills.columns[:1]))
 
     def transform(self, df: DataFrame, fall_back: bool = False) -> DataFrame:
         """Fill gaps from the row's group and add ``<measure>_na`` columns.

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.execution import run_together, spread
+from tablesmith.execution import materialize, run_together, spread
+from tablesmith.functions import sql
 from tablesmith.functions.values import as_integer
 from tablesmith.operators.draws import mark_sample, stratified_split
 from tablesmith.operators.encoding import TableEncoder
@@ -51,7 +52,7 @@ def split_stays(
     stored, _ = run_together(
         spark,
         [
-            lambda: folder.write_table("split", split_by_hospital(stays, seed), partition_by=["split"]),
+            lambda: folder.write_table("split", split_by_hospital(spread(stays), seed), partition_by=["split"]),
             lambda: folder.write_json("split_report", small_group_report(stays, HOSPITAL, MIN_HOSPITAL_STAYS)),
         ],
     )
@@ -110,8 +111,11 @@ def draw_samples(spark: SparkSession, source: str, output: str, *, size: int = 1
     Writes ``overall_sample`` and ``hospital_sample`` with all columns.
     """
     stays = read_table(spark, source)
-    marked = mark_sample(stays, KEY, size, name="in_overall_sample", seed=seed)
+    marked = mark_sample(spread(stays), KEY, size, name="in_overall_sample", seed=seed)
     marked = mark_sample(marked, KEY, size, group=HOSPITAL, name="in_hospital_sample", seed=seed)
-    samples = {name: marked.where(f"in_{name}").drop(*marked.columns[-2:]) for name in ("overall_sample", "hospital_sample")}
-    OutputFolder(spark, output).write_tables(**samples)
+    drawn = materialize(marked.where("in_overall_sample OR in_hospital_sample"))
+    OutputFolder(spark, output).write_tables(
+        overall_sample=sql.select(drawn.where("in_overall_sample"), {}, keep=stays.columns),
+        hospital_sample=sql.select(drawn.where("in_hospital_sample"), {}, keep=stays.columns),
+    )
     return marked

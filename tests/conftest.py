@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tablesmith.operators import joins
 from tablesmith.session import local_session
 from tests.data import DataFolder
 from tests.odd_rows import write_with_odd_rows
@@ -41,3 +42,10 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def nothing_fits(monkeypatch, many_partitions):
+    """Send every lookup down the salted shuffle join that tables too large to broadcast take."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 5)

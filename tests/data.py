@@ -1,6 +1,8 @@
 """Reading the test tables without Spark, and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
@@ -73,6 +75,12 @@ def frame(df, *order: str) -> pd.DataFrame:
     return df.toArrow().to_pandas(integer_object_nulls=True).sort_values(list(order), ignore_index=True)
 
 
+def plan_of(df) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def _plain(value):
     if isinstance(value, (list, tuple, np.ndarray)):
         return tuple(map(_plain, value))

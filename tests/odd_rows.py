@@ -14,13 +14,13 @@ import pyarrow.parquet as pq
 from tablesmith.stays import CATEGORIES, FLAGS, HOSPITAL, KEY, MEASURES, MODEL_FEATURES, OUTCOME
 
 ODD_NUMBERS = [math.inf, -math.inf, math.nan, -0.0, 0.0, None]
-ODD_TEXTS = ["", " ", "UNK", "nan", "NA", "it's", "back\\slash", "${env:HOME}", "two words", "\U0001f600", "￮", None]
-ODD_FIELDS = [" 1 ", "+1", "1.", ".5", "1e0", "-0", "1d", "0x1p3", "1e999", "Infinity", "1\n", "\t1", "١", "1_0", " "]
+ODD_TEXTS = ["", " ", "UNK", "nan", "NA", "it's", "back\\slash", "${env:HOME}", "two words", "\U0001f600", "\uffee", None]
+ODD_FIELDS = [" 1 ", "+1", "1.", ".5", "1e0", "-0", "1d", "0x1p3", "1e999", "Infinity", "1\n", "\t1", "\u0661", "1_0", " "]
 NOON = datetime(2024, 4, 1, 12, tzinfo=UTC)
 
 _FORM = ",".join([KEY, *MODEL_FEATURES])
 ODD_EXPORTS = [
-    f'﻿{_FORM},gender,age\r\n1,70,1.0,0,3,6,95,25102,"F, ""x""\r\ny",1\r\n\r\n2,>89,yes,,NA,nan,null,2.5,5" tall,2',
+    f'\ufeff{_FORM},gender,age\r\n1,70,1.0,0,3,6,95,25102,"F, ""x""\r\ny",1\r\n\r\n2,>89,yes,,NA,nan,null,2.5,5" tall,2',
     f"\n\n{_FORM}\n+3,1,1,1,1,1,1,1\n 4 ,1,1,1,1,1,1,1\n5.0,1,1,1,1,1,1,1\n9223372036854775808,1,1,1,1,1,1,1\n6,1\n",
     f"{_FORM}\n1,20,0,0,5,6,99,25102\n1,95,1,0,1,1,50,25102\n1,20,0,0,5,6,99,25102,extra\n",
     f"{_FORM}\n" + "\n".join(f"{10 + no}" + f',"{field}"' * 7 for no, field in enumerate(ODD_FIELDS)),
@@ -56,7 +56,7 @@ ODD_LISTINGS = [
     _listing([_TEAM]) + " trailing",
     _listing([_TEAM]) + "]",
     _listing([_TEAM]) + "," + _listing(),
-    "﻿" + _listing(),
+    "\ufeff" + _listing(),
     "{'result': {}}",
     '{"result": {"teams": [NaN]}}',
     '{"result": [], "success": false, "error": {"code": 1}}',

@@ -39,7 +39,7 @@ def flag(value) -> str:
 
 
 def lines(body) -> list[list[str]]:
-    return [line for line in csv.reader(io.StringIO((body or "").removeprefix("﻿"), newline="")) if line]
+    return [line for line in csv.reader(io.StringIO((body or "").removeprefix("\ufeff"), newline="")) if line]
 
 
 def sound_records(body, required=()) -> list[dict]:
