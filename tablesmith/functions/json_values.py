@@ -19,6 +19,11 @@ def is_object(variant: str, path: str = "$") -> str:
     return f"({field(variant, path, 'struct<probe:int>')} IS NOT NULL)"
 
 
+def array_length(variant: str, path: str) -> str:
+    """The length of the array at the path, or null if there is none. Its elements are not copied."""
+    return f"array_size({field(variant, path, 'array<struct<probe:int>>')})"
+
+
 def parse_object(text: str) -> str:
     """The variant of a text that is exactly one valid JSON object, else null.
 

@@ -18,7 +18,11 @@ def _observed(rows: DataFrame, model: RiskModel, bins: Bins, label: str) -> Data
     means = (
         elements(model.score(binned), "bins", [label, "probability"], names="position, bin")
         .groupBy("position", "bin")
-        .agg(F.count("*").alias("n_rows"), F.avg(label).alias("mean_target"), F.avg("probability").alias("mean_prediction"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg(label).alias("mean_target"),
+            F.avg("probability").alias("mean_prediction"),
+        )
     )
     return name_positions(means, features)
 

@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablesmith.execution import small_table
 from tablesmith.functions import sql
@@ -50,7 +49,8 @@ class PrincipalComponents:
     @classmethod
     def from_table(cls, table: DataFrame) -> PrincipalComponents:
         """Load a stored :meth:`to_table`."""
-        _, columns, means, loadings = zip(*sorted(table.select("position", "column_name", "mean", "loadings").collect()))
+        rows = sorted(table.select("position", "column_name", "mean", "loadings").collect())
+        _, columns, means, loadings = zip(*rows)
         return cls(columns, np.array(means), np.array(loadings).T)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -65,12 +65,12 @@ class PrincipalComponents:
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the projections ``pc1``, ``pc2`` and so on."""
         values = zip(map(sql.quote, self.columns), self.means)
-        centred = sql.array(f"if({is_finite(value)}, {value} - {sql.literal(mean)}, 0D)" for value, mean in values)
+        centred = [f"if({is_finite(value)}, {value} - {sql.literal(mean)}, 0D)" for value, mean in values]
         scores = {
-            name: sql.total([f"_centred[{at}] * {sql.literal(loading)}" for at, loading in enumerate(direction)])
+            name: sql.total([f"{value} * {sql.literal(loading)}" for value, loading in zip(centred, direction)])
             for name, direction in zip(self.names, self.directions)
         }
-        return sql.select(df.withColumn("_centred", F.expr(centred)), scores, keep=df.columns)
+        return sql.assign(df, scores)
 
 
 @dataclass(frozen=True)

@@ -65,8 +65,9 @@ def _leaves(nodes: Sequence[Node], positions: dict[str, int]) -> Iterator[Leaf]:
         feature, left, right = positions[node.feature], nodes[node.left_child], nodes[node.right_child]
         # No value is at most NaN, not even minus infinity, so NaN stands for "no lower end".
         lower, upper, share = box.get(feature, (math.nan, math.inf, 1.0))
-        pending.append((left, box | {feature: (lower, min(upper, node.threshold), share * left.cover / node.cover)}))
-        pending.append((right, box | {feature: (np.fmax(lower, node.threshold), upper, share * right.cover / node.cover)}))
+        sides = [(left, lower, min(upper, node.threshold)), (right, np.fmax(lower, node.threshold), upper)]
+        for child, *interval in sides:
+            pending.append((child, box | {feature: (*interval, share * child.cover / node.cover)}))
 
 
 def _decision(nodes: Sequence[Node], position: int = 0) -> str:
@@ -156,5 +157,6 @@ class TreeEnsemble:
         snapped = {}
         for feature, thresholds in self.thresholds.items():
             edges = map(sql.literal, [*thresholds, math.inf])
-            snapped[feature] = f"CASE {' '.join(f'WHEN {sql.quote(feature)} <= {edge} THEN {edge}' for edge in edges)} END"
+            branches = " ".join(f"WHEN {sql.quote(feature)} <= {edge} THEN {edge}" for edge in edges)
+            snapped[feature] = f"CASE {branches} END"
         return sql.assign(encoded, snapped).groupBy(*by, *self.features).agg(*aggregates)

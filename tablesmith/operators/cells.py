@@ -30,11 +30,10 @@ def elements(df: DataFrame, array: str, keep: Iterable[str] = (), names: str = "
 
 def tagged_ids(df: DataFrame, arrays: Mapping[str, str], names: tuple[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """For each row, the distinct non-null ids of each named array, as the two columns ``names``: tag and id."""
-    tagged = ", ".join(
-        f"transform(array_distinct(array_compact(coalesce({ids}, array()))), id -> struct({sql.literal(tag)} AS tag, id))"
-        for tag, ids in arrays.items()
-    )
-    return sql.select(elements(df, f"concat({tagged})", keep), dict(zip(names, ["value.tag", "value.id"])), keep)
+    distinct = {tag: f"array_distinct(array_compact(coalesce({ids}, array())))" for tag, ids in arrays.items()}
+    tagged = (f"transform({ids}, id -> struct({sql.literal(tag)} AS tag, id))" for tag, ids in distinct.items())
+    listed = elements(df, f"concat({', '.join(tagged)})", keep)
+    return sql.select(listed, dict(zip(names, ["value.tag", "value.id"])), keep)
 
 
 def cells(df: DataFrame, expressions: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:

@@ -26,7 +26,7 @@ STRONG_SCORE = 1000.0
 _STANDING = "struct(first.team_rank IS NULL AS unranked, first.team_rank AS team_rank, team_id)"
 
 
-def _games(episodes: DataFrame) -> DataFrame:
+def games_by_team(episodes: DataFrame) -> DataFrame:
     """One row per episode and team in it, however many seats the team fills."""
     teams = F.explode(F.array_distinct(F.array_compact("agents.team_id")))
     return episodes.select("*", teams.alias("team_id")).drop("agents")
@@ -36,7 +36,7 @@ def _offers(episodes: DataFrame, teams: DataFrame, held: DataFrame, score_floor:
     """Each strong episode that is not held, once for the ``standing`` of every listed team in it."""
     wanted = episodes.where(F.col("mean_score") > score_floor).join(held, "episode_id", "left_anti")
     standings = teams.selectExpr("team_id", f"{_STANDING} AS standing")
-    games = _games(wanted.select("episode_id", "mean_score", "agents"))
+    games = games_by_team(wanted.select("episode_id", "mean_score", "agents"))
     return lookup(games, standings, ["team_id"], "inner").select("standing", "mean_score", "episode_id")
 
 
@@ -92,7 +92,7 @@ def library_coverage(episodes: DataFrame, held: DataFrame, score_floor: float) -
     strong = F.col("mean_score") > score_floor
     remaining = strong & F.col("is_held").isNull()
     return (
-        _games(marked)
+        games_by_team(marked)
         .groupBy("team_id")
         .agg(
             F.count("*").alias("n_games"),

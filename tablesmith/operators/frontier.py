@@ -22,7 +22,7 @@ from tablesmith.sources.crawl_files import held_episodes, with_name_parts
 from tablesmith.sources.listings import mean_score
 
 STATE_SCHEMA = "entry_id long, entry_kind string, priority double"
-QUEUE_COLUMNS = ("entry_kind", "entry_id", "priority", "place")
+QUEUE_SCHEMA = "entry_kind string, entry_id long, priority double, place long"
 
 
 @dataclass(frozen=True)
@@ -45,16 +45,17 @@ def _ledger(entries: DataFrame) -> DataFrame:
     return sql.select(entries.where("entry_id IS NOT NULL"), sightings, keep=["entry_kind", "entry_id", "done"])
 
 
-def _undated(entries: DataFrame) -> DataFrame:
-    return entries.selectExpr("*", "timestamp(null) AS saved_at", "bigint(null) AS file_id", "if(done, null, 0) AS position")
-
-
 def ledger_of_state(state: DataFrame) -> DataFrame:
     """Ledger rows of a stored state. An entry of kind 'fetched' is an episode that is done."""
-    entries = state.where("entry_kind IN ('team', 'episode', 'fetched')").selectExpr(
-        "if(entry_kind = 'team', 'team', 'episode') AS entry_kind", "entry_id", "priority", "entry_kind = 'fetched' AS done"
-    )
-    return _ledger(_undated(entries))
+    entries = {
+        "entry_kind": "if(entry_kind = 'team', 'team', 'episode')",
+        "done": "entry_kind = 'fetched'",
+        "position": "if(entry_kind = 'fetched', null, 0)",
+        "saved_at": "timestamp(null)",
+        "file_id": "bigint(null)",
+    }
+    known = state.where("entry_kind IN ('team', 'episode', 'fetched')")
+    return _ledger(sql.select(known, entries, keep=["entry_id", "priority"]))
 
 
 def ledger_of_replays(replay_files: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def crawl_state(ledger: DataFrame, keep_visited_teams: bool = False) -> DataFram
 
 def work_queues(state: DataFrame, rules: QueueRules) -> DataFrame:
     """The episodes to fetch, highest score first, and the teams, best rank first; ties go to the smaller id."""
-    entries = state.select(*QUEUE_COLUMNS[:-1]).withColumn("priority", F.expr(finite("priority")))
+    entries = sql.select(state, {"priority": finite("priority")}, keep=["entry_kind", "entry_id"])
     is_episode = (F.col("entry_kind") == "episode") & (F.col("priority") >= rules.min_score)
     is_team = (F.col("entry_kind") == "team") & (F.col("priority") <= rules.max_rank)
     order = [F.expr("if(entry_kind = 'team', priority, -priority)"), "entry_id"]
@@ -122,5 +123,5 @@ def work_queues(state: DataFrame, rules: QueueRules) -> DataFrame:
         queues = episodes.unionByName(with_place(entries.where(is_team), order))
     if rules.fallback_team is not None and entries.where(is_team).isEmpty():
         fallback = [("team", rules.fallback_team, None, 1)]
-        return queues.unionByName(small_table(state.sparkSession, fallback, queues.schema.toNullable().toDDL()))
+        return queues.unionByName(small_table(state.sparkSession, fallback, QUEUE_SCHEMA))
     return queues

@@ -18,6 +18,7 @@ from tablesmith.operators.batches import as_lists, as_matrix
 from tablesmith.operators.cells import elements
 from tablesmith.operators.joins import lookup
 from tablesmith.operators.quantiles import count_values, exact_quantiles
+from tablesmith.operators.tables import require_columns
 
 SMALL_GROUP_ROWS = 20_000
 
@@ -95,7 +96,8 @@ class GroupFill:
         counts = _with_overall(count_values(values.where(is_finite("value")), by), group)
         counts = counts.groupBy(*by, "value").agg(F.sum("n").alias("n"))
         by_counts = _pack_fills(exact_quantiles(counts, by, {"fill": 0.5}), large, len(columns))
-        return cls._from_arrays(by_counts.unionByName(_small_group_medians(in_small_groups, group, len(columns))), columns)
+        by_sorting = _small_group_medians(in_small_groups, group, len(columns))
+        return cls._from_arrays(by_counts.unionByName(by_sorting), columns)
 
     @classmethod
     def of_means(cls, df: DataFrame, columns: Sequence[str], group: str) -> GroupFill:
@@ -118,6 +120,7 @@ class GroupFill:
         Rows of a null or unseen group take the overall values. Where a known group has no value the gap
         stays null, unless ``fall_back`` lets the overall value stand in there too.
         """
+        require_columns(df, self.table.columns, "columns to fill")
         group, *columns = self.table.columns
         packed = sql.select(self.table, {"_fills": sql.column_array(columns)}, keep=[group])
         overall_row = packed.where(F.col(group).isNull()).first()

@@ -97,7 +97,7 @@ def class_report(confusions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def nest_class_report(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fold the four lines of a :func:`class_report` into one row that is written as a nested document."""
-    line = "named_struct('precision', precision_score, 'recall', recall_score, 'f1-score', f1_score, 'support', support)"
+    line = "struct(precision_score AS precision, recall_score AS recall, f1_score AS `f1-score`, support)"
     nested = F.expr(f"map_from_entries(sort_array(collect_list(struct(label, {line}))))")
     return report.groupBy(*by, "accuracy").agg(nested.alias("classification_report"))
 

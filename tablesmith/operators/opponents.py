@@ -35,27 +35,33 @@ def seats(games: DataFrame, teams: str) -> DataFrame:
     return materialize(described.select(F.explode("teams").alias("team_id"), "mates", "crowd"))
 
 
+def _crowded(seated: DataFrame) -> DataFrame:
+    return seated.where("crowd IS NOT NULL").select("team_id", "crowd")
+
+
 def count_opponents(seated: DataFrame) -> DataFrame:
     """Each team's number of distinct opponents.
 
-    Teams that sat in the same large line-ups have met the same teams there, so that number is counted
-    once per such set. To it each team adds the mates that none of its large line-ups has.
+    Teams that sat in the same large line-ups form a *circle* and have met the same teams there, so those are
+    found once per circle. To them each team adds the mates that its circle has not met.
     """
     met = seated.select("team_id", F.explode("mates").alias("mate")).distinct()
-    crowded = seated.where("crowd IS NOT NULL").select("team_id", "crowd")
+    crowded = _crowded(seated)
     if crowded.isEmpty():
         return met.groupBy("team_id").agg((F.count("*") - 1).alias("n_opponents"))
 
-    memberships = materialize(crowded.groupBy("team_id").agg(F.sort_array(F.collect_list("crowd")).alias("crowds")))
-    circle = F.sha2(F.to_json("crowds"), 256).alias("circle")
-    circles = memberships.select(circle, "crowds").distinct().select("circle", F.explode("crowds").alias("crowd"))
-    sizes = circles.join(crowded, "crowd").groupBy("circle").agg(F.count_distinct("team_id").alias("n"))
-    in_crowds = lookup(memberships.select("team_id", circle), sizes, ["circle"]).select("team_id", "n")
+    # A 128-bit digest of the set of line-ups, which needs neither an order nor the set in memory.
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "crowd")).alias(half) for half in ("high", "low")))
+    circles = materialize(crowded.groupBy("team_id").agg(digest.alias("circle")))
+    delegates = circles.groupBy("circle").agg(F.min("team_id").alias("team_id"))
+    lineups = lookup(crowded, delegates, ["team_id"], "inner").select("circle", "crowd")
+    met_in_crowds = lookup(crowded.toDF("mate", "crowd"), lineups, ["crowd"], "inner").select("circle", "mate")
+    met_in_crowds = materialize(met_in_crowds.distinct())
 
-    met = lookup(met, memberships, ["team_id"])
-    met = lookup(met, memberships.toDF("mate", "crowds_of_mate"), ["mate"])
-    elsewhere = met.selectExpr("team_id", "if(arrays_overlap(crowds, crowds_of_mate), 0L, 1L) AS n")
-    return in_crowds.unionByName(elsewhere).groupBy("team_id").agg((F.sum("n") - 1).alias("n_opponents"))
+    in_crowds = lookup(circles, met_in_crowds.groupBy("circle").count(), ["circle"]).select("team_id", "count")
+    elsewhere = lookup(lookup(met, circles, ["team_id"]), met_in_crowds, ["circle", "mate"], "left_anti")
+    counts = in_crowds.unionByName(elsewhere.groupBy("team_id").count())
+    return counts.groupBy("team_id").agg((F.sum("count") - 1).alias("n_opponents"))
 
 
 def hops_from(seated: DataFrame, start: DataFrame) -> DataFrame:
@@ -63,7 +69,7 @@ def hops_from(seated: DataFrame, start: DataFrame) -> DataFrame:
 
     A breadth-first search that goes on until it finds no new team. Every step is checkpointed.
     """
-    crowded = seated.where("crowd IS NOT NULL").select("team_id", "crowd")
+    crowded = _crowded(seated)
     has_crowds = not crowded.isEmpty()
     levels, folded, hops = [materialize(start.select("team_id", F.lit(0).alias("hops")))], [], 0
     while size := levels[-1].count():

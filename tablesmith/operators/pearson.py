@@ -89,7 +89,10 @@ def pearson(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     pooled = (
         parts.selectExpr("*", *steps)
         .groupBy("a", "b")
-        .agg(F.expr("bigint(sum(n)) AS n_rows"), F.expr(f"try_divide(sum(products + n * step_a * step_b), {spread}) AS r"))
+        .agg(
+            F.sum("n").cast("long").alias("n_rows"),
+            F.expr(f"try_divide(sum(products + n * step_a * step_b), {spread})").alias("r"),
+        )
     )
     every = [(a, b, columns[a], columns[b]) for a, b in combinations(range(len(columns)), 2)]
     return (

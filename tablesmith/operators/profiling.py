@@ -71,12 +71,9 @@ def cross_cardinalities(
 
     Every cell is hashed once, all gaps of a column alike, and each cross feeds a HyperLogLog sketch.
     """
-    dtypes = dict(df.dtypes)
-    hashes = {
-        # Adding zero turns -0.0 into 0.0.
-        column: f"xxhash64({finite(sql.quote(column)) + ' + 0D' if dtypes[column] == 'double' else sql.quote(column)})"
-        for column in columns
-    }
+    # Adding zero turns -0.0 into 0.0.
+    numbers = {column: f"{finite(sql.quote(column))} + 0D" for column, dtype in df.dtypes if dtype == "double"}
+    hashes = {column: f"xxhash64({numbers.get(column, sql.quote(column))})" for column in columns}
     members = [combination for size in sizes for combination in combinations(columns, size)]
     cross_hashes = (f"xxhash64({', '.join(map(sql.quote, combination))})" for combination in members)
     estimates = (

@@ -40,7 +40,8 @@ def _correlation(products: float, squares_a: float, squares_b: float) -> float |
 def _rank_table(counts: DataFrame, populations: Sequence[str]) -> DataFrame:
     """For each column ``position`` and ``value``, a ``payload`` with its rank in each counted population."""
     totals = running_totals(counts, ["position"], ["value"], populations)
-    return materialize(sql.select(totals, {"payload": sql.array(map(_centred_rank, populations))}, ["position", "value"]))
+    ranks = sql.array(map(_centred_rank, populations))
+    return materialize(sql.select(totals, {"payload": ranks}, keep=["position", "value"]))
 
 
 def _collect_small_columns(ranks: DataFrame, width: int) -> tuple[dict, list[int]]:

@@ -11,10 +11,19 @@ from tablesmith.operators import frontier
 from tablesmith.operators.downloads import STRONG_SCORE, plan_by_owner, plan_in_turns
 from tablesmith.operators.ranking import with_place
 from tablesmith.operators.tables import stack, union_all
-from tablesmith.sources import listings as listing_source
 from tablesmith.sources.crawl_files import catalog, held_episodes
 from tablesmith.sources.landed import read_landed
-from tablesmith.sources.listings import read_listings
+from tablesmith.sources.listings import (
+    agent_rows,
+    episode_rows,
+    latest_episodes,
+    mean_score,
+    parse_once,
+    read_listings,
+    rejected,
+    team_rows,
+    team_versions,
+)
 from tablesmith.sources.outputs import OutputFolder
 from tablesmith.sources.tables import read_table
 
@@ -30,22 +39,20 @@ def catalog_files(spark: SparkSession, listings: str, replays: str, output: str)
 
 def triage_responses(spark: SparkSession, listings: str, output: str) -> DataFrame:
     """Classify every answer. Writes ``triage``, and ``quarantine`` with the bodies of all but the good ones."""
-    classified = listing_source.triage(read_listings(spark, listings))
-    classified = materialize(classified.withColumn("body", F.when(F.col("status") != "good", F.col("body"))))
-    folder = OutputFolder(spark, output)
-    return folder.write_tables(triage=classified.drop("body"), quarantine=classified.where("status != 'good'"))["triage"]
+    parsed = parse_once(read_listings(spark, listings), "n_teams", "n_episodes")
+    return OutputFolder(spark, output).write_tables(triage=parsed.drop("body"), quarantine=rejected(parsed))["triage"]
 
 
 def ingest_listings(spark: SparkSession, listings: str, output: str) -> DataFrame:
-    """Flatten the good listings. Writes ``agents``, ``episodes`` and ``teams``, and all other files to ``rejects``."""
-    parsed = read_listings(spark, listings)
-    episodes = materialize(listing_source.episode_rows(parsed))
-    summary = {"n_agents": "size(agents)", "mean_score": listing_source.mean_score("agents")}
+    """Flatten the good listings. Writes ``agents``, ``episodes`` and ``teams``, and other files to ``rejects``."""
+    parsed = parse_once(read_listings(spark, listings), "teams", "episodes")
+    episodes = episode_rows(parsed)
+    summary = {"n_agents": "size(agents)", "mean_score": mean_score("agents")}
     return OutputFolder(spark, output).write_tables(
-        agents=listing_source.agent_rows(episodes),
+        agents=agent_rows(episodes),
         episodes=sql.assign(episodes, summary).drop("agents"),
-        teams=listing_source.team_rows(parsed),
-        rejects=listing_source.rejected(parsed),
+        teams=team_rows(parsed),
+        rejects=rejected(parsed),
     )["agents"]
 
 
@@ -65,14 +72,15 @@ def merge_state(
     """
     if keep_priority not in _PRIORITY_COLUMNS:
         raise ValueError(f"keep_priority must be one of: {', '.join(_PRIORITY_COLUMNS)}")
-    folder, parsed = OutputFolder(spark, output), read_listings(spark, listings)
+    folder, parsed = OutputFolder(spark, output), parse_once(read_listings(spark, listings), "teams", "episodes")
     rows = [frontier.ledger_of_listings(parsed), frontier.ledger_of_replays(read_landed(spark, replays))]
-    if stored := folder.path("state") if folder.versions("state") else initial_state:
+    stored = folder.path("state") if folder.versions("state") else initial_state
+    if stored:
         rows.append(frontier.ledger_of_state(read_table(spark, stored)))
     state = materialize(frontier.crawl_state(frontier.merge_ledger(union_all(rows))))
     folder.write_tables(
         state=state.selectExpr("entry_id", "entry_kind", f"{_PRIORITY_COLUMNS[keep_priority]} AS priority"),
-        rejects=listing_source.rejected(parsed),
+        rejects=rejected(parsed),
     )
     return state
 
@@ -107,8 +115,8 @@ def plan_downloads(
     A team gets at most ``quota`` of them. With ``in_turns``, later teams may take what an earlier one left.
     Writes ``download_plan``.
     """
-    parsed = materialize(read_listings(spark, listings).select("file_id", "saved_at", "teams", "episodes"))
-    known = (listing_source.latest_episodes(parsed), listing_source.team_versions(parsed))
+    parsed = parse_once(read_listings(spark, listings), "teams", "episodes")
+    known = (latest_episodes(parsed), team_versions(parsed))
     held = held_episodes(read_landed(spark, replays))
     if in_turns:
         plan = plan_in_turns(*known, held, total=total, score_floor=score_floor, quota=quota or total)
@@ -124,17 +132,19 @@ def grow_roster(spark: SparkSession, listings: str, output: str) -> DataFrame:
     whole. Writes a new ``roster``, and ``skipped`` with those listings and their fields.
     """
     folder = OutputFolder(spark, output)
-    parsed = read_listings(spark, listings).where("status = 'good'")
-    parsed = materialize(parsed.select("file_id", "file_path", "saved_at", "teams", "team_fields"))
-    roster = folder.read_table("roster").drop("place") if folder.versions("roster") else small_table(spark, [], _ROSTER_SCHEMA)
+    parsed = parse_once(read_listings(spark, listings), "teams", "team_fields").where("status = 'good'")
+    if folder.versions("roster"):
+        roster = folder.read_table("roster").drop("place")
+    else:
+        roster = small_table(spark, [], _ROSTER_SCHEMA)
 
     earliest = parsed.where("size(team_fields) > 0").orderBy("saved_at", "file_id")
     fixed = roster.select("team_fields").first() or earliest.select("team_fields").first()
     fields = F.lit(fixed.team_fields if fixed else []).cast("array<string>")
 
-    listed = listing_source.team_versions(parsed.where(F.col("team_fields") == fields))
+    listed = team_versions(parsed.where(F.col("team_fields") == fields))
     new = listed.select("team_id", "first.*", fields.alias("team_fields")).join(roster, "team_id", "left_anti")
     return folder.write_tables(
         roster=with_place(roster.unionByName(new), [F.asc_nulls_last("team_rank"), "team_id"]),
-        skipped=parsed.where(F.col("team_fields") != fields).drop("teams"),
+        skipped=parsed.where(F.col("team_fields") != fields).select("file_id", "file_path", "team_fields"),
     )["roster"]

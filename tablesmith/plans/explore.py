@@ -25,7 +25,7 @@ def explore(spark: SparkSession, source: str, dictionary: str, output: str) -> D
     folder, stays, described = OutputFolder(spark, output), read_table(spark, source), read_table(spark, dictionary)
     numeric = set(variables(described, data_types=["integer", "numeric"])) & set(stays.columns)
     measures = STAY_ROLES.among(numeric).continuous
-    absent = [(name,) for name in variables(described) if name not in stays.columns]
+    absent = small_table(spark, zip(sorted(set(variables(described)) - set(stays.columns))), "variable_name string")
 
     def write_curves() -> DataFrame:
         curves = density_curves(fill_gaps(spread(stays), dict.fromkeys(measures, 0.0)), KEY, measures, HOSPITAL)
@@ -43,7 +43,7 @@ def explore(spark: SparkSession, source: str, dictionary: str, output: str) -> D
             lambda: folder.write_table("completeness", completeness(stays)),
             lambda: folder.write_table("presence", presence_patterns(stays, KEY)),
             lambda: folder.write_table("gap_correlations", gap_correlations(stays)),
-            lambda: folder.write_csv("absent_variables", small_table(spark, absent, "variable_name string").coalesce(1)),
+            lambda: folder.write_csv("absent_variables", absent.coalesce(1)),
         ],
     )
     return curves

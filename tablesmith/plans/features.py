@@ -106,7 +106,10 @@ def build_features(
     folder, features = OutputFolder(spark, output), materialize(encoder.transform(stays, mark_gaps=False))
     run_together(
         spark,
-        [lambda: save_encoder(folder, encoder), lambda: folder.write_csv("features", features, partition_by=["source"])],
+        [
+            lambda: save_encoder(folder, encoder),
+            lambda: folder.write_csv("features", features, partition_by=["source"]),
+        ],
     )
     return features
 

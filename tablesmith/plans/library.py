@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.execution import materialize, run_together, small_table
+from tablesmith.execution import materialize, run_together
 from tablesmith.functions import json_values
 from tablesmith.operators.cells import elements
 from tablesmith.sources.crawl_files import with_document
@@ -18,70 +15,67 @@ from tablesmith.sources.outputs import OutputFolder
 from tablesmith.sources.replays import parse_replays, reward_rows, undecodable
 
 DOCUMENT_SCHEMA = "episode_id long, file_id long, document variant"
-_DOCUMENT_KEY = ["episode_id", "file_id"]
 
 
 def decode_rewards(spark: SparkSession, replays: str, output: str) -> DataFrame:
     """List every agent's final reward. Writes ``rewards``, and ``quarantine`` with the undecodable files."""
-    parsed = parse_replays(read_landed(spark, replays))
-    return OutputFolder(spark, output).write_tables(rewards=reward_rows(parsed), quarantine=undecodable(parsed))["rewards"]
+    folder, parsed = OutputFolder(spark, output), materialize(parse_replays(read_landed(spark, replays)).drop("replay"))
+    return folder.write_tables(rewards=reward_rows(parsed), quarantine=undecodable(parsed))["rewards"]
 
 
 def read_documents(folder: OutputFolder, kind: str) -> DataFrame:
     """All filed documents of one kind, 'replay' or 'info'. The ``index`` names each episode's current file."""
-    versions = folder.versions(kind)
-    if not versions:
-        return small_table(folder.spark, [], "episode_id long, file_id long").selectExpr("*", "parse_json(null) AS document")
-    return folder.spark.read.schema(DOCUMENT_SCHEMA).json(versions)
+    return folder.spark.read.schema(DOCUMENT_SCHEMA).json(folder.versions(kind))
 
 
-def _index(replay_files: DataFrame, listing_files: DataFrame) -> DataFrame:
+def _index(replays: DataFrame, listings: DataFrame) -> DataFrame:
     """Each episode's latest usable replay file, and its first element in the latest listing that has it."""
-    replays = parse_replays(replay_files).where("problem IS NULL").groupBy("episode_id")
-    replays = replays.agg(F.expr("max(struct(saved_at, file_id, n_steps))").alias("replay"))
-    entries = episode_rows(parse_listings(listing_files)).groupBy("episode_id")
-    entries = entries.agg(F.expr("max(struct(saved_at, file_id, -position AS back, size(agents) AS n_agents))").alias("info"))
-    return replays.join(entries, "episode_id", "left").selectExpr(
-        "episode_id",
-        "replay.file_id AS replay_file_id",
-        "replay.n_steps",
-        "info.file_id AS listing_file_id",
-        "info.n_agents",
-        "-info.back AS listing_position",
-    )
+    latest_replay = F.expr("max(struct(saved_at, file_id, n_steps))")
+    latest_entry = F.expr("max(struct(saved_at, file_id, -position, position, size(agents) AS n_agents))")
+    usable = replays.where("problem IS NULL").groupBy("episode_id").agg(latest_replay.alias("replay"))
+    entries = episode_rows(listings).groupBy("episode_id").agg(latest_entry.alias("info"))
+    return usable.join(entries, "episode_id", "left")
+
 
+def _unfiled(folder: OutputFolder, index: DataFrame, kind: str) -> DataFrame:
+    """Where to find the current documents of a kind that the library lacks."""
+    current = index.where(F.col(kind).isNotNull()).select("episode_id", f"{kind}.*")
+    return materialize(current.join(read_documents(folder, kind), ["episode_id", "file_id"], "left_anti"))
 
-def _replay_documents(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    return parse_replays(files.join(wanted, "file_id", "left_semi")).selectExpr(*_DOCUMENT_KEY, "replay AS document")
 
+def _file_replays(folder: OutputFolder, index: DataFrame, files: DataFrame) -> None:
+    wanted = _unfiled(folder, index, "replay")
+    if not wanted.isEmpty():
+        replays = parse_replays(files.join(wanted, "file_id", "left_semi"))
+        folder.write_json("replay", replays.selectExpr("episode_id", "file_id", "replay AS document"))
 
-def _info_documents(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    episodes = json_values.field("document", "$.result.episodes", "array<variant>")
-    entries = elements(with_document(files.join(wanted, "file_id", "left_semi")), episodes, ["file_id"], "listing_position, entry")
-    return entries.join(wanted, ["file_id", "listing_position"]).selectExpr(*_DOCUMENT_KEY, "entry AS document")
 
+def _file_entries(folder: OutputFolder, index: DataFrame, files: DataFrame) -> None:
+    wanted = _unfiled(folder, index, "info")
+    if not wanted.isEmpty():
+        listings = with_document(files.join(wanted, "file_id", "left_semi"))
+        entries = elements(listings, json_values.field("document", "$.result.episodes", "array<variant>"), ["file_id"])
+        chosen = entries.join(wanted, ["file_id", "position"])
+        folder.write_json("info", chosen.selectExpr("episode_id", "file_id", "value AS document"))
 
-def export_library(spark: SparkSession, replays: str, listings: str, output: str) -> DataFrame:
+
+def export_library(spark: SparkSession, listings: str, replays: str, output: str) -> DataFrame:
     """File each downloaded replay, and its episode's listing entry, as whole JSON documents.
 
     ``replay`` and ``info`` only grow: a run adds a version with the documents that are not filed yet, or
     none. Also writes the ``index`` of episodes, which it returns, and ``unusable`` replay files.
     """
-    folder, replay_files, listing_files = OutputFolder(spark, output), read_landed(spark, replays), read_landed(spark, listings)
-    index = materialize(_index(replay_files, listing_files))
-
-    def file_new(kind: str, file_id: str, documents_of: Callable[[DataFrame], DataFrame]) -> None:
-        current = index.where(F.col(file_id).isNotNull()).selectExpr("episode_id", f"{file_id} AS file_id", "listing_position")
-        wanted = materialize(current.join(read_documents(folder, kind), _DOCUMENT_KEY, "left_anti"))
-        if not wanted.isEmpty():
-            folder.write_json(kind, documents_of(wanted))
-
+    folder = OutputFolder(spark, output)
+    listing_files, replay_files = read_landed(spark, listings), read_landed(spark, replays)
+    parsed = materialize(parse_replays(replay_files).drop("replay", "rewards"))
+    index = materialize(_index(parsed, parse_listings(listing_files)))
     run_together(
         spark,
         [
-            partial(file_new, "replay", "replay_file_id", partial(_replay_documents, replay_files)),
-            partial(file_new, "info", "listing_file_id", partial(_info_documents, listing_files)),
-            partial(folder.write_table, "unusable", undecodable(parse_replays(replay_files))),
+            lambda: _file_replays(folder, index, replay_files),
+            lambda: _file_entries(folder, index, listing_files),
+            lambda: folder.write_table("unusable", undecodable(parsed)),
         ],
     )
-    return folder.write_table("index", index.drop("listing_position"))
+    sources = ["replay.file_id AS replay_file_id", "replay.n_steps", "info.file_id AS listing_file_id", "info.n_agents"]
+    return folder.write_table("index", index.selectExpr("episode_id", *sources))

@@ -92,7 +92,10 @@ def prepare(spark: SparkSession, source: str, unlabeled: str, output: str, *, se
     folder = OutputFolder(spark, output)
     run_together(
         spark,
-        [lambda: type_stays(spark, source, output), lambda: type_stays(spark, unlabeled, output, name="typed_unlabeled")],
+        [
+            lambda: type_stays(spark, source, output),
+            lambda: type_stays(spark, unlabeled, output, name="typed_unlabeled"),
+        ],
     )
     split_stays(spark, folder.path("typed"), output, seed=seed)
     fit_encoder(spark, folder.path("split"), output)

@@ -66,7 +66,8 @@ def select_pseudo_labels(
 ) -> DataFrame:
     """Select the stays whose probability of death is strictly above a bar. Writes ``pseudo_labels`` as CSV."""
     scored = RiskModel.load(spark, model).score(spread(read_table(spark, source)))
-    confident = materialize(scored.where(F.col("probability") > min_probability).selectExpr(KEY, f"probability AS {OUTCOME}"))
+    predictions = scored.selectExpr(KEY, f"probability AS {OUTCOME}")
+    confident = materialize(predictions.where(F.col(OUTCOME) > min_probability))
     OutputFolder(spark, output).write_csv("pseudo_labels", confident)
     return confident
 

@@ -7,7 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablesmith.queries import crawl, documents, explanation, features, ingest, preparation, profiling, scoring, training
+from tablesmith.queries import (
+    crawl,
+    documents,
+    explanation,
+    features,
+    ingest,
+    preparation,
+    profiling,
+    scoring,
+    training,
+)
 
 MODULES = (ingest, preparation, features, profiling, scoring, explanation, training, crawl, documents)
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.execution import scratch_folder
+from tablesmith.execution import materialize, scratch_folder
 from tablesmith.operators import downloads, opponents
+from tablesmith.operators.binning import grouped_histogram
 from tablesmith.plans import crawl
 from tablesmith.queries.data_folder import crawl_paths, path, table
 from tablesmith.sources import listings
@@ -18,9 +19,13 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.read_listings(spark, path(data_dir, "listing_files"))
 
 
+def _episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.latest_episodes(_listings(spark, data_dir))
+
+
 def episode_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed episode, rated by the mean score of its agents in its last version."""
-    return listings.latest_episodes(_listings(spark, data_dir)).selectExpr(
+    return _episodes(spark, data_dir).selectExpr(
         "episode_id",
         "coalesce(mean_score, 0D) AS priority",
         "size(agents) AS n_agents",
@@ -48,7 +53,7 @@ def lookup_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     lookups = stored.selectExpr("entry_kind AS lookup_kind", "entry_id AS lookup_id").unionByName(
         asked.selectExpr("'submission' AS lookup_kind", "key_id AS lookup_id")
     )
-    return downloads.find_episodes(listings.latest_episodes(_listings(spark, data_dir)), lookups)
+    return downloads.find_episodes(_episodes(spark, data_dir), lookups)
 
 
 def merge_crawl_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,18 +75,26 @@ def replay_download_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequential_quota_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next 300 downloads when the best teams take turns to choose twelve each."""
-    return crawl.plan_downloads(spark, *crawl_paths(data_dir), scratch_folder(spark, "downloads"), quota=12, in_turns=True)
+    output = scratch_folder(spark, "downloads")
+    return crawl.plan_downloads(spark, *crawl_paths(data_dir), output, quota=12, in_turns=True)
 
 
 def append_new_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster of teams as each was first listed, placed by rank."""
-    return crawl.grow_roster(spark, path(data_dir, "listing_files"), scratch_folder(spark, "roster")).drop("team_fields")
+    roster = crawl.grow_roster(spark, path(data_dir, "listing_files"), scratch_folder(spark, "roster"))
+    return roster.drop("team_fields")
 
 
 def team_library_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team, how many games are known, how many are strong, and how many of those remain to download."""
     held = held_episodes(read_landed(spark, path(data_dir, "replay_files")))
-    return downloads.library_coverage(listings.latest_episodes(_listings(spark, data_dir)), held, downloads.STRONG_SCORE)
+    return downloads.library_coverage(_episodes(spark, data_dir), held, downloads.STRONG_SCORE)
+
+
+def team_score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean scores of each team's games in 150 bins, which show where to set the floor for downloads."""
+    games = materialize(downloads.games_by_team(_episodes(spark, data_dir)).select("team_id", "mean_score"))
+    return grouped_histogram(games, "mean_score", "team_id", bins=150)
 
 
 def opponent_reach(spark: SparkSession, data_dir: str) -> DataFrame:

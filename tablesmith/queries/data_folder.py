@@ -47,5 +47,5 @@ def unlabeled_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack(df: DataFrame, *layout: str, **groups: Iterable[str]) -> DataFrame:
     """Select ``layout``, in which the name of a column group stands for one array of its columns."""
-    groups = COLUMN_GROUPS | groups
-    return sql.select(df, {name: sql.column_array(groups[name]) if name in groups else sql.quote(name) for name in layout})
+    arrays = {name: sql.column_array(columns) for name, columns in (COLUMN_GROUPS | groups).items()}
+    return sql.select(df, {name: arrays.get(name, sql.quote(name)) for name in layout})

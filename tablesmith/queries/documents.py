@@ -42,8 +42,7 @@ def decode_replays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episode_library_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each episode in the library, with the replay and the listing that its documents come from."""
-    listings, replays = crawl_paths(data_dir)
-    return library.export_library(spark, replays, listings, scratch_folder(spark, "library"))
+    return library.export_library(spark, *crawl_paths(data_dir), scratch_folder(spark, "library"))
 
 
 def json_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,8 @@ def json_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def endpoint_shape_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where answers by submission differ in shape from answers by team or by episode."""
-    profile = json_documents.shape_profile(_good_answers(read_landed(spark, path(data_dir, "listing_files"))), "key_name")
+    answers = _good_answers(read_landed(spark, path(data_dir, "listing_files")))
+    profile = json_documents.shape_profile(answers, "key_name")
     return json_documents.compare_shapes(profile, "key_name", "SUBMISSIONID", ["TEAMID", "EPISODEID"]).selectExpr(
         "other AS other_key",
         "json_path",
@@ -75,6 +75,8 @@ def json_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     files, request = read_landed(spark, path(data_dir, "listing_files")), ["key_name", "key_id"]
     answers = materialize(_good_answers(files).select("file_id", "saved_at", *request))
     pairs = json_documents.pair_with_previous(answers, "file_id", request, ["saved_at", "file_id"])
-    earlier = files.selectExpr("file_id AS old_file_id", "body AS old_body").join(pairs, "old_file_id")
-    findings = json_documents.diff_documents(files.select("file_id", "body").join(earlier, "file_id"), "old_body", "body")
+    # JSON compresses so well that Spark would mistake the bodies for a table small enough to broadcast.
+    bodies = files.select("file_id", "body").hint("merge")
+    both = pairs.join(bodies.toDF("old_file_id", "old_body"), "old_file_id").join(bodies, "file_id")
+    findings = json_documents.diff_documents(both, "old_body", "body")
     return findings.select("file_id", "json_path", "old_file_id", "finding", "old_length", "new_length")

@@ -51,7 +51,8 @@ def pair_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome, prediction and partial dependence over ten bins of each numeric feature."""
-    return dependence.feature_statistics(labelled(encounters(spark, data_dir)), RiskModel.load(spark, data_dir), OUTCOME)
+    model = RiskModel.load(spark, data_dir)
+    return dependence.feature_statistics(labelled(encounters(spark, data_dir)), model, OUTCOME)
 
 
 def exemplar_case(spark: SparkSession, data_dir: str) -> DataFrame:

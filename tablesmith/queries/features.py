@@ -6,13 +6,14 @@ from collections.abc import Iterable
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablesmith.execution import materialize, scratch_folder, spread
 from tablesmith.functions import sql
 from tablesmith.functions.features import has_gap_pattern
 from tablesmith.models.forest import forest_score
 from tablesmith.models.projection import Clusters
-from tablesmith.operators import neighbours
+from tablesmith.operators import metrics, neighbours
 from tablesmith.operators.imputing import fill_gaps
 from tablesmith.operators.spearman import spearman
 from tablesmith.plans import features
@@ -121,6 +122,15 @@ def knn_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spearman(rounded, list(planes)).toDF("feature_a", "feature_b", "correlation")
 
 
+def knn_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the nearest-neighbour classifier on glucose and platelets does when each stay is left out in turn."""
+    stays = spread(_with_sentinels(labelled(encounters(spark, data_dir)), LAB_PAIR))
+    votes = neighbours.neighbour_features(
+        stays, stays, {"vote": LAB_PAIR}, key=KEY, label=OUTCOME, row_key=[KEY, OUTCOME], own_id=KEY
+    )
+    return metrics.confusion(metrics.tally(votes.withColumn("vote", F.round("vote", 9)), "vote", OUTCOME), cut=0.5)
+
+
 def decision_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest-neighbour classifier's decision on a 200 by 200 grid of glucose and platelets."""
     stays = _with_sentinels(labelled(encounters(spark, data_dir)), LAB_PAIR)

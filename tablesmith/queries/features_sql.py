@@ -3,7 +3,9 @@
 from tablesmith.queries.profiling_sql import long_form
 from tablesmith.stays import DIAGNOSES, NEVER_NEGATIVE
 
-_NEGATIVE_MARKERS = ", ".join(f"coalesce(isfinite({name}) AND {name} < 0, false) AS {name}_is_bad" for name in NEVER_NEGATIVE)
+_NEGATIVE_MARKERS = ", ".join(
+    f"coalesce(isfinite({name}) AND {name} < 0, false) AS {name}_is_bad" for name in NEVER_NEGATIVE
+)
 ENGINEERED_FEATURES = f"""
     WITH measured AS (SELECT *, if(isfinite(height), height / 100, NULL) AS metres FROM encounters),
     divided AS (SELECT *, weight / nullif(metres * metres, 0) AS ratio FROM measured),
@@ -33,7 +35,8 @@ LARGE_VOCABULARY_CODES = f"""
     vocabulary AS (
         SELECT column_name, x, row_number() OVER (PARTITION BY column_name ORDER BY x) - 1 AS code
         FROM fitted WHERE x IS NOT NULL GROUP BY column_name, x),
-    sizes AS (SELECT column_name, count(DISTINCT x) AS k, count(x) < count(*) AS has_gap FROM fitted GROUP BY column_name),
+    sizes AS (
+        SELECT column_name, count(DISTINCT x) AS k, count(x) < count(*) AS has_gap FROM fitted GROUP BY column_name),
     cells AS (
         SELECT 'encounters' AS source, * FROM fitted
         UNION ALL SELECT 'unlabeled_encounters', * FROM {long_form("unlabeled_encounters", _CODED)}),

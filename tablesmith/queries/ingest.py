@@ -15,12 +15,21 @@ from tablesmith.stays import DICTIONARY_CORRECTIONS, IDS, MEASURES, OUTCOME, STA
 _TYPED_STAY = (*IDS, OUTCOME, "measures", "categories", "flags")
 
 
+def _exports(spark: SparkSession, data_dir: str) -> CsvExports:
+    return CsvExports(read_landed(spark, path(data_dir, "csv_files")), STAY_ROLES, origin=["file_id"])
+
+
 def csv_ingest_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound record of the CSV exports, typed by role."""
     typed = ingest_exports(spark, path(data_dir, "csv_files"), scratch_folder(spark, "exports"))
     return pack(typed, "file_id", *_TYPED_STAY)
 
 
+def unsound_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the CSV exports that cannot be loaded and why, for the hospitals to send again."""
+    return _exports(spark, data_dir).unsound()
+
+
 def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound record of the CSV members of the zip archives, typed by role."""
     typed = ingest_archives(spark, path(data_dir, "packed_files"), scratch_folder(spark, "archives"))
@@ -35,8 +44,7 @@ def stage_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each export, the header names that the dictionary lacks and the dictionary names that it lacks."""
-    headers = CsvExports(read_landed(spark, path(data_dir, "csv_files")), STAY_ROLES, ["file_id"]).headers()
-    return reconcile_names(headers, "header", table(spark, data_dir, "column_dictionary"))
+    return reconcile_names(_exports(spark, data_dir).headers(), "header", table(spark, data_dir, "column_dictionary"))
 
 
 def roles_from_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tablesmith.operators.moments import column_means
 from tablesmith.operators.pearson import pearson
 from tablesmith.plans.explore import explore
 from tablesmith.queries.data_folder import encounters, path, unlabeled_encounters
-from tablesmith.stays import CATEGORIES, FLAGS, HOSPITAL, KEY, MEASURES, NEVER_NEGATIVE, OUTCOME, labelled
+from tablesmith.stays import CATEGORIES, FLAGS, HOSPITAL, KEY, MEASURES, NEVER_NEGATIVE, OUTCOME, PRIOR_RISK, labelled
 
 # A column with this many distinct values or more is no use as a category.
 TOO_MANY_VALUES = 30_000
@@ -54,7 +54,8 @@ def cardinality_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cross_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated vocabulary size of every candidate pair and triple cross."""
-    return profiling.cross_cardinalities(spread(encounters(spark, data_dir).select(*CROSS_CANDIDATES)), CROSS_CANDIDATES)
+    stays = spread(encounters(spark, data_dir).select(*CROSS_CANDIDATES))
+    return profiling.cross_cardinalities(stays, CROSS_CANDIDATES)
 
 
 def value_counts_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +126,11 @@ def grouped_kde(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_density(encounters(spark, data_dir), "d1_resprate_min", "icu_admit_source")
 
 
+def prior_risk_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The histogram of the hospitals' own risk score among the survivors and among the dead."""
+    return binning.grouped_histogram(labelled(encounters(spark, data_dir)), PRIOR_RISK, OUTCOME)
+
+
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of the exploration report's density curve of each measure in each hospital."""
     sources = path(data_dir, "encounters"), path(data_dir, "column_dictionary")

@@ -136,3 +136,17 @@ GROUPED_KDE = """
     points AS (SELECT *, lo + point_no * (hi - lo) / 499 AS x FROM numbered)
     SELECT icu_admit_source, point_no, x, avg(exp(-pow((x - v) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS density
     FROM points JOIN rates USING (icu_admit_source) GROUP BY ALL"""
+
+PRIOR_RISK_BY_OUTCOME = """
+    WITH risks AS (
+        SELECT hospital_death, apache_4a_hospital_death_prob AS x FROM encounters
+        WHERE hospital_death IN (0, 1) AND isfinite(apache_4a_hospital_death_prob)),
+    ranges AS (
+        SELECT hospital_death, min(x) - if(min(x) = max(x), 0.5, 0) AS lo, max(x) + if(min(x) = max(x), 0.5, 0) AS hi
+        FROM risks GROUP BY hospital_death),
+    binned AS (
+        SELECT *, least(9, floor(10 * (x - lo) / (hi - lo)))::INTEGER AS bin
+        FROM risks JOIN ranges USING (hospital_death))
+    SELECT hospital_death, bin, lo + bin * (hi - lo) / 10 AS bin_lo, lo + (bin + 1) * (hi - lo) / 10 AS bin_hi,
+           count(*) AS n_values
+    FROM binned GROUP BY ALL"""

@@ -16,13 +16,14 @@ from tablesmith.stays import HOSPITAL, KEY, MODEL_FEATURES, OUTCOME, PRIOR_RISK,
 
 def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unlabeled stay's probability of death."""
-    return score.predict_stays(spark, path(data_dir, "unlabeled_encounters"), data_dir, scratch_folder(spark, "predictions"))
+    source = path(data_dir, "unlabeled_encounters")
+    return score.predict_stays(spark, source, data_dir, scratch_folder(spark, "predictions"))
 
 
 def csv_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of death of every sound record in the exports that have all model features."""
-    predictions = score.predict_exports(spark, path(data_dir, "csv_files"), data_dir, scratch_folder(spark, "inference"))
-    return predictions.drop("file_path")
+    landing = path(data_dir, "csv_files")
+    return score.predict_exports(spark, landing, data_dir, scratch_folder(spark, "inference")).drop("file_path")
 
 
 def score_records(spark: SparkSession, data_dir: str) -> DataFrame:

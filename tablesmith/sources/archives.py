@@ -13,15 +13,14 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 # Everything that the zip reader raises for a damaged, encrypted or unsupported archive.
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 _MAX_NAME_BYTES = 200
-_SCHEMA = "file_id long, file_path string, member_name string, raw_path string, body string, problem string"
-_ARROW_SCHEMA = pa.schema(
-    [("file_id", pa.int64()), *((name, pa.string()) for name in ("file_path", "member_name", "raw_path", "body", "problem"))]
-)
+_TEXT_COLUMNS = ("file_path", "member_name", "raw_path", "body", "problem")
+_SCHEMA = pa.schema({"file_id": pa.int64(), **dict.fromkeys(_TEXT_COLUMNS, pa.string())})
 
 
 def safe_member_path(file_id: int, member_no: int, name: str) -> str:
@@ -78,6 +77,6 @@ def unpack_archives(archives: DataFrame, raw_folder: str | None = None) -> DataF
         for batch in batches:
             for origin, body in zip(batch.select(["file_id", "file_path"]).to_pylist(), batch["body"]):
                 for member in _members(origin["file_id"], body.as_py(), raw_folder):
-                    yield pa.RecordBatch.from_pylist([origin | member], _ARROW_SCHEMA)
+                    yield pa.RecordBatch.from_pylist([origin | member], _SCHEMA)
 
-    return archives.select("file_id", "file_path", "body").mapInArrow(unpack, _SCHEMA)
+    return archives.select("file_id", "file_path", "body").mapInArrow(unpack, from_arrow_schema(_SCHEMA))

@@ -10,20 +10,19 @@ _ID = "([0-9]{1,18})"
 _EPOCH = r"([0-9]{1,10})(?:\.([0-9]+))?"
 
 # The forms of a file name with the kind that each stands for. The groups are the key name, the id, and
-# the seconds and fraction of the time of the request.
-NAME_FORMS = {
-    "listing": ("listing", rf"metadata_(TEAMID|SUBMISSIONID|EPISODEID)_{_ID}_{_EPOCH}"),
-    "wrapped replay": ("replay", rf"replay_(EPISODEID)_{_ID}_{_EPOCH}"),
-    "bare replay": ("replay", rf"(){_ID}()()"),
-    "info": ("info", rf"(){_ID}()()_info"),
-}
-KEY_NAMES = ("TEAMID", "SUBMISSIONID", "EPISODEID")
+# the seconds and fraction of the time of the request; they are empty where a form has no such part.
+NAME_FORMS = (
+    ("listing", f"metadata_(TEAMID|SUBMISSIONID|EPISODEID)_{_ID}_{_EPOCH}"),
+    ("replay", f"replay_(EPISODEID)_{_ID}_{_EPOCH}"),
+    ("replay", f"(){_ID}()()"),
+    ("info", f"(){_ID}()()_info"),
+)
 
 
 def with_name_parts(files: DataFrame) -> DataFrame:
     """Add ``file_kind``, ``key_name``, ``key_id`` and ``asked_at``. A name of no known form is 'other'."""
     name = "substring_index(file_path, '/', -1)"
-    forms = [(kind, sql.literal(rf"\A{pattern}\.json\z")) for kind, pattern in NAME_FORMS.values()]
+    forms = [(kind, sql.literal(rf"\A{pattern}\.json\z")) for kind, pattern in NAME_FORMS]
 
     def part(group: int) -> str:
         found = ", ".join(f"nullif(regexp_extract({name}, {pattern}, {group}), '')" for _, pattern in forms)
@@ -41,9 +40,8 @@ def with_name_parts(files: DataFrame) -> DataFrame:
 
 
 def catalog(files: DataFrame) -> DataFrame:
-    """Every file with its name parts and ``n_bytes``. A replay file with any content is ``held``."""
-    sized = with_name_parts(files).selectExpr("* EXCEPT (body)", "bigint(coalesce(octet_length(body), 0)) AS n_bytes")
-    return sized.selectExpr("*", "file_kind = 'replay' AND n_bytes > 0 AS held")
+    """Every file with its name parts, without its body. A replay file with any content is ``held``."""
+    return with_name_parts(files.drop("body")).selectExpr("*", "file_kind = 'replay' AND n_bytes > 0 AS held")
 
 
 def held_episodes(replay_files: DataFrame) -> DataFrame:

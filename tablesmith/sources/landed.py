@@ -1,14 +1,15 @@
-"""Landed files as rows of ``file_id``, ``file_path``, ``saved_at`` and ``body``.
+"""Landed files as rows of ``file_id``, ``file_path``, ``saved_at``, ``body`` and ``n_bytes``.
 
 A *landing* is either a folder of real files, read with all its subfolders, or a path ending in
 ``.parquet`` that already holds such rows. Many millions of small files are far cheaper in the second form.
-In a folder, ``file_id`` is a hash of the relative path and ``saved_at`` the modification time. Spark does
-not list files of zero bytes or names that begin with ``_`` or ``.``.
+In a folder, ``file_id`` is a hash of the relative path and ``saved_at`` the modification time, and a job
+that needs no bodies opens no files. Spark does not list files of zero bytes or names that begin
+with ``_`` or ``.``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -18,8 +19,9 @@ from tablesmith.sources.outputs import find_paths
 _FOLDER_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def _table_schema(body_type: str) -> str:
-    return f"file_id long, file_path string, saved_at timestamp, body {body_type}"
+def _read_landed_table(reader: DataFrameReader | DataStreamReader, landing: str, body_type: str) -> DataFrame:
+    files = reader.schema(f"file_id long, file_path string, saved_at timestamp, body {body_type}").parquet(landing)
+    return files.selectExpr("*", "bigint(coalesce(octet_length(body), 0)) AS n_bytes")
 
 
 def _is_table(landing: str) -> bool:
@@ -37,13 +39,14 @@ def _as_landed(files: DataFrame, landing: str, body_type: str) -> DataFrame:
         file_path.alias("file_path"),
         F.col("modificationTime").alias("saved_at"),
         F.col("content").cast(body_type).alias("body"),
+        F.col("length").alias("n_bytes"),
     )
 
 
 def read_landed(spark: SparkSession, landing: str, suffix: str = "", body_type: str = "string") -> DataFrame:
     """The files of a landing, or one single file, whose names end in ``suffix``."""
     if _is_table(landing):
-        files = spark.read.schema(_table_schema(body_type)).parquet(landing)
+        files = _read_landed_table(spark.read, landing, body_type)
         files = files.where(F.col("file_path").endswith(suffix)) if suffix else files
     else:
         folder = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
@@ -60,6 +63,6 @@ def stream_landed(spark: SparkSession, landing: str, files_per_batch: int) -> Da
     """The text files of a landing as a stream that takes up each file once."""
     reader = file_stream(spark, files_per_batch)
     if _is_table(landing):
-        return reader.schema(_table_schema("string")).parquet(landing)
+        return _read_landed_table(reader, landing, "string")
     folder = reader.format("binaryFile").schema(_FOLDER_SCHEMA).option("recursiveFileLookup", True)
     return _as_landed(folder.load(landing), landing, "string")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesmith.execution import materialize
 from tablesmith.functions import json_values as json
 from tablesmith.functions import sql
 from tablesmith.operators.cells import elements, tagged_ids
@@ -39,8 +40,9 @@ _TEAM_FIELDS = f"""
     sort_array(array_distinct(flatten(transform(
         coalesce({json.field("document", "$.result.teams", "array<map<string, variant>>")}, array()),
         team -> coalesce(map_keys(team), array())))))"""
+_IS_GOOD = json.is_object("document", "$.result")
 _STATUS = rf"""
-    CASE WHEN {json.is_object("document", "$.result")} THEN 'good'
+    CASE WHEN {_IS_GOOD} THEN 'good'
          WHEN NOT {json.boolean(json.field("document", "$.success"))} THEN 'error'
          WHEN document IS NOT NULL THEN 'no_result'
          WHEN body RLIKE '[^ \\t\\r\\n]' THEN 'corrupt'
@@ -61,38 +63,42 @@ def mean_score(agents: str) -> str:
     return f"try_divide(aggregate({scores(agents)}, 0D, (total, score) -> total + score), size({scores(agents)}))"
 
 
+def _length_if_good(path: str) -> str:
+    return f"if({_IS_GOOD}, coalesce({json.array_length('document', path)}, 0), null)"
+
+
 def parse_listings(files: DataFrame) -> DataFrame:
-    """Add each file's ``status``, its ``teams`` and ``episodes``, and the keys of its teams as ``team_fields``.
+    """Add what each file says. Spark extracts only the parts that a job goes on to use.
 
-    The status is 'good', 'error' if the service reported failure, 'no_result', 'corrupt' or 'empty'.
+    ``status`` is 'good', 'error' if the service reported failure (with ``error_text``), 'no_result', 'corrupt'
+    or 'empty'. A good listing has ``teams`` and ``episodes``, their numbers, and its teams' keys as ``team_fields``.
     """
-    parts = {"status": _STATUS, "teams": _TEAMS, "episodes": _EPISODES, "team_fields": _TEAM_FIELDS}
-    return sql.assign(with_document(files), parts)
+    parts = {
+        "status": _STATUS,
+        "error_text": f"if({_STATUS} = 'error', {json.string(json.field('document', '$.error'))}, null)",
+        "teams": _TEAMS,
+        "episodes": _EPISODES,
+        "n_teams": _length_if_good("$.result.teams"),
+        "n_episodes": _length_if_good("$.result.episodes"),
+        "team_fields": _TEAM_FIELDS,
+    }
+    return sql.assign(with_document(files), parts).drop("document")
 
 
 def read_listings(spark: SparkSession, landing: str) -> DataFrame:
-    """:func:`parse_listings` of a landing. Only the parts that a job selects are extracted."""
+    """:func:`parse_listings` of a landing."""
     return parse_listings(read_landed(spark, landing))
 
 
-def triage(listings: DataFrame) -> DataFrame:
-    """The files with their ``status``, an error answer's text, and the sizes of a good listing."""
-    details = {
-        "error_text": f"if(status = 'error', {json.string(json.field('document', '$.error'))}, null)",
-        "n_teams": _length_if_good("$.result.teams"),
-        "n_episodes": _length_if_good("$.result.episodes"),
-    }
-    return sql.select(listings, details, keep=["file_id", "file_path", "saved_at", "body", "status"])
-
-
-def _length_if_good(path: str) -> str:
-    listed = json.field("document", path, "array<struct<probe: int>>")
-    return f"if(status = 'good', coalesce(array_size({listed}), 0), null)"
+def parse_once(listings: DataFrame, *parts: str) -> DataFrame:
+    """Checkpoint the named parts for a job with several outputs. Only rejected files keep their body."""
+    kept = ("file_id", "file_path", "saved_at", "status", "error_text", *parts)
+    return materialize(sql.select(listings, {"body": "if(status = 'good', null, body)"}, keep=kept))
 
 
 def rejected(listings: DataFrame) -> DataFrame:
     """All files but the good ones, with their bodies, so that their requests can be repeated."""
-    return triage(listings).where("status != 'good'").drop("n_teams", "n_episodes")
+    return listings.where("status != 'good'").select("file_id", "file_path", "saved_at", "status", "error_text", "body")
 
 
 def team_rows(listings: DataFrame) -> DataFrame:

@@ -13,23 +13,24 @@ from tablesmith.sources.crawl_files import with_document, with_name_parts
 def parse_replays(files: DataFrame) -> DataFrame:
     """The files named as replays, with the ``replay`` as a variant, its ``rewards`` and ``n_steps``.
 
-    A file that cannot be decoded has a ``problem`` instead.
+    A file that cannot be decoded has a ``problem`` instead, and keeps its ``body``.
     """
     named = with_document(with_name_parts(files).where("file_kind = 'replay'"))
     # Only service answers carry the time of the request in their name.
-    found = named.selectExpr("*", f"if(asked_at IS NULL, document, {json.field('document', '$.result.replay')}) AS found")
+    found = sql.assign(named, {"found": f"if(asked_at IS NULL, document, {json.field('document', '$.result.replay')})"})
     unwrapped = with_document(found, f"if({json.is_object('found')}, null, try_cast(found AS string))", "embedded")
-    replays = unwrapped.selectExpr("*", f"if({json.is_object('found')}, found, embedded) AS replay")
+    replays = sql.assign(unwrapped, {"replay": f"if({json.is_object('found')}, found, embedded)"})
     rewards = json.field("replay", "$.rewards", "array<variant>")
     details = {
         "episode_id": "key_id",
         "rewards": f"transform({rewards}, reward -> {json.number('reward')})",
-        "n_steps": f"array_size({json.field('replay', '$.steps', 'array<struct<probe: int>>')})",
+        "n_steps": json.array_length("replay", "$.steps"),
         "problem": """
             CASE WHEN document IS NULL THEN 'body is not a JSON object'
                  WHEN replay IS NULL THEN 'answer holds no replay object' END""",
+        "body": "if(replay IS NULL, body, null)",
     }
-    return sql.select(replays, details, keep=["file_id", "file_path", "saved_at", "body", "replay"])
+    return sql.select(replays, details, keep=["file_id", "file_path", "saved_at", "replay"])
 
 
 def undecodable(replays: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablesmith.execution import materialize, run_together, small_table, spread
+from tablesmith.execution import run_together, small_table, spread
 from tablesmith.operators import frontier
 from tablesmith.operators.tables import stack
 from tablesmith.sources.landed import stream_landed
-from tablesmith.sources.listings import parse_listings, rejected
+from tablesmith.sources.listings import parse_listings, parse_once, rejected
 from tablesmith.sources.outputs import OutputFolder
 from tablesmith.sources.tables import read_table
 from tablesmith.streaming.tables import UpsertTable, drain, log_batch
@@ -28,9 +28,9 @@ def _publish_queues(folder: OutputFolder, rules: frontier.QueueRules) -> None:
 
 def advance_frontier(files: DataFrame, batch_id: int, rules: frontier.QueueRules, folder: OutputFolder) -> None:
     """Merge one batch of files, tagged by ``source``, and publish the queues. A repeat changes nothing."""
-    files = materialize(spread(files))
-    listings = parse_listings(files.where("source = 'listings'"))
-    news = frontier.ledger_of_listings(listings).unionByName(frontier.ledger_of_replays(files.where("source = 'replays'")))
+    listings = parse_once(parse_listings(spread(files.where("source = 'listings'"))), "teams", "episodes")
+    replay_files = files.where("source = 'replays'")
+    news = frontier.ledger_of_listings(listings).unionByName(frontier.ledger_of_replays(replay_files))
     run_together(
         folder.spark,
         [lambda: _ledger(folder).upsert(news), lambda: log_batch(folder, "rejects", batch_id, rejected(listings))],

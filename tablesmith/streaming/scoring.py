@@ -20,7 +20,9 @@ from tablesmith.streaming.tables import UpsertTable, drain, log_batch
 _PREDICTION_SCHEMA = f"{KEY} long, saved_at timestamp, file_id long, probability double"
 
 
-def score_requests(spark: SparkSession, inbox: str, model: str, output: str, *, files_per_batch: int = 1000) -> DataFrame:
+def score_requests(
+    spark: SparkSession, inbox: str, model: str, output: str, *, files_per_batch: int = 1000
+) -> DataFrame:
     """Score the form requests that land in ``inbox`` as Parquet files, each request exactly once.
 
     A request may be delivered again at any later time, so its id is remembered without a watermark; on a
@@ -59,7 +61,9 @@ def score_export_batch(files: DataFrame, batch_id: int, scorer: RiskModel, folde
     )
 
 
-def score_inbox(spark: SparkSession, landing: str, model: str, output: str, *, files_per_batch: int = 1000) -> DataFrame:
+def score_inbox(
+    spark: SparkSession, landing: str, model: str, output: str, *, files_per_batch: int = 1000
+) -> DataFrame:
     """Score CSV exports as they land, so that an amended file replaces the predictions of an earlier one.
 
     Upserts into ``predictions``, which it returns, and logs ``refused`` files and the ``quarantine``.

@@ -1,6 +1,7 @@
 """Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -16,8 +17,10 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return local_session("tablesmith-tests", cores=min(8, os.cpu_count()), memory="6g")
+def spark(tmp_path_factory):
+    """Started outside the repository, so that its workers cannot import the package, as on a cluster."""
+    with chdir(tmp_path_factory.mktemp("spark")):
+        return local_session("tablesmith-tests", cores=min(8, os.cpu_count()), memory="6g")
 
 
 @pytest.fixture(scope="session")

@@ -30,8 +30,12 @@ def _parts(output: OutputFolder, name: str, partition: str, suffix: str) -> list
 
 
 def csv_rows(output: OutputFolder, name: str, partition: str = "") -> list[dict]:
-    return [row for part in _parts(output, name, partition, ".csv") for row in csv.DictReader(part.read_text().splitlines())]
+    return [
+        row for part in _parts(output, name, partition, ".csv") for row in csv.DictReader(part.read_text().splitlines())
+    ]
 
 
 def json_rows(output: OutputFolder, name: str, partition: str = "") -> list[dict]:
-    return [json.loads(line) for part in _parts(output, name, partition, ".json") for line in part.read_text().splitlines()]
+    return [
+        json.loads(line) for part in _parts(output, name, partition, ".json") for line in part.read_text().splitlines()
+    ]

@@ -19,7 +19,9 @@ def test_a_cycle_starts_empty_and_carries_its_state_forward(spark, tmp_path, out
         assert_rows(crawl.run_cycle(spark, *landings, output.root), [("episode", 8, 1200.0, 1), ("team", 2, 2.0, 1)])
     assert_rows(output.read_table("rejects").select("status", "body"), [("corrupt", "{cut")])
 
-    later = land(tmp_path / "later", {"x.json": listing({2: 30}, {7: 1600, 8: 1300, 9: 1250})}), land(tmp_path / "none", {})
+    later = land(
+        tmp_path / "later", {"x.json": listing({2: 30}, {7: 1600, 8: 1300, 9: 1250})}
+    ), land(tmp_path / "none", {})
     expected = [("episode", 9, 1250.0, 1), ("episode", 8, 1200.0, 2), ("team", 2, 2.0, 1)]
     assert_rows(crawl.run_cycle(spark, *later, output.root), expected)
 
@@ -31,7 +33,9 @@ def test_a_cycle_starts_empty_and_carries_its_state_forward(spark, tmp_path, out
 def test_real_folders_are_catalogued_and_triaged(spark, tmp_path, output):
     listings = land(tmp_path / "listings", {"a/b/metadata_TEAMID_1_9.json": '{"success": false, "error": "busy"}'})
     catalog = crawl.catalog_files(spark, listings, land(tmp_path / "replays", {"c/5.json": "é"}), output.root)
-    assert_rows(catalog.select("file_kind", "key_id", "n_bytes", "held"), [("listing", 1, 35, False), ("replay", 5, 2, True)])
+    assert_rows(
+        catalog.select("file_kind", "key_id", "n_bytes", "held"), [("listing", 1, 35, False), ("replay", 5, 2, True)]
+    )
     crawl.triage_responses(spark, listings, output.root)
     assert_rows(output.read_table("quarantine").selectExpr("error_text", "length(body)"), [("busy", 35)])
 
@@ -50,10 +54,14 @@ def test_the_roster_only_grows_and_keeps_its_fields(spark, tmp_path, output):
 def test_the_library_keeps_whole_documents_and_files_each_once(spark, tmp_path, output):
     replay = {"steps": [[{"board": [1, 2.5]}]], "rewards": [None], "name": "é", "empty": {}, "nothing": None}
     files = {"replay_EPISODEID_7_9.json": json.dumps({"result": {"replay": json.dumps(replay)}}), "8.json": "{cut"}
-    landings = land(tmp_path / "replays", files), land(tmp_path / "listings", {"a.json": listing(scores={6: 1, 7: 2})})
+    listings = land(tmp_path / "listings", {"a.json": listing(scores={6: 1, 7: 2})})
+    landings = listings, land(tmp_path / "replays", files)
 
     def filed(kind):
-        return sorted((row.episode_id, json.loads(row.document.toJson())) for row in library.read_documents(output, kind).collect())
+        return sorted(
+            (row.episode_id, json.loads(row.document.toJson()))
+            for row in library.read_documents(output, kind).collect()
+        )
 
     for _ in range(2):
         library.export_library(spark, *landings, output.root)
@@ -65,7 +73,7 @@ def test_the_library_keeps_whole_documents_and_files_each_once(spark, tmp_path,
     library.export_library(spark, *landings, output.root)
     assert filed("replay") == [(7, replay), (9, {})]
 
-    library.decode_rewards(spark, landings[0], output.root)
+    library.decode_rewards(spark, landings[1], output.root)
     assert_rows(output.read_table("quarantine").select("episode_id", "body"), [(8, "{cut")])
 
 

@@ -20,7 +20,9 @@ def test_a_write_that_stops_leaves_the_earlier_version_in_force(spark, output):
 
 def test_a_bundle_counts_only_once_all_its_tables_are_written(spark, output):
     with pytest.raises(Exception, match="stopped halfway"):
-        output.write_bundle("state", {"a": spark.range(1), "b": spark.range(1).where("raise_error('stopped halfway') IS NULL")})
+        output.write_bundle(
+            "state", {"a": spark.range(1), "b": spark.range(1).where("raise_error('stopped halfway') IS NULL")}
+        )
     assert Path(output.version("state", 1), "a", "_SUCCESS").exists()
     with pytest.raises(FileNotFoundError, match="No complete 'state'"):
         output.latest("state")

@@ -58,10 +58,14 @@ def test_samples_are_delivered_with_all_columns(spark, narrow, output):
 
 def test_corrections_change_one_column_and_report_unknown_stays(spark, small_data, narrow, output):
     key, issued = int(small_data.stays[KEY][0]), datetime(2024, 1, 1, tzinfo=UTC)
-    corrections = small_table(spark, [(key, issued, 0.5), (-1, issued, 0.1)], f"{KEY} long, issued_at timestamp, new_risk double")
+    corrections = small_table(
+        spark, [(key, issued, 0.5), (-1, issued, 0.1)], f"{KEY} long, issued_at timestamp, new_risk double"
+    )
     output.write_table("corrections", corrections)
     once = frame(repair.apply_corrections(spark, narrow, output.path("corrections"), output.root), KEY)
-    twice = frame(repair.apply_corrections(spark, output.path("corrected"), output.path("corrections"), output.root), KEY)
+    twice = frame(
+        repair.apply_corrections(spark, output.path("corrected"), output.path("corrections"), output.root), KEY
+    )
     assert once.equals(twice) and once[PRIOR_RISK][0] == 0.5
     assert once.drop(columns=[PRIOR_RISK, "corrected"]).equals(frame(output.read_table("raw").drop(PRIOR_RISK), KEY))
     assert tuples(output.read_table("unmatched").select(KEY)) == [(-1,)]
@@ -96,13 +100,19 @@ def test_learning_from_a_csv_file_writes_all_reports_and_is_repeatable(spark, sm
     raw = small_data.stays[NARROW].to_csv(index=False) + "not a key" + "," * (len(NARROW) - 1)
     summary = train.learn(spark, land(tmp_path / "raw", {"stays.csv": raw}) + "/stays.csv", output.root, settings=QUICK)
     for row in summary.collect():
-        (metrics,), ranked = json_rows(output, "metrics", f"split={row.split}"), csv_rows(output, "importances", f"split={row.split}")
+        (metrics,), ranked = json_rows(output, "metrics", f"split={row.split}"), csv_rows(
+            output, "importances", f"split={row.split}"
+        )
         assert metrics["auc"] == row.auc and metrics["classification_report"]["1"]["support"] == row.tp + row.fn
         assert ranked[0]["feature"] == row.top_feature and [int(line["rank"]) for line in ranked] == list(range(1, 8))
     assert output.read_table("typed_keyless").count() == 1
 
-    scored = frame(RiskModel.load(spark, output.root).predict(output.read_table("encoded").where("split = 'test'")), KEY)
-    assert summary.where("split = 'test'").first().auc == pytest.approx(tables.auc(scored[OUTCOME], scored["probability"]))
+    scored = frame(
+        RiskModel.load(spark, output.root).predict(output.read_table("encoded").where("split = 'test'")), KEY
+    )
+    assert summary.where("split = 'test'").first().auc == pytest.approx(
+        tables.auc(scored[OUTCOME], scored["probability"])
+    )
     assert_rows(train.learn(spark, narrow, output.root, settings=QUICK), tuples(summary))
 
 

@@ -14,13 +14,18 @@ import pyarrow.parquet as pq
 from tablesmith.stays import CATEGORIES, FLAGS, HOSPITAL, KEY, MEASURES, MODEL_FEATURES, OUTCOME
 
 ODD_NUMBERS = [math.inf, -math.inf, math.nan, -0.0, 0.0, None]
-ODD_TEXTS = ["", " ", "UNK", "nan", "NA", "it's", "back\\slash", "${env:HOME}", "two words", "\U0001f600", "\uffee", None]
-ODD_FIELDS = [" 1 ", "+1", "1.", ".5", "1e0", "-0", "1d", "0x1p3", "1e999", "Infinity", "1\n", "\t1", "\u0661", "1_0", " "]
+ODD_TEXTS = [
+    "", " ", "UNK", "nan", "NA", "it's", "back\\slash", "${env:HOME}", "two words", "\U0001f600", "\uffee", None,
+]
+ODD_FIELDS = [
+    " 1 ", "+1", "1.", ".5", "1e0", "-0", "1d", "0x1p3", "1e999", "Infinity", "1\n", "\t1", "\u0661", "1_0", " ",
+]
 NOON = datetime(2024, 4, 1, 12, tzinfo=UTC)
 
 _FORM = ",".join([KEY, *MODEL_FEATURES])
 ODD_EXPORTS = [
-    f'\ufeff{_FORM},gender,age\r\n1,70,1.0,0,3,6,95,25102,"F, ""x""\r\ny",1\r\n\r\n2,>89,yes,,NA,nan,null,2.5,5" tall,2',
+    f'\ufeff{_FORM},gender,age\r\n1,70,1.0,0,3,6,95,25102,"F, ""x""\r\ny",1\r\n\r\n'
+    '2,>89,yes,,NA,nan,null,2.5,5" tall,2',
     f"\n\n{_FORM}\n+3,1,1,1,1,1,1,1\n 4 ,1,1,1,1,1,1,1\n5.0,1,1,1,1,1,1,1\n9223372036854775808,1,1,1,1,1,1,1\n6,1\n",
     f"{_FORM}\n1,20,0,0,5,6,99,25102\n1,95,1,0,1,1,50,25102\n1,20,0,0,5,6,99,25102,extra\n",
     f"{_FORM}\n" + "\n".join(f"{10 + no}" + f',"{field}"' * 7 for no, field in enumerate(ODD_FIELDS)),
@@ -44,11 +49,19 @@ def _listing(teams=None, episodes=None, **extra) -> str:
 
 ODD_LISTINGS = [
     _listing([_TEAM, _TEAM | {"teamName": "zwéi \U0001f600", "publicLeaderboardRank": None}, _TEAM | {"id": 2**62}]),
-    _listing([_TEAM | {"id": "5"}, _TEAM | {"id": True}, _TEAM | {"id": 2**70}, _TEAM | {"id": 6, "teamName": 7}, None, 3]),
+    _listing(
+        [_TEAM | {"id": "5"}, _TEAM | {"id": True}, _TEAM | {"id": 2**70}, _TEAM | {"id": 6, "teamName": 7}, None, 3]
+    ),
     _listing([{"id": 8, "other": 1}, {"ID": 9}], {"id": 10}, note='{"deep": "{\\"deeper\\": [[], 1]}"}', empty={}),
-    _listing("teams", [{"id": 11, "agents": [_agent(1), _agent(1, None), None, _agent(2, "9"), {"submission": 4}]}, None]),
-    _listing([], [{"id": 12, "agents": None}, {"id": 12, "agents": [_agent(6, 1100)]}, {"agents": [_agent(2), _agent(3)]}]),
-    _listing([], [{"id": 13 + no, "agents": [_agent(team) for team in range(lo, lo + 12)]} for no, lo in enumerate([3, 9])]),
+    _listing(
+        "teams", [{"id": 11, "agents": [_agent(1), _agent(1, None), None, _agent(2, "9"), {"submission": 4}]}, None]
+    ),
+    _listing(
+        [], [{"id": 12, "agents": None}, {"id": 12, "agents": [_agent(6, 1100)]}, {"agents": [_agent(2), _agent(3)]}]
+    ),
+    _listing(
+        [], [{"id": 13 + no, "agents": [_agent(team) for team in range(lo, lo + 12)]} for no, lo in enumerate([3, 9])]
+    ),
     _listing([], [{"id": 15, "agents": [_agent(20), _agent(19), _agent(21)]}, {"id": 16, "agents": [_agent(99)] * 2}]),
     '{"result": {"teams": 1}, "result": {"episodes": [{"id": 17, "id": 18, "agents": [{"updatedScore": 12e2}]}]}}',
     '{"result": {}, "n": 1, "flag": true, "text": "\\u0041", "list": [1, [2]]}',
@@ -101,7 +114,9 @@ def feather_bytes(columns: dict) -> bytes:
 
 
 def _packed_files() -> dict:
-    archive = zip_bytes({"../../up.CsV": ODD_EXPORTS[0], "in.csv/": "", "notes.txt": ODD_EXPORTS[1], "x.csv": b"\xff\xfe"})
+    archive = zip_bytes(
+        {"../../up.CsV": ODD_EXPORTS[0], "in.csv/": "", "notes.txt": ODD_EXPORTS[1], "x.csv": b"\xff\xfe"}
+    )
     stage = feather_bytes(
         {
             "gender": pa.array(["M", None, "nan"]).dictionary_encode(),
@@ -151,9 +166,15 @@ def write_with_odd_rows(source: Path, target: Path) -> None:
         "crawl_state": [dict(zip(("entry_id", "entry_kind", "priority"), entry)) for entry in state],
         "risk_corrections": [{KEY: key, "issued_at": NOON, "new_risk": risk} for key, risk in corrections],
         "scoring_requests": [
-            {"request_id": no, "sent_at": NOON, **dict.fromkeys(MODEL_FEATURES, field)} for no, field in enumerate(ODD_FIELDS)
+            {
+                "request_id": no,
+                "sent_at": NOON,
+                **dict.fromkeys(MODEL_FEATURES, field),
+            } for no, field in enumerate(ODD_FIELDS)
+        ],
+        "column_dictionary": [
+            {"variable_name": "age", "category": "Age", "unit_of_measure": "", "data_type": "string"},
         ],
-        "column_dictionary": [{"variable_name": "age", "category": "Age", "unit_of_measure": "", "data_type": "string"}],
         "saved_encoders": [],
         "saved_trees": [],
     }
@@ -162,4 +183,6 @@ def write_with_odd_rows(source: Path, target: Path) -> None:
         pq.write_table(pa.Table.from_pylist(table.to_pylist() + extra, table.schema), target / f"{name}.parquet")
     for seed, name in enumerate(["encounters", "unlabeled_encounters"]):
         table = pq.read_table(source / f"{name}.parquet")
-        pq.write_table(pa.Table.from_pylist(_roughen(table.to_pylist(), seed), table.schema), target / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(_roughen(table.to_pylist(), seed), table.schema), target / f"{name}.parquet"
+        )

@@ -125,12 +125,16 @@ class PlainCrawl:
 
     def queues(self, budget=None, drop_visited: bool = True) -> list[tuple]:
         waiting = [row[:3] for row in self.state(drop_visited) if row[2] is not None]
-        episodes = sorted((row for row in waiting if row[0] == "episode" and row[2] >= 1100), key=lambda r: (-r[2], r[1]))
+        episodes = sorted(
+            (row for row in waiting if row[0] == "episode" and row[2] >= 1100), key=lambda r: (-r[2], r[1])
+        )
         teams = sorted((row for row in waiting if row[0] == "team" and row[2] <= 25), key=lambda r: (r[2], r[1]))
         return [(*row, place) for queue in (episodes[:budget], teams) for place, row in enumerate(queue, 1)]
 
     def download_plan(self, total: int, quota: int, leftovers_stay_open: bool = True) -> list[tuple]:
-        teams = sorted((versions[0] for versions in self.teams.values()), key=lambda t: (t.rank is None, t.rank or 0, t.id))
+        teams = sorted(
+            (versions[0] for versions in self.teams.values()), key=lambda t: (t.rank is None, t.rank or 0, t.id)
+        )
         wanted = [one for one in self.latest if (one.mean or 0) > 1000 and one.id not in self.held]
         wanted.sort(key=lambda one: (-one.mean, one.id))
         plan, gone = [], set()

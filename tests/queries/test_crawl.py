@@ -13,7 +13,9 @@ def plain(data):
 
 
 def test_episodes_are_rated_in_their_last_version(spark, data, plain):
-    expected = [(one.id, one.mean or 0.0, len(one.seats), one.n_scored, len(plain.episodes[one.id])) for one in plain.latest]
+    expected = [
+        (one.id, one.mean or 0.0, len(one.seats), one.n_scored, len(plain.episodes[one.id])) for one in plain.latest
+    ]
     assert_rows(crawl.episode_priority(spark, data.dir), expected, tolerance=0)
 
 
@@ -31,11 +33,19 @@ def test_ids_are_counted_once_per_listing(spark, data, plain):
 
 
 def test_lookups_find_episodes_by_any_of_their_ids(spark, data, plain):
-    lookups = {(row["entry_kind"], row["entry_id"]) for row in data.rows("crawl_state") if row["entry_kind"] != "submission"}
-    lookups |= {("submission", parts[2]) for parts in map(name_parts, data.rows("listing_files")) if parts[1] == "SUBMISSIONID"}
+    lookups = {
+        (row["entry_kind"], row["entry_id"]) for row in data.rows("crawl_state") if row["entry_kind"] != "submission"
+    }
+    lookups |= {
+        ("submission", parts[2]) for parts in map(name_parts, data.rows("listing_files")) if parts[1] == "SUBMISSIONID"
+    }
     expected = []
     for one in plain.latest:
-        own = {("episode", one.id), *(("team", key) for key in one.teams), *(("submission", key) for key in one.submissions)}
+        own = {
+            ("episode", one.id),
+            *(("team", key) for key in one.teams),
+            *(("submission", key) for key in one.submissions),
+        }
         expected += [(*lookup, one.id, one.mean) for lookup in own & lookups]
     assert_rows(crawl.lookup_episodes(spark, data.dir), expected)
 
@@ -62,7 +72,9 @@ def test_the_roster_takes_teams_from_listings_with_its_fields(spark, data, plain
         fields = set().union(*(team.fields for team in listing.teams))
         fixed = fixed or fields
         if fields == fixed:
-            roster = {key: (key, t.name, t.rank, listing.file["file_id"]) for key, t in by_id(listing.teams).items()} | roster
+            roster = {
+                key: (key, t.name, t.rank, listing.file["file_id"]) for key, t in by_id(listing.teams).items()
+            } | roster
     placed = sorted(roster.values(), key=lambda row: (row[2] is None, row[2] or 0, row[0]))
     assert_rows(crawl.append_new_teams(spark, data.dir), [(*row, place) for place, row in enumerate(placed, 1)])
 
@@ -79,6 +91,18 @@ def test_library_coverage_by_team(spark, data, plain):
     assert_rows(crawl.team_library_coverage(spark, data.dir), expected)
 
 
+def test_each_teams_scores_are_binned_over_their_own_range(spark, data, plain):
+    scores, expected = defaultdict(list), []
+    for episode in plain.latest:
+        for team in episode.teams if episode.n_scored else ():
+            scores[team].append(episode.mean)
+    for team, own in scores.items():
+        lo, hi = (min(own), max(own)) if min(own) < max(own) else (own[0] - 0.5, own[0] + 0.5)
+        for bin_no, n in Counter(min(149, int(150 * (score - lo) / (hi - lo))) for score in own).items():
+            expected.append((team, bin_no, lo + bin_no * (hi - lo) / 150, lo + (bin_no + 1) * (hi - lo) / 150, n))
+    assert_rows(crawl.team_score_histograms(spark, data.dir), expected)
+
+
 def test_reach_equals_a_breadth_first_search(spark, data, plain):
     lineups = [episode.teams for listing in plain.listings for episode in listing.episodes]
     assert_rows(crawl.opponent_reach(spark, data.dir), reach(lineups))

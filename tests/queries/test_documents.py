@@ -8,7 +8,9 @@ from tablesmith.queries import documents
 from tests.data import assert_rows
 from tests.plain.crawl import PlainCrawl, get, in_order, name_parts, parse_object, replay_of
 
-KINDS = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
+KINDS = {
+    dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean", type(None): "null",
+}
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +56,9 @@ def test_files_are_catalogued_by_name(spark, data):
             kind, key_name, key_id, epoch = name_parts(file)
             asked_at = epoch and datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=int(Decimal(epoch) * 10**6))
             size = len((file["body"] or "").encode())
-            expected.append((source, file["file_id"], kind, key_name, key_id, asked_at, size, kind == "replay" and size > 0))
+            expected.append(
+                (source, file["file_id"], kind, key_name, key_id, asked_at, size, kind == "replay" and size > 0)
+            )
     assert_rows(documents.file_catalog(spark, data.dir), expected)
 
 
@@ -87,7 +91,13 @@ def test_listings_are_flattened_to_agents(spark, data, plain):
 
 def test_rewards_are_decoded_from_all_forms_of_replay(spark, data):
     expected = [
-        (file["file_id"], seat, name_parts(file)[2], float(reward) if KINDS[type(reward)] == "number" else None, n_steps)
+        (
+            file["file_id"],
+            seat,
+            name_parts(file)[2],
+            float(reward) if KINDS[type(reward)] == "number" else None,
+            n_steps,
+        )
         for file in data.rows("replay_files")
         for n_steps in [length(replay_of(file), "steps")]
         for seat, reward in enumerate(get(replay_of(file), "rewards", list) or [])

@@ -33,7 +33,9 @@ def test_importance_is_the_mean_absolute_contribution(spark, data, model):
 def test_decision_paths_run_from_the_base_value_to_the_score(spark, data, model):
     requests = {request["request_id"]: request for request in data.rows("scoring_requests")}
     encoded, expected = model.encode(list(requests.values())), []
-    for request_id, margin, parts in zip(requests, model.margin(encoded, known=()), model.shapley(encoded).to_dict("records")):
+    for request_id, margin, parts in zip(
+        requests, model.margin(encoded, known=()), model.shapley(encoded).to_dict("records")
+    ):
         for step, feature in enumerate(sorted(parts, key=lambda name: (round(abs(parts[name]), 9), name)), 1):
             margin += parts[feature]
             expected.append((request_id, feature, step, parts[feature], probability(margin)))

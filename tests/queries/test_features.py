@@ -23,8 +23,12 @@ def votes(data, pair, rows: pd.DataFrame, own) -> list:
 
 def test_the_recipe_encodes_engineered_stays(spark, data):
     result = frame(features.feature_recipe(spark, data.dir), "source", KEY)
-    statements = [features_sql.ENGINEERED_FEATURES.replace("FROM encounters", f"FROM {t}") for t in data.both["source"].unique()]
-    engineered = pd.concat([data.sql(statement).to_pandas().sort_values(KEY) for statement in statements], ignore_index=True)
+    statements = [
+        features_sql.ENGINEERED_FEATURES.replace("FROM encounters", f"FROM {t}") for t in data.both["source"].unique()
+    ]
+    engineered = pd.concat(
+        [data.sql(statement).to_pandas().sort_values(KEY) for statement in statements], ignore_index=True
+    )
     kept = data.both.drop(columns=["source", *IDS]).notna().any(axis=1)
     stays = pd.concat([data.both.drop(columns=[KEY, "height", "bmi"]), engineered], axis=1)[kept]
     fitted = stays[stays["source"] == "encounters"]
@@ -77,6 +81,13 @@ def test_neighbour_features_are_rank_correlated(spark, data):
     assert_rows(features.knn_feature_correlation(spark, data.dir), expected, tolerance=1e-6)
 
 
+def test_the_neighbour_classifier_is_judged_without_each_row_itself(spark, data):
+    flagged = np.round(votes(data, features.LAB_PAIR, data.labelled, np.arange(len(data.labelled))), 9) > 0.5
+    died = data.labelled[OUTCOME] == 1
+    expected = [cell.sum() for cell in (died & flagged, ~died & flagged, died & ~flagged, ~died & ~flagged)]
+    assert_rows(features.knn_confusion_matrix(spark, data.dir).select("tp", "fp", "fn", "tn"), [expected])
+
+
 def test_the_decision_grid_equals_a_search_of_all_rows(spark, data):
     filled = data.labelled[list(features.LAB_PAIR)].fillna(-999)
     numbers = pd.DataFrame(np.indices((200, 200)).reshape(2, -1).T, columns=filled.columns)

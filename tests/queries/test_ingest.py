@@ -5,7 +5,7 @@ from contextlib import suppress
 import pyarrow as pa
 
 from tablesmith.queries import ingest
-from tablesmith.stays import CATEGORIES, FLAGS, IDS, MEASURES, OUTCOME
+from tablesmith.stays import CATEGORIES, FLAGS, IDS, KEY, MEASURES, OUTCOME
 from tests.data import assert_rows
 from tests.plain import text
 
@@ -23,6 +23,19 @@ def test_exports_are_typed_record_by_record(spark, data):
     assert_rows(ingest.csv_ingest_typed(spark, data.dir), expected, tolerance=0)
 
 
+def test_every_other_record_is_listed_as_unsound(spark, data):
+    expected = []
+    for file in data.rows("csv_files"):
+        header, *records = text.lines(file["body"]) or [[]]
+        for record_no, fields in enumerate(records, 1):
+            if len(fields) != len(header):
+                reason = "too few fields" if len(fields) < len(header) else "too many fields"
+                expected.append((file["file_id"], record_no, reason))
+            elif KEY not in header or text.integer(fields[header.index(KEY)]) is None:
+                expected.append((file["file_id"], record_no, "no integer key"))
+    assert_rows(ingest.unsound_export_records(spark, data.dir).drop("record"), expected)
+
+
 def test_archives_give_the_records_of_their_csv_members(spark, data):
     expected = []
     for file in _packed(data, ".zip"):

@@ -13,7 +13,9 @@ from tests.plain import tables
 
 def test_pearson_uses_the_rows_that_have_both_columns(spark, data):
     values = data.stays[[*MEASURES, OUTCOME]].astype(float)
-    assert_rows(profiling.pearson_matrix(spark, data.dir), tables.pair_rows(tables.joint_counts(values.notna()), values.corr()))
+    assert_rows(
+        profiling.pearson_matrix(spark, data.dir), tables.pair_rows(tables.joint_counts(values.notna()), values.corr())
+    )
 
 
 def test_spearman_ranks_the_filled_measures(spark, data):
@@ -29,12 +31,16 @@ def test_pairwise_spearman_ranks_within_each_pairs_rows(spark, data):
 
 def test_gap_marks_are_correlated(spark, data):
     marks = data.stays.isna().loc[:, lambda marks: marks.nunique() == 2]
-    assert_rows(profiling.nullity_correlation(spark, data.dir), tables.pair_rows(tables.joint_counts(marks), marks.corr()))
+    assert_rows(
+        profiling.nullity_correlation(spark, data.dir), tables.pair_rows(tables.joint_counts(marks), marks.corr())
+    )
 
 
 def test_cross_cardinalities_are_close_to_the_true_counts(spark, data):
     numbered = {column: pd.factorize(data.stays[column])[0] + 1 for column in profiling.CROSS_CANDIDATES}
-    estimates = {(name, size): estimate for name, size, estimate in tuples(profiling.approx_cross_cardinality(spark, data.dir))}
+    estimates = {
+        (name, size): estimate for name, size, estimate in tuples(profiling.approx_cross_cardinality(spark, data.dir))
+    }
     errors = []
     for prefix, size in (("paired", 2), ("threed", 3)):
         for members in combinations(numbered, size):
@@ -71,7 +77,9 @@ def test_death_rates_have_bootstrap_like_intervals(spark, data):
 
 def test_the_exploration_report_summarizes_every_density_curve(spark, data):
     curves = {row[:2]: row[2:] for row in tuples(profiling.eda_report(spark, data.dir))}
-    numeric = {row["variable_name"] for row in data.rows("column_dictionary") if row["data_type"] in ("integer", "numeric")}
+    numeric = {
+        row["variable_name"] for row in data.rows("column_dictionary") if row["data_type"] in ("integer", "numeric")
+    }
     for hospital, stays in data.stays.groupby(HOSPITAL):
         for column in numeric & set(MEASURES):
             values = stays[column].fillna(0).to_numpy()

@@ -24,7 +24,9 @@ def test_the_fallback_team_starts_a_crawl_without_teams(spark):
 def test_a_diff_stops_at_one_sided_keys_and_compares_common_prefixes(spark):
     pair = small_table(spark, [('{"a": [1, 2], "b": {"x": 1}}', '{"a": [1.0], "c": 1}')], "old string, new string")
     expected = [("root.b", "old_only"), ("root.c", "new_only"), ("root.a[0]", "equal")]
-    assert_rows(diff_documents(pair, "old", "new"), [(*row, None, None) for row in expected] + [("root.a", "length", 2, 1)])
+    assert_rows(
+        diff_documents(pair, "old", "new"), [(*row, None, None) for row in expected] + [("root.a", "length", 2, 1)]
+    )
 
 
 def test_shapes_have_no_depth_limit(spark):

@@ -30,7 +30,14 @@ def test_hospitals_of_ten_stays_or_fewer_are_dropped_and_reported(spark):
     rows = [(key, hospital, [0, 1, None][key % 3]) for key, hospital in enumerate(hospitals)]
     stays = small_table(spark, rows, f"{KEY} long, {HOSPITAL} long, {OUTCOME} int")
     sizes = Counter(tuples(split_by_hospital(stays).select(HOSPITAL, "split")))
-    assert sizes == {(11, "train"): 8, (11, "val"): 1, (11, "test"): 2, (13, "train"): 9, (13, "val"): 2, (13, "test"): 2}
+    assert sizes == {
+        (11, "train"): 8,
+        (11, "val"): 1,
+        (11, "test"): 2,
+        (13, "train"): 9,
+        (13, "val"): 2,
+        (13, "test"): 2,
+    }
     assert tuples(small_group_report(stays, HOSPITAL, 11)) == [(2, 24, 1, 22, 12)]
 
 

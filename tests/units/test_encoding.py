@@ -33,7 +33,9 @@ def test_reloaded_state_encodes_unseen_values_whether_inlined_or_joined(spark, t
     encoder = load_encoder(folder)
     assert encoder.roles == ROLES and bool(encoder.vocabularies.inline) == (inline_entries == 4)
 
-    batch = small_table(spark, [(1, "2.1", "F"), (2, "?", "M"), (3, "0.1", "X"), (4, None, None)], "id long, flat string, sex string")
+    batch = small_table(
+        spark, [(1, "2.1", "F"), (2, "?", "M"), (3, "0.1", "X"), (4, None, None)], "id long, flat string, sex string"
+    )
     expected = [(1, 2.0, 0, False), (2, 0.0, 1, True), (3, 0.0, 2, False), (4, 0.0, 3, True)]
     assert_rows(encoder.transform(batch), expected)
 
@@ -55,7 +57,9 @@ def test_group_medians_are_the_same_for_small_and_large_groups(spark, monkeypatc
     monkeypatch.setattr(imputing, "SMALL_GROUP_ROWS", small_group_rows)
     training = [("A", 1), ("A", 2), ("A", 3), ("A", 4), ("A", math.inf), ("B", None), ("C", 10), (None, 3)]
     fills = GroupFill.of_medians(small_table(spark, training, "site string, x double"), ["x"], "site")
-    batch = small_table(spark, [("A", None), ("B", None), ("C", 7), ("D", math.nan), (None, None)], "site string, x double")
+    batch = small_table(
+        spark, [("A", None), ("B", None), ("C", 7), ("D", math.nan), (None, None)], "site string, x double"
+    )
     others = [("A", 2.5, True), ("C", 7.0, False), ("D", 3.0, True), (None, 3.0, True)]
     assert_rows(fills.transform(batch), [*others, ("B", None, True)])
     assert_rows(fills.transform(batch, fall_back=True), [*others, ("B", 3.0, True)])

@@ -18,7 +18,11 @@ QUICK = Boosting(rounds=3, max_depth=4, min_leaf_rows=2)
 
 
 def stump(feature: str, low: float, high: float) -> list[Node]:
-    return [Node(feature, 0.0, 1, 2, None, 4), Node(None, None, None, None, low, 1), Node(None, None, None, None, high, 3)]
+    return [
+        Node(feature, 0.0, 1, 2, None, 4),
+        Node(None, None, None, None, low, 1),
+        Node(None, None, None, None, high, 3),
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +62,9 @@ def test_a_fit_does_not_depend_on_the_layout_of_its_input(rows):
 
 
 def test_trees_after_the_best_validation_auc_are_cut_off(rows):
-    ensemble = TreeEnsemble(FEATURES, {3: stump("c", 0, 0), 5: stump("a", -1, 1), 6: stump("b", 0, 0), 9: stump("a", 5, -5)})
+    ensemble = TreeEnsemble(
+        FEATURES, {3: stump("c", 0, 0), 5: stump("a", -1, 1), 6: stump("b", 0, 0), 9: stump("a", 5, -5)}
+    )
     assert list(keep_best_trees(ensemble, rows, "y").trees) == [3, 5]
     assert keep_best_trees(ensemble, rows.where("y = 1"), "y") == ensemble
 
@@ -75,7 +81,9 @@ def test_a_forest_without_positive_rows_scores_zero(rows):
 
 
 def test_components_and_centres_survive_storage(spark, rows):
-    components, clusters = PrincipalComponents.fit(rows, FEATURES, 2), Clusters(("pc1", "pc2"), [[-1.0, 0.5], [1.0, 0.0]])
+    components, clusters = PrincipalComponents.fit(rows, FEATURES, 2), Clusters(
+        ("pc1", "pc2"), [[-1.0, 0.5], [1.0, 0.0]]
+    )
     reloaded = PrincipalComponents.from_table(components.to_table(spark))
     assert tuples(reloaded.transform(rows)) == tuples(components.transform(rows))
     assert Clusters.from_table(clusters.to_table(spark)) == clusters
@@ -84,4 +92,6 @@ def test_components_and_centres_survive_storage(spark, rows):
 def test_random_candidates_are_repeatable_and_fill_their_ranges():
     first, second = (random_candidates(Boosting(), 2000, depths=(4, 15), rounds=(10, 99)) for _ in range(2))
     assert first == second
-    assert {one.max_depth for one in first} == set(range(4, 16)) and {one.rounds for one in first} == set(range(10, 100))
+    assert {
+        one.max_depth for one in first
+    } == set(range(4, 16)) and {one.rounds for one in first} == set(range(10, 100))

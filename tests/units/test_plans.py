@@ -11,7 +11,11 @@ from tests.data import plan_of
 
 
 def columns_read(df) -> set[str]:
-    return {name for schema in re.findall(r"ReadSchema: struct<(.*)>", plan_of(df)) for name in re.findall(r"(\w+):", schema)}
+    return {
+        name
+        for schema in re.findall(r"ReadSchema: struct<(.*)>", plan_of(df))
+        for name in re.findall(r"(\w+):", schema)
+    }
 
 
 def test_scoring_reads_only_its_features_and_needs_no_shuffle_or_python(spark, small_data):
@@ -30,7 +34,9 @@ def test_narrow_features_read_narrowly(spark, small_data):
 
 
 def test_the_label_filter_reaches_the_scan(spark, small_data):
-    assert "PushedFilters: [In(hospital_death, [0,1])]" in plan_of(profiling.death_rate_intervals(spark, small_data.dir))
+    assert "PushedFilters: [In(hospital_death, [0,1])]" in plan_of(
+        profiling.death_rate_intervals(spark, small_data.dir)
+    )
 
 
 def test_a_listing_is_parsed_once_and_only_the_needed_parts_are_extracted(spark, small_data):

@@ -38,7 +38,9 @@ def test_column_names_may_hold_any_character(spark):
 
 
 def test_a_flag_has_one_spelling_whatever_its_type(spark):
-    assert evaluate(spark, values.as_flag("x", "double"), [1.0, -0.0, math.nan, 2.5], "double") == ["1", "0", "nan", "2.5"]
+    assert evaluate(
+        spark, values.as_flag("x", "double"), [1.0, -0.0, math.nan, 2.5], "double"
+    ) == ["1", "0", "nan", "2.5"]
     assert evaluate(spark, values.as_flag("x", "int"), [1, 0, None, 2], "int") == ["1", "0", "nan", "2"]
 
 
