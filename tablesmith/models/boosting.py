@@ -21,9 +21,6 @@ from tablesmith.operators.batches import as_matrix, rows_as_lists
 from tablesmith.operators.cells import elements
 from tablesmith.operators.ranking import report_rank
 
-# Every task carries all trees since the last checkpoint in its lineage.
-TREES_PER_CHECKPOINT = 5
-
 
 @dataclass(frozen=True)
 class Boosting:
@@ -58,7 +55,6 @@ class Boosting:
             "minInfoGain": self.min_gain,
             "subsamplingRate": self.row_share,
             "seed": self.seed,
-            "checkpointInterval": TREES_PER_CHECKPOINT,
         }
 
 

@@ -14,9 +14,12 @@ from tablesmith.functions import sql
 
 # Tree learners run a Spark job for every level of every tree, so tiny partitions would spend their time
 # being scheduled. The upper bound keeps a cached partition at a few hundred megabytes.
-MIN_CELLS_PER_PARTITION = 500_000
+MIN_CELLS_PER_PARTITION = 10_000
 MAX_CELLS_PER_PARTITION = 20_000_000
 
+# Fits that run side by side share the cluster, with about this many tasks per core between them.
+TASKS_PER_CORE = 4
+
 
 def feature_vector(features: Sequence[str]) -> Column:
     """The gap-free numeric columns as one vector, in the given order whatever the table's."""
@@ -36,7 +39,7 @@ def training_set(
     key: str,
     label: str | None = None,
     keep: Sequence[str] = (),
-    trees_per_pass: int = 1,
+    fits_at_once: int = 1,
 ) -> DataFrame:
     """Rows of ``features``, ``label`` and the ``keep`` columns, checkpointed for a learner's many passes.
 
@@ -49,7 +52,8 @@ def training_set(
     if not cells:
         raise ValueError("There are no rows or no features to learn from.")
     cores = df.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, cells * trees_per_pass // MIN_CELLS_PER_PARTITION)
+    cores_per_fit = min(cores, math.ceil(TASKS_PER_CORE * cores / fits_at_once))
+    busy_cores = min(cores_per_fit, cells // (MIN_CELLS_PER_PARTITION * fits_at_once))
     partitions = max(1, busy_cores, math.ceil(cells / MAX_CELLS_PER_PARTITION))
     laid_out = rows.repartition(partitions, "_key").sortWithinPartitions("_key")
     return materialize(laid_out.select(array_to_vector("_values").alias("features"), *extra))

@@ -62,7 +62,10 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
     hot = F.broadcast(materialize(counts.where("_salts > 1")))
     salts = F.coalesce("_salts", F.lit(1))
-    left = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    # Rows with a null key match nothing, so they keep their whole hash as the salt and scatter freely.
+    row_hash, has_key = F.xxhash64(*rows.columns), F.expr(" AND ".join(f"{sql.quote(k)} IS NOT NULL" for k in keys))
+    salt = F.when(has_key, F.pmod(row_hash, salts)).otherwise(row_hash)
+    left = rows.join(hot, keys, "left").withColumn("_salt", salt)
     right = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.drop("_salts").join(right.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

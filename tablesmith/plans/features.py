@@ -103,7 +103,7 @@ def build_features(
     )
 
     encoder = TableEncoder.fit(stays.where(stays["source"] == LABELLED_SOURCE), roles)
-    folder, features = OutputFolder(spark, output), materialize(encoder.transform(stays, mark_gaps=False))
+    folder, features = OutputFolder(spark, output), encoder.transform(stays, mark_gaps=False)
     run_together(
         spark,
         [

@@ -57,9 +57,9 @@ class Roles:
         """The roles of a model's features.
 
         An empty ``include`` means all features, and ``exclude`` wins over it. An id becomes a
-        continuous feature only when it is named. The target is never a feature.
+        continuous feature only when it is named. The key and the target never do.
         """
-        unknown = sorted(set(include) - {*self.features, *self.ids})
+        unknown = sorted(set(include) - {*self.features, *self.ids[1:]})
         if unknown:
             raise ValueError(f"Not usable as features: {', '.join(unknown)}")
         chosen = set(include or self.features) - set(exclude)

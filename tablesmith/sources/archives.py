@@ -40,7 +40,8 @@ def _open_checked(body: bytes | None) -> zipfile.ZipFile:
 
 def _extract(archive: zipfile.ZipFile, member: zipfile.ZipInfo, raw_folder: str, raw_path: str) -> None:
     """A task that runs again writes the same bytes to the same path."""
-    file_system, root = FileSystem.from_uri(raw_folder)
+    # Arrow knows S3 only by its plain scheme.
+    file_system, root = FileSystem.from_uri(re.sub("^s3a:", "s3:", raw_folder))
     file_system.create_dir(f"{root}/{raw_path.rpartition('/')[0]}")
     with archive.open(member) as source, file_system.open_output_stream(f"{root}/{raw_path}", None) as target:
         shutil.copyfileobj(source, target)

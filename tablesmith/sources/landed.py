@@ -34,11 +34,12 @@ def _as_landed(files: DataFrame, landing: str, body_type: str) -> DataFrame:
     file_path = F.when(F.col("path") == root, F.substring_index("path", "/", -1)).otherwise(
         F.substr("path", F.lit(len(root) + 2))
     )
+    body = F.col("content") if body_type == "binary" else F.make_valid_utf8(F.col("content").cast("string"))
     return files.select(
         F.xxhash64(file_path).alias("file_id"),
         file_path.alias("file_path"),
         F.col("modificationTime").alias("saved_at"),
-        F.col("content").cast(body_type).alias("body"),
+        body.alias("body"),
         F.col("length").alias("n_bytes"),
     )
 

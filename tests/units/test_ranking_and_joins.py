@@ -57,7 +57,9 @@ def test_a_lookup_broadcasts_only_what_it_has_measured_as_small(spark, table, ro
         assert_rows(joined, expected)
 
 
-def test_salting_spreads_a_hot_key_over_the_tasks(spark, table, nothing_fits):
+@pytest.mark.parametrize("hot_key", ["hot", None])
+def test_salting_spreads_a_hot_key_over_the_tasks(spark, table, nothing_fits, hot_key):
+    table = table.replace("hot", hot_key)
     joined = joins.lookup(table, small_table(spark, [("hot", 1)], "group string, code int"), ["group"])
     assert largest_partition_share(table.repartition("group")) > 0.5
     assert largest_partition_share(joined) < 0.3
