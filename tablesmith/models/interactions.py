@@ -8,7 +8,7 @@ others. One pass counts those shares and a second adds up the statistic, exactly
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -50,7 +50,7 @@ def pair_interactions(encoded: DataFrame, trees: TreeEnsemble, features: Sequenc
     alike = trees.fold_alike(encoded, [F.count("*").cast("double").alias("n_rows")])
     rows = materialize(share_out(alike.selectExpr(f"{sql.double_array(trees.features)} AS values", "n_rows")))
 
-    def patterns_by_leaf(batch: pa.RecordBatch):
+    def patterns_by_leaf(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         columns = np.ascontiguousarray(as_matrix(batch["values"], width).T)
         return (pattern_numbers(leaf.admits(columns)) for leaf in leaves)
 

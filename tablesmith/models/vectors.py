@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +27,19 @@ def feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(sql.double_array(features)))
 
 
-def positive_probability(model, rows: DataFrame, name: str) -> DataFrame:
+def positive_probability(model: ProbabilisticClassificationModel, rows: DataFrame, name: str) -> DataFrame:
     """Add a fitted classifier's probability of label 1 to rows that have ``features``."""
     scored = model.transform(rows, {model.probabilityCol: "_probabilities", model.predictionCol: ""})
     return scored.select(*rows.columns, vector_to_array("_probabilities")[1].alias(name))
 
 
+def _partition_count(cells: int, cores: int, fits_at_once: int) -> int:
+    """As many partitions as keep the fit's share of the cores busy, or more if the rows need them."""
+    cores_per_fit = min(cores, math.ceil(TASKS_PER_CORE * cores / fits_at_once))
+    worth_scheduling = cells // (MIN_CELLS_PER_PARTITION * fits_at_once)
+    return max(min(cores_per_fit, worth_scheduling), math.ceil(cells / MAX_CELLS_PER_PARTITION))
+
+
 def training_set(
     df: DataFrame,
     features: Sequence[str],
@@ -46,14 +54,13 @@ def training_set(
     MLlib samples rows partition by partition. Laying them out by their key makes a fit independent of how
     the input happened to be stored.
     """
-    extra = {column: sql.quote(column) for column in keep} | ({"label": f"double({sql.quote(label)})"} if label else {})
+    extra = {column: sql.quote(column) for column in keep}
+    if label:
+        extra["label"] = f"double({sql.quote(label)})"
     rows = materialize(sql.select(df, {"_key": sql.quote(key), "_values": sql.double_array(features), **extra}))
     cells = rows.count() * len(features)
     if not cells:
         raise ValueError("There are no rows or no features to learn from.")
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    cores_per_fit = min(cores, math.ceil(TASKS_PER_CORE * cores / fits_at_once))
-    busy_cores = min(cores_per_fit, cells // (MIN_CELLS_PER_PARTITION * fits_at_once))
-    partitions = max(1, busy_cores, math.ceil(cells / MAX_CELLS_PER_PARTITION))
+    partitions = _partition_count(cells, df.sparkSession.sparkContext.defaultParallelism, fits_at_once)
     laid_out = rows.repartition(partitions, "_key").sortWithinPartitions("_key")
     return materialize(laid_out.select(array_to_vector("_values").alias("features"), *extra))

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from tablesmith.execution import materialize, spread
 from tablesmith.functions import sql
-from tablesmith.functions.values import finite
 from tablesmith.models.risk_model import RiskModel
-from tablesmith.operators.tables import drop_small_groups
+from tablesmith.operators.tables import drop_small_groups, null_gaps
 from tablesmith.roles import Roles
 from tablesmith.sources.csv_exports import CsvExports
 from tablesmith.sources.landed import read_landed
@@ -81,5 +80,6 @@ def build_history(spark: SparkSession, source: str, model: str, output: str) ->
     stays = read_table(spark, source).select(KEY, HOSPITAL, OUTCOME, *scorer.features)
     scored = scorer.score(drop_small_groups(spread(stays), HOSPITAL, MIN_HOSPITAL_STAYS))
     scored = folder.write_table("scored", sql.select(scored, {"proba_death": "probability"}, [KEY, *scorer.features]))
-    unencoded = {f"{feature}_unencoded": finite(sql.quote(feature)) for feature in scorer.features}
-    return folder.write_table("history", sql.select(stays, unencoded, [KEY, HOSPITAL, OUTCOME]).join(scored, KEY))
+    raw = null_gaps(stays, STAY_ROLES.among(scorer.features).continuous)
+    raw = raw.withColumnsRenamed({feature: f"{feature}_unencoded" for feature in scorer.features})
+    return folder.write_table("history", raw.join(scored, KEY))
