@@ -2,16 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.execution import scratch_folder
+from tablesmith.execution import scratch_folder, spread
+from tablesmith.llm.bpe import BpeTokenizer, tokenizer_file
+from tablesmith.llm.html_text import main_text
+from tablesmith.llm.language import LanguageModel
+from tablesmith.llm.licences import builtin_licences, scan_licences
 from tablesmith.llm.mixing import Mixture
+from tablesmith.llm.nearest import HnswIndex
 from tablesmith.llm.simhash import near_duplicate_groups
+from tablesmith.llm.toxicity import THRESHOLD, ToxicityModel, ToxicityTrainer
 from tablesmith.llm.warc import WarcWriter, read_warc
 from tablesmith.queries.data_folder import table
 
 TRAINING_MIX = Mixture(weights=(3, 1, 2), budget=1.5, max_epochs=2)
+TOKENIZER = "word_bpe_49k.json"
+
+# The documents that a model never learns from, as (fold, number of folds).
+TOXICITY_HOLD_OUT = (0, 5)
+LANGUAGE_HOLD_OUT = (2, 4)
+
+QUERY_EVERY = 20
+NEIGHBOURS = 20
+
+
+def _is_held_out(fold: int, folds: int) -> Column:
+    """Folds go by the CRC-32 of the id as text. A document without an id is in none, so this is null for it."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _held_out_mark(hold_out: tuple[int, int]) -> Column:
+    return F.coalesce(_is_held_out(*hold_out), F.lit(False)).alias("held_out")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier learned from a data folder's labels outside the hold-out."""
+    labels = table(spark, data_dir, "labels").where(~_is_held_out(*TOXICITY_HOLD_OUT))
+    return ToxicityTrainer().train(table(spark, data_dir, "documents"), labels)
+
+
+def language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
+    """The languages learned from a data folder's documents outside the hold-out."""
+    return LanguageModel.train(table(spark, data_dir, "documents").where(~_is_held_out(*LANGUAGE_HOLD_OUT)))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +54,17 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
+    coded = BpeTokenizer(tokenizer_file(TOKENIZER)).encode_and_decode(table(spark, data_dir, "documents"))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, with its source's size and target."""
     plan = TRAINING_MIX.plan(table(spark, data_dir, "documents").select("doc_id", "text", "source"))
@@ -32,3 +77,42 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     WarcWriter().write(table(spark, data_dir, "pages"), folder)
     records = read_warc(spark, folder, payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out of training."""
+    docs = spread(table(spark, data_dir, "documents").select("doc_id", "text"))
+    score = toxicity_model(spark, data_dir).score("text").alias("score")
+    scored = docs.select("doc_id", _held_out_mark(TOXICITY_HOLD_OUT), score)
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and its length in code points."""
+    pages = spread(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    articles = pages.select("page_id", "url", main_text("html").alias("text"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's canonical digest and the licences that it states, as an SPDX expression or null."""
+    scans = scan_licences(table(spark, data_dir, "documents"), builtin_licences(spark))
+    return scans.withColumn("licences", F.nullif(F.array_join("licences", " AND "), F.lit("")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language with its score and all its languages, and whether it was held out of training."""
+    docs = spread(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return docs.withColumn("verdict", language_model(spark, data_dir).identify("text")).select(
+        "doc_id",
+        _held_out_mark(LANGUAGE_HOLD_OUT),
+        F.col("verdict.language").alias("lang_pred"),
+        "verdict.score",
+        F.array_join("verdict.mixture.language", " ").alias("languages"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is a multiple of 20, the 20 others with the largest inner product."""
+    embeddings = table(spark, data_dir, "embeddings")
+    return HnswIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
