@@ -89,7 +89,6 @@ class ToxicityTrainer:
     max_grams: int = 100_000
     min_evidence: float = 7.88
     smoothing: float = 2.0
-    toxic_weight: float = 2.0
     l2_penalty: float = 2.0
 
     def train(
@@ -110,10 +109,8 @@ class ToxicityTrainer:
             log_odds = -np.inf if not toxic else np.inf if not clean else np.log(toxic / clean)
             return ToxicityModel(vocabulary, ratios, log_odds)
 
-        weight = F.when(F.col("label") == 1, self.toxic_weight).otherwise(1.0)
-        penalty = self.l2_penalty / (toxic * self.toxic_weight + clean)
-        regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False)
-        fitted = regression.fit(materialize(_features(examples, vocabulary, ratios).withColumn("weight", weight)))
+        regression = LogisticRegression(regParam=self.l2_penalty / (toxic + clean), standardization=False)
+        fitted = regression.fit(materialize(_features(examples, vocabulary, ratios)))
         return ToxicityModel(vocabulary, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
     def _sample(self, labels: DataFrame) -> DataFrame:
