@@ -54,17 +54,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A shuffle join that deals the rows of each hot key over many tasks.
 
-    Only the table's rows for hot keys are copied, once per salt. The salt is a hash of the whole row,
-    so a task that runs again sends every row to the same place.
+    Only the table's rows for hot keys are copied, once per salt. The rows are computed once and checkpointed with
+    a number each, which picks the salt: equal rows part ways, and a task that runs again deals them as before.
     """
-    keys = list(keys)
-    rows_per_salt = max(MIN_ROWS_PER_SALT, int(rows.count() * HOT_SHARE))
-    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    hot = F.broadcast(materialize(counts.where("_salts > 1")))
+    keys, rows = list(keys), materialize(rows.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id())))
+    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
+    rows_per_salt = max(MIN_ROWS_PER_SALT, int((counts.agg(F.sum("_rows")).first()[0] or 0) * HOT_SHARE))
+    hot = F.broadcast(counts.select(*keys, F.ceil(F.col("_rows") / rows_per_salt).alias("_salts")).where("_salts > 1"))
     salts = F.coalesce("_salts", F.lit(1))
     # Rows with a null key match nothing, so they keep their whole hash as the salt and scatter freely.
-    row_hash, has_key = F.xxhash64(*rows.columns), F.expr(" AND ".join(f"{sql.quote(k)} IS NOT NULL" for k in keys))
-    salt = F.when(has_key, F.pmod(row_hash, salts)).otherwise(row_hash)
+    has_key = F.expr(" AND ".join(f"{sql.quote(key)} IS NOT NULL" for key in keys))
+    salt = F.when(has_key, F.pmod("_salt", salts)).otherwise(F.col("_salt"))
     left = rows.join(hot, keys, "left").withColumn("_salt", salt)
     right = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.drop("_salts").join(right.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")

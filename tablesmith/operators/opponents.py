@@ -19,7 +19,8 @@ SMALL_LINEUP = 8
 # A set of at most this many 64-bit ids is broadcast.
 BROADCAST_IDS = 1_000_000
 
-# After this many steps the teams reached so far are folded into one checkpoint, to keep plans short.
+# After this many steps the teams reached so far are folded into one checkpoint, to keep plans short, and
+# their seats are dropped, so that later steps scan only what is left.
 STEPS_PER_FOLD = 8
 
 
@@ -89,4 +90,6 @@ def hops_from(seated: DataFrame, start: DataFrame) -> DataFrame:
         levels.append(materialize(known.groupBy("team_id").agg(F.min("hops").alias("hops")).where(f"hops = {hops}")))
         if len(levels) > STEPS_PER_FOLD + 2:
             folded, levels = [materialize(union_all([*folded, *levels[:-2]]).hint("rebalance"))], levels[-2:]
+            seated = materialize(lookup(seated, folded[0].select("team_id"), ["team_id"], "left_anti"))
+            crowded = _crowded(seated)
     return union_all([*folded, *levels])

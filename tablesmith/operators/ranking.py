@@ -59,10 +59,21 @@ def _carried(ranges: DataFrame, by: Sequence[str], weights: Sequence[str]) -> Da
 
 def with_place(df: DataFrame, order: Order, by: Sequence[str] = (), name: str = "place") -> DataFrame:
     """Number the rows of each group from 1 in ``order``, which must not tie."""
+    if not by:
+        return _with_overall_place(df, order, name)
     counted = running_totals(df.withColumn("_one", F.lit(1)), by, order, ["_one"])
     return sql.select(counted, {name: "_one_upto"}, keep=df.columns)
 
 
+def _with_overall_place(df: DataFrame, order: Order, name: str) -> DataFrame:
+    """Rows are numbered where they are sorted, so they are shuffled once. The offsets are a row per range."""
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(ordered.withColumn("_row", F.monotonically_increasing_id()))
+    sizes = ranges.groupBy("_range").agg(F.count("*").alias("n"), F.max("_row").alias("last"))
+    offsets = sizes.selectExpr("_range", "sum(n) OVER (PARTITION BY true ORDER BY _range) - last AS _offset")
+    return sql.select(ranges.join(F.broadcast(offsets), "_range"), {name: "_row + _offset"}, keep=df.columns)
+
+
 def top_rows(df: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows with their ``place``. Each task passes on no more than that many."""
     place = F.row_number().over(Window.orderBy(*order)).cast("long")

@@ -65,6 +65,12 @@ def test_salting_spreads_a_hot_key_over_the_tasks(spark, table, nothing_fits, ho
     assert largest_partition_share(joined) < 0.3
 
 
+def test_salting_parts_rows_that_are_equal_throughout(spark, nothing_fits):
+    equal = small_table(spark, [("hot", 0.0)] * 600, "group string, value double")
+    joined = joins.lookup(equal, small_table(spark, [("hot", 1)], "group string, code int"), ["group"])
+    assert tuples(joined) == [("hot", 0.0, 1)] * 600 and largest_partition_share(joined) < 0.3
+
+
 @pytest.mark.parametrize("width", [2, joins.SEPARATE_JOINS + 1])
 def test_values_are_looked_up_per_column(spark, width, nothing_fits):
     columns = [f"c{at}" for at in range(width)]
