@@ -5,79 +5,111 @@ from __future__ import annotations
 import io
 import lzma
 import re
-import shutil
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import nullcontext
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tablesmith.execution import materialize
+from tablesmith.operators.joins import lookup
+from tablesmith.sources.outputs import task_file_system
+
 # Everything that the zip reader raises for a damaged, encrypted or unsupported archive.
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 _MAX_NAME_BYTES = 200
+_MAX_PATH_BYTES = 600
+_CHUNK_BYTES = 4 << 20
 _TEXT_COLUMNS = ("file_path", "member_name", "raw_path", "body", "problem")
 _SCHEMA = pa.schema({"file_id": pa.int64(), **dict.fromkeys(_TEXT_COLUMNS, pa.string())})
 
 
 def safe_member_path(file_id: int, member_no: int, name: str) -> str:
-    """Where a member goes below the raw folder. No name can lead out of it or onto another member."""
-    parts = [part for part in re.split(r"[/\\:\x00]", name) if part.strip(". ")]
-    shortened = [part.encode()[-_MAX_NAME_BYTES:].decode(errors="ignore") for part in parts]
-    return "/".join([str(file_id), str(member_no), *(shortened or ["unnamed"])])
+    """Where a member goes below the raw folder. No name can lead out of it, onto another member, or be too long."""
+    parts = (_tail(part, _MAX_NAME_BYTES) for part in re.split(r"[/\\:\x00]", _tail(name, _MAX_PATH_BYTES)))
+    return "/".join([str(file_id), str(member_no), *([part for part in parts if part.strip(". ")] or ["unnamed"])])
+
+
+def _tail(text: str, n_bytes: int) -> str:
+    return text.encode()[-n_bytes:].decode(errors="ignore")
+
+
+class _Unreadable(Exception):
+    """A fault of the archive, as opposed to one of the folder that it is extracted to."""
+
+
+def _open(body: bytes | None) -> zipfile.ZipFile:
+    try:
+        return zipfile.ZipFile(io.BytesIO(body or b""))
+    except _UNREADABLE as error:
+        raise _Unreadable(error) from error
 
 
-def _open_checked(body: bytes | None) -> zipfile.ZipFile:
-    """Verify all members first, so that a damaged archive gives no rows at all."""
-    archive = zipfile.ZipFile(io.BytesIO(body or b""))
-    if damaged := archive.testzip():
-        raise zipfile.BadZipFile(f"Member {damaged} is damaged")
-    return archive
+def _inflate(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes]:
+    try:
+        with archive.open(member) as source:
+            while chunk := source.read(_CHUNK_BYTES):
+                yield chunk
+    except _UNREADABLE as error:
+        raise _Unreadable(error) from error
 
 
-def _extract(archive: zipfile.ZipFile, member: zipfile.ZipInfo, raw_folder: str, raw_path: str) -> None:
+def _raw_file(raw_folder: str, raw_path: str) -> pa.NativeFile:
     """A task that runs again writes the same bytes to the same path."""
-    # Arrow knows S3 only by its plain scheme.
-    file_system, root = FileSystem.from_uri(re.sub("^s3a:", "s3:", raw_folder))
+    file_system, root = task_file_system(raw_folder)
     file_system.create_dir(f"{root}/{raw_path.rpartition('/')[0]}")
-    with archive.open(member) as source, file_system.open_output_stream(f"{root}/{raw_path}", None) as target:
-        shutil.copyfileobj(source, target)
+    return file_system.open_output_stream(f"{root}/{raw_path}", None)
 
 
 def _members(file_id: int, body: bytes | None, raw_folder: str | None) -> Iterator[dict]:
+    """Inflate each member once, to check it, extract it and read it."""
     try:
-        archive = _open_checked(body)
-    except _UNREADABLE as error:
+        archive = _open(body)
+        for member_no, member in enumerate(archive.infolist()):
+            if member.filename.endswith("/"):
+                continue
+            raw_path = safe_member_path(file_id, member_no, member.filename) if raw_folder else None
+            is_csv, content = member.filename.lower().endswith(".csv"), bytearray()
+            with _raw_file(raw_folder, raw_path) if raw_folder else nullcontext() as target:
+                for chunk in _inflate(archive, member):
+                    if target is not None:
+                        target.write(chunk)
+                    if is_csv:
+                        content += chunk
+            yield {"member_name": member.filename, "raw_path": raw_path} | (_as_text(content) if is_csv else {})
+    except _Unreadable as error:
         yield {"problem": f"unreadable archive: {error}"}
-        return
-    for member_no, member in enumerate(archive.infolist()):
-        if member.filename.endswith("/"):
-            continue
-        row = {"member_name": member.filename}
-        if raw_folder:
-            row["raw_path"] = safe_member_path(file_id, member_no, member.filename)
-            _extract(archive, member, raw_folder, row["raw_path"])
-        if member.filename.lower().endswith(".csv"):
-            try:
-                row["body"] = archive.read(member).decode()
-            except UnicodeDecodeError:
-                row["problem"] = "member is not UTF-8"
-        yield row
+
+
+def _as_text(content: bytearray) -> dict:
+    try:
+        return {"body": content.decode()}
+    except UnicodeDecodeError:
+        return {"problem": "member is not UTF-8"}
 
 
 def unpack_archives(archives: DataFrame, raw_folder: str | None = None) -> DataFrame:
-    """One row per member, with the text ``body`` of CSV members; an unreadable archive gives its ``problem``.
+    """One checkpointed row per member, with the text ``body`` of CSV members.
 
-    With a ``raw_folder``, an absolute path or URI, every member is also extracted to ``raw_path`` below it.
+    An archive with any damaged member gives only a row with its ``problem``. With a ``raw_folder``, an absolute
+    path or URI, every member is also extracted to ``raw_path`` below it.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows, size = [], 0
             for origin, body in zip(batch.select(["file_id", "file_path"]).to_pylist(), batch["body"]):
                 for member in _members(origin["file_id"], body.as_py(), raw_folder):
-                    yield pa.RecordBatch.from_pylist([origin | member], _SCHEMA)
-
-    return archives.select("file_id", "file_path", "body").mapInArrow(unpack, from_arrow_schema(_SCHEMA))
+                    rows.append(origin | member)
+                    if (size := size + len(member.get("body", "")) + _MAX_PATH_BYTES) >= _CHUNK_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
+                        rows, size = [], 0
+            yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
+
+    rows = materialize(archives.select("file_id", "file_path", "body").mapInArrow(unpack, from_arrow_schema(_SCHEMA)))
+    damaged = rows.where("member_name IS NULL").selectExpr("file_id", "true AS is_damaged")
+    return lookup(rows, damaged, ["file_id"]).where("is_damaged IS NULL OR member_name IS NULL").drop("is_damaged")

@@ -3,20 +3,28 @@
 A *landing* is either a folder of real files, read with all its subfolders, or a path ending in
 ``.parquet`` that already holds such rows. Many millions of small files are far cheaper in the second form.
 In a folder, ``file_id`` is a hash of the relative path and ``saved_at`` the modification time, and a job
-that needs no bodies opens no files. Spark does not list files of zero bytes or names that begin
-with ``_`` or ``.``.
+that needs no bodies opens no files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tablesmith.execution import spread
-from tablesmith.sources.outputs import find_paths
+from tablesmith.execution import materialize, share_out, small_table, spread
+from tablesmith.operators.tables import union_all
+from tablesmith.sources.outputs import as_uri, find_paths, task_file_system
 
 _FOLDER_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_ENTRY_SCHEMA = "file_path string, is_file boolean, n_bytes long, nanoseconds long"
+
+# Hadoop keeps a checksum file beside each local file that it writes; those are part of the file system.
+_CHECKSUM_FILE = r"(\A|/)\.[^/]*\.crc\z"
 
 
 def _read_landed_table(reader: DataFrameReader | DataStreamReader, landing: str, body_type: str) -> DataFrame:
@@ -28,22 +36,61 @@ def _is_table(landing: str) -> bool:
     return landing.rstrip("/").endswith(".parquet")
 
 
+def _body(content: Column, body_type: str) -> Column:
+    return content if body_type == "binary" else F.make_valid_utf8(content.cast("string"))
+
+
 def _as_landed(files: DataFrame, landing: str, body_type: str) -> DataFrame:
     """Paths are made relative to the landing, so that a file keeps its id when the folder moves."""
     (root,) = find_paths(files.sparkSession, landing)
     file_path = F.when(F.col("path") == root, F.substring_index("path", "/", -1)).otherwise(
         F.substr("path", F.lit(len(root) + 2))
     )
-    body = F.col("content") if body_type == "binary" else F.make_valid_utf8(F.col("content").cast("string"))
     return files.select(
         F.xxhash64(file_path).alias("file_id"),
         file_path.alias("file_path"),
         F.col("modificationTime").alias("saved_at"),
-        body.alias("body"),
+        _body(F.col("content"), body_type).alias("body"),
         F.col("length").alias("n_bytes"),
     )
 
 
+def _list_files(spark: SparkSession, uri: str) -> DataFrame:
+    """Every file below a folder. The executors list it, a level of subfolders at a time."""
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = task_file_system(uri)
+        root = root.rstrip("/")
+        for folder in (f"{root}/{name}".rstrip("/") for batch in batches for name in batch[0].to_pylist()):
+            if not files.get_file_info(folder).is_file and (entries := files.get_file_info(FileSelector(folder))):
+                rows = [(one.path[len(root) + 1 :], one.is_file, one.size or 0, one.mtime_ns or 0) for one in entries]
+                yield pa.record_batch(list(zip(*rows)), ["file_path", "is_file", "n_bytes", "nanoseconds"])
+
+    levels = [materialize(small_table(spark, [("",)], "file_path string").mapInArrow(list_folders, _ENTRY_SCHEMA))]
+    while not (folders := levels[-1].where("NOT is_file").select("file_path")).isEmpty():
+        levels.append(materialize(share_out(folders).mapInArrow(list_folders, _ENTRY_SCHEMA)))
+    return union_all(levels).where(F.col("is_file") & ~F.col("file_path").rlike(_CHECKSUM_FILE))
+
+
+def _with_overlooked(files: DataFrame, landing: str, suffix: str, body_type: str) -> DataFrame:
+    """Add what Spark's file source passes over: files of zero bytes, and names that begin with ``_`` or ``.``."""
+    uri = as_uri(files.sparkSession, landing)
+
+    @F.arrow_udf("binary")
+    def contents(paths: pa.Array) -> pa.Array:
+        file_system, root = task_file_system(uri)
+        bodies = [file_system.open_input_stream(f"{root}/{path}", None).read() for path in paths.to_pylist()]
+        return pa.array(bodies, pa.binary())
+
+    listed = _list_files(files.sparkSession, uri).where(F.col("file_path").endswith(suffix))
+    overlooked = materialize(listed.join(files, "file_path", "left_anti"))
+    if overlooked.isEmpty():
+        return files
+    saved_at = F.expr("timestamp_millis(nanoseconds div 1000000)")
+    body = _body(contents("file_path"), body_type)
+    return files.union(share_out(overlooked).select(F.xxhash64("file_path"), "file_path", saved_at, body, "n_bytes"))
+
+
 def read_landed(spark: SparkSession, landing: str, suffix: str = "", body_type: str = "string") -> DataFrame:
     """The files of a landing, or one single file, whose names end in ``suffix``."""
     if _is_table(landing):
@@ -51,7 +98,7 @@ def read_landed(spark: SparkSession, landing: str, suffix: str = "", body_type:
         files = files.where(F.col("file_path").endswith(suffix)) if suffix else files
     else:
         folder = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-        files = _as_landed(folder.load(landing), landing, body_type)
+        files = _with_overlooked(_as_landed(folder.load(landing), landing, body_type), landing, suffix, body_type)
     return spread(files)
 
 
@@ -61,7 +108,10 @@ def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 
 
 def stream_landed(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
-    """The text files of a landing as a stream that takes up each file once."""
+    """The text files of a landing as a stream that takes up each file once.
+
+    In a folder it passes over files that are empty or have a temporary name, one that begins with ``_`` or ``.``.
+    """
     reader = file_stream(spark, files_per_batch)
     if _is_table(landing):
         return _read_landed_table(reader, landing, "string")

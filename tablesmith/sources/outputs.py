@@ -8,10 +8,12 @@ about to replace. Nothing is ever deleted; expire old versions with the storage'
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,12 @@ def as_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which Python code in a task reaches a location from :func:`as_uri`."""
+    # Arrow knows S3 only by its plain scheme.
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def complete_versions(spark: SparkSession, path: str) -> list[str]:
     """The folders of an output's complete versions, oldest first."""
     return [marker.removesuffix("/_SUCCESS") for marker in find_paths(spark, f"{path}/{_VERSION_GLOB}/_SUCCESS")]
