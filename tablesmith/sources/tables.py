@@ -5,12 +5,18 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablesmith.execution import small_table
 from tablesmith.functions import sql
 from tablesmith.functions.values import present_text
 from tablesmith.sources.outputs import CSV_OPTIONS, complete_versions
 
+_UNSOUND = "_unsound_record"
+
+# Fields up to one whose opening quote is not closed on the same line.
+_ENDS_INSIDE_QUOTES = r'\A\uFEFF?+(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a path ending in ``.csv`` as CSV, and any other as Parquet or as a job's versioned output."""
@@ -19,16 +25,33 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet([path, *complete_versions(spark, path)][-1])
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read CSV files that share one header. Every column is text, null where the field is missing.
+def _csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The fields as text and, for a record with another number of fields than the header, its whole text.
+
+    Spark can share a large file among tasks only if no field holds a line break, so that is looked for first.
+    """
+    has_breaks = not spark.read.text(path).where(F.col("value").rlike(_ENDS_INSIDE_QUOTES)).isEmpty()
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=has_breaks, enforceSchema=False, columnPruning=False)
+    schema = reader.csv(path).schema.add(_UNSOUND, "string")
+    records = reader.csv(path, schema, columnNameOfCorruptRecord=_UNSOUND)
+    # Spark refuses a scan that needs no column but this one, as a count would be, so it is tied to the first field.
+    return sql.assign(records, {_UNSOUND: f"concat({_UNSOUND}, left(coalesce({sql.quote(schema.names[0])}, ''), 0))"})
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files that share one header, without the records that have too few or too many fields.
 
-    Types are never guessed: the columns' roles decide them later. Turn ``multi_line`` off if no field
-    holds a line break, and Spark will split a large file among tasks.
+    Every column is text, null where the field is missing. Types are never guessed: roles decide them later.
     """
-    texts = spark.read.options(**CSV_OPTIONS).csv(path, multiLine=multi_line, enforceSchema=False)
+    texts = _csv_records(spark, path).where(F.isnull(_UNSOUND)).drop(_UNSOUND)
     return sql.select(texts, {column: present_text(sql.quote(column)) for column in texts.columns})
 
 
+def unsound_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``record`` that :func:`read_csv` leaves out, as it is written."""
+    return _csv_records(spark, path).select(F.col(_UNSOUND).alias("record")).dropna()
+
+
 def from_records(
     spark: SparkSession, records: Mapping[int, Mapping[str, object]], key: str, fields: Sequence[str]
 ) -> DataFrame:
