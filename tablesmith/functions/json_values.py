@@ -6,7 +6,8 @@ type than the declared one is null.
 
 from __future__ import annotations
 
-_END_MARK = "end of document"
+# The first element of a list that holds the pieces of a string too long for Spark's parser.
+LONG_TEXT_MARK = "pieces of a long text"
 
 
 def field(variant: str, path: str, dtype: str = "variant") -> str:
@@ -28,10 +29,11 @@ def parse_object(text: str) -> str:
     """The variant of a text that is exactly one valid JSON object, else null.
 
     Spark's parser ignores what follows the first value. The text is therefore parsed as the first
-    element of an array, and the next element must be a known end mark.
+    element of an array, and the next element must be an end mark: its own hash, which it cannot contain.
     """
-    wrapped = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
-    whole = f"{field('parsed', '$[1]', 'string')} = '{_END_MARK}' AND {is_object('parsed', '$[0]')}"
+    end_mark = f"concat('#', xxhash64({text}))"
+    wrapped = f"""try_parse_json(concat('[', {text}, ',"', {end_mark}, '"]'))"""
+    whole = f"{field('parsed', '$[1]', 'string')} = {end_mark} AND {is_object('parsed', '$[0]')}"
     return f"transform(array({wrapped}), parsed -> if({whole}, {field('parsed', '$[0]')}, null))[0]"
 
 
@@ -55,6 +57,13 @@ def string(variant: str) -> str:
     return _of_kind(variant, "'STRING'", "string")
 
 
+def long_string(variant: str) -> str:
+    """A value as text, with a string that the second parser has cut into pieces put together again."""
+    pieces = field(variant, "$", "array<string>")
+    joined = f"substr(array_join({pieces}, ''), {len(LONG_TEXT_MARK) + 1})"
+    return f"if({field(variant, '$[0]', 'string')} = '{LONG_TEXT_MARK}', {joined}, try_cast({variant} AS string))"
+
+
 def boolean(variant: str) -> str:
     """JSON true or false, else null."""
     return _of_kind(variant, "'BOOLEAN'", "boolean")

@@ -6,7 +6,6 @@ counting and comparing across documents are Spark joins and aggregations.
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
@@ -19,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablesmith.execution import materialize
+from tablesmith.functions.deep_json import parse_deep, parse_layer
 from tablesmith.operators.ranking import Order, with_place
 
 ROOT = "root"
@@ -27,8 +27,11 @@ ROWS_PER_BATCH = 10_000
 _KINDS = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+def _parse(text: str) -> Any:
+    try:
+        return parse_layer([text], [], float)
+    except RecursionError:
+        return parse_deep(text, float)
 
 
 def _parse_object(text: str | None) -> dict | None:
@@ -36,8 +39,8 @@ def _parse_object(text: str | None) -> dict | None:
     if not text or not text.lstrip().startswith("{"):
         return None
     try:
-        return json.loads(text, parse_int=float, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
+        return _parse(text)
+    except ValueError:
         return None
 
 

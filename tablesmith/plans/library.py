@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from tablesmith.execution import materialize, run_together
 from tablesmith.functions import json_values
 from tablesmith.operators.cells import elements
+from tablesmith.operators.joins import lookup
 from tablesmith.sources.crawl_files import with_document
 from tablesmith.sources.landed import read_landed
-from tablesmith.sources.listings import episode_rows, parse_listings
-from tablesmith.sources.outputs import OutputFolder
-from tablesmith.sources.replays import parse_replays, reward_rows, undecodable
+from tablesmith.sources.listings import episode_rows, latest_episodes, parse_listings, read_listings
+from tablesmith.sources.outputs import OutputFolder, version_number
+from tablesmith.sources.replays import parse_replays, reward_rows, turn_rows, undecodable
 
-DOCUMENT_SCHEMA = "episode_id long, file_id long, document variant"
+MANIFEST_SCHEMA = "episode_id long, file_id long"
+DOCUMENT_SCHEMA = f"{MANIFEST_SCHEMA}, document variant"
 
 
 def decode_rewards(spark: SparkSession, replays: str, output: str) -> DataFrame:
@@ -23,6 +25,20 @@ def decode_rewards(spark: SparkSession, replays: str, output: str) -> DataFrame:
     return folder.write_tables(rewards=reward_rows(parsed), quarantine=undecodable(parsed))["rewards"]
 
 
+def build_gameplay(spark: SparkSession, listings: str, replays: str, output: str) -> DataFrame:
+    """Turn each episode's latest usable replay into a row per turn and seat, with that seat's team and rating.
+
+    Writes ``turns``, and ``unusable`` with the replay files that cannot be decoded.
+    """
+    files = read_landed(spark, replays)
+    parsed = materialize(parse_replays(files).drop("replay", "rewards"))
+    latest = F.expr("max_by(file_id, struct(saved_at, file_id))").alias("file_id")
+    chosen = parsed.where("problem IS NULL").groupBy("episode_id").agg(latest)
+    seated = chosen.join(latest_episodes(read_listings(spark, listings)), "episode_id", "left")
+    wanted = parse_replays(lookup(files, seated.select("file_id", "agents"), ["file_id"], "inner"), keep=["agents"])
+    return OutputFolder(spark, output).write_tables(turns=turn_rows(wanted), unusable=undecodable(parsed))["turns"]
+
+
 def read_documents(folder: OutputFolder, kind: str) -> DataFrame:
     """All filed documents of one kind, 'replay' or 'info'. The ``index`` names each episode's current file."""
     return folder.spark.read.schema(DOCUMENT_SCHEMA).json(folder.versions(kind))
@@ -37,17 +53,33 @@ def _index(replays: DataFrame, listings: DataFrame) -> DataFrame:
     return usable.join(entries, "episode_id", "left")
 
 
+def _manifest_of(folder: OutputFolder, kind: str, version: str) -> str:
+    return folder.version(f"{kind}_manifest", version_number(version))
+
+
 def _unfiled(folder: OutputFolder, index: DataFrame, kind: str) -> DataFrame:
-    """Where to find the current documents of a kind that the library lacks."""
+    """Where to find the current documents of a kind that the library lacks.
+
+    The manifests tell what is filed. Documents are opened only where a run stopped before it wrote theirs.
+    """
+    reader, manifests = folder.spark.read.schema(MANIFEST_SCHEMA), folder.versions(f"{kind}_manifest")
+    listed = set(map(version_number, manifests))
+    unlisted = [version for version in folder.versions(kind) if version_number(version) not in listed]
+    filed = reader.parquet(*manifests).unionByName(reader.json(unlisted))
     current = index.where(F.col(kind).isNotNull()).select("episode_id", f"{kind}.*")
-    return materialize(current.join(read_documents(folder, kind), ["episode_id", "file_id"], "left_anti"))
+    return materialize(current.join(filed, ["episode_id", "file_id"], "left_anti"))
+
+
+def _file(folder: OutputFolder, kind: str, documents: DataFrame, wanted: DataFrame) -> None:
+    folder.write_json(kind, documents)
+    wanted.select("episode_id", "file_id").write.parquet(_manifest_of(folder, kind, folder.latest(kind)))
 
 
 def _file_replays(folder: OutputFolder, index: DataFrame, files: DataFrame) -> None:
     wanted = _unfiled(folder, index, "replay")
     if not wanted.isEmpty():
         replays = parse_replays(files.join(wanted, "file_id", "left_semi"))
-        folder.write_json("replay", replays.selectExpr("episode_id", "file_id", "replay AS document"))
+        _file(folder, "replay", replays.selectExpr("episode_id", "file_id", "replay AS document"), wanted)
 
 
 def _file_entries(folder: OutputFolder, index: DataFrame, files: DataFrame) -> None:
@@ -56,7 +88,7 @@ def _file_entries(folder: OutputFolder, index: DataFrame, files: DataFrame) -> N
         listings = with_document(files.join(wanted, "file_id", "left_semi"))
         entries = elements(listings, json_values.field("document", "$.result.episodes", "array<variant>"), ["file_id"])
         chosen = entries.join(wanted, ["file_id", "position"])
-        folder.write_json("info", chosen.selectExpr("episode_id", "file_id", "value AS document"))
+        _file(folder, "info", chosen.selectExpr("episode_id", "file_id", "value AS document"), wanted)
 
 
 def export_library(spark: SparkSession, listings: str, replays: str, output: str) -> DataFrame:

@@ -45,6 +45,12 @@ def episode_library_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return library.export_library(spark, *crawl_paths(data_dir), scratch_folder(spark, "library"))
 
 
+def gameplay_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each player saw, did and earned in every turn of every replay, with its team and rating."""
+    turns = library.build_gameplay(spark, *crawl_paths(data_dir), scratch_folder(spark, "gameplay"))
+    return turns.drop("action", "observation")
+
+
 def json_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The undeclared schema of each endpoint: how many documents have each JSON path and kind."""
     listings, replays = (read_landed(spark, landing) for landing in crawl_paths(data_dir))

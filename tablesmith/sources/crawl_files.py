@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablesmith.functions import json_values, sql
+from tablesmith.functions.deep_json import within_parser_limits
 
 _ID = "([0-9]{1,18})"
 _EPOCH = r"([0-9]{1,10})(?:\.([0-9]+))?"
@@ -49,12 +52,22 @@ def held_episodes(replay_files: DataFrame) -> DataFrame:
     return catalog(replay_files).where("held").selectExpr("key_id AS episode_id").distinct()
 
 
+def _second_opinion(texts: pa.Array) -> pa.Array:
+    return pa.array([within_parser_limits(text) if text else None for text in texts.to_pylist()], pa.string())
+
+
 def with_document(files: DataFrame, source: str = "body", name: str = "document") -> DataFrame:
     """Add the variant of the ``source`` text if that is exactly one valid JSON object, else null.
 
-    The value comes out of a generator. Filters are not pushed through one, whereas in a projection Spark
+    Spark's parser also refuses valid text: repeated keys, deep nesting, very long strings. Only what it refuses is
+    sent to a second parser in Python. ``<name>_too_large`` marks a valid object that no variant can hold.
+
+    The values come out of generators. Filters are not pushed through one, whereas in a projection Spark
     would copy the parsing into every filter that looks at the result.
     """
-    # An object may name a key twice. With this setting the last one counts; without it the text is refused.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return files.selectExpr("*", f"explode_outer(array({json_values.parse_object(source)})) AS {name}")
+    tried = files.selectExpr("*", f"explode_outer(array({json_values.parse_object(source)})) AS _parsed")
+    refused = F.expr(f"if(_parsed IS NULL, make_valid_utf8({source}), null)")
+    retried = tried.withColumn("_rewritten", F.arrow_udf(_second_opinion, "string")(refused))
+    document = f"explode_outer(array(coalesce(_parsed, {json_values.parse_object('_rewritten')}))) AS {name}"
+    too_large = {f"{name}_too_large": f"{name} IS NULL AND _rewritten IS NOT NULL"}
+    return sql.select(retried.selectExpr("*", document), too_large, keep=[*files.columns, name])

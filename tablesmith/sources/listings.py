@@ -45,6 +45,7 @@ _STATUS = rf"""
     CASE WHEN {_IS_GOOD} THEN 'good'
          WHEN NOT {json.boolean(json.field("document", "$.success"))} THEN 'error'
          WHEN document IS NOT NULL THEN 'no_result'
+         WHEN document_too_large THEN 'too_large'
          WHEN body RLIKE '[^ \\t\\r\\n]' THEN 'corrupt'
          ELSE 'empty' END"""
 
@@ -70,8 +71,9 @@ def _length_if_good(path: str) -> str:
 def parse_listings(files: DataFrame) -> DataFrame:
     """Add what each file says. Spark extracts only the parts that a job goes on to use.
 
-    ``status`` is 'good', 'error' if the service reported failure (with ``error_text``), 'no_result', 'corrupt'
-    or 'empty'. A good listing has ``teams`` and ``episodes``, their numbers, and its teams' keys as ``team_fields``.
+    ``status`` is 'good', 'error' if the service reported failure (with ``error_text``), 'no_result', 'corrupt',
+    'empty', or 'too_large' for valid JSON beyond the size of a variant. A good listing has ``teams`` and
+    ``episodes``, their numbers, and its teams' keys as ``team_fields``.
     """
     parts = {
         "status": _STATUS,
@@ -82,7 +84,7 @@ def parse_listings(files: DataFrame) -> DataFrame:
         "n_episodes": _length_if_good("$.result.episodes"),
         "team_fields": _TEAM_FIELDS,
     }
-    return sql.assign(with_document(files), parts).drop("document")
+    return sql.assign(with_document(files), parts).drop("document", "document_too_large")
 
 
 def read_listings(spark: SparkSession, landing: str) -> DataFrame:

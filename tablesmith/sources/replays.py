@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tablesmith.functions import json_values as json
@@ -10,7 +12,7 @@ from tablesmith.operators.cells import elements
 from tablesmith.sources.crawl_files import with_document, with_name_parts
 
 
-def parse_replays(files: DataFrame) -> DataFrame:
+def parse_replays(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The files named as replays, with the ``replay`` as a variant, its ``rewards`` and ``n_steps``.
 
     A file that cannot be decoded has a ``problem`` instead, and keeps its ``body``.
@@ -18,7 +20,8 @@ def parse_replays(files: DataFrame) -> DataFrame:
     named = with_document(with_name_parts(files).where("file_kind = 'replay'"))
     # Only service answers carry the time of the request in their name.
     found = sql.assign(named, {"found": f"if(asked_at IS NULL, document, {json.field('document', '$.result.replay')})"})
-    unwrapped = with_document(found, f"if({json.is_object('found')}, null, try_cast(found AS string))", "embedded")
+    as_text = f"explode_outer(array(if({json.is_object('found')}, null, {json.long_string('found')}))) AS found_text"
+    unwrapped = with_document(found.selectExpr("*", as_text), "found_text", "embedded")
     replays = sql.assign(unwrapped, {"replay": f"if({json.is_object('found')}, found, embedded)"})
     rewards = json.field("replay", "$.rewards", "array<variant>")
     details = {
@@ -26,11 +29,12 @@ def parse_replays(files: DataFrame) -> DataFrame:
         "rewards": f"transform({rewards}, reward -> {json.number('reward')})",
         "n_steps": json.array_length("replay", "$.steps"),
         "problem": """
-            CASE WHEN document IS NULL THEN 'body is not a JSON object'
+            CASE WHEN document_too_large OR embedded_too_large THEN 'valid, but too large for one row'
+                 WHEN document IS NULL THEN 'body is not a JSON object'
                  WHEN replay IS NULL THEN 'answer holds no replay object' END""",
         "body": "if(replay IS NULL, body, null)",
     }
-    return sql.select(replays, details, keep=["file_id", "file_path", "saved_at", "replay"])
+    return sql.select(replays, details, keep=["file_id", "file_path", "saved_at", "replay", *keep])
 
 
 def undecodable(replays: DataFrame) -> DataFrame:
@@ -42,3 +46,26 @@ def reward_rows(replays: DataFrame) -> DataFrame:
     """One row per file and ``seat`` with that agent's final ``reward``."""
     rewards = elements(replays, "rewards", ["file_id", "episode_id", "n_steps"], names="seat, reward")
     return rewards.select("file_id", "seat", "episode_id", "reward", "n_steps")
+
+
+def turn_rows(replays: DataFrame) -> DataFrame:
+    """One row per ``turn`` and ``seat`` of replays that come with their episode's listed ``agents``.
+
+    Beside the ``board`` and the sorted ``key=value`` ``actions``, each keeps its whole ``action`` and ``observation``.
+    """
+    steps = json.field("replay", "$.steps", "array<variant>")
+    turns = elements(replays, steps, ["episode_id", "agents", "rewards", "n_steps"], names="turn, seats")
+    seats = elements(turns, json.field("seats", "$", "array<variant>"), turns.columns[:-1], names="seat, move")
+    members = f"map_entries({json.field('move', '$.action', 'map<string, variant>')})"
+    orders = f"transform({members}, member -> concat(member.key, '=', {json.string('member.value')}))"
+    board = json.field("move", "$.observation.board", "array<variant>")
+    details = {
+        **{field: f"get(agents, seat).{field}" for field in ("team_id", "submission_id", "updated_score")},
+        "board": f"transform({board}, cell -> {json.number('cell')})",
+        "actions": f"sort_array(array_compact(coalesce({orders}, array())))",
+        "reward": json.number(json.field("move", "$.reward")),
+        "final_reward": "get(rewards, seat)",
+        "done": "turn = n_steps - 1",
+        **{part: f"to_json({json.field('move', f'$.{part}')})" for part in ("action", "observation")},
+    }
+    return sql.select(seats, details, keep=["episode_id", "turn", "seat"])

@@ -1,6 +1,7 @@
 """Crawl jobs over real folders. The files, damaged ones included, are made up for these tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,7 @@ from tablesmith.operators import downloads
 from tablesmith.plans import crawl, library
 from tablesmith.queries.data_folder import crawl_paths
 from tests.data import assert_rows
-from tests.jobs.files import land, listing
+from tests.jobs.files import json_rows, land, listing
 from tests.plain.crawl import PlainCrawl
 
 
@@ -40,6 +41,64 @@ def test_real_folders_are_catalogued_and_triaged(spark, tmp_path, output):
     assert_rows(output.read_table("quarantine").selectExpr("error_text", "length(body)"), [("busy", 35)])
 
 
+def test_empty_and_hidden_files_are_catalogued_and_triaged_too(spark, tmp_path, output):
+    files = {"a.json": listing(), "b/empty.json": "", "_c.json": listing(), ".d.json": "{cut", "_e/f g%.json": "{}"}
+    landing = land(tmp_path / "listings", files)
+    catalog = crawl.catalog_files(spark, landing, land(tmp_path / "replays", {"5.json": ""}), output.root)
+    sizes = [(name, len(body), False) for name, body in (files | {"5.json": ""}).items()]
+    assert_rows(catalog.select("file_path", "n_bytes", "held"), sizes)
+    triage = crawl.triage_responses(spark, landing, output.root)
+    assert_rows(triage.select("file_path", "status"), zip(files, ["good", "empty", "good", "corrupt", "no_result"]))
+
+
+def test_valid_json_is_good_at_any_depth_and_invalid_json_never(spark, tmp_path, output):
+    bodies = {
+        "deep": ('{"result":{"teams":[{}]},"x":' + "[" * 1100 + "]" * 1100 + "}", "good", 1),
+        "deep and damaged": ('{"result":{},"x":' + "[" * 1100 + "," + "]" * 1100 + "}", "corrupt", None),
+        "long number": ('{"result":{},"x":' + "1" * 5000 + "}", "good", 0),
+        "repeated key": ('{"result":{"teams":[],"teams":[1,2]}}', "good", 2),
+        "forged end": ('{"result":{}},"end of document"', "corrupt", None),
+    }
+    triage = crawl.triage_responses(spark, land(tmp_path / "in", {n: b for n, (b, *_) in bodies.items()}), output.root)
+    assert_rows(triage.select("file_path", "status", "n_teams"), [(name, *rest) for name, (_, *rest) in bodies.items()])
+
+
+def test_a_very_long_replay_is_the_same_in_all_three_forms(spark, tmp_path, output):
+    replay = {"steps": [[{"note": "x" * 1_000_000}]] * 25, "rewards": [1.5, None]}
+    forms = {
+        "1.json": replay,
+        "replay_EPISODEID_2_9.json": {"result": {"replay": replay}},
+        "replay_EPISODEID_3_9.json": {"result": {"replay": json.dumps(replay)}},
+    }
+    replays = land(tmp_path / "replays", {name: json.dumps(body) for name, body in forms.items()})
+    expected = [(seat, episode, reward, 25) for episode in (1, 2, 3) for seat, reward in enumerate(replay["rewards"])]
+    assert_rows(library.decode_rewards(spark, replays, output.root).drop("file_id"), expected)
+    library.export_library(spark, land(tmp_path / "listings", {}), replays, output.root)
+    assert [row["document"] == replay for row in json_rows(output, "replay")] == [True] * 3
+
+
+def test_odd_turns_give_the_rows_that_they_can(spark, tmp_path, output):
+    move = {"reward": "1", "action": {"b": "é", "a": "UP", "c": 1}, "observation": {"board": [1, "2", None]}}
+    replays = land(tmp_path / "replays", {"7.json": json.dumps({"steps": [[move, None], "x", [3]], "rewards": [2]})})
+    listings = land(tmp_path / "listings", {"a.json": listing(scores={7: 9})})
+    turns = library.build_gameplay(spark, listings, replays, output.root)
+    expected = [
+        (0, 0, 9.0, [1.0, None, None], ["a=UP", "b=é"], None, 2.0, False, '{"a":"UP","b":"é","c":1}'),
+        (0, 1, None, None, [], None, None, False, None),
+        (2, 0, 9.0, None, [], None, 2.0, True, None),
+    ]
+    assert_rows(turns.drop("episode_id", "team_id", "submission_id", "observation"), expected)
+
+
+def test_a_rerun_of_the_library_opens_no_filed_document(spark, tmp_path, output):
+    landings = land(tmp_path / "listings", {}), land(tmp_path / "replays", {"7.json": "{}"})
+    library.export_library(spark, *landings, output.root)
+    for part in Path(output.path("replay")).rglob("*.json"):
+        part.write_text("unreadable")
+    library.export_library(spark, *landings, output.root)
+    assert len(output.versions("replay")) == 1
+
+
 def test_the_roster_only_grows_and_keeps_its_fields(spark, tmp_path, output):
     first = land(tmp_path / "first", {"a.json": listing(), "b.json": listing({1: 5})})
     later = land(tmp_path / "later", {"c.json": listing({3: 1}, motto="go"), "d.json": listing({1: 1, 2: 3})})

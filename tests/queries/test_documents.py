@@ -151,3 +151,29 @@ def test_each_answer_is_compared_with_the_one_before(spark, data, plain):
                 expected.append((listing.file["file_id"], path, old.file["file_id"], *finding))
         previous[request] = listing
     assert_rows(documents.json_diff(spark, data.dir), expected)
+
+
+def as_list(value) -> list:
+    return value if isinstance(value, list) else []
+
+
+def as_number(value):
+    return float(value) if type(value) in (int, float) else None
+
+
+def test_gameplay_has_a_row_per_turn_and_seat_of_each_latest_replay(spark, data, plain):
+    files = in_order(data.rows("replay_files"))
+    expected = []
+    for episode_id, replay in {name_parts(f)[2]: replay_of(f) for f in files if replay_of(f) is not None}.items():
+        listed = plain.episodes.get(episode_id, [None])[-1]
+        agents = dict(enumerate(zip(listed.seats, listed.submissions, map(as_number, listed.scores)))) if listed else {}
+        steps, finals = as_list(replay.get("steps")), dict(enumerate(as_list(replay.get("rewards"))))
+        for turn, moves in enumerate(steps):
+            for seat, move in enumerate(as_list(moves)):
+                board, orders = get(get(move, "observation", dict), "board", list), get(move, "action", dict) or {}
+                seen = board and list(map(as_number, board))
+                actions = sorted(f"{key}={value}" for key, value in orders.items() if isinstance(value, str))
+                rewards = as_number(get(move, "reward", int, float)), as_number(finals.get(seat))
+                agent = agents.get(seat, [None] * 3)
+                expected.append((episode_id, turn, seat, *agent, seen, actions, *rewards, turn == len(steps) - 1))
+    assert_rows(documents.gameplay_dataset(spark, data.dir), expected)
