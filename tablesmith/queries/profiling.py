@@ -127,8 +127,9 @@ def grouped_kde(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prior_risk_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The histogram of the hospitals' own risk score among the survivors and among the dead."""
-    return binning.grouped_histogram(labelled(encounters(spark, data_dir)), PRIOR_RISK, OUTCOME)
+    """The histogram of the hospitals' valid risk scores among the survivors and among the dead, on the same bins."""
+    valid = labelled(encounters(spark, data_dir)).where(f"{PRIOR_RISK} >= 0")
+    return binning.grouped_histogram(valid, PRIOR_RISK, OUTCOME, shared_edges=True)
 
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,13 +140,10 @@ GROUPED_KDE = """
 PRIOR_RISK_BY_OUTCOME = """
     WITH risks AS (
         SELECT hospital_death, apache_4a_hospital_death_prob AS x FROM encounters
-        WHERE hospital_death IN (0, 1) AND isfinite(apache_4a_hospital_death_prob)),
-    ranges AS (
-        SELECT hospital_death, min(x) - if(min(x) = max(x), 0.5, 0) AS lo, max(x) + if(min(x) = max(x), 0.5, 0) AS hi
-        FROM risks GROUP BY hospital_death),
-    binned AS (
-        SELECT *, least(9, floor(10 * (x - lo) / (hi - lo)))::INTEGER AS bin
-        FROM risks JOIN ranges USING (hospital_death))
-    SELECT hospital_death, bin, lo + bin * (hi - lo) / 10 AS bin_lo, lo + (bin + 1) * (hi - lo) / 10 AS bin_hi,
-           count(*) AS n_values
-    FROM binned GROUP BY ALL"""
+        WHERE hospital_death IN (0, 1) AND isfinite(x) AND x >= 0),
+    edges AS (
+        SELECT min(x) - if(min(x) = max(x), 0.5, 0) AS lo, max(x) + if(min(x) = max(x), 0.5, 0) AS hi FROM risks)
+    SELECT hospital_death, bin::INTEGER AS bin,
+           lo + bin * (hi - lo) / 10 AS bin_lo, lo + (bin + 1) * (hi - lo) / 10 AS bin_hi,
+           count(*) FILTER (least(9, floor(10 * (x - lo) / (hi - lo))) = bin) AS n_values
+    FROM risks, edges, range(10) bins(bin) GROUP BY hospital_death, bin, lo, hi"""

@@ -98,7 +98,8 @@ def test_each_teams_scores_are_binned_over_their_own_range(spark, data, plain):
             scores[team].append(episode.mean)
     for team, own in scores.items():
         lo, hi = (min(own), max(own)) if min(own) < max(own) else (own[0] - 0.5, own[0] + 0.5)
-        for bin_no, n in Counter(min(149, int(150 * (score - lo) / (hi - lo))) for score in own).items():
+        counts = Counter(min(149, int(150 * (score - lo) / (hi - lo))) for score in own)
+        for bin_no, n in (dict.fromkeys(range(150), 0) | counts).items():
             expected.append((team, bin_no, lo + bin_no * (hi - lo) / 150, lo + (bin_no + 1) * (hi - lo) / 150, n))
     assert_rows(crawl.team_score_histograms(spark, data.dir), expected)
 
