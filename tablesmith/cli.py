@@ -30,6 +30,7 @@ JOBS = (
     ingest.ingest_archives,
     ingest.load_stage_files,
     prepare.prepare,
+    prepare.prepare_by_dictionary,
     prepare.type_stays,
     prepare.split_stays,
     prepare.fit_encoder,
@@ -41,6 +42,7 @@ JOBS = (
     repair.fill_by_hospital,
     repair.fill_by_cluster,
     repair.impute_prior_risk,
+    repair.check_imputed_risk,
     features.build_features,
     features.code_crosses,
     features.code_numbers,
@@ -49,6 +51,7 @@ JOBS = (
     train.learn,
     train.train_model,
     train.train_and_predict,
+    train.train_engineered,
     train.select_features,
     tune.search_randomly,
     tune.search_grid,
@@ -70,6 +73,7 @@ JOBS = (
     crawl.grow_roster,
     library.decode_rewards,
     library.export_library,
+    library.build_gameplay,
     frontier.follow_crawl,
     query,
 )

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +14,32 @@ from pyspark.sql import functions as F
 
 from tablesmith.execution import scratch_folder, share_out, small_table
 from tablesmith.models.trees import Node, TreeEnsemble
-from tablesmith.models.vectors import training_set
+from tablesmith.models.vectors import declare_unordered, training_set
 from tablesmith.operators import metrics
-from tablesmith.operators.batches import as_matrix, rows_as_lists
 from tablesmith.operators.cells import elements
 from tablesmith.operators.ranking import report_rank
 
+# The column of a training set that marks its validation rows. Unless they are given, one row in ten is drawn.
+VALIDATES = "_validates"
+VALIDATION_ODDS = 10
+
+# A table of a few rows may have none to validate on, and then nothing tells when to stop.
+UNVALIDATED_ROUNDS = 20
+
 
 @dataclass(frozen=True)
 class Boosting:
     """The settings of a boosted model.
 
-    MLlib has no penalty on leaves. It regularizes by their least size, in rows or as a share of all rows, and
-    by the least reduction of variance, ``min_gain``, for which a node is split.
+    With validation rows ``rounds`` is only a ceiling: training ends at the first round that lowers their loss by
+    less than the share ``min_improvement``. MLlib has no penalty on leaves; it regularizes by their least size.
     """
 
-    rounds: int = 20
+    rounds: int = 1000
     max_depth: int = 3
     learning_rate: float = 0.4
     min_leaf_rows: int = 20
-    min_leaf_share: float = 0.0
-    min_gain: float = 0.0
+    min_improvement: float = 2e-4
     row_share: float = 1.0
     seed: int = 42
 
@@ -51,8 +55,7 @@ class Boosting:
             "maxDepth": self.max_depth,
             "stepSize": self.learning_rate,
             "minInstancesPerNode": self.min_leaf_rows,
-            "minWeightFractionPerNode": self.min_leaf_share,
-            "minInfoGain": self.min_gain,
+            "validationTol": self.min_improvement,
             "subsamplingRate": self.row_share,
             "seed": self.seed,
         }
@@ -69,32 +72,62 @@ def as_ensemble(spark: SparkSession, model: GBTClassificationModel, features: Se
     nodes = spark.read.parquet(f"{saved}/data").select("treeID", "nodeData.*").collect()
     for node in sorted(nodes, key=lambda node: (node.treeID, node.id)):
         if node.leftChild < 0:
-            parts = (None, None, None, None, 2 * weights[node.treeID] * node.prediction)
+            converted = Node(None, None, None, None, 2 * weights[node.treeID] * node.prediction, node.rawCount)
         else:
-            feature, (threshold,) = features[node.split.featureIndex], node.split.leftCategoriesOrThreshold
-            parts = (feature, threshold, node.leftChild, node.rightChild, None)
-        trees[node.treeID].append(Node(*parts, cover=node.rawCount))
+            left = node.split.leftCategoriesOrThreshold
+            threshold, categories = (left[0], None) if node.split.numCategories < 0 else (None, sorted(left))
+            feature = features[node.split.featureIndex]
+            converted = Node(feature, threshold, node.leftChild, node.rightChild, None, node.rawCount, categories)
+        trees[node.treeID].append(converted)
     return TreeEnsemble(tuple(features), dict(trees))
 
 
+def validated_set(
+    encoded: DataFrame,
+    features: Sequence[str],
+    *,
+    key: str,
+    label: str,
+    n_codes: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """A training set for :func:`fit_validated`. ``n_codes`` names the unordered features with their sizes."""
+    if VALIDATES not in encoded.columns:
+        encoded = encoded.withColumn(VALIDATES, F.xxhash64(F.lit(VALIDATES), key) % VALIDATION_ODDS == 0)
+    rows = training_set(encoded, features, key=key, label=label, keep=[VALIDATES])
+    n_training, n_validation = rows.selectExpr(f"count_if(NOT {VALIDATES})", f"count_if({VALIDATES})").first()
+    if n_codes:
+        # MLlib allows no more codes than rows; only the code of unseen values can lie beyond that.
+        rows = declare_unordered(rows, features, {name: min(n, n_training) for name, n in n_codes.items()})
+    return rows if n_training and n_validation else rows.drop(VALIDATES)
+
+
+def fit_validated(learner: GBTClassifier | GBTRegressor, rows: DataFrame) -> Model:
+    """Add trees for as long as they help on the validation rows."""
+    if VALIDATES in rows.columns:
+        return learner.setValidationIndicatorCol(VALIDATES).fit(rows)
+    return learner.setMaxIter(min(learner.getMaxIter(), UNVALIDATED_ROUNDS)).fit(rows)
+
+
 def fit_classifier(
-    encoded: DataFrame, features: Sequence[str], *, key: str, label: str, settings: Boosting = Boosting()
+    encoded: DataFrame,
+    features: Sequence[str],
+    *,
+    key: str,
+    label: str,
+    settings: Boosting = Boosting(),
+    n_codes: Mapping[str, int] | None = None,
 ) -> TreeEnsemble:
-    """Fit boosted trees for a 0/1 label on gap-free numeric features."""
-    model = settings.classifier().fit(training_set(encoded, features, key=key, label=label))
-    return as_ensemble(encoded.sparkSession, model, features)
+    """Fit boosted trees for a 0/1 label on gap-free numbers and codes, until validation ends the training."""
+    learner = settings.classifier()
+    learner.setMaxBins(max([learner.getMaxBins(), *(n_codes or {}).values()]))
+    rows = validated_set(encoded, features, key=key, label=label, n_codes=n_codes)
+    return as_ensemble(encoded.sparkSession, fit_validated(learner, rows), features)
 
 
 def auc_by_tree(encoded: DataFrame, trees: TreeEnsemble, label: str) -> DataFrame:
     """The exact AUC of the model after each ``tree_no``; ``is_best`` marks the earliest greatest one."""
-    n_trees = len(trees.trees)
-
-    @F.arrow_udf("array<double>")
-    def running_sums(leaves: pa.Array) -> pa.Array:
-        return rows_as_lists(np.cumsum(as_matrix(leaves, n_trees), axis=1))
-
     alike = share_out(trees.fold_alike(encoded, metrics.label_counts(label)))
-    margins = alike.select("positives", "negatives", running_sums(F.expr(trees.leaf_values())).alias("margins"))
+    margins = alike.select("positives", "negatives", trees.running_margins().alias("margins"))
     tallies = elements(margins, "margins", ["positives", "negatives"], names="position, score")
     areas = metrics.auc(metrics.retally(tallies, ["position"]), ["position"])
     every = small_table(encoded.sparkSession, enumerate(trees.trees), "position int, tree_no long")

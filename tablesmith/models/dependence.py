@@ -51,7 +51,7 @@ def _partial_dependence(rows: DataFrame, model: RiskModel, bins: Bins) -> DataFr
 
 def feature_statistics(rows: DataFrame, model: RiskModel, label: str, n_bins: int = 10) -> DataFrame:
     """Per numeric feature and equal-width bin: its rows, their mean label and score, and the dependence."""
-    rows = rows.select(label, *model.features)
+    rows = rows.select(label, *model.inputs)
     bins = Bins.fit(rows, list(model.encoder.scales), n_bins)
     report = bins.table(rows.sparkSession).select("column_name", "bin", "midpoint")
     report = report.join(_observed(rows, model, bins, label), ["column_name", "bin"], "left").fillna(0, ["n_rows"])

@@ -1,4 +1,4 @@
-"""A complete scorer: the encoder and the trees that were trained on its output."""
+"""A complete scorer: the feature recipe, the encoder, and the trees that were trained on their output."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.functions.values import logistic
-from tablesmith.models.boosting import Boosting, fit_classifier, keep_best_trees
+from tablesmith.models.boosting import VALIDATES, Boosting, fit_classifier, keep_best_trees
+from tablesmith.models.recipe import Recipe
 from tablesmith.models.trees import TABLE_SCHEMA, TreeEnsemble
 from tablesmith.operators.encoding import Scale, TableEncoder
-from tablesmith.operators.tables import require_columns
+from tablesmith.operators.tables import require_columns, stack
 from tablesmith.operators.vocabulary import Vocabularies
 from tablesmith.roles import Roles
 from tablesmith.sources.fitted_state import encoder_tables, read_encoder_tables
@@ -44,6 +45,7 @@ class RiskModel:
 
     encoder: TableEncoder
     trees: TreeEnsemble
+    recipe: Recipe = Recipe()
 
     @classmethod
     def train(
@@ -55,22 +57,31 @@ class RiskModel:
         label: str,
         validation: DataFrame | None = None,
         settings: Boosting = Boosting(),
+        recipe: Recipe = Recipe(),
     ) -> RiskModel:
-        """Fit the encoder and the trees on ``training``. ``validation`` only decides how many trees stay."""
-        encoder = TableEncoder.fit(training, features)
-
-        def encode(rows: DataFrame) -> DataFrame:
-            return encoder.transform(rows.select(key, label, *features.features), mark_gaps=False)
-
-        trees = fit_classifier(encode(training), features.features, key=key, label=label, settings=settings)
-        return cls(encoder, trees if validation is None else keep_best_trees(trees, encode(validation), label))
+        """Fit the encoder and the trees on the raw rows of ``training``.
+
+        ``validation`` only decides when training ends and how many trees stay. Without it a tenth of the rows
+        is set aside to end the training.
+        """
+        encoder = TableEncoder.fit(recipe.apply(training), features, recipe.unordered, key).steadied()
+        rows = training if validation is None else stack({False: training, True: validation}, VALIDATES)
+        kept = [column for column in (key, label, VALIDATES) if column in rows.columns]
+        encoded = encoder.transform(recipe.apply(rows).select(*kept, *features.features), mark_gaps=False)
+        n_codes = encoder.vocabularies.sizes(recipe.unordered)
+        trees = fit_classifier(encoded, features.features, key=key, label=label, settings=settings, n_codes=n_codes)
+        if validation is not None:
+            trees = keep_best_trees(trees, encoded.where(VALIDATES), label)
+        return cls(encoder, trees, recipe)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RiskModel:
         """Load the newest model that :meth:`save` wrote to a folder, or else the deployed tables in it."""
-        folder = OutputFolder(spark, path)
+        folder, recipe = OutputFolder(spark, path), Recipe()
         if saved := folder.versions(MODEL):
             encoder, trees_path = read_encoder_tables(spark, saved[-1]), f"{saved[-1]}/trees"
+            if stored := find_paths(spark, f"{saved[-1]}/recipe"):
+                recipe = Recipe.from_table(spark.read.parquet(*stored))
         else:
             absent = [name for name in (DEPLOYED_ENCODERS, DEPLOYED_TREES) if not find_paths(spark, folder.path(name))]
             if absent:
@@ -78,21 +89,32 @@ class RiskModel:
             encoder = _read_deployed_encoder(spark, folder.path(DEPLOYED_ENCODERS))
             trees_path = folder.path(DEPLOYED_TREES)
         trees = spark.read.schema(TABLE_SCHEMA).parquet(trees_path)
-        return cls(encoder, TreeEnsemble.from_table(trees, encoder.roles.features))
+        return cls(encoder, TreeEnsemble.from_table(trees, encoder.roles.features), recipe)
 
     def save(self, folder: OutputFolder) -> None:
-        """Save the ordered features, their state and the trees as one version, so they can never mismatch."""
-        tables = encoder_tables(folder.spark, self.encoder)
-        folder.write_bundle(MODEL, {**tables, "trees": self.trees.to_table(folder.spark)})
+        """Save the ordered features, their state and recipe, and the trees as one version, so they always match."""
+        tables = encoder_tables(folder.spark, self.encoder) | {"trees": self.trees.to_table(folder.spark)}
+        if self.recipe != Recipe():
+            tables["recipe"] = self.recipe.to_table(folder.spark)
+        folder.write_bundle(MODEL, tables)
 
     @property
     def features(self) -> tuple[str, ...]:
         return self.trees.features
 
+    @property
+    def input_roles(self) -> Roles:
+        return self.recipe.inputs(self.encoder.roles)
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The raw columns that scoring reads."""
+        return self.input_roles.features
+
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Replace the features by their encodings and keep all other columns."""
-        require_columns(rows, self.features, "model features")
-        return self.encoder.transform(rows, mark_gaps=False)
+        """Derive the features, replace them by their encodings, and keep all other columns."""
+        require_columns(rows, self.inputs, "model features")
+        return self.encoder.transform(self.recipe.apply(rows), mark_gaps=False)
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add ``margin`` and ``probability`` to encoded rows."""

@@ -10,23 +10,32 @@ from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.execution import small_table
 from tablesmith.functions import sql
+from tablesmith.operators.batches import as_matrix, rows_as_lists
 
 TABLE_SCHEMA = (
     "tree_no long, nodes array<struct<feature: string, threshold: double, left_child: int, right_child: int,"
-    " leaf_value: double, cover: long>>"
+    " leaf_value: double, cover: long, categories: array<double>>>"
 )
 
 # Keeps the nesting of a sum of trees shallow, however many the model has.
 TREES_PER_PROJECTION = 100
 
+# Up to this size a model is compiled to SQL. A larger one would take longer to plan than to run, so its nodes
+# travel to the tasks as arrays. Both ways add the same leaves in the same order.
+MAX_COMPILED_NODES = 4000
+
 
 class Node(NamedTuple):
-    """A row goes left if its feature is at most the threshold. ``cover`` counts the training rows here."""
+    """A row goes left if its feature is at most the threshold or, without one, is among the ``categories``.
+
+    ``cover`` counts the training rows here.
+    """
 
     feature: str | None
     threshold: float | None
@@ -34,12 +43,21 @@ class Node(NamedTuple):
     right_child: int | None
     leaf_value: float | None
     cover: int
+    categories: list[float] | None = None
+
+    @property
+    def edges(self) -> list[float]:
+        """Thresholds between which this split treats all values alike."""
+        if self.categories is None:
+            return [self.threshold]
+        return [edge for code in self.categories for edge in (code - 0.5, code)]
 
 
 class Leaf(NamedTuple):
     """A leaf as a box: for each feature on its path, the interval ``(lower, upper]`` that leads to it.
 
-    ``shares`` holds, per feature, the part of the training rows that its splits send this way.
+    ``shares`` holds, per feature, the part of the training rows that its splits send this way. Each of the
+    ``choices`` is a feature's place in ``features``, a set of codes, and whether its value must be among them.
     """
 
     value: float
@@ -47,35 +65,70 @@ class Leaf(NamedTuple):
     lower: np.ndarray
     upper: np.ndarray
     shares: np.ndarray
+    choices: tuple[tuple[int, list[float], bool], ...]
 
     def admits(self, columns: np.ndarray) -> np.ndarray:
-        """For a matrix with a line per feature and a column per row, which values lie in their interval."""
+        """For a matrix with a line per feature and a column per row, which values lead towards this leaf."""
         values = columns[self.features]
-        return ~(values <= self.lower[:, None]) & (values <= self.upper[:, None])
+        admitted = ~(values <= self.lower[:, None]) & (values <= self.upper[:, None])
+        for place, codes, is_among in self.choices:
+            admitted[place] &= np.isin(values[place], codes) == is_among
+        return admitted
 
 
 def _leaves(nodes: Sequence[Node], positions: dict[str, int]) -> Iterator[Leaf]:
-    pending = [(nodes[0], {})]
+    pending = [(nodes[0], {}, ())]
     while pending:
-        node, box = pending.pop()
+        node, box, choices = pending.pop()
         if node.feature is None:
             lower, upper, shares = np.array(list(box.values())).reshape(-1, 3).T
-            yield Leaf(node.leaf_value, np.array(list(box), dtype=int), lower, upper, shares)
+            yield Leaf(node.leaf_value, np.array(list(box), dtype=int), lower, upper, shares, choices)
             continue
         feature, left, right = positions[node.feature], nodes[node.left_child], nodes[node.right_child]
         # No value is at most NaN, not even minus infinity, so NaN stands for "no lower end".
         lower, upper, share = box.get(feature, (math.nan, math.inf, 1.0))
-        sides = [(left, lower, min(upper, node.threshold)), (right, np.fmax(lower, node.threshold), upper)]
-        for child, *interval in sides:
-            pending.append((child, box | {feature: (*interval, share * child.cover / node.cover)}))
+        if node.categories is None:
+            sides = [(left, lower, min(upper, node.threshold)), (right, np.fmax(lower, node.threshold), upper)]
+        else:
+            among = [*box, feature].index(feature), node.categories
+            sides = [(left, lower, upper, (*among, True)), (right, lower, upper, (*among, False))]
+        for child, start, end, *choice in sides:
+            narrowed = box | {feature: (start, end, share * child.cover / node.cover)}
+            pending.append((child, narrowed, (*choices, *choice)))
 
 
 def _decision(nodes: Sequence[Node], position: int = 0) -> str:
     node = nodes[position]
     if node.feature is None:
         return sql.literal(node.leaf_value)
+    if node.categories is None:
+        test = f"<= {sql.literal(node.threshold)}"
+    else:
+        test = f"IN ({', '.join(str(int(code)) for code in node.categories)})"
     left, right = _decision(nodes, node.left_child), _decision(nodes, node.right_child)
-    return f"if({sql.quote(node.feature)} <= {sql.literal(node.threshold)}, {left}, {right})"
+    return f"if({sql.quote(node.feature)} {test}, {left}, {right})"
+
+
+class _FlatTree:
+    """A tree as arrays, down which a batch of rows walks a level at a time."""
+
+    def __init__(self, nodes: Sequence[Node], positions: dict[str, int]) -> None:
+        self._feature = np.array([positions.get(node.feature, -1) for node in nodes], np.int32)
+        self._threshold = np.array([node.threshold for node in nodes], float)
+        self._children = np.array([(node.right_child or 0, node.left_child or 0) for node in nodes], np.int32)
+        self._value = np.array([node.leaf_value for node in nodes], float)
+        self._left_codes = [code * len(nodes) + at for at, node in enumerate(nodes) for code in node.categories or ()]
+
+    def leaf_values(self, rows: np.ndarray) -> np.ndarray:
+        reached, moving = np.zeros(len(rows), np.int32), np.arange(len(rows))
+        while len(moving := moving[self._feature[reached[moving]] >= 0]):
+            nodes = reached[moving]
+            values, thresholds = rows[moving, self._feature[nodes]], self._threshold[nodes]
+            goes_left = values <= thresholds
+            if self._left_codes:
+                goes_left |= np.isnan(thresholds) & np.isin(values * len(self._value) + nodes, self._left_codes)
+            reached[moving] = self._children[nodes, goes_left.view(np.int8)]
+        return self._value[reached]
 
 
 @dataclass(frozen=True)
@@ -92,7 +145,7 @@ class TreeEnsemble:
     def from_table(cls, table: DataFrame, features: Sequence[str]) -> TreeEnsemble:
         """Load a table of ``TABLE_SCHEMA``. Its size is set by the model's settings, not by any data."""
         trees = {
-            row["tree_no"]: [Node(*(node[field] for field in Node._fields)) for node in row["nodes"]]
+            row["tree_no"]: [Node(**node.asDict()) for node in row["nodes"]]
             for row in sorted(table.collect(), key=lambda row: row["tree_no"])
         }
         if not trees:
@@ -117,8 +170,15 @@ class TreeEnsemble:
 
     @cached_property
     def leaves(self) -> list[Leaf]:
-        positions = {feature: position for position, feature in enumerate(self.features)}
-        return [leaf for nodes in self.trees.values() for leaf in _leaves(nodes, positions)]
+        return [leaf for nodes in self.trees.values() for leaf in _leaves(nodes, self._positions)]
+
+    @cached_property
+    def _positions(self) -> dict[str, int]:
+        return {feature: position for position, feature in enumerate(self.features)}
+
+    @property
+    def _is_compiled(self) -> bool:
+        return sum(map(len, self.trees.values())) <= MAX_COMPILED_NODES
 
     @property
     def base_value(self) -> float:
@@ -128,12 +188,29 @@ class TreeEnsemble:
     @cached_property
     def thresholds(self) -> dict[str, list[float]]:
         """The sorted thresholds of every feature; none if no tree uses it."""
-        nodes = [node for tree in self.trees.values() for node in tree]
-        return {name: sorted({node.threshold for node in nodes if node.feature == name}) for name in self.features}
-
-    def leaf_values(self) -> str:
-        """SQL for the array of the leaves that an encoded row reaches, in boosting order."""
-        return sql.array(_decision(nodes) for nodes in self.trees.values())
+        edges = {name: set() for name in self.features}
+        for split in (node for nodes in self.trees.values() for node in nodes if node.feature is not None):
+            edges[split.feature].update(split.edges)
+        return {name: sorted(own) for name, own in edges.items()}
+
+    def running_margins(self) -> Column:
+        """The array of an encoded row's margins after each tree."""
+        if not self._is_compiled:
+            return self._walked(running=True)
+        leaves = F.expr(sql.array(map(_decision, self.trees.values())))
+        sums = F.aggregate(leaves, F.lit([0.0]), lambda sums, leaf: F.array_append(sums, F.element_at(sums, -1) + leaf))
+        return F.slice(sums, 2, len(self.trees))
+
+    def _walked(self, running: bool) -> Column:
+        trees, width = [_FlatTree(nodes, self._positions) for nodes in self.trees.values()], len(self.features)
+
+        @F.arrow_udf("array<double>" if running else "double")
+        def margins(rows: pa.Array) -> pa.Array:
+            matrix = as_matrix(rows, width)
+            leaves = (tree.leaf_values(matrix) for tree in trees)
+            return rows_as_lists(np.cumsum(list(leaves), axis=0).T) if running else pa.array(sum(leaves))
+
+        return margins(F.expr(sql.double_array(self.features)))
 
     def with_margin(self, encoded: DataFrame) -> DataFrame:
         """Add the ``margin`` of each encoded row, summed in boosting order.
@@ -142,6 +219,8 @@ class TreeEnsemble:
         The ``transform`` takes the projection out of it, and each tree becomes a small method of its own,
         which runs about eight times faster. The ``explode`` keeps later filters from copying the trees.
         """
+        if not self._is_compiled:
+            return encoded.withColumn("margin", F.explode_outer(F.array(self._walked(running=False))))
         scored = encoded.withColumn("margin", F.lit(0.0))
         for trees in batched(self.trees.values(), TREES_PER_PROJECTION):
             total = " + ".join(["transform(array(margin), so_far -> so_far)[0]", *map(_decision, trees)])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -15,12 +15,9 @@ from tablesmith.functions import sql
 
 # Tree learners run a Spark job for every level of every tree, so tiny partitions would spend their time
 # being scheduled. The upper bound keeps a cached partition at a few hundred megabytes.
-MIN_CELLS_PER_PARTITION = 10_000
+MIN_CELLS_PER_PARTITION = 150_000
 MAX_CELLS_PER_PARTITION = 20_000_000
 
-# Fits that run side by side share the cluster, with about this many tasks per core between them.
-TASKS_PER_CORE = 4
-
 
 def feature_vector(features: Sequence[str]) -> Column:
     """The gap-free numeric columns as one vector, in the given order whatever the table's."""
@@ -33,34 +30,36 @@ def positive_probability(model: ProbabilisticClassificationModel, rows: DataFram
     return scored.select(*rows.columns, vector_to_array("_probabilities")[1].alias(name))
 
 
-def _partition_count(cells: int, cores: int, fits_at_once: int) -> int:
-    """As many partitions as keep the fit's share of the cores busy, or more if the rows need them."""
-    cores_per_fit = min(cores, math.ceil(TASKS_PER_CORE * cores / fits_at_once))
-    worth_scheduling = cells // (MIN_CELLS_PER_PARTITION * fits_at_once)
-    return max(min(cores_per_fit, worth_scheduling), math.ceil(cells / MAX_CELLS_PER_PARTITION))
+def _partition_count(cells: int) -> int:
+    """Partitions grow in number and in size alike, until they reach their greatest size."""
+    return max(math.isqrt(cells // MIN_CELLS_PER_PARTITION), math.ceil(cells / MAX_CELLS_PER_PARTITION))
 
 
 def training_set(
-    df: DataFrame,
-    features: Sequence[str],
-    *,
-    key: str,
-    label: str | None = None,
-    keep: Sequence[str] = (),
-    fits_at_once: int = 1,
+    df: DataFrame, features: Sequence[str], *, key: str, label: str | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Rows of ``features``, ``label`` and the ``keep`` columns, checkpointed for a learner's many passes.
 
-    MLlib samples rows partition by partition. Laying them out by their key makes a fit independent of how
-    the input happened to be stored.
+    MLlib samples rows partition by partition. So the layout follows from the rows' number and keys alone, and a
+    fit depends neither on how its input was stored nor on the size of the cluster.
     """
     extra = {column: sql.quote(column) for column in keep}
     if label:
         extra["label"] = f"double({sql.quote(label)})"
-    rows = materialize(sql.select(df, {"_key": sql.quote(key), "_values": sql.double_array(features), **extra}))
-    cells = rows.count() * len(features)
+    cells = df.count() * len(features)
     if not cells:
         raise ValueError("There are no rows or no features to learn from.")
-    partitions = _partition_count(cells, df.sparkSession.sparkContext.defaultParallelism, fits_at_once)
-    laid_out = rows.repartition(partitions, "_key").sortWithinPartitions("_key")
+    rows = sql.select(df, {"_key": sql.quote(key), "_values": sql.double_array(features), **extra})
+    laid_out = rows.repartition(_partition_count(cells), "_key").sortWithinPartitions("_key")
     return materialize(laid_out.select(array_to_vector("_values").alias("features"), *extra))
+
+
+def declare_unordered(rows: DataFrame, features: Sequence[str], n_codes: Mapping[str, int]) -> DataFrame:
+    """Tell MLlib which of a training set's features are unordered categories, by their numbers of codes."""
+    attributes = [{"idx": position, "name": name} for position, name in enumerate(features)]
+    kinds = {
+        "nominal": [one | {"num_vals": n_codes[one["name"]]} for one in attributes if one["name"] in n_codes],
+        "numeric": [one for one in attributes if one["name"] not in n_codes],
+    }
+    described = {"attrs": {kind: own for kind, own in kinds.items() if own}, "num_attrs": len(features)}
+    return rows.withMetadata("features", {"ml_attr": described})

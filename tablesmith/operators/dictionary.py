@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.functions import sql
 from tablesmith.operators.cells import name_positions, numeric_cells
+from tablesmith.roles import Roles
 
 ROLES_BY_DATA_TYPE = {"integer": "continuous", "numeric": "continuous", "string": "categorical", "binary": "binary"}
 
@@ -33,6 +34,19 @@ def derive_roles(dictionary: DataFrame, corrections: Mapping[str, str | None]) -
     )
 
 
+def collect_roles(derived: DataFrame, key: str, target: str) -> Roles:
+    """Turn :func:`derive_roles` into the roles of a table, with the names of each role in code point order.
+
+    A variable that any row marks as an identifier is an id. Otherwise continuous beats categorical beats binary.
+    """
+    precedence = ("id", "continuous", "categorical", "binary")
+    roles = {}
+    for name, role, is_identifier in sorted(derived.where("column_role != 'target'").collect()):
+        roles[name] = min("id" if is_identifier else role, roles.get(name, role), key=precedence.index)
+    fixed = {key: "id", target: "target"}
+    return Roles.from_pairs((fixed | roles | fixed).items())
+
+
 def variables(
     dictionary: DataFrame, *, categories: Sequence[str] = (), units: Sequence[str] = (), data_types: Sequence[str] = ()
 ) -> list[str]:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablesmith.execution import run_together
 from tablesmith.functions import sql
 from tablesmith.functions.features import gap_mark
 from tablesmith.functions.values import READERS_BY_ROLE
+from tablesmith.operators.cells import cells, name_positions
 from tablesmith.operators.moments import column_moments
 from tablesmith.operators.tables import require_columns, union_all
 from tablesmith.operators.vocabulary import Vocabularies, distinct_tokens
@@ -26,19 +28,25 @@ class Scale(NamedTuple):
     spread: float
 
 
-def _fit_vocabularies(df: DataFrame, coded: Mapping[str, str]) -> Vocabularies:
+def _fit_vocabularies(df: DataFrame, coded: Mapping[str, str], unordered: Collection[str], key: str) -> Vocabularies:
     """Find the distinct values in their own types, so that only those few are turned into text."""
     if not coded:
         return Vocabularies.from_codes(df.sparkSession, {})
     dtypes = dict(df.dtypes)
-    families = defaultdict(dict)
+    families, keyed = defaultdict(dict), {}
     for column, role in coded.items():
-        families[READERS_BY_ROLE[role], dtypes[column]][column] = sql.quote(column)
-    tokens = union_all(
+        if column in unordered:
+            keyed[column] = READERS_BY_ROLE[role](sql.quote(column), dtypes[column])
+        else:
+            families[READERS_BY_ROLE[role], dtypes[column]][column] = sql.quote(column)
+    tokens = [
         sql.assign(distinct_tokens(df, columns), {"value": read("value", dtype)})
         for (read, dtype), columns in families.items()
-    )
-    return Vocabularies.fit(tokens, list(coded))
+    ]
+    if keyed:
+        firsts = cells(df, keyed.values(), [key]).groupBy("position", "value").agg(F.min(key).alias("first_key"))
+        tokens.append(name_positions(firsts, list(keyed)))
+    return Vocabularies.fit(union_all(tokens), list(coded))
 
 
 @dataclass(frozen=True)
@@ -54,17 +62,28 @@ class TableEncoder:
     vocabularies: Vocabularies
 
     @classmethod
-    def fit(cls, df: DataFrame, roles: Roles) -> TableEncoder:
-        """Learn all scales in one aggregation and all vocabularies in another."""
+    def fit(cls, df: DataFrame, roles: Roles, unordered: Collection[str] = (), key: str = "") -> TableEncoder:
+        """Learn all scales in one aggregation and all vocabularies in another.
+
+        The values of ``unordered`` columns are numbered by the smallest ``key`` that has them, not by spelling.
+        """
         coded = {column: role for column, role in roles.by_column.items() if role not in ("id", "continuous")}
         require_columns(df, [*roles.continuous, *coded], "columns to fit")
         moments, vocabularies = run_together(
             df.sparkSession,
-            [lambda: column_moments(df, roles.continuous), lambda: _fit_vocabularies(df, coded)],
+            [lambda: column_moments(df, roles.continuous), lambda: _fit_vocabularies(df, coded, unordered, key)],
         )
         scales = {column: Scale(own.mean, own.filled_deviation) for column, own in moments.items()}
         return cls(roles, scales, vocabularies)
 
+    def steadied(self, digits: int = 9) -> TableEncoder:
+        """The encoder with its scales cut to the digits that do not depend on the order in which rows were summed.
+
+        A tree may split exactly at a value that occurs, and then the last bit of a scale would decide its way.
+        """
+        scales = {column: Scale(*(float(f"{x:.{digits}g}") for x in scale)) for column, scale in self.scales.items()}
+        return replace(self, scales=scales)
+
     def require_state(self, columns: Collection[str]) -> None:
         """Fail with the names of the columns that have neither a scale nor a vocabulary."""
         unfitted = sorted(set(columns) - {*self.scales, *self.vocabularies.unknown_codes})

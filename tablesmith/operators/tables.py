@@ -46,7 +46,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def stack(tables: Mapping[str, DataFrame], tag: str = "source") -> DataFrame:
+def stack(tables: Mapping[str | bool, DataFrame], tag: str = "source") -> DataFrame:
     """Stack tables with a leading column that tells which one each row came from."""
     return union_all(table.select(F.lit(name).alias(tag), "*") for name, table in tables.items())
 

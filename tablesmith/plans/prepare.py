@@ -5,19 +5,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.execution import materialize, run_together, spread
+from tablesmith.execution import materialize, run_together, small_table, spread
 from tablesmith.functions import sql
 from tablesmith.functions.values import as_integer
+from tablesmith.operators.dictionary import collect_roles, derive_roles
 from tablesmith.operators.draws import mark_sample, stratified_split
 from tablesmith.operators.encoding import TableEncoder
-from tablesmith.operators.tables import require_columns, small_group_report, type_by_role, union_all
+from tablesmith.operators.tables import require_columns, small_group_report, stack, type_by_role, union_all
+from tablesmith.roles import Roles
+from tablesmith.sources.csv_exports import CsvExports
 from tablesmith.sources.fitted_state import load_encoder, save_encoder
+from tablesmith.sources.landed import read_landed
 from tablesmith.sources.outputs import OutputFolder
-from tablesmith.sources.tables import read_table
-from tablesmith.stays import HOSPITAL, IDS, KEY, MIN_HOSPITAL_STAYS, OUTCOME, STAY_ROLES, labelled
+from tablesmith.sources.tables import read_table, unsound_csv_records
+from tablesmith.stays import (
+    DICTIONARY_CORRECTIONS,
+    HOSPITAL,
+    IDS,
+    KEY,
+    MIN_HOSPITAL_STAYS,
+    OUTCOME,
+    STAY_ROLES,
+    labelled,
+)
+
+KNOWN_CORRECTIONS = tuple(f"{name}={role or ''}" for name, role in DICTIONARY_CORRECTIONS.items())
+
+
+def stay_roles(spark: SparkSession, state: str | None) -> Roles:
+    """The roles saved with the encoder in the folder ``state``; without one, the built-in roles of a stay."""
+    return load_encoder(OutputFolder(spark, state)).roles if state else STAY_ROLES
 
 
 def split_by_hospital(stays: DataFrame, seed: int = 0) -> DataFrame:
@@ -25,18 +47,24 @@ def split_by_hospital(stays: DataFrame, seed: int = 0) -> DataFrame:
     return stratified_split(stays, KEY, OUTCOME, group=HOSPITAL, min_group_rows=MIN_HOSPITAL_STAYS, seed=seed)
 
 
-def type_stays(spark: SparkSession, source: str, output: str, *, name: str = "typed") -> DataFrame:
+def type_stays(
+    spark: SparkSession, source: str, output: str, *, name: str = "typed", roles_from: str | None = None
+) -> DataFrame:
     """Cut a raw table or CSV file down to the known columns and type them by role.
 
-    Writes ``typed``. If the key arrives as text, rows without an integer one go to ``typed_keyless``.
+    ``roles_from`` is a folder with a saved encoder, whose roles replace the built-in ones. Writes ``typed``. CSV
+    records with too few or too many fields go to ``typed_unsound``, and rows whose key is text but no integer to
+    ``typed_keyless``.
     """
     folder, raw = OutputFolder(spark, output), spread(read_table(spark, source))
     require_columns(raw, [KEY], "the key")
+    if source.endswith(".csv"):
+        folder.write_table(f"{name}_unsound", unsound_csv_records(spark, source))
     if dict(raw.dtypes)[KEY] == "string":
         keyless = F.expr(as_integer(KEY)).isNull()
         folder.write_table(f"{name}_keyless", raw.where(keyless))
         raw = raw.where(~keyless)
-    return folder.write_table(name, type_by_role(raw, STAY_ROLES))
+    return folder.write_table(name, type_by_role(raw, stay_roles(spark, roles_from)))
 
 
 def split_stays(
@@ -59,14 +87,14 @@ def split_stays(
     return stored
 
 
-def fit_encoder(spark: SparkSession, source: str, output: str) -> TableEncoder:
+def fit_encoder(spark: SparkSession, source: str, output: str, *, roles_from: str | None = None) -> TableEncoder:
     """Learn fill values, scales and vocabularies; from the train rows only if the table is split.
 
-    Writes ``encoder``.
+    ``roles_from`` is as for :func:`type_stays`. Writes ``encoder``.
     """
     stays = read_table(spark, source)
     training = stays.where("split = 'train'") if "split" in stays.columns else stays
-    encoder = TableEncoder.fit(training, STAY_ROLES.among(stays.columns))
+    encoder = TableEncoder.fit(training, stay_roles(spark, roles_from).among(stays.columns))
     save_encoder(OutputFolder(spark, output), encoder)
     return encoder
 
@@ -82,7 +110,7 @@ def encode_stays(
     encoder, stays = load_encoder(OutputFolder(spark, state)), spread(read_table(spark, source))
     if unlabeled:
         stays = union_all([stays, read_table(spark, unlabeled).withColumn("split", F.lit("unlabeled"))])
-    encoder.require_state(set(STAY_ROLES.among(stays.columns).by_column) - set(IDS))
+    encoder.require_state(set(STAY_ROLES.among(stays.columns).by_column) - {*IDS, *encoder.roles.ids})
     partition_by = ["split"] if "split" in stays.columns else []
     return OutputFolder(spark, output).write_table("encoded", encoder.transform(stays), partition_by)
 
@@ -102,6 +130,37 @@ def prepare(spark: SparkSession, source: str, unlabeled: str, output: str, *, se
     return encode_stays(spark, folder.path("split"), output, output, unlabeled=folder.path("typed_unlabeled"))
 
 
+def prepare_by_dictionary(
+    spark: SparkSession,
+    landing: str,
+    dictionary: str | DataFrame,
+    output: str,
+    *,
+    corrections: Sequence[str] = KNOWN_CORRECTIONS,
+) -> DataFrame:
+    """Let a data dictionary decide which columns of CSV exports are kept, typed and encoded.
+
+    A correction ``name=role`` overrules the dictionary, and ``name=`` drops the name. Writes ``typed``, ``encoded``,
+    ``quarantine``, ``unmatched_names`` with the dropped header names and the features that no file has, and the
+    ``encoder``, whose roles the other stages take up through ``roles_from``.
+    """
+    folder = OutputFolder(spark, output)
+    dictionary = read_table(spark, dictionary) if isinstance(dictionary, str) else dictionary
+    overruled = {name: role or None for name, _, role in (correction.rpartition("=") for correction in corrections)}
+    roles = collect_roles(derive_roles(dictionary, overruled), KEY, OUTCOME)
+    exports = CsvExports(read_landed(spark, landing), roles)
+
+    in_headers = exports.headers().selectExpr("explode(header) AS name").distinct()
+    dropped = in_headers.where(~F.col("name").isin(*roles.by_column))
+    absent = small_table(spark, zip(roles.features), "name string").subtract(in_headers)
+    unmatched = stack({"dropped": dropped, "in no file": absent}, "finding")
+    typed = folder.write_tables(typed=exports.typed(), quarantine=exports.unsound(), unmatched_names=unmatched)["typed"]
+
+    encoder = TableEncoder.fit(typed, roles)
+    save_encoder(folder, encoder)
+    return folder.write_table("encoded", encoder.transform(typed))
+
+
 def restore_units(spark: SparkSession, encoded: str, state: str, output: str) -> DataFrame:
     """Bring a stored encoded table's measures back to their own units. Writes ``restored``."""
     restored = load_encoder(OutputFolder(spark, state)).restore(read_table(spark, encoded))

@@ -37,10 +37,10 @@ def predict_exports(spark: SparkSession, landing: str, model: str, output: str)
     """
     folder, scorer = OutputFolder(spark, output), RiskModel.load(spark, model)
     # The model's roles come first: an id that it uses as a number may well be written as ``25102.0``.
-    roles = Roles.from_pairs((STAY_ROLES.by_column | scorer.encoder.roles.by_column).items())
-    exports = CsvExports(read_landed(spark, landing), roles, required=scorer.features)
+    roles = Roles.from_pairs((STAY_ROLES.by_column | scorer.input_roles.by_column).items())
+    exports = CsvExports(read_landed(spark, landing), roles, required=scorer.inputs)
     typed = folder.write_tables(typed=exports.typed(), refused=exports.refused(), quarantine=exports.unsound())["typed"]
-    encoded = folder.write_table("encoded", scorer.encode(typed.select(*exports.origin, KEY, *scorer.features)))
+    encoded = folder.write_table("encoded", scorer.encode(typed.select(*exports.origin, KEY, *scorer.inputs)))
     predictions = materialize(scorer.predict(encoded).selectExpr(*exports.origin, KEY, _PREDICTION))
     folder.write_csv("predictions", predictions)
     return predictions
@@ -55,7 +55,7 @@ def score_form_records(
     """
     scorer = RiskModel.load(spark, model)
     if isinstance(records, Mapping):
-        records = from_records(spark, records, "request_id", scorer.features)
+        records = from_records(spark, records, "request_id", scorer.inputs)
     # Repeated deliveries are exact copies.
     return scorer.score(records.distinct()).withColumn("severity", F.bround("probability", 2))
 
@@ -77,9 +77,9 @@ def build_history(spark: SparkSession, source: str, model: str, output: str) ->
     Only hospitals large enough to be split are scored. Writes ``scored`` and ``history``.
     """
     folder, scorer = OutputFolder(spark, output), RiskModel.load(spark, model)
-    stays = read_table(spark, source).select(KEY, HOSPITAL, OUTCOME, *scorer.features)
+    stays = read_table(spark, source).select(KEY, HOSPITAL, OUTCOME, *scorer.inputs)
     scored = scorer.score(drop_small_groups(spread(stays), HOSPITAL, MIN_HOSPITAL_STAYS))
     scored = folder.write_table("scored", sql.select(scored, {"proba_death": "probability"}, [KEY, *scorer.features]))
-    raw = null_gaps(stays, STAY_ROLES.among(scorer.features).continuous)
-    raw = raw.withColumnsRenamed({feature: f"{feature}_unencoded" for feature in scorer.features})
+    raw = null_gaps(stays, STAY_ROLES.among(scorer.inputs).continuous)
+    raw = raw.withColumnsRenamed({column: f"{column}_unencoded" for column in scorer.inputs})
     return folder.write_table("history", raw.join(scored, KEY))

@@ -70,6 +70,22 @@ MODEL_FEATURES = (
     "icu_id",
 )
 
+# The wide feature set: thirty measures, the gap mark of age, and four crosses.
+WIDE_CROSSES = (
+    "paired_elective_surgery_ventilated_apache",
+    "paired_ventilated_apache_lymphoma",
+    "paired_apache_3j_bodysystem_apache_2_bodysystem",
+    "threed_gender_icu_admit_source_apache_2_bodysystem",
+)
+WIDE_FEATURES = (
+    "age", "d1_spo2_min", "gcs_motor_apache", "d1_bun_max", "d1_resprate_max", "apache_3j_diagnosis",
+    "d1_bun_min", "d1_heartrate_max", "d1_heartrate_min", "d1_wbc_min", "gcs_verbal_apache", "d1_lactate_min",
+    "gcs_eyes_apache", "urineoutput_apache", "d1_temp_max", "bmi", "d1_resprate_min", "d1_temp_min",
+    "pre_icu_los_days", "d1_sysbp_min", "d1_sodium_max", "h1_resprate_min", "d1_sysbp_noninvasive_min",
+    "h1_mbp_invasive_min", "d1_platelets_min", "d1_glucose_min", "d1_mbp_min", "d1_arterial_ph_min",
+    "fio2_apache", "heart_rate_apache", "age_na", *WIDE_CROSSES,
+)
+
 # Where the data dictionary is wrong: two names that no table has, the outcome, and three numbers typed as text.
 DICTIONARY_CORRECTIONS = {
     "icu_admit_type": None,

@@ -6,8 +6,9 @@ import pytest
 from tablesmith.execution import small_table
 from tablesmith.models.boosting import Boosting
 from tablesmith.models.risk_model import RiskModel
-from tablesmith.plans import explain, explore, features, prepare, repair, train, tune
+from tablesmith.plans import explain, explore, features, prepare, repair, score, train, tune
 from tablesmith.sources.fitted_state import load_encoder
+from tablesmith.sources.tables import read_csv, unsound_csv_records
 from tablesmith.stays import HOSPITAL, KEY, MODEL_FEATURES, OUTCOME, PRIOR_RISK, PRIOR_RISKS
 from tests.data import assert_rows, frame, tuples
 from tests.jobs.files import csv_rows, json_rows, land
@@ -98,6 +99,8 @@ def test_the_class_report_is_one_nested_document(spark, small_data, narrow, outp
 
 def test_learning_from_a_csv_file_writes_all_reports_and_is_repeatable(spark, small_data, narrow, tmp_path, output):
     raw = small_data.stays[NARROW].to_csv(index=False) + "not a key" + "," * (len(NARROW) - 1)
+    unsound = ["1,2", "3" + ",1" * len(NARROW)]
+    raw = "\n".join([raw, *unsound])
     summary = train.learn(spark, land(tmp_path / "raw", {"stays.csv": raw}) + "/stays.csv", output.root, settings=QUICK)
     for row in summary.collect():
         (metrics,), ranked = json_rows(output, "metrics", f"split={row.split}"), csv_rows(
@@ -106,6 +109,7 @@ def test_learning_from_a_csv_file_writes_all_reports_and_is_repeatable(spark, sm
         assert metrics["auc"] == row.auc and metrics["classification_report"]["1"]["support"] == row.tp + row.fn
         assert ranked[0]["feature"] == row.top_feature and [int(line["rank"]) for line in ranked] == list(range(1, 8))
     assert output.read_table("typed_keyless").count() == 1
+    assert_rows(output.read_table("typed_unsound"), zip(unsound))
 
     scored = frame(
         RiskModel.load(spark, output.root).predict(output.read_table("encoded").where("split = 'test'")), KEY
@@ -142,6 +146,72 @@ def test_a_grid_search_refits_its_best_setting(spark, narrow, output):
 def test_a_random_search_saves_a_model_of_the_wide_features(spark, small_data, output):
     draw = {"n_candidates": 2, "folds": 2, "depths": (2, 3), "rounds": (1, 2)}
     assert tune.search_randomly(spark, small_data.path("encounters"), output.root, **draw).count() == 4
-    model, stays = RiskModel.load(spark, output.root), spark.read.parquet(small_data.path("unlabeled_encounters"))
-    assert len(model.features) == 35
-    assert model.score(tune.with_search_features(stays)).where("probability BETWEEN 0 AND 1").count() == stays.count()
+    assert len(RiskModel.load(spark, output.root).features) == 35
+    predictions = score.predict_stays(spark, small_data.path("unlabeled_encounters"), output.root, output.root)
+    assert predictions.where(f"{OUTCOME} BETWEEN 0 AND 1").count() == len(small_data.unlabeled)
+
+
+def depth_of(nodes, position: int = 0) -> int:
+    node = nodes[position]
+    return 0 if node.feature is None else 1 + max(depth_of(nodes, node.left_child), depth_of(nodes, node.right_child))
+
+
+def test_a_deep_candidate_grows_deep_trees_until_its_last_round(spark, data, output):
+    draw = {"n_candidates": 1, "folds": 2, "depths": (12, 12), "rounds": (10, 10)}
+    tune.search_randomly(spark, data.path("encounters"), output.root, **draw)
+    depths = [depth_of(nodes) for nodes in RiskModel.load(spark, output.root).trees.trees.values()]
+    assert len(depths) == 10 and (not data.is_large or min(depths) == 12)
+
+
+def test_renaming_unordered_categories_changes_no_prediction(spark, small_data, narrow, output):
+    crossed = "paired_gender_ventilated_apache"
+    choice = {"include": ["age", "age_na", crossed], "unordered": [crossed], "settings": QUICK}
+    first = frame(train.train_engineered(spark, narrow, narrow, output.root, **choice), "source", KEY)
+    model = RiskModel.load(spark, output.root)
+    assert model.inputs == ("age", "gender", "ventilated_apache") and model.recipe.unordered == (crossed,)
+    assert any(node.categories for nodes in model.trees.trees.values() for node in nodes)
+    assert {row["feature"] for row in csv_rows(output, "importances", "split=test")} == set(choice["include"])
+    assert len(csv_rows(output, "predictions")) == len(small_data.stays)
+    assert {"accuracy", "f1", "auc"} <= set(json_rows(output, "metrics", "split=val")[0])
+    with pytest.raises(ValueError, match="lacks model features: gender"):
+        model.score(output.read_table("raw").drop("gender"))
+
+    renamed = output.read_table("raw").selectExpr("* EXCEPT (gender)", "translate(gender, 'FM', 'za') AS gender")
+    output.write_table("renamed", renamed.repartition(3))
+    second = train.train_engineered(spark, output.path("renamed"), output.path("renamed"), output.root, **choice)
+    assert frame(second, "source", KEY).equals(first)
+
+
+def test_a_dictionary_brings_a_new_column_into_preparation_and_training(spark, tmp_path, output):
+    types = [("ward", "binary"), ("ward", "string"), ("pulse", "string"), ("gone", "numeric"), (HOSPITAL, "integer")]
+    variables = [(name, kind, "identifier" if name == HOSPITAL else None) for name, kind in types]
+    dictionary = small_table(spark, variables, "variable_name string, data_type string, category string")
+    records = [f"{key},1,{key % 2},{'AB'[key % 2]},{60 + 20 * (key % 4 < 2)},x" for key in range(80)]
+    export = "\n".join([f"{KEY},{HOSPITAL},{OUTCOME},ward,pulse,note", *records, "81,1"])
+    landing = land(tmp_path / "landing", {"a.csv": export})
+    encoded = prepare.prepare_by_dictionary(spark, landing, dictionary, output.root, corrections=["pulse=continuous"])
+    expected = [(0, 1.0, True), (1, 1.0, True), (0, -1.0, True)]
+    assert_rows(encoded.where(f"{KEY} < 3").select("ward", "pulse", "gone_na"), expected)
+    assert_rows(output.read_table("unmatched_names"), [("dropped", "note"), ("in no file", "gone")])
+    assert_rows(output.read_table("quarantine").select("record"), [("81,1",)])
+
+    choice = {"include": [], "roles_from": output.root, "settings": QUICK}
+    scored = train.train_model(spark, output.path("typed"), output.root, **choice)
+    assert RiskModel.load(spark, output.root).features == ("gone", "pulse", "ward")
+    assert scored.where(f"predicted != {OUTCOME}").isEmpty()
+
+
+@pytest.mark.parametrize("note", ['a 3" nail', "two\nlines"])
+def test_a_csv_table_has_only_sound_records_and_is_split_unless_a_field_breaks_a_line(spark, tmp_path, note):
+    written = f'"{note}"' if "\n" in note else note
+    path = land(tmp_path, {"a.csv": f"id,note\n1,{written}\n2\n3,x,y\n" + f"4,{'z' * 5000}\n" * 2000}) + "/a.csv"
+    table = read_csv(spark, path)
+    assert table.count() == 2001 and tuples(table.where("id != '4'")) == [("1", note)]
+    assert (table.selectExpr("spark_partition_id()").distinct().count() > 1) == ("\n" not in note)
+    assert_rows(unsound_csv_records(spark, path), [("2",), ("3,x,y",)])
+
+
+def test_imputed_risks_need_valid_ones_to_learn_from(spark, narrow, output):
+    invalid = output.read_table("raw").selectExpr(f"* EXCEPT ({PRIOR_RISK})", f"-1D AS {PRIOR_RISK}")
+    output.write_table("invalid", invalid)
+    assert repair.check_imputed_risk(spark, output.path("invalid"), output.root).isEmpty()

@@ -39,6 +39,8 @@ class PlainModel:
         if node["feature"] is None:
             return node["leaf_value"]
         left, right = (self._expected(nodes, node[side], columns) for side in ("left_child", "right_child"))
+        if node["feature"] in columns and node.get("categories"):
+            return np.where(np.isin(columns[node["feature"]], node["categories"]), left, right)
         if node["feature"] in columns:
             return np.where(columns[node["feature"]] <= node["threshold"], left, right)
         return (left * nodes[node["left_child"]]["cover"] + right * nodes[node["right_child"]]["cover"]) / node["cover"]

@@ -5,7 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tablesmith.queries import training
+from tablesmith.queries import preparation, training
 from tablesmith.queries.explanation import CONTRIBUTIONS
 from tablesmith.stays import HOSPITAL, KEY, MODEL_FEATURES, OUTCOME, PRIOR_RISK, PRIOR_RISKS, STAY_ROLES
 from tests.data import frame
@@ -44,6 +44,30 @@ def test_a_reloaded_model_predicts_the_unlabeled_stays(spark, data):
     assert_tracks_prior_risk(data, frame(training.train_and_predict_unlabeled(spark, data.dir), KEY)[OUTCOME], 0.45)
 
 
+def test_a_model_of_engineered_features_scores_the_raw_stays_of_both_tables(spark, data):
+    result = frame(training.engineered_model_predictions(spark, data.dir), KEY)
+    split, new = (rows.reset_index(drop=True) for _, rows in result.groupby("source"))
+    tables.assert_split_by_hospital(split, data.labelled)
+    assert new[KEY].tolist() == data.unlabeled[KEY].tolist() and set(new["split"]) == {"unlabeled"}
+    assert result["probability"].between(0, 1).all()
+    if data.is_large:
+        held_out, valid = split[split["split"] != "train"], data.unlabeled[PRIOR_RISK] >= 0
+        assert tables.auc(held_out[OUTCOME], held_out["probability"]) >= 0.72
+        assert tables.rank_correlation(new["probability"][valid], data.unlabeled.loc[valid, PRIOR_RISK]) >= 0.45
+
+
+def test_imputed_risks_are_binned_by_outcome_and_correlated_with_it(spark, data):
+    result = frame(preparation.imputed_risk_by_outcome(spark, data.dir), KEY)
+    invalid = data.labelled[~(data.labelled[PRIOR_RISK] >= 0)]
+    assert result[[KEY, OUTCOME]].to_numpy().tolist() == invalid[[KEY, OUTCOME]].to_numpy().tolist()
+    risks = result.groupby(OUTCOME)["imputed_risk"]
+    bins = risks.transform(lambda own: np.floor(10 * (own - own.min()) / (own.max() - own.min())).clip(upper=9))
+    assert result["bin"].tolist() == bins.fillna(5).tolist()
+    assert (result["n_in_bin"] == result.groupby([OUTCOME, "bin"])[KEY].transform("size")).all()
+    np.testing.assert_allclose(result["correlation"], result["imputed_risk"].corr(result[OUTCOME]))
+    assert not data.is_large or result["correlation"][0] > 0
+
+
 def test_a_new_models_contributions_add_up_to_its_score(spark, data):
     result = frame(training.explain_trained_model(spark, data.dir), KEY)
     assert_tracks_prior_risk(data, result["probability"], 0.45)

@@ -1,16 +1,17 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from tablesmith.models import shapley, trees
-from tablesmith.models.boosting import Boosting, as_ensemble, fit_classifier, keep_best_trees
+from tablesmith.models.boosting import UNVALIDATED_ROUNDS, Boosting, as_ensemble, fit_classifier, keep_best_trees
 from tablesmith.models.forest import forest_score
 from tablesmith.models.interactions import pair_interactions
 from tablesmith.models.projection import Clusters, PrincipalComponents
 from tablesmith.models.trees import Node, TreeEnsemble
 from tablesmith.models.tuning import random_candidates
 from tablesmith.models.vectors import feature_vector, positive_probability, training_set
-from tests.data import assert_block, frame, tuples
+from tests.data import assert_block, frame, plan_of, tuples
 from tests.plain.model import PlainModel, probability
 
 FEATURES = ("a", "b", "c")
@@ -61,6 +62,52 @@ def test_a_fit_does_not_depend_on_the_layout_of_its_input(rows):
     assert first == second
 
 
+def test_a_fit_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    noise = (f"xxhash64(id, '{name}') % 100000 / 1e5 AS {name}" for name in FEATURES)
+    many = spark.range(220_000).selectExpr("id", *noise).selectExpr("*", "int(a + b * c > 0.2) AS y")
+    fits = []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fits.append(fit_classifier(many, FEATURES, key="id", label="y", settings=Boosting(rounds=2, row_share=0.5)))
+    assert fits[0] == fits[1]
+
+
+def test_validation_and_not_the_ceiling_ends_training(rows):
+    def n_trees(df):
+        return len(fit_classifier(df, FEATURES, key="id", label="y", settings=Boosting(max_depth=2)).trees)
+
+    assert n_trees(rows.withColumn("y", rows["id"] % 2)) < n_trees(rows) < 100
+    assert n_trees(rows.where("id = 0")) == UNVALIDATED_ROUNDS
+
+
+def test_unordered_codes_are_split_into_sets_scored_both_ways_and_explained(spark, rows, monkeypatch):
+    coded = rows.selectExpr("id", "a", "b", "id % 40 AS c", "int(id % 40 % 3 = 1 OR a > 1) AS y")
+    ensemble = fit_classifier(coded, FEATURES, key="id", label="y", settings=QUICK, n_codes={"c": 41})
+    assert ensemble.trees[0][0].categories == [code for code in range(40) if code % 3 != 1]
+    assert TreeEnsemble.from_table(ensemble.to_table(spark), FEATURES) == ensemble
+
+    def scored():
+        explained = shapley.with_contributions(ensemble.with_margin(coded), ensemble)
+        return frame(explained.withColumn("running", ensemble.running_margins()), "id")
+
+    plain, compiled = PlainModel([], ensemble.to_table(spark).toArrow().to_pylist(), FEATURES), scored()
+    monkeypatch.setattr(trees, "MAX_COMPILED_NODES", 0)
+    for result in (compiled, scored()):
+        assert result["margin"].tolist() == plain.margin(result).tolist()
+        assert_block(result["running"], plain.margins_by_tree(result).T, tolerance=0)
+    expected = plain.shapley(compiled)
+    assert_block(compiled["contributions"], expected, tolerance=1e-12)
+    means = dict(tuples(shapley.importances(coded, ensemble).drop("rank")))
+    assert means == pytest.approx(expected.abs().mean().to_dict())
+
+
+def test_the_plan_of_a_large_model_does_not_grow_with_it(rows):
+    splits = [Node(FEATURES[at % 3], 0.0, 2 * at + 1, 2 * at + 2, None, 2) for at in range(1023)]
+    tree = splits + [Node(None, None, None, None, 0.5, 1)] * 1024
+    scored = TreeEnsemble(FEATURES, dict.fromkeys(range(300), tree)).with_margin(rows)
+    assert len(plan_of(scored)) < 5000 and set(tuples(scored.select("margin"))) == {(150.0,)}
+
+
 def test_trees_after_the_best_validation_auc_are_cut_off(rows):
     ensemble = TreeEnsemble(
         FEATURES, {3: stump("c", 0, 0), 5: stump("a", -1, 1), 6: stump("b", 0, 0), 9: stump("a", 5, -5)}

@@ -4,6 +4,7 @@ import re
 
 from tablesmith.models.risk_model import RiskModel
 from tablesmith.operators.encoding import TableEncoder
+from tablesmith.operators.ranking import with_place
 from tablesmith.queries import crawl, features, profiling
 from tablesmith.queries.data_folder import encounters
 from tablesmith.stays import KEY, MODEL_FEATURES, STAY_ROLES
@@ -41,4 +42,16 @@ def test_the_label_filter_reaches_the_scan(spark, small_data):
 
 def test_a_listing_is_parsed_once_and_only_the_needed_parts_are_extracted(spark, small_data):
     plan = plan_of(crawl.team_priority(spark, small_data.dir))
-    assert plan.count("parseJson") == 1 and "result.episodes" not in plan
+    assert re.findall(r"parseJson\(concat\(\[, (\w+)", plan) == ["body", "_rewritten"] and plan.count("parseJson") == 2
+    assert "result.episodes" not in plan
+
+
+def test_the_auc_after_each_tree_needs_no_python(spark, small_data):
+    model = RiskModel.load(spark, small_data.dir)
+    margins = model.encode(encounters(spark, small_data.dir)).select(model.trees.running_margins())
+    assert not re.search("Python|Arrow", plan_of(margins))
+
+
+def test_overall_places_do_not_shuffle_the_sorted_rows_again(spark, small_data):
+    plan = plan_of(with_place(encounters(spark, small_data.dir).select(KEY, "age"), ["age", KEY]))
+    assert not any(KEY in shuffled for shuffled in re.findall(r"\) Exchange\nInput (.*)", plan))
