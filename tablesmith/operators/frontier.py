@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.execution import small_table
@@ -34,6 +34,11 @@ class QueueRules:
     episode_budget: int | None = None
     fallback_team: int | None = None
 
+    def qualifying(self) -> tuple[Column, Column]:
+        """Which rows of a state are episodes worth fetching, and which are teams worth visiting."""
+        kind, priority = F.col("entry_kind"), F.col("priority")
+        return (kind == "episode") & (priority >= self.min_score), (kind == "team") & (priority <= self.max_rank)
+
 
 def _ledger(entries: DataFrame) -> DataFrame:
     """Entries without a ``position`` carry no priority. Nulls sort first, so stored state is the earliest."""
@@ -113,8 +118,7 @@ def crawl_state(ledger: DataFrame, keep_visited_teams: bool = False) -> DataFram
 def work_queues(state: DataFrame, rules: QueueRules) -> DataFrame:
     """The episodes to fetch, highest score first, and the teams, best rank first; ties go to the smaller id."""
     entries = sql.select(state, {"priority": finite("priority")}, keep=["entry_kind", "entry_id"])
-    is_episode = (F.col("entry_kind") == "episode") & (F.col("priority") >= rules.min_score)
-    is_team = (F.col("entry_kind") == "team") & (F.col("priority") <= rules.max_rank)
+    is_episode, is_team = rules.qualifying()
     order = [F.expr("if(entry_kind = 'team', priority, -priority)"), "entry_id"]
     if rules.episode_budget is None:
         queues = with_place(entries.where(is_episode | is_team), order, ["entry_kind"])

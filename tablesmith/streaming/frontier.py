@@ -6,24 +6,41 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablesmith.execution import run_together, small_table, spread
+from tablesmith.execution import materialize, run_together, small_table, spread
 from tablesmith.operators import frontier
 from tablesmith.operators.tables import stack
 from tablesmith.sources.landed import stream_landed
 from tablesmith.sources.listings import parse_listings, parse_once, rejected
-from tablesmith.sources.outputs import OutputFolder
+from tablesmith.sources.outputs import OutputFolder, version_number
 from tablesmith.sources.tables import read_table
 from tablesmith.streaming.tables import UpsertTable, drain, log_batch
 
+_ENTRY = ["entry_kind", "entry_id"]
+
 
 def _ledger(folder: OutputFolder) -> UpsertTable:
     return UpsertTable(folder.subfolder("ledger"), frontier.merge_ledger)
 
 
-def _publish_queues(folder: OutputFolder, rules: frontier.QueueRules) -> None:
+def _state(ledger: DataFrame) -> DataFrame:
     """A running crawl visits good teams again and again, so visited teams stay in the queue."""
-    state = frontier.crawl_state(_ledger(folder).read(), keep_visited_teams=True)
-    folder.write_table("queues", frontier.work_queues(state, rules))
+    return frontier.crawl_state(ledger, keep_visited_teams=True)
+
+
+def _update_qualified(folder: OutputFolder, rules: frontier.QueueRules, change: int) -> DataFrame:
+    """Bring the entries that meet the rules up to a change of the ledger, from the keys touched since last time.
+
+    The whole ledger is merged only the first time that these thresholds are used.
+    """
+    name = f"qualified/score-{float(rules.min_score)}-rank-{float(rules.max_rank)}"
+    if earlier := folder.versions(name):
+        touched = materialize(_ledger(folder).changed_after(version_number(earlier[-1]), _ENTRY))
+        state = folder.read_table(name).join(touched, _ENTRY, "left_anti").unionByName(_state(touched))
+    else:
+        state = _state(_ledger(folder).read())
+    is_episode, is_team = rules.qualifying()
+    state.where(is_episode | is_team).hint("rebalance").write.parquet(folder.version(name, change))
+    return folder.read_table(name)
 
 
 def advance_frontier(files: DataFrame, batch_id: int, rules: frontier.QueueRules, folder: OutputFolder) -> None:
@@ -31,11 +48,11 @@ def advance_frontier(files: DataFrame, batch_id: int, rules: frontier.QueueRules
     listings = parse_once(parse_listings(spread(files.where("source = 'listings'"))), "teams", "episodes")
     replay_files = files.where("source = 'replays'")
     news = frontier.ledger_of_listings(listings).unionByName(frontier.ledger_of_replays(replay_files))
-    run_together(
+    change, _ = run_together(
         folder.spark,
         [lambda: _ledger(folder).upsert(news), lambda: log_batch(folder, "rejects", batch_id, rejected(listings))],
     )
-    _publish_queues(folder, rules)
+    folder.write_table("queues", frontier.work_queues(_update_qualified(folder, rules, change), rules))
 
 
 def follow_crawl(
@@ -61,5 +78,5 @@ def follow_crawl(
     files = stack({source: stream_landed(spark, landing, files_per_batch) for source, landing in landings.items()})
     drain(files.writeStream.foreachBatch(partial(advance_frontier, rules=rules, folder=folder)), folder)
     if not folder.versions("queues"):
-        _publish_queues(folder, rules)
+        folder.write_table("queues", frontier.work_queues(_state(_ledger(folder).read()), rules))
     return folder.read_table("queues")

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.execution import materialize, run_together, small_table, spread
+from tablesmith.execution import run_together, small_table, spread
 from tablesmith.functions import sql
 from tablesmith.models.risk_model import RiskModel
 from tablesmith.sources.csv_exports import CsvExports
@@ -25,11 +25,11 @@ def score_requests(
 ) -> DataFrame:
     """Score the form requests that land in ``inbox`` as Parquet files, each request exactly once.
 
-    A request may be delivered again at any later time, so its id is remembered without a watermark; on a
-    cluster, give the stream the RocksDB state store. Appends to ``scores`` and returns all scores so far.
+    A request may be delivered again at any later time, so its id is remembered without a watermark, on disk.
+    Appends to ``scores`` and returns all scores so far.
     """
     folder, scorer = OutputFolder(spark, output), RiskModel.load(spark, model)
-    fields = ", ".join(f"{sql.quote(feature)} string" for feature in scorer.features)
+    fields = ", ".join(f"{sql.quote(column)} string" for column in scorer.inputs)
     requests = file_stream(spark, files_per_batch).schema(f"request_id long, sent_at timestamp, {KEY} long, {fields}")
     scores = scorer.score(requests.parquet(inbox).dropDuplicates(["request_id"])).drop("margin")
     drain(scores.writeStream.format("parquet").option("path", folder.path("scores")), folder)
@@ -48,8 +48,8 @@ def prediction_table(folder: OutputFolder) -> UpsertTable:
 
 def score_export_batch(files: DataFrame, batch_id: int, scorer: RiskModel, folder: OutputFolder) -> None:
     """Score one batch of landed exports. Running it again changes nothing."""
-    needed = replace(scorer.encoder.roles, ids=(KEY,))
-    exports = CsvExports(materialize(spread(files)), needed, ("file_id", "file_path", "saved_at"), scorer.features)
+    needed = replace(scorer.input_roles, ids=(KEY,))
+    exports = CsvExports(spread(files), needed, ("file_id", "file_path", "saved_at"), scorer.inputs)
     predictions = scorer.score(exports.typed()).select(KEY, "saved_at", "file_id", "probability")
     run_together(
         folder.spark,

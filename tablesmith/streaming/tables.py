@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tablesmith.operators.joins import lookup
 from tablesmith.sources.outputs import OutputFolder, complete_versions, version_number
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -27,15 +31,24 @@ class UpsertTable:
     def exists(self) -> bool:
         return bool(self._parts())
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame) -> int:
+        """Store a batch and return its change number."""
         self.folder.write_table("changes", self.merge(rows))
         parts = self._parts()
         if len(parts) > self.compact_every:
             self.read().write.parquet(self.folder.version("snapshots", version_number(parts[-1])))
+        return version_number(parts[-1])
 
     def read(self) -> DataFrame:
         return self.merge(self.folder.spark.read.parquet(*self._parts()))
 
+    def changed_after(self, change: int, keys: Sequence[str]) -> DataFrame:
+        """The current rows of the keys that later changes have touched. No other row is shuffled or merged."""
+        later = [version for version in self.folder.versions("changes") if version_number(version) > change]
+        touched = self.folder.spark.read.parquet(*later).select(*keys).distinct()
+        stored = self.folder.spark.read.parquet(*self._parts())
+        return self.merge(lookup(stored, touched, keys, "left_semi"))
+
     def _parts(self) -> list[str]:
         snapshot = self.folder.versions("snapshots")[-1:]
         covered = max(map(version_number, snapshot), default=0)
@@ -55,5 +68,16 @@ def read_log(folder: OutputFolder, name: str) -> DataFrame:
 
 
 def drain(writer: DataStreamWriter, folder: OutputFolder) -> None:
-    """Process all input that the folder's ``checkpoint`` has not seen yet, then stop."""
-    writer.option("checkpointLocation", folder.path("checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    """Process all input that the folder's ``checkpoint`` has not seen yet, then stop.
+
+    State is kept in RocksDB, so it may outgrow the executors' heaps. A stream copies the session's settings when it
+    starts, and the session then gets its own back.
+    """
+    settings = folder.spark.conf
+    own_store = settings.get(STATE_STORE)
+    settings.set(STATE_STORE, ROCKSDB)
+    try:
+        stream = writer.option("checkpointLocation", folder.path("checkpoint")).trigger(availableNow=True).start()
+    finally:
+        settings.set(STATE_STORE, own_store)
+    stream.awaitTermination()
