@@ -61,31 +61,40 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*))
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for name in RAW_TEXT}
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_SIDEBAR_LAYOUT = re.compile(r"[-_]sidebar|sidebar[-_]", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-class Line(NamedTuple):
-    """A block of text. ``length`` is 0 for a blank line or a menu.
+class Kind(NamedTuple):
+    """What sibling containers have in common if they play the same part."""
 
-    ``container`` numbers the element that holds the block. ``kind`` is the same for containers that are siblings
-    with one tag and class.
-    """
+    parent: int = -1
+    tag: str = ""
+    classes: str = ""
+
+
+class Line(NamedTuple):
+    """A block of text, with the number and kind of its container. ``length`` is 0 for a blank line or a menu."""
 
     text: str = ""
     length: int = 0
     container: int = 0
-    kind: tuple = ()
+    kind: Kind = Kind()
     in_article: bool = False
     is_title: bool = False
 
 
 class _Element(NamedTuple):
-    """An open element, with what it passes on to its content."""
+    """An open element, with what it passes on to its content.
+
+    One that ``may_hold_article`` stops being furniture when the page's title turns up in it.
+    """
 
     name: str
+    may_hold_article: bool = False
     block_depth: int = 0
     container: int = 0
-    kind: tuple = ()
+    kind: Kind = Kind()
     in_article: bool = False
     in_link: bool = False
 
@@ -140,8 +149,7 @@ class _Layout:
             return
         attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(raw_attributes)}
         outer = self._open[-1]
-        # Some sites put the whole page into a form, or never close their header.
-        if name == "main" or (name in ("article", "h1") and self._open[self._furniture_depth].name == "form"):
+        if name == "main" or (name == "h1" and self._open[self._furniture_depth].may_hold_article):
             self._furniture_depth = 0
         if not self._furniture_depth and _is_furniture(name, attributes, outer.in_article):
             self._furniture_depth = 0 if self._open_names["pre"] or self._open_names["code"] else len(self._open)
@@ -173,11 +181,13 @@ class _Layout:
     def _element(self, name: str, attributes: dict[str, str], outer: _Element) -> _Element:
         block_depth = len(self._open) if name in BLOCKS else outer.block_depth
         in_link = outer.in_link or (name == "a" and "href" in attributes)
+        # Some sites put the whole page into a form, or name a wrapper after the sidebar that it also holds.
+        is_wrapper = name in ("form", "article") or bool(_SIDEBAR_LAYOUT.search(attributes.get("class", "")))
         if name == "article" or (name in CONTAINERS and not outer.in_article):
-            kind = (outer.container, name, attributes.get("class"))
+            kind = Kind(outer.container, name, attributes.get("class", ""))
             is_article = name == "article" or attributes.get("itemprop") == "articleBody"
-            return _Element(name, block_depth, len(self.lines), kind, is_article, in_link)
-        return _Element(name, block_depth, outer.container, outer.kind, outer.in_article, in_link)
+            return _Element(name, is_wrapper, block_depth, len(self.lines), kind, is_article, in_link)
+        return _Element(name, is_wrapper, block_depth, outer.container, outer.kind, outer.in_article, in_link)
 
     def _block_edge(self, name: str) -> None:
         """A block tag takes a line, unless it only groups paragraphs or arranges the inside of an article."""

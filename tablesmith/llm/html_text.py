@@ -6,6 +6,7 @@ as a surge, and ends where the curve dives to zero.
 
 from __future__ import annotations
 
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +20,8 @@ from tablesmith.llm.pieces import decoded, text_bytes
 WINDOW_LINES = 3
 SURGE_CHARACTERS = 80
 
-# Text counts this many times over inside an article element, and again in the stretch that has the page's title.
-EMPHASIS = 4
+# Text counts this many times over inside an article element, and again under the page's title.
+EMPHASIS = 8
 
 # A surge in a sibling container goes on the article if it has this share of the main stretch's text.
 SEQUEL_SHARE = 0.3
@@ -42,8 +43,8 @@ class Stretch(NamedTuple):
         return max(self.lines, key=lambda line: line.length)
 
     @property
-    def emphasis(self) -> int:
-        return EMPHASIS ** (self.home.in_article + any(line.is_title for line in self.lines))
+    def has_title(self) -> bool:
+        return any(line.is_title for line in self.lines)
 
 
 def stretches_of(lines: list[Line], window: int) -> list[Stretch]:
@@ -56,28 +57,44 @@ def stretches_of(lines: list[Line], window: int) -> list[Stretch]:
     ]
 
 
+def _title_frames(lines: list[Line], surge: int) -> set[int]:
+    """The containers that hold a title but hardly any text. What the title heads lies in their children."""
+    own_text = Counter()
+    for line in lines:
+        own_text[line.container] += 0 if line.is_title else line.length
+    return {line.container for line in lines if line.is_title and own_text[line.container] < surge}
+
+
 def article_lines(lines: list[Line], window: int = WINDOW_LINES, surge: int = SURGE_CHARACTERS) -> list[Line]:
     """The lines from the article's first surge to its last dive.
 
     The heaviest surge is the article; on a page too short for any, its highest point is the surge. A picture or an
-    advert makes the curve dive in mid-article, so the article goes on in the same container and in weighty siblings.
+    advert makes the curve dive in mid-article, so the article goes on in the same container and in like siblings.
     """
-    stretches = stretches_of(lines, window)
+    stretches, frames = stretches_of(lines, window), _title_frames(lines, surge)
     if not stretches:
         return []
-    heights = [stretch.peak * stretch.emphasis for stretch in stretches]
-    threshold = min(surge, max(heights))
-    surges = (stretch for stretch, height in zip(stretches, heights) if height >= threshold)
-    main = max(surges, key=lambda stretch: stretch.length * stretch.emphasis)
-    home, sequel_length = main.home, SEQUEL_SHARE * main.length
-
-    def continues(stretch: Stretch, height: int) -> bool:
-        is_sequel = stretch.home.kind == home.kind and height >= threshold and stretch.length >= sequel_length
-        return is_sequel or stretch.home.container == home.container
-
-    places = [place for place, stretch in enumerate(stretches) if continues(stretch, heights[place])]
-    between = stretches[places[0] : places[-1] + 1]
-    article = [line for stretch in between if stretch.home.kind == home.kind for line in stretch.lines]
+
+    def emphasis(stretch: Stretch) -> int:
+        return EMPHASIS ** (stretch.home.in_article + (stretch.has_title or stretch.home.kind.parent in frames))
+
+    threshold = min(surge, max(stretch.peak * emphasis(stretch) for stretch in stretches))
+    surges = (stretch for stretch in stretches if stretch.peak * emphasis(stretch) >= threshold)
+    main = max(surges, key=lambda stretch: stretch.length * emphasis(stretch))
+    home, sequel_length, is_complete = main.home, SEQUEL_SHARE * main.length, main.has_title
+    containers = {home.container} | ({home.kind.parent} & frames)
+
+    def belongs(stretch: Stretch) -> bool:
+        return stretch.home.container in containers or stretch.home.kind == home.kind
+
+    def continues(stretch: Stretch) -> bool:
+        if stretch.home.container in containers or (home.kind.classes and home.kind.parent in frames):
+            return belongs(stretch)
+        is_weighty = stretch.peak >= threshold and stretch.length >= sequel_length
+        return belongs(stretch) and is_weighty and bool(home.kind.classes or not is_complete)
+
+    places = [place for place, stretch in enumerate(stretches) if continues(stretch)]
+    article = [line for stretch in filter(belongs, stretches[places[0] : places[-1] + 1]) for line in stretch.lines]
     if places[0] and not any(line.is_title for line in article):
         return [line for line in stretches[places[0] - 1].lines if line.is_title] + article
     return article

@@ -25,8 +25,12 @@ LAYOUTS = {
     "flat": f"{LINKS}{TITLE}{BODY}{LINKS}",
     "interrupted": f"<div>{TITLE}{''.join(PARAGRAPHS[:3])}<div><div>Buy now</div></div>{LINKS}{PARAGRAPHS[3]}</div>",
     "sections": f"<div>{TITLE}<div>{''.join(PARAGRAPHS[:2])}</div><div>{''.join(PARAGRAPHS[2:])}</div></div>",
+    "boxed paragraphs": f"<div>{TITLE}{''.join(f'<div class=box>{one}</div>' for one in PARAGRAPHS)}</div>"
+    f"<div><div class=box><p>{COMMENT}</p></div></div>",
     "teasers": f"<article><p>{NOTE}</p></article><article>{TITLE}{BODY}</article><article><p>{NOTE}</p></article>",
     "all in a form": f"<form><div>{LINKS}</div><div>{TITLE}{BODY}</div></form>",
+    "misnamed": f'<div class="right-sidebar"><article class="comments-open">{TITLE}{BODY}</article>'
+    f'<div class="sidebar"><h1>More</h1>{COMMENT}</div></div>',
     "unclosed": f"<header>{LINKS}<main></span></div><H1>{BLOCKS[0]}</H1>{BODY.replace('</p>', '<b><br>')}",
 }
 
@@ -67,7 +71,7 @@ def test_the_curve_dives_where_a_whole_window_is_blank():
         ('<pre>x = 1 <span class="comment"># why</span></pre>', ["x = 1 # why"]),
         ("1 < 2 and 3 > 2", ["1 < 2 and 3 > 2"]),
         ("<p>kept</p><!-- never closed <p>no", ["kept"]),
-        (f"<p>&#{'9' * 5000};</p>", ["�"]),
+        (f"<p>&#{'9' * 5000};</p>", ["\ufffd"]),
         ("<div><p>first</p></div><div><div><p>equal</p></div></div>", ["first"]),
         (f"<nav>menu</nav>{LINKS}", []),
     ],
