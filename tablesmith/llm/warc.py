@@ -18,7 +18,6 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,6 +28,7 @@ from tablesmith.llm.key_ranges import KeyRanges
 from tablesmith.llm.pieces import text_bytes
 from tablesmith.llm.rows import spread_join
 from tablesmith.llm.warc_records import Capture, format_record, parse_records
+from tablesmith.sources.outputs import as_uri, find_paths, task_file_system
 
 MANIFEST = "file string, records long, bytes long, sha256 string, first_page_id long, last_page_id long"
 RECORDS = (
@@ -63,11 +63,11 @@ class WarcWriter:
     def write(self, pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", html: str = "html") -> None:
         """Write a record for every row, in order of the integer ``key``, to a folder that holds no archive yet.
 
-        ``folder`` is an absolute path or a URI that all executors reach. A null html is an empty payload, and a
+        All executors must reach ``folder`` through PyArrow. A null html is an empty payload, and a
         null or empty URL is written as ``about:blank``. Null ids come last. Rows with equal ids are ordered by
         digest and URL, and a row's repeats revisit it like other copies. An empty table gives an empty manifest.
         """
-        if _is_committed(folder):
+        if _is_committed(pages.sparkSession, folder):
             raise FileExistsError(f"{folder} already holds an archive.")
         capture = F.struct(
             F.isnull(key).alias("keyless"),
@@ -84,12 +84,12 @@ class WarcWriter:
         noted = records.unionByName(self._copy_notes(catalog), allowMissingColumns=True)
         dealt = noted.withColumn("shard", shards.number("capture")).repartitionById(shards.count, "shard")
         ordered = dealt.sortWithinPartitions("shard", "capture", F.isnull("original"))
-        schema = to_arrow_schema(StructType.fromDDL(MANIFEST))
+        uri, schema = as_uri(pages.sparkSession, folder), to_arrow_schema(StructType.fromDDL(MANIFEST))
 
         def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, rows in groupby(_rows(batches), itemgetter("shard")):
                 for serial, members in groupby(self._members(rows), itemgetter(0)):
-                    entry = _write_file(folder, f"pages-{shard:05d}-{serial:05d}.warc.gz", members)
+                    entry = _write_file(uri, f"pages-{shard:05d}-{serial:05d}.warc.gz", members)
                     yield pa.RecordBatch.from_pylist([entry], schema)
 
         ordered.mapInArrow(write_shard, MANIFEST).write.mode("append").json(f"{folder}/manifest")
@@ -135,9 +135,9 @@ def _capture(fields: dict) -> Capture:
     return Capture(fields["page_id"], fields["digest"], fields["url"])
 
 
-def _write_file(folder: str, name: str, members: Iterable[tuple[int, int | None, bytes]]) -> dict:
+def _write_file(uri: str, name: str, members: Iterable[tuple[int, int | None, bytes]]) -> dict:
     """Write under a name of this attempt's own, rename the whole file, and return its manifest entry."""
-    files, root = FileSystem.from_uri(folder)
+    files, root = task_file_system(uri)
     files.create_dir(root)
     temporary = f"{root}/.{name}.{uuid.uuid4().hex}.open"
     entry, digest = {"file": name, "records": 0, "bytes": 0}, hashlib.sha256()
@@ -151,14 +151,13 @@ def _write_file(folder: str, name: str, members: Iterable[tuple[int, int | None,
     return entry | {"sha256": digest.hexdigest()}
 
 
-def _is_committed(folder: str) -> bool:
-    files, root = FileSystem.from_uri(folder)
-    return files.get_file_info(f"{root}/manifest/_SUCCESS").type == FileType.File
+def _is_committed(spark: SparkSession, folder: str) -> bool:
+    return bool(find_paths(spark, f"{folder}/manifest/_SUCCESS"))
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of a complete archive: its name, records, bytes, SHA-256 and range of page ids."""
-    if not _is_committed(folder):
+    if not _is_committed(spark, folder):
         raise FileNotFoundError(f"{folder} holds no complete archive.")
     # A run that stopped while it committed leaves entries that the next run writes again.
     return spark.read.schema(MANIFEST).json(f"{folder}/manifest").distinct()
@@ -171,19 +170,19 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     A record that fails its digests, or a file whose records the manifest counts otherwise, stops the job.
     """
     columns = f"{RECORDS}, payload binary" if payloads else RECORDS
-    schema = to_arrow_schema(StructType.fromDDL(columns))
+    uri, schema = as_uri(spark, folder), to_arrow_schema(StructType.fromDDL(columns))
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in _rows(batches):
-            for records in _read_file(folder, entry["file"], entry["records"]):
+            for records in _read_file(uri, entry["file"], entry["records"]):
                 yield pa.RecordBatch.from_pylist(records, schema)
 
     manifest = materialize(read_manifest(spark, folder))
     return manifest.repartitionByRange(max(1, manifest.count()), "file").mapInArrow(read_files, columns)
 
 
-def _read_file(folder: str, name: str, expected: int) -> Iterator[list[dict]]:
-    files, root = FileSystem.from_uri(folder)
+def _read_file(uri: str, name: str, expected: int) -> Iterator[list[dict]]:
+    files, root = task_file_system(uri)
     records, size, count = [], 0, 0
     with files.open_input_stream(f"{root}/{name}", compression="gzip") as stream:
         for count, record in enumerate(parse_records(io.BufferedReader(stream, BATCH_BYTES)), 1):

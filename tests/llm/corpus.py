@@ -33,7 +33,7 @@ ODD_TEXTS = (
     " \t\r\n\x0b\x0c",
     "One",
     "12 34 !?",
-    "ÉCOLE İstanbul ΟΔΟΣ é no break \x1c\x00 😀 中文字符",
+    "ÉCOLE İstanbul ΟΔΟΣ e\u0301 no\u00a0break \x1c\x00 😀 中文字符",
     "x" * 300_000,
     "again " * 60_000,
     prose(1, 70_000),

@@ -14,7 +14,7 @@ from tablesmith.llm.queries import TOKENIZER, bpe_round_trip
 from tests.llm.corpus import ODD_DOCUMENTS, documents, stored, with_clashing_columns
 
 AWKWARD_PARTS = (
-    *"aaeEsSt!!.1 '\n\t  \x1c\x85\xa0\xad²İßΣ̣́᠎ 　하中😀\U00031350",
+    *"aaeEsSt!!.1 '\n\t  \x1c\x85\xa0\xad²İßΣ\u0301\u0323\u180e\u2003\u3000\u1112\u1161中😀\U00031350",
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'ll", "the"),
 )
 

@@ -8,7 +8,7 @@ from tablesmith.llm import char_grams
 from tablesmith.llm.char_grams import FEATURE_BITS, count_grams, top_bits
 from tests.llm.corpus import prose
 
-TEXTS = ["", "A", "Aaa, aaa!", "?? 12", "", "Straße ÉTÉ é 中文", "z" * 100, prose(0, 200), ""]
+TEXTS = ["", "A", "Aaa, aaa!", "?? 12", "", "Straße ÉTÉ e\u0301 中文", "z" * 100, prose(0, 200), ""]
 
 
 def plain_grams(text, orders) -> Counter:

@@ -64,7 +64,8 @@ def test_odd_pages_come_back_whole(spark, archive):
 
 def test_files_are_in_id_order_and_roll_at_their_compressed_size(spark, archive):
     manifest, files = sorted(read_manifest(spark, str(archive)).collect()), files_of(archive)
-    assert [(e.file, e.bytes, e.sha256) for e in manifest] == [(n, len(b), sha256(b).hexdigest()) for n, b in files.items()]
+    on_disk = [(name, len(content), sha256(content).hexdigest()) for name, content in files.items()]
+    assert [(entry.file, entry.bytes, entry.sha256) for entry in manifest] == on_disk
     assert 1 < len({entry.file.split("-")[1] for entry in manifest}) < len(manifest)
     assert all(entry.bytes <= WRITER.file_bytes or entry.records == 1 for entry in manifest)
     ids = [i for entry in manifest for i in (entry.first_page_id, entry.last_page_id) if i is not None]
