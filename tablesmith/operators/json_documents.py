@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablesmith.execution import materialize
+from tablesmith.execution import materialize, shuffle_partitions
 from tablesmith.functions.deep_json import parse_deep, parse_layer
+from tablesmith.operators.joins import lookup
 from tablesmith.operators.ranking import Order, with_place
 
 ROOT = "root"
 ROWS_PER_BATCH = 10_000
 
+# A group's documents are compared in runs of this many, so that a long history is shared among tasks.
+DOCUMENTS_PER_RUN = 64
+
+_FINDING_SCHEMA = "json_path string, finding string, old_length int, new_length int"
 _KINDS = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
 
@@ -137,13 +142,6 @@ def compare_shapes(profile: DataFrame, group: str, base: str, others: Sequence[s
     return paths.where("parent_path IS NULL").unionByName(below_shared).drop("parent_path")
 
 
-def pair_with_previous(df: DataFrame, key: str, by: Sequence[str], order: Order) -> DataFrame:
-    """Each row's ``key`` beside ``old_<key>``, that of the row just before it in its group."""
-    placed = materialize(with_place(df, order, by).select(key, *by, "place"))
-    previous = placed.select(F.col(key).alias(f"old_{key}"), *by, (F.col("place") + 1).alias("place"))
-    return placed.join(previous, [*by, "place"]).select(key, f"old_{key}")
-
-
 def diff_documents(pairs: DataFrame, old: str, new: str) -> DataFrame:
     """Compare the JSON objects in the columns ``old`` and ``new`` path by path, keeping the other columns.
 
@@ -151,8 +149,7 @@ def diff_documents(pairs: DataFrame, old: str, new: str) -> DataFrame:
     common prefix is compared further, and 'equal' or 'unequal' for any other two values.
     """
     kept = pairs.drop(old, new)
-    added = StructType.fromDDL("json_path string, finding string, old_length int, new_length int")
-    schema = StructType([*kept.schema, *added])
+    schema = StructType([*kept.schema, *StructType.fromDDL(_FINDING_SCHEMA)])
     arrow_schema = to_arrow_schema(schema)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,3 +162,31 @@ def diff_documents(pairs: DataFrame, old: str, new: str) -> DataFrame:
         return _as_batches(found, arrow_schema)
 
     return pairs.select(old, new, *kept.columns).mapInArrow(compare, schema)
+
+
+def diff_with_previous(members: DataFrame, bodies: DataFrame, key: str, by: Sequence[str], order: Order) -> DataFrame:
+    """:func:`diff_documents` of each of the ``members`` and the one before it in its group, named by ``old_<key>``.
+
+    ``bodies`` has the ``body`` of each ``key``. A run of documents is walked in order, led by the last one of the run
+    before, so that only that one is shuffled and parsed twice.
+    """
+    runs = f"explode(sequence((place - 1) div {DOCUMENTS_PER_RUN}, place div {DOCUMENTS_PER_RUN}))"
+    placed = with_place(members, order, by).select(key, *by, "place", F.expr(runs).alias("run"))
+    documents = lookup(bodies.select(key, "body"), placed, [key], "inner")
+    dealt = documents.repartition(shuffle_partitions(members.sparkSession), *by, "run")
+    leads = F.col("place") == F.greatest(F.col("run") * DOCUMENTS_PER_RUN, F.lit(1))
+    ordered = dealt.sortWithinPartitions(*by, "run", "place").select(key, "body", leads.alias("leads"))
+
+    keys = members.select(key, F.col(key).alias(f"old_{key}"))
+    schema = StructType([*keys.schema, *StructType.fromDDL(_FINDING_SCHEMA)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def findings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        old_key = old = None
+        for new_key, text, is_leader in (row for batch in batches for row in _rows(batch)):
+            new = _parse_object(text)
+            if not is_leader:
+                yield from ((new_key, old_key, *finding) for finding in _findings(old, new))
+            old_key, old = new_key, new
+
+    return ordered.mapInArrow(lambda batches: _as_batches(findings(batches), arrow_schema), schema)

@@ -76,13 +76,9 @@ def endpoint_shape_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing compared, path by path, with the previous answer to the same request.
 
-    Files are paired by their names and times alone; the bodies join in afterwards.
+    Files are ordered by their names and times alone; the bodies join in afterwards.
     """
     files, request = read_landed(spark, path(data_dir, "listing_files")), ["key_name", "key_id"]
     answers = materialize(_good_answers(files).select("file_id", "saved_at", *request))
-    pairs = json_documents.pair_with_previous(answers, "file_id", request, ["saved_at", "file_id"])
-    # JSON compresses so well that Spark would mistake the bodies for a table small enough to broadcast.
-    bodies = files.select("file_id", "body").hint("merge")
-    both = pairs.join(bodies.toDF("old_file_id", "old_body"), "old_file_id").join(bodies, "file_id")
-    findings = json_documents.diff_documents(both, "old_body", "body")
+    findings = json_documents.diff_with_previous(answers, files, "file_id", request, ["saved_at", "file_id"])
     return findings.select("file_id", "json_path", "old_file_id", "finding", "old_length", "new_length")

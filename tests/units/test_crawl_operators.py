@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tablesmith.execution import small_table
 from tablesmith.operators import opponents
 from tablesmith.operators.frontier import STATE_SCHEMA, QueueRules, work_queues
-from tablesmith.operators.json_documents import diff_documents, shape_profile
+from tablesmith.operators.json_documents import DOCUMENTS_PER_RUN, diff_documents, diff_with_previous, shape_profile
 from tests.data import assert_rows
 from tests.plain.crawl import reach
 
@@ -45,3 +45,16 @@ def test_reach_over_chains_and_large_lineups(spark, monkeypatch, broadcast_ids):
     seated = opponents.seats(small_table(spark, zip([*lineups, [None], [], None]), "teams array<long>"), "teams")
     hops = opponents.hops_from(seated, seated.agg(F.min("team_id").alias("team_id")))
     assert_rows(hops.join(opponents.count_opponents(seated), "team_id", "full"), reach(lineups))
+
+
+def test_a_long_history_is_compared_across_its_runs(spark):
+    n = 2 * DOCUMENTS_PER_RUN
+    rows = [(number, "long" if number < n else "lone", f'{{"v": {number // 2}}}') for number in range(n + 1)]
+    files = small_table(spark, rows, "id long, request string, body string")
+    expected = [(i, i - 1, "root.v", "equal" if i % 2 else "unequal", None, None) for i in range(1, n)]
+    assert_rows(diff_with_previous(files.drop("body"), files, "id", ["request"], ["id"]), expected)
+
+
+def test_no_document_is_too_deep_for_a_profile(spark):
+    deep = small_table(spark, [("x", '{"a":[1,' + "[" * 20_000 + "]" * 20_000 + "]}")], "endpoint string, body string")
+    assert_rows(shape_profile(deep, "endpoint").select("json_path"), [("root",), ("root.a",), ("root.a[0]",)])
