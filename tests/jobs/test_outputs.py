@@ -40,6 +40,8 @@ def test_command_line_options_become_job_settings():
         "output": "out",
         "include": ["age", "gender"],
         "exclude": (),
+        "unordered": (),
+        "roles_from": None,
         "settings": Boosting(rounds=7),
     }
 
