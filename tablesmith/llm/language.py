@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from tablesmith.execution import spread
 from tablesmith.llm.char_grams import PIECE_BYTES, count_grams, top_bits
 from tablesmith.llm.pieces import decoded, spans, text_bytes
+from tablesmith.llm.rows import rows_where
 
 UNDETERMINED = "und"
 VERDICT = "language string, score double, mixture array<struct<language string, share double>>"
@@ -160,4 +161,4 @@ class LanguageModel:
         if not self.languages:
             return docs.where(F.col(text).rlike(r"\p{L}"))
         verdict = self.identify(text)
-        return spread(docs).where((verdict["language"] != UNDETERMINED) & (verdict["score"] >= min_score))
+        return rows_where(docs, (verdict["language"] != UNDETERMINED) & (verdict["score"] >= min_score))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.execution import shuffle_partitions
+from tablesmith.execution import shuffle_partitions, spread
 from tablesmith.functions.sql import quote
 
 
@@ -41,6 +41,15 @@ def distinct_rows(df: DataFrame, key: str) -> DataFrame:
     return df.select(row_identity(df, key).alias("identity"), whole_row(df).alias("row")).dropDuplicates(["identity"])
 
 
+def rows_where(df: DataFrame, costly_test: Column) -> DataFrame:
+    """The rows that pass a test on which all cores work, even if the input is one small file.
+
+    A plain filter would be pushed below the shuffle that spreads such an input; it cannot pass a generator.
+    """
+    tested = spread(df).select(whole_row(df).alias("row"), F.explode(F.array(costly_test)).alias("passes"))
+    return tested.where("passes").select("row.*")
+
+
 def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to a table of any size with one row per ``key``, however many rows share a key.
 

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tablesmith.execution import materialize, spread
+from tablesmith.execution import materialize
 from tablesmith.llm.char_grams import FEATURE_BITS, PIECE_BYTES, GramCounts, count_grams, top_bits
 from tablesmith.llm.pieces import decoded, spans, text_bytes
+from tablesmith.llm.rows import rows_where
 
 ORDERS = range(3, 9)
 THRESHOLD = 0.5
@@ -73,7 +74,7 @@ class ToxicityModel:
 
     def drop_toxic(self, docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
         """The rows, with all their columns, that score below the threshold. Each row is judged by its text alone."""
-        return spread(docs).where(self.score(text) < threshold)
+        return rows_where(docs, self.score(text) < threshold)
 
 
 @dataclass(frozen=True)

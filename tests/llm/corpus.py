@@ -5,6 +5,7 @@ import random
 import pyarrow.parquet as pq
 
 from tablesmith.execution import small_table
+from tests.data import plan_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
@@ -74,5 +75,4 @@ def stored(folder, name: str) -> list[dict]:
 
 
 def runs_python(df) -> bool:
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    return any(word in plan for word in ("Python", "InArrow", "InPandas"))
+    return any(word in plan_of(df) for word in ("Python", "InArrow", "InPandas"))

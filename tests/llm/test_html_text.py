@@ -4,9 +4,11 @@ import re
 import pytest
 
 from tablesmith.execution import small_table
+from tablesmith.llm.__main__ import main
 from tablesmith.llm.html_lines import Line, page_lines
 from tablesmith.llm.html_text import article_lines, stretches_of
 from tablesmith.llm.queries import page_articles
+from tablesmith.sources.tables import read_table
 from tests.llm.corpus import prose, stored, with_clashing_columns
 
 BLOCKS = ["A title", prose(1, 60), "Short.", prose(2, 80), "The end."]
@@ -91,3 +93,8 @@ def test_odd_pages(spark, tmp_path):
     expected = [(None, None, "", 0), (1, "u", "", 0), (2, "u", "😀", 1), (2, "u", "😀", 1), (3, "u", deep, len(deep))]
     assert page_articles(spark, f"{tmp_path}/odd").orderBy("page_id").collect() == expected
     assert page_articles(spark, f"{tmp_path}/empty").collect() == []
+
+
+def test_the_command_line_writes_a_querys_result(spark, corpus_dir, tmp_path):
+    main(["page_articles", corpus_dir, str(tmp_path)])
+    assert read_table(spark, f"{tmp_path}/page_articles").count() == len(stored(corpus_dir, "pages"))
