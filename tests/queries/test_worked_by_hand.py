@@ -4,6 +4,8 @@ import math
 
 from tablesmith.execution import small_table
 from tablesmith.operators import binning
+from tablesmith.operators.profiling import compare_frequencies
+from tablesmith.operators.quantiles import box_statistics
 from tablesmith.queries.profiling import prior_risk_by_outcome
 from tablesmith.stays import OUTCOME, PRIOR_RISK
 from tests.data import assert_rows
@@ -28,3 +30,16 @@ def test_a_pair_grid_has_a_bin_of_its_own_for_gaps(spark):
     rows = [(0.0, 10.0, 0), (1.0, 10.0, 0), (4.0, 20.0, 1), (None, 20.0, 1)]
     grid = binning.pair_grids(small_table(spark, rows, "a double, b double, y int"), ["a", "b"], "y", bins=2)
     assert_rows(grid, [("a", "b", 0, 0, 0, 2), ("a", "b", 1, 1, 1, 1), ("a", "b", -1, 1, 1, 1)])
+
+
+def test_a_category_that_one_table_lacks_has_share_zero_there(spark):
+    sides = {"old": ["a", "a", "b", "b", None], "new": ["b", "B", "B", "B"]}
+    tables = {side: small_table(spark, zip(values), "x string") for side, values in sides.items()}
+    expected = [("x", "a", 2, 0, 0.5, 0.0), ("x", "b", 2, 1, 0.5, 0.25), ("x", "B", 0, 3, 0.0, 0.75)]
+    assert_rows(compare_frequencies(tables, ["x"]), expected)
+
+
+def test_whiskers_end_at_the_last_values_inside_the_fences(spark):
+    values = small_table(spark, [("g", x) for x in (1.0, 2.0, 3.0, 4.0, 8.0, 100.0, None)], "kind string, x double")
+    box = box_statistics(values, "x", "kind").select("q1", "q3", "whisker_low", "whisker_high", "n_outliers")
+    assert_rows(box, [(2.25, 7.0, 1.0, 8.0, 1)])
