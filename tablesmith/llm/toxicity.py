@@ -6,12 +6,14 @@ in a long text as in a short one. A logistic regression on those features gives
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ from tablesmith.llm.rows import rows_where
 ORDERS = range(3, 9)
 THRESHOLD = 0.5
 
+# Every step of the regression is a Spark job, so tiny partitions would spend their time being scheduled.
+EXAMPLES_PER_PARTITION = 10_000
+
 # Most n-grams are in no vocabulary; a table of this many leading bits turns them away without a search.
 _SIEVE_BITS = 22
 
@@ -111,7 +116,10 @@ class ToxicityTrainer:
             return ToxicityModel(vocabulary, ratios, log_odds)
 
         regression = LogisticRegression(regParam=self.l2_penalty / (toxic + clean), standardization=False)
-        fitted = regression.fit(materialize(_features(examples, vocabulary, ratios)))
+        partitions = math.ceil((toxic + clean) / EXAMPLES_PER_PARTITION)
+        presence = materialize(_presence(examples, vocabulary, len(grams))).coalesce(partitions)
+        scaling = ElementwiseProduct(scalingVec=ratios, inputCol="presence", outputCol="features")
+        fitted = regression.fit(scaling.transform(presence))
         return ToxicityModel(vocabulary, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
     def _sample(self, labels: DataFrame) -> DataFrame:
@@ -146,18 +154,18 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch({"gram": grams, "toxic": np.int32(toxic), "clean": np.int32(in_any - toxic)})
 
 
-def _features(examples: DataFrame, vocabulary: Vocabulary, ratios: np.ndarray) -> DataFrame:
-    """Each example's ``label`` and its ``features`` as a sparse MLlib vector."""
+def _presence(examples: DataFrame, vocabulary: Vocabulary, n_grams: int) -> DataFrame:
+    """Each example's ``label``, and a sparse MLlib vector of the ``presence`` of the vocabulary's n-grams in it."""
     vector_fields = list(to_arrow_type(VectorUDT.sqlType()))
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (batch[span] for batch in batches for span in spans(batch["text"], PIECE_BYTES)):
             found = vocabulary.find_in(piece["text"])
             offsets = found.offsets(len(piece)).astype(np.int32)
-            sparse_kind, size = np.zeros(len(piece), np.int8), np.full(len(piece), len(ratios), np.int32)
+            sparse_kind, size = np.zeros(len(piece), np.int8), np.full(len(piece), n_grams, np.int32)
             indices = pa.ListArray.from_arrays(offsets, found.feature.astype(np.int32), vector_fields[2].type)
-            values = pa.ListArray.from_arrays(offsets, ratios[found.feature], vector_fields[3].type)
+            values = pa.ListArray.from_arrays(offsets, np.ones(len(found.feature)), vector_fields[3].type)
             vectors = pa.StructArray.from_arrays([sparse_kind, size, indices, values], fields=vector_fields)
-            yield pa.record_batch({"label": piece["label"], "features": vectors})
+            yield pa.record_batch({"label": piece["label"], "presence": vectors})
 
-    return examples.mapInArrow(vectorize, StructType().add("label", "double").add("features", VectorUDT()))
+    return examples.mapInArrow(vectorize, StructType().add("label", "double").add("presence", VectorUDT()))
