@@ -1,7 +1,8 @@
 """A toxicity classifier on character n-grams scaled by naive Bayes log-count ratios (Wang and Manning, 2012).
 
-An n-gram's feature is its log-count ratio if the text holds it at all, and 0 if not. So one insult weighs the same
-in a long text as in a short one. A logistic regression on those features gives the score.
+An n-gram's feature is its log-count ratio times its strength in the text. The first occurrence has strength 1, so
+one insult weighs the same in a long text as in a short one. Repeats add less and less, and least in long texts, where
+they come by chance. A logistic regression on those features gives the score.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import VectorUDT
@@ -28,6 +30,11 @@ from tablesmith.llm.rows import rows_where
 ORDERS = range(3, 9)
 THRESHOLD = 0.5
 
+# Repeats add at most REPEAT_STRENGTH. Half of that takes HALFWAY_REPEATS in every page of the text.
+REPEAT_STRENGTH = 2
+HALFWAY_REPEATS = 3
+PAGE_BYTES = 4000
+
 # Every step of the regression is a Spark job, so tiny partitions would spend their time being scheduled.
 EXAMPLES_PER_PARTITION = 10_000
 
@@ -43,9 +50,12 @@ class Vocabulary:
         self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self._sieve[grams >> (FEATURE_BITS - _SIEVE_BITS)] = True
 
-    def find_in(self, texts: pa.Array) -> GramCounts:
-        """The known n-grams of each text, by their place in the vocabulary."""
-        return count_grams(list(decoded(texts)), ORDERS, self._places)
+    def find_in(self, texts: pa.Array) -> tuple[GramCounts, np.ndarray]:
+        """The known n-grams of each text, by their place in the vocabulary, and the strength of each."""
+        found = count_grams(list(decoded(texts)), ORDERS, self._places)
+        pages = np.maximum(pc.binary_length(texts).to_numpy() / PAGE_BYTES, 1)
+        repeats = found.times - 1
+        return found, 1 + REPEAT_STRENGTH * repeats / (repeats + HALFWAY_REPEATS * pages[found.text])
 
     def _places(self, order: int, hashes: np.ndarray) -> np.ndarray:
         likely = np.flatnonzero(self._sieve[top_bits(hashes, _SIEVE_BITS)])
@@ -69,10 +79,11 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def scores(texts: pa.Array) -> pa.Array:
-            margins = np.full(len(texts), self.intercept)
+            margins = np.full(len(texts), self.intercept, np.float64)
             for span in spans(texts, PIECE_BYTES):
-                found = self.vocabulary.find_in(texts[span])
-                margins[span] += np.bincount(found.text, self.weights[found.feature], span.stop - span.start)
+                found, strengths = self.vocabulary.find_in(texts[span])
+                terms = self.weights[found.feature] * strengths
+                margins[span] += np.bincount(found.text, terms, span.stop - span.start)
             return pa.array(np.exp(-np.logaddexp(0, -margins)))
 
         return scores(text_bytes(text))
@@ -89,13 +100,17 @@ class ToxicityTrainer:
     The vocabulary is the n-grams whose chi-squared statistic against the label reaches ``min_evidence`` (by
     default p = 0.005), and at most the ``max_grams`` strongest. Without that bar the rare n-grams of a long clean
     text would add up to a false alarm. ``smoothing`` is the number of documents imagined to hold every n-gram.
+
+    A toxic example counts as (clean examples / toxic examples) ** ``balance`` clean ones: 0 leaves the classes as
+    they are, and 1 makes them equally heavy, which catches more and raises more false alarms.
     """
 
     max_per_class: int = 20_000
     max_grams: int = 100_000
     min_evidence: float = 7.88
     smoothing: float = 2.0
-    l2_penalty: float = 2.0
+    l2_penalty: float = 20.0
+    balance: float = 0.5
 
     def train(
         self, docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic"
@@ -115,11 +130,14 @@ class ToxicityTrainer:
             log_odds = -np.inf if not toxic else np.inf if not clean else np.log(toxic / clean)
             return ToxicityModel(vocabulary, ratios, log_odds)
 
-        regression = LogisticRegression(regParam=self.l2_penalty / (toxic + clean), standardization=False)
+        toxic_weight = (clean / toxic) ** self.balance
+        penalty = self.l2_penalty / (toxic * toxic_weight + clean)
+        regression = LogisticRegression(regParam=penalty, standardization=False, weightCol="weight")
         partitions = math.ceil((toxic + clean) / EXAMPLES_PER_PARTITION)
-        presence = materialize(_presence(examples, vocabulary, len(grams))).coalesce(partitions)
-        scaling = ElementwiseProduct(scalingVec=ratios, inputCol="presence", outputCol="features")
-        fitted = regression.fit(scaling.transform(presence))
+        strengths = materialize(_strengths(examples, vocabulary, len(grams))).coalesce(partitions)
+        weighted = strengths.withColumn("weight", F.when(F.col("label") == 1, toxic_weight).otherwise(1.0))
+        scaling = ElementwiseProduct(scalingVec=ratios, inputCol="strengths", outputCol="features")
+        fitted = regression.fit(scaling.transform(weighted))
         return ToxicityModel(vocabulary, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
     def _sample(self, labels: DataFrame) -> DataFrame:
@@ -154,18 +172,18 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch({"gram": grams, "toxic": np.int32(toxic), "clean": np.int32(in_any - toxic)})
 
 
-def _presence(examples: DataFrame, vocabulary: Vocabulary, n_grams: int) -> DataFrame:
-    """Each example's ``label``, and a sparse MLlib vector of the ``presence`` of the vocabulary's n-grams in it."""
+def _strengths(examples: DataFrame, vocabulary: Vocabulary, n_grams: int) -> DataFrame:
+    """Each example's ``label``, and a sparse MLlib vector of the ``strengths`` of the vocabulary's n-grams in it."""
     vector_fields = list(to_arrow_type(VectorUDT.sqlType()))
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (batch[span] for batch in batches for span in spans(batch["text"], PIECE_BYTES)):
-            found = vocabulary.find_in(piece["text"])
+            found, strengths = vocabulary.find_in(piece["text"])
             offsets = found.offsets(len(piece)).astype(np.int32)
             sparse_kind, size = np.zeros(len(piece), np.int8), np.full(len(piece), n_grams, np.int32)
             indices = pa.ListArray.from_arrays(offsets, found.feature.astype(np.int32), vector_fields[2].type)
-            values = pa.ListArray.from_arrays(offsets, np.ones(len(found.feature)), vector_fields[3].type)
+            values = pa.ListArray.from_arrays(offsets, strengths, vector_fields[3].type)
             vectors = pa.StructArray.from_arrays([sparse_kind, size, indices, values], fields=vector_fields)
-            yield pa.record_batch({"label": piece["label"], "presence": vectors})
+            yield pa.record_batch({"label": piece["label"], "strengths": vectors})
 
-    return examples.mapInArrow(vectorize, StructType().add("label", "double").add("presence", VectorUDT()))
+    return examples.mapInArrow(vectorize, StructType().add("label", "double").add("strengths", VectorUDT()))

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from dataclasses import replace
 from zlib import crc32
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.execution import small_table
 from tablesmith.llm.queries import toxicity_scores
-from tablesmith.llm.toxicity import ToxicityTrainer
+from tablesmith.llm.toxicity import PAGE_BYTES, ToxicityTrainer
 from tests.llm.corpus import (
     INSULTS,
     ODD_DOCUMENTS,
@@ -60,6 +61,13 @@ def test_an_insult_counts_wherever_it_stands(spark, model):
     assert min(computed(spark, texts, model.score("text"))) > 0.5
 
 
+def test_repeats_add_less_and_less_and_least_in_long_texts(spark, model):
+    texts = ["dimwit", "dimwit " * 4, "dimwit " * 500, ("dimwit " * 4).ljust(9 * PAGE_BYTES)]
+    damped = replace(model, weights=model.weights / 10, intercept=0)
+    once, *repeated = (math.log(score / (1 - score)) for score in computed(spark, texts, damped.score("text")))
+    assert [margin / once for margin in repeated] == pytest.approx([2, 3, 1.2], abs=0.02)
+
+
 def test_odd_texts_are_clean_and_empty_ones_score_the_intercept(spark, model):
     found = computed(spark, ODD_TEXTS, model.score("text"))
     assert max(found) < 0.5 and found[:2] == pytest.approx([1 / (1 + math.exp(-model.intercept))] * 2)
