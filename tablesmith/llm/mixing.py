@@ -119,7 +119,7 @@ class Mixture:
         among the others never overstates the level, and is exact for the right few, so the level is the largest.
         """
         sources = materialize(self._weighted(sources).withColumn("cap", F.col("source_size") * self.max_epochs))
-        order = [F.try_divide("cap", "weight").asc_nulls_last(), "source"]
+        order = [F.col("weight") == 0, F.try_divide("cap", "weight"), "source"]
         sums = running_totals(sources, [], order, ["source_size", "cap", "weight"]).where("weight > 0")
         unshared = F.col("source_size_total") * self.budget - F.expr("cap_upto - cap")
         level = sums.agg(F.max(F.try_divide(unshared, F.expr("weight_total - weight_upto + weight")))).first()[0]
