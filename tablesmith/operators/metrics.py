@@ -40,7 +40,7 @@ def roc_curve(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "tpr": "try_divide(positives_upto, positives_total)",
         "fpr": "try_divide(negatives_upto, negatives_total)",
     }
-    return sql.select(running_totals(tallies, by, [F.desc("score")], ["positives", "negatives"]), curve, keep=by)
+    return sql.select(running_totals(tallies, by, [-F.col("score")], ["positives", "negatives"]), curve, keep=by)
 
 
 def auc(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:

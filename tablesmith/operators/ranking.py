@@ -12,38 +12,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesmith.execution import materialize
+from tablesmith.execution import materialize, shuffle_partitions
 from tablesmith.functions import sql
+from tablesmith.operators.joins import lookup
+from tablesmith.operators.key_ranges import KeyRanges
 
 Order = Sequence[Column | str]
 
+# Ranges are hashed to tasks, so it takes several per task to load them evenly.
+RANGES_PER_TASK = 4
 
-def running_totals(df: DataFrame, by: Sequence[str], order: Order, weights: Sequence[str]) -> DataFrame:
-    """Add ``<weight>_upto``, the sum through this row in ``order``, and ``<weight>_total`` of its group.
 
-    ``order`` must not tie within a group.
+def running_totals(df: DataFrame, by: Sequence[str], keys: Order, weights: Sequence[str]) -> DataFrame:
+    """Add ``<weight>_upto``, the sum through this row, and ``<weight>_total`` of its group, with one shuffle.
+
+    Rows stand in ascending order of ``keys``, nulls first, and must not tie within a group. The keys are values
+    and not sort orders: negate a number to descend by it.
     """
-    # Range bounds come from a sample, so the checkpoint is what keeps a row in the same range for both reads.
-    ranges = materialize(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    ranges = ranges.withColumn("_piece", F.struct("_range", *by))
-    piece = Window.partitionBy("_range", *by).orderBy(*order)
+    rows = materialize(df).withColumn("_key", F.struct(F.struct(F.lit(True), *by).alias("_group"), *keys))
+    bounds = KeyRanges.of_even_weight(rows, "_key", F.lit(1), RANGES_PER_TASK * shuffle_partitions(df.sparkSession))
+    ranges = rows.withColumn("_range", bounds.number("_key"))
+    # Only the groups in which a range starts or ends can reach beyond it, so there are two subtotals at most.
+    end_groups = F.slice(bounds.starts, F.col("_range") + 1, 2)["_group"]
+    at_bounds = ranges.where(F.array_contains(end_groups, F.col("_key._group")))
+    piece = Window.partitionBy("_range", *by).orderBy(*keys)
     frames = {
         "upto": piece.rowsBetween(Window.unboundedPreceding, Window.currentRow),
         "total": piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
     }
     sums = {f"{w}_{name}": F.sum(w).over(frame) for w in weights for name, frame in frames.items()}
-    joined = ranges.withColumns(sums).join(F.broadcast(_carried(ranges, by, weights)), "_piece", "left")
+    summed = ranges.withColumns(sums).withColumn("_piece", F.struct("_range", *by))
+    joined = summed.join(F.broadcast(_carried(at_bounds, by, weights)), "_piece", "left")
     stitched = {name: f"{sql.quote(name)} + coalesce(_carried.{sql.quote(name)}, 0)" for name in sums}
     return sql.select(joined, stitched, keep=df.columns)
 
 
-def _carried(ranges: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
-    """What a group's other ranges add to its sums in this one.
+def _partition_by(by: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(['true', *map(sql.quote, by)])}"
 
-    Only the first and last group of a range can reach beyond it, so there are at most two rows per range.
-    """
+
+def _carried(ranges: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """What a group's other ranges add to its sums in this one."""
     subtotals = ranges.groupBy("_range", *by).agg(*(F.sum(weight).alias(weight) for weight in weights))
-    group = f"PARTITION BY {', '.join(['true', *map(sql.quote, by)])}"
+    group = _partition_by(by)
     carried = [
         f"sum({sql.quote(weight)}) OVER ({window}) - {sql.quote(weight)} AS {sql.quote(f'{weight}_{name}')}"
         for weight in weights
@@ -58,20 +69,19 @@ def _carried(ranges: DataFrame, by: Sequence[str], weights: Sequence[str]) -> Da
 
 
 def with_place(df: DataFrame, order: Order, by: Sequence[str] = (), name: str = "place") -> DataFrame:
-    """Number the rows of each group from 1 in ``order``, which must not tie."""
-    if not by:
-        return _with_overall_place(df, order, name)
-    counted = running_totals(df.withColumn("_one", F.lit(1)), by, order, ["_one"])
-    return sql.select(counted, {name: "_one_upto"}, keep=df.columns)
-
-
-def _with_overall_place(df: DataFrame, order: Order, name: str) -> DataFrame:
-    """Rows are numbered where they are sorted, so they are shuffled once. The offsets are a row per range."""
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
-    ranges = materialize(ordered.withColumn("_row", F.monotonically_increasing_id()))
-    sizes = ranges.groupBy("_range").agg(F.count("*").alias("n"), F.max("_row").alias("last"))
-    offsets = sizes.selectExpr("_range", "sum(n) OVER (PARTITION BY true ORDER BY _range) - last AS _offset")
-    return sql.select(ranges.join(F.broadcast(offsets), "_range"), {name: "_row + _offset"}, keep=df.columns)
+    """Number the rows of each group from 1 in ``order``, which must not tie.
+
+    Rows are numbered where they are sorted, and then shifted by an offset per range and group.
+    """
+    # Range bounds come from a sample, so the checkpoint is what keeps a row in the same range for both reads.
+    ordered = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    numbered = ordered.withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    ranges, piece = materialize(numbered), F.struct("_range", *by).alias("_piece")
+    sizes = ranges.groupBy("_range", *by).agg(F.count("*").alias("_n"), F.max("_row").alias("_last"))
+    offsets = sizes.select(piece, F.expr(f"sum(_n) OVER ({_partition_by(by)} ORDER BY _range) - _last AS _offset"))
+    rows = ranges.select("*", piece)
+    joined = lookup(rows, offsets, ["_piece"], "inner") if by else rows.join(F.broadcast(offsets), "_piece")
+    return sql.select(joined, {name: "_row + _offset"}, keep=df.columns)
 
 
 def top_rows(df: DataFrame, order: Order, limit: int) -> DataFrame:

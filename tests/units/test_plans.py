@@ -2,9 +2,11 @@
 
 import re
 
+import pytest
+
 from tablesmith.models.risk_model import RiskModel
 from tablesmith.operators.encoding import TableEncoder
-from tablesmith.operators.ranking import with_place
+from tablesmith.operators.ranking import running_totals, with_place
 from tablesmith.queries import crawl, features, profiling
 from tablesmith.queries.data_folder import encounters
 from tablesmith.stays import KEY, MODEL_FEATURES, STAY_ROLES
@@ -19,6 +21,10 @@ def columns_read(df) -> set[str]:
     }
 
 
+def shuffles_of(df, column: str) -> int:
+    return sum(column in shuffled for shuffled in re.findall(r"\) Exchange\nInput (.*)", plan_of(df)))
+
+
 def test_scoring_reads_only_its_features_and_needs_no_shuffle_or_python(spark, small_data):
     scored = RiskModel.load(spark, small_data.dir).score(encounters(spark, small_data.dir)).select(KEY, "probability")
     assert columns_read(scored) == {KEY, *MODEL_FEATURES}
@@ -52,6 +58,12 @@ def test_the_auc_after_each_tree_needs_no_python(spark, small_data):
     assert not re.search("Python|Arrow", plan_of(margins))
 
 
-def test_overall_places_do_not_shuffle_the_sorted_rows_again(spark, small_data):
-    plan = plan_of(with_place(encounters(spark, small_data.dir).select(KEY, "age"), ["age", KEY]))
-    assert not any(KEY in shuffled for shuffled in re.findall(r"\) Exchange\nInput (.*)", plan))
+@pytest.mark.parametrize("by", [[], ["gender"]])
+def test_places_do_not_shuffle_the_sorted_rows_again(spark, small_data, by):
+    stays = encounters(spark, small_data.dir).select(KEY, "age", "gender")
+    assert shuffles_of(with_place(stays, ["age", KEY], by), KEY) == 0
+
+
+def test_running_totals_shuffle_their_rows_once(spark, small_data):
+    stays = encounters(spark, small_data.dir).select(KEY, "age", "gender")
+    assert shuffles_of(running_totals(stays, ["gender"], [KEY], ["age"]), KEY) == 1

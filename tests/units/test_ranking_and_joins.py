@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesmith.execution import small_table
-from tablesmith.operators import joins
+from tablesmith.operators import joins, key_ranges
 from tablesmith.operators.ranking import running_totals, top_per_group, top_rows, with_place
 from tests.data import assert_rows, plan_of, tuples
 
@@ -32,7 +32,22 @@ def largest_partition_share(df) -> float:
 def test_running_totals_continue_across_ranges(table, rows):
     weights = rows.sort_values("id", ascending=False).groupby("group", dropna=False)["weight"]
     expected = rows.assign(upto=weights.cumsum(), total=weights.transform("sum"))
-    assert_rows(running_totals(table, ["group"], [F.desc("id")], ["weight"]), expected)
+    assert_rows(running_totals(table, ["group"], [-F.col("id")], ["weight"]), expected)
+
+
+def test_running_totals_order_odd_keys_as_a_window_does(spark, monkeypatch):
+    monkeypatch.setattr(key_ranges, "KEYS_PER_RANGE", 2)
+    values = [None, -np.inf, -1e-300, -0.0, 0.1, 1e300, np.inf, np.nan]
+    cells = [(group, value, 2**at) for group in (None, "", 'a"\\', "\U0001f600") for at, value in enumerate(values)]
+    table = small_table(spark, cells, "group string, value double, weight long")
+    totals = running_totals(table, ["group"], ["value"], ["weight"]).drop("value")
+    assert_rows(totals, [(group, weight, 2 * weight - 1, 255) for group, _, weight in cells])
+    assert running_totals(table.where("weight < 0"), ["group"], ["value"], ["weight"]).isEmpty()
+
+
+def test_running_totals_share_a_hot_group_among_tasks(spark):
+    hot = spark.range(20_000).selectExpr("'hot' AS group", "id", "1 AS weight")
+    assert largest_partition_share(running_totals(hot, ["group"], ["id"], ["weight"]).where("weight_upto > 0")) < 0.35
 
 
 def test_places_run_through_the_whole_table(table, rows):
