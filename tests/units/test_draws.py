@@ -20,7 +20,7 @@ def test_a_split_is_exact_and_independent_of_layout_and_bucket_count(hundred, mo
     assert Counter(split for _, _, split in first) == {"train": 81, "val": 9, "test": 10}
     assert Counter(split for _, died, split in first if died) == {"train": 16, "val": 2, "test": 2}
 
-    monkeypatch.setattr(draws, "BUCKET_BITS", 1)
+    monkeypatch.setattr(draws, "SORTED_WHOLE_ROWS", 30)
     assert set(tuples(draws.stratified_split(hundred.repartition(5), KEY, OUTCOME))) == first
     assert set(tuples(draws.stratified_split(hundred, KEY, OUTCOME, seed=1))) != first
 
@@ -47,5 +47,13 @@ def test_a_class_with_fewer_rows_than_folds_gets_one_row_per_fold(hundred):
     assert Counter(fold for _, died, fold in folds if not died) == dict.fromkeys(range(5), 16)
 
 
+@pytest.mark.parametrize("size", [0, 25])
+def test_a_sample_is_the_same_from_buckets_as_from_whole_strata(hundred, monkeypatch, size):
+    whole = set(tuples(draws.mark_sample(hundred, KEY, size, group=OUTCOME)))
+    assert Counter(died for _, died, drawn in whole if drawn) == Counter({0: size, 1: min(size, 20)})
+    monkeypatch.setattr(draws, "SORTED_WHOLE_ROWS", 1)
+    assert set(tuples(draws.mark_sample(hundred, KEY, size, group=OUTCOME))) == whole
+
+
 def test_an_empty_table_gives_an_empty_draw(hundred):
     assert draws.mark_sample(hundred.where(f"{KEY} < 0"), KEY, 10).isEmpty()
