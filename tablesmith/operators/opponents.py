@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.execution import materialize
 from tablesmith.operators.joins import lookup, salted_join
+from tablesmith.operators.ranking import with_place
 from tablesmith.operators.tables import union_all
 
 # The seats of a line-up up to this size carry the whole line-up, which saves a join at every step.
@@ -40,27 +41,39 @@ def _crowded(seated: DataFrame) -> DataFrame:
     return seated.where("crowd IS NOT NULL").select("team_id", "crowd")
 
 
+def _circles(crowded: DataFrame) -> DataFrame:
+    """Each team's ``circle``, and its ``bit`` in a 64-bit ``word`` of the bitmaps. Line-ups get words in common."""
+    # A 128-bit digest of the set of line-ups, which needs neither an order nor the set in memory.
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "crowd")).alias(half) for half in ("high", "low")))
+    teams = crowded.groupBy("team_id").agg(digest.alias("circle"), F.min("crowd").alias("first_crowd"))
+    placed = with_place(teams, ["first_crowd", "circle", "team_id"])
+    return placed.selectExpr("team_id", "circle", "place div 64 AS word", "shiftleft(1L, int(place % 64)) AS bit")
+
+
 def count_opponents(seated: DataFrame) -> DataFrame:
     """Each team's number of distinct opponents.
 
     Teams that sat in the same large line-ups form a *circle* and have met the same teams there, so those are
-    found once per circle. To them each team adds the mates that its circle has not met.
+    found once per circle, as the union of the line-ups' bitmaps; no pair of their teams is listed. To them each
+    team adds the mates that its circle has not met.
     """
     met = seated.select("team_id", F.explode("mates").alias("mate")).distinct()
     crowded = _crowded(seated)
     if crowded.isEmpty():
         return met.groupBy("team_id").agg((F.count("*") - 1).alias("n_opponents"))
 
-    # A 128-bit digest of the set of line-ups, which needs neither an order nor the set in memory.
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "crowd")).alias(half) for half in ("high", "low")))
-    circles = materialize(crowded.groupBy("team_id").agg(digest.alias("circle")))
+    circles, bits = materialize(_circles(crowded)), F.bit_or("bit").alias("bit")
+    bitmaps = lookup(crowded, circles, ["team_id"], "inner").groupBy("crowd", "word").agg(bits)
     delegates = circles.groupBy("circle").agg(F.min("team_id").alias("team_id"))
     lineups = lookup(crowded, delegates, ["team_id"], "inner").select("circle", "crowd")
-    met_in_crowds = lookup(crowded.toDF("mate", "crowd"), lineups, ["crowd"], "inner").select("circle", "mate")
-    met_in_crowds = materialize(met_in_crowds.distinct())
-
-    in_crowds = lookup(circles, met_in_crowds.groupBy("circle").count(), ["circle"]).select("team_id", "count")
-    elsewhere = lookup(lookup(met, circles, ["team_id"]), met_in_crowds, ["circle", "mate"], "left_anti")
+    unions = lookup(bitmaps, lineups, ["crowd"], "inner").groupBy("circle", "word").agg(bits)
+    unions = materialize(unions.withColumnRenamed("bit", "known"))
+
+    sizes = unions.groupBy("circle").agg(F.sum(F.bit_count("known")).alias("count"))
+    in_crowds = lookup(circles, sizes, ["circle"]).select("team_id", "count")
+    met = lookup(met, circles.select("team_id", "circle"), ["team_id"])
+    met = lookup(met, circles.selectExpr("team_id AS mate", "word", "bit"), ["mate"])
+    elsewhere = lookup(met, unions, ["circle", "word"]).where("coalesce(known & bit, 0) = 0")
     counts = in_crowds.unionByName(elsewhere.groupBy("team_id").count())
     return counts.groupBy("team_id").agg((F.sum("count") - 1).alias("n_opponents"))
 
