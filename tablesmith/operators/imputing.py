@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from tablesmith.execution import materialize, shuffle_partitions
 from tablesmith.functions import sql
 from tablesmith.functions.features import gap_marks
 from tablesmith.functions.values import finite, is_finite
-from tablesmith.operators.batches import as_lists, as_matrix
 from tablesmith.operators.cells import elements
 from tablesmith.operators.joins import lookup
 from tablesmith.operators.quantiles import count_values, exact_quantiles
@@ -37,18 +34,9 @@ def fill_gaps(df: DataFrame, values: Mapping[str, float], mark_gaps: bool = Fals
 
 def _small_group_medians(rows: DataFrame, group: str, width: int) -> DataFrame:
     """The medians of groups that fit one task, from a single shuffle of their rows."""
-
-    def medians(own: pa.Table) -> pa.Table:
-        values = as_matrix(own["values"], width)
-        present = np.isfinite(values)
-        ordered, counts = np.sort(np.where(present, values, np.nan), axis=0), present.sum(axis=0)
-        below, above = np.take_along_axis(ordered, np.array([(counts - 1) // 2, counts // 2]), axis=0)
-        fills = as_lists(pa.array(below + (above - below) / 2, mask=counts == 0), [width])
-        return own.select([group]).slice(0, 1).append_column("fills", fills)
-
-    schema = rows.select(group).selectExpr("*", "array(double(null)) AS fills").schema
+    medians = sql.array(f"median({finite(f'values[{position}]')})" for position in range(width))
     tasks = shuffle_partitions(rows.sparkSession)
-    return rows.repartition(tasks, group).groupBy(group).applyInArrow(medians, schema)
+    return rows.repartition(tasks, group).groupBy(group).agg(F.expr(medians).alias("fills"))
 
 
 def _with_overall(df: DataFrame, group: str) -> DataFrame:
