@@ -40,7 +40,11 @@ class KeyRanges:
         """The number, from 0, of the range that holds the key, by binary search."""
         steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(self.count.bit_length()))))
 
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(F.get(self.starts, found + step) <= F.col(key), found + step).otherwise(found)
+        def search(own: Column) -> Column:
+            def advance(found: Column, step: Column) -> Column:
+                return F.when(F.get(self.starts, found + step) <= own, found + step).otherwise(found)
 
-        return F.aggregate(steps, F.lit(0), advance)
+            return F.aggregate(steps, F.lit(0), advance)
+
+        # As a lambda variable the key is built once per row; as a column it would be built again at every step.
+        return F.transform(F.array(key), search)[0]

@@ -29,12 +29,13 @@ def running_totals(df: DataFrame, by: Sequence[str], keys: Order, weights: Seque
     Rows stand in ascending order of ``keys``, nulls first, and must not tie within a group. The keys are values
     and not sort orders: negate a number to descend by it.
     """
-    rows = materialize(df).withColumn("_key", F.struct(F.struct(F.lit(True), *by).alias("_group"), *keys))
-    bounds = KeyRanges.of_even_weight(rows, "_key", F.lit(1), RANGES_PER_TASK * shuffle_partitions(df.sparkSession))
+    spark, group = df.sparkSession, F.struct(F.lit(True), *by)
+    rows = materialize(df).withColumn("_group", group).withColumn("_key", F.struct("_group", *keys))
+    bounds = KeyRanges.of_even_weight(rows, "_key", F.lit(1), RANGES_PER_TASK * shuffle_partitions(spark))
     ranges = rows.withColumn("_range", bounds.number("_key"))
-    # Only the groups in which a range starts or ends can reach beyond it, so there are two subtotals at most.
-    end_groups = F.slice(bounds.starts, F.col("_range") + 1, 2)["_group"]
-    at_bounds = ranges.where(F.array_contains(end_groups, F.col("_key._group")))
+    # Only the groups in which a range starts can span several, so a range has two subtotals at most.
+    split_groups = spark.range(1, numPartitions=1).select(F.explode(bounds.starts["_group"]).alias("_group"))
+    at_bounds = ranges.join(F.broadcast(split_groups), "_group", "left_semi") if by else ranges
     piece = Window.partitionBy("_range", *by).orderBy(*keys)
     frames = {
         "upto": piece.rowsBetween(Window.unboundedPreceding, Window.currentRow),
