@@ -19,6 +19,9 @@ QUERIES = (
     queries.bpe_round_trip,
     queries.warc_round_trip,
     queries.nearest_embeddings,
+    queries.conversation_trie,
+    queries.embedding_groups,
+    queries.benchmark_matches,
 )
 
 

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tablesmith.execution import scratch_folder, spread
 from tablesmith.llm.bpe import BpeTokenizer, tokenizer_file
+from tablesmith.llm.conversations import PrefixTrie, turn_sequences
+from tablesmith.llm.embedding_dedup import SortedProjections
 from tablesmith.llm.html_text import main_text
 from tablesmith.llm.language import LanguageModel
+from tablesmith.llm.lexical_search import LexicalIndex
 from tablesmith.llm.licences import builtin_licences, scan_licences
 from tablesmith.llm.mixing import Mixture
 from tablesmith.llm.nearest import HnswIndex
@@ -26,6 +29,7 @@ LANGUAGE_HOLD_OUT = (2, 4)
 
 QUERY_EVERY = 20
 NEIGHBOURS = 20
+MATCHES = 20
 
 
 def _is_held_out(fold: int, folds: int) -> Column:
@@ -116,3 +120,18 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is a multiple of 20, the 20 others with the largest inner product."""
     embeddings = table(spark, data_dir, "embeddings")
     return HnswIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with who shares it and the words that sharing it saves."""
+    return PrefixTrie.build(turn_sequences(table(spark, data_dir, "conversations"))).with_end_digests()
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near duplicates under its label, and the smallest id among them and theirs."""
+    return SortedProjections().groups(table(spark, data_dir, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 20 documents with the highest BM25 score."""
+    return LexicalIndex.build(table(spark, data_dir, "documents")).search(table(spark, data_dir, "benchmark"), MATCHES)

@@ -61,7 +61,7 @@ def numbered(spark, texts):
 
 
 def with_clashing_columns(df):
-    return df.selectExpr("*", *(f"map('kept', '{name}') AS `{name}`" for name in CLASHING))
+    return df.selectExpr("*", *(f"map('kept', '{name}') AS `{name}`" for name in CLASHING if name not in df.columns))
 
 
 def computed(spark, texts, column) -> list:
