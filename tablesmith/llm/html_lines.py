@@ -1,7 +1,8 @@
 """Stripping a page's markup into lines, the input of the line-block distribution.
 
 The page is laid out as if every block tag stood on a line of its own, so minified and indented pages give the same
-lines. Furniture that the markup itself declares, such as menus and comments, leaves only blank lines.
+lines. All text that a reader sees stays. Where the markup names furniture, such as menus and comments, it only puts
+the lines in a *box* that lowers their weight.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 
@@ -22,7 +24,9 @@ VOID = _words("area base br col embed hr img input link meta param source track
 CONTAINERS = _words("html body main article div td th center header footer nav aside form dialog menu")
 PARAGRAPHS = _words("p h1 h2 h3 h4 h5 h6 li dt dd pre address caption figcaption summary legend")
 WRAPPERS = _words("section hgroup blockquote figure details fieldset ul ol dl table thead tbody tfoot tr hr")
-FURNITURE = _words("nav aside footer form dialog menu button select label svg canvas audio video object template")
+HEADINGS = _words("h1 h2 h3 h4 h5 h6")
+FURNITURE = _words("nav aside footer dialog menu")
+WIDGETS = _words("button select label svg canvas audio video object template")
 BLOCKS = CONTAINERS | PARAGRAPHS | WRAPPERS
 
 # The start tags that end an element whose end tag may be left out.
@@ -36,20 +40,26 @@ ENDED_BY = {
     "tr": _words("tr"),
 }
 
-# Words by which a class, id or role names furniture, and first words that make a name describe something else.
+# Words by which a class, id or role names furniture, words that may as well head a part of an article, words that
+# add nothing to a name, and first words that make it describe something else.
 FURNITURE_WORDS = _words(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar header masthead footer "
     "contentinfo copyright sidebar aside complementary related recommended trending share sharing social "
     "ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo banner "
-    "cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup login search "
-    "comment comments disqus discussion reply replies"
+    "cookie cookies consent gdpr popup modal dialog newsletter subscribe signup login "
+    "comment comments disqus reply replies"
+)
+AMBIGUOUS_WORDS = _words("alert discussion notice search")
+FILLER_WORDS = _words(
+    "area bar block body bottom box buttons container form inner item links list main panel posts section site slot "
+    "text thread top unit widget wrap wrapper"
 )
 QUALIFIERS = _words("has with no is category tag layout")
 ARTICLE_WORDS = _words("article post entry story content")
 
-# A line is a menu if links make up more than this share of its text, and little else is left.
-MENU_LINK_SHARE = 0.5
-MENU_OTHER_CHARACTERS = 40
+# What is left of a line's weight in a box that is plainly furniture, that has a furniture word among others, and
+# that only has an id with such a word, which may have been made from a heading.
+PLAIN, MIXED, DOUBTFUL = 1 / 512, 1 / 8, 1 / 2
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -59,9 +69,10 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for name in RAW_TEXT}
+_RAW_TEXT_TAG = {name: re.compile(rf"<(/?){name}(?=[\s/>])|\Z", re.IGNORECASE) for name in RAW_TEXT}
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_SIDEBAR_LAYOUT = re.compile(r"[-_]sidebar|sidebar[-_]", re.IGNORECASE)
+_WORD_CHARACTER = re.compile(r"\w")
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
@@ -73,49 +84,64 @@ class Kind(NamedTuple):
     classes: str = ""
 
 
+class Box(NamedTuple):
+    """An element that looks like furniture. ``weight`` takes in the boxes around it, the nearest of which is ``outer``."""
+
+    number: int = -1
+    weight: float = 1.0
+    outer: Box | None = None
+
+
 class Line(NamedTuple):
-    """A block of text, with the number and kind of its container. ``length`` is 0 for a blank line or a menu."""
+    """A block of text, with the number and kind of its container. ``length`` leaves out the text of links."""
 
     text: str = ""
-    length: int = 0
+    length: float = 0
     container: int = 0
     kind: Kind = Kind()
     in_article: bool = False
-    is_title: bool = False
+    heading: str = ""
+    box: Box = Box()
 
+    @property
+    def is_title(self) -> bool:
+        return self.heading == "h1"
 
-class _Element(NamedTuple):
-    """An open element, with what it passes on to its content.
 
-    One that ``may_hold_article`` stops being furniture when the page's title turns up in it.
-    """
+class _Element(NamedTuple):
+    """An open element, with what it passes on to its content."""
 
     name: str
-    may_hold_article: bool = False
     block_depth: int = 0
     container: int = 0
     kind: Kind = Kind()
     in_article: bool = False
     in_link: bool = False
+    is_unseen: bool = False
+    box: Box = Box()
 
 
-def _names_furniture(name: str, in_article: bool) -> bool:
+def _name_weight(name: str, is_slug: bool, in_article: bool) -> float:
     parts = [part.lower() for part in _NAME_PART.findall(name)]
-    found = FURNITURE_WORDS.intersection(parts)
+    found = FURNITURE_WORDS.intersection(parts) | AMBIGUOUS_WORDS.intersection(parts)
     is_article_header = found == {"header"} and (in_article or not ARTICLE_WORDS.isdisjoint(parts))
-    return bool(found) and parts[0] not in QUALIFIERS and not is_article_header
+    if not found or parts[0] in QUALIFIERS or is_article_header:
+        return 1.0
+    if found <= AMBIGUOUS_WORDS and (is_slug or in_article):
+        return DOUBTFUL
+    return PLAIN if FILLER_WORDS.issuperset(set(parts) - found) else DOUBTFUL if is_slug else MIXED
 
 
-def _is_furniture(name: str, attributes: dict[str, str], in_article: bool) -> bool:
+def _weight(name: str, attributes: dict[str, str], in_article: bool) -> float:
+    """How far an element's tag and names lower the weight of its text. Inline elements are never judged."""
     if name in FURNITURE or (name == "header" and not in_article):
-        return True
-    if not attributes or name in ("html", "body", "main"):
-        return False
-    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-        return True
-    # The id of a heading or a link is usually made from its words, and says nothing about its part in the page.
-    naming = ("class", "role", "id") if name in CONTAINERS or name in WRAPPERS else ("class", "role")
-    return any(_names_furniture(one, in_article) for key in naming for one in attributes.get(key, "").split())
+        return PLAIN
+    weights = [MIXED if name == "form" else 1.0]
+    if attributes and name in BLOCKS and name not in ("html", "body", "main"):
+        for key in ("class", "role") if name in PARAGRAPHS else ("class", "role", "id"):
+            is_slug = key == "id" and (in_article or name == "section")
+            weights += [_name_weight(one, is_slug, in_article) for one in attributes.get(key, "").split()]
+    return min(weights)
 
 
 class _Layout:
@@ -125,18 +151,18 @@ class _Layout:
         self.lines: list[Line] = []
         self._open = [_Element("")]
         self._open_names = Counter()
-        self._furniture_depth = 0
+        self._box_numbers = count()
         self._parts: list[str] = []
-        self._link_length = 0
+        self._unlinked_parts: list[str] = []
         self._after_break = False
 
     def add_text(self, raw: str) -> None:
-        if raw and not self._furniture_depth:
+        if raw and not self._open[-1].is_unseen:
             text = unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
             self._parts.append(text)
             self._after_break &= text.isspace()
-            if self._open[-1].in_link:
-                self._link_length += len(" ".join(text.split()))
+            if not self._open[-1].in_link:
+                self._unlinked_parts.append(text)
 
     def start(self, name: str, raw_attributes: str) -> None:
         if name == "br":
@@ -148,12 +174,7 @@ class _Layout:
         if name in VOID or (raw_attributes.endswith("/") and name != "a"):
             return
         attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(raw_attributes)}
-        outer = self._open[-1]
-        if name == "main" or (name == "h1" and self._open[self._furniture_depth].may_hold_article):
-            self._furniture_depth = 0
-        if not self._furniture_depth and _is_furniture(name, attributes, outer.in_article):
-            self._furniture_depth = 0 if self._open_names["pre"] or self._open_names["code"] else len(self._open)
-        self._open.append(self._element(name, attributes, outer))
+        self._open.append(self._element(name, attributes, self._open[-1]))
         self._open_names[name] += 1
 
     def end(self, name: str) -> None:
@@ -163,31 +184,41 @@ class _Layout:
         while self._open_names[name] and closed != name:
             closed = self._open.pop().name
             self._open_names[closed] -= 1
-        if len(self._open) <= self._furniture_depth:
-            self._furniture_depth = 0
 
     def end_line(self) -> None:
+        """Links and the signs between them have no length; a linked heading keeps a trace of it."""
         if text := " ".join("".join(self._parts).split()):
-            inner, is_title, unlinked = self._open[-1], self._block.name == "h1", len(text) - self._link_length
-            is_menu = self._link_length > MENU_LINK_SHARE * len(text) and unlinked < MENU_OTHER_CHARACTERS
-            length = 0 if is_menu and not is_title else max(unlinked, 1)
-            self.lines.append(Line(text, length, inner.container, inner.kind, inner.in_article, is_title))
-        self._parts, self._link_length = [], 0
+            inner, heading = self._open[-1], self._block.name if self._block.name in HEADINGS else ""
+            unlinked = " ".join("".join(self._unlinked_parts).split())
+            length = len(unlinked) if unlinked == text or _WORD_CHARACTER.search(unlinked) else int(bool(heading))
+            self.lines.append(Line(text, length, inner.container, inner.kind, inner.in_article, heading, inner.box))
+        self._parts, self._unlinked_parts = [], []
 
     @property
     def _block(self) -> _Element:
         return self._open[self._open[-1].block_depth]
 
     def _element(self, name: str, attributes: dict[str, str], outer: _Element) -> _Element:
-        block_depth = len(self._open) if name in BLOCKS else outer.block_depth
-        in_link = outer.in_link or (name == "a" and "href" in attributes)
-        # Some sites put the whole page into a form, or name a wrapper after the sidebar that it also holds.
-        is_wrapper = name in ("form", "article") or bool(_SIDEBAR_LAYOUT.search(attributes.get("class", "")))
-        if name == "article" or (name in CONTAINERS and not outer.in_article):
-            kind = Kind(outer.container, name, attributes.get("class", ""))
-            is_article = name == "article" or attributes.get("itemprop") == "articleBody"
-            return _Element(name, is_wrapper, block_depth, len(self.lines), kind, is_article, in_link)
-        return _Element(name, is_wrapper, block_depth, outer.container, outer.kind, outer.in_article, in_link)
+        container, kind, in_article = outer.container, outer.kind, outer.in_article
+        if name == "article" or (name in CONTAINERS and not in_article):
+            container, kind = len(self.lines), Kind(outer.container, name, attributes.get("class", ""))
+            in_article = name == "article" or attributes.get("itemprop") == "articleBody"
+        box, weight = Box() if name == "main" else outer.box, _weight(name, attributes, outer.in_article)
+        if weight == DOUBTFUL:
+            box = box._replace(weight=box.weight * weight)
+        elif weight < 1 and not self._open_names["pre"]:
+            box = Box(next(self._box_numbers), box.weight * weight, box)
+        is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+        return _Element(
+            name,
+            len(self._open) if name in BLOCKS else outer.block_depth,
+            container,
+            kind,
+            in_article,
+            outer.in_link or (name == "a" and "href" in attributes),
+            outer.is_unseen or is_hidden or name in WIDGETS,
+            box,
+        )
 
     def _block_edge(self, name: str) -> None:
         """A block tag takes a line, unless it only groups paragraphs or arranges the inside of an article."""
@@ -201,7 +232,7 @@ class _Layout:
         """One break is white space inside a block; a second one straight after it ends the block."""
         if self._after_break:
             self.end_line()
-        self._parts.append(" ")
+        self.add_text(" ")
         self._after_break = True
 
 
@@ -215,8 +246,10 @@ def page_lines(html: str) -> list[Line]:
         name = name.lower()
         if is_end:
             layout.end(name)
-        elif name in RAW_TEXT and not attributes.endswith("/"):
-            position = _RAW_TEXT_END[name].search(html, position).start()
+        elif name in RAW_TEXT:
+            # A slash closes such an element only in XHTML, and then no end tag follows.
+            if not attributes.endswith("/") or _RAW_TEXT_TAG[name].search(html, position)[1]:
+                position = _RAW_TEXT_END[name].search(html, position).start()
         elif name:
             layout.start(name, attributes)
     layout.add_text(html[position:])

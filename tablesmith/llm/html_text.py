@@ -1,12 +1,14 @@
 """The main text of web pages, by their line-block distribution (Chen, 2010).
 
 With the markup stripped, the lengths of the lines are summed over a sliding window. The article shows in that curve
-as a surge, and ends where the curve dives to zero.
+as a surge, and ends where the curve dives to zero. Names in the markup only lower the curve: a box that holds the
+main surge is no furniture, whatever it is called.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablesmith.llm.html_lines import Line, page_lines
+from tablesmith.llm.html_lines import PLAIN, Box, Line, page_lines
 from tablesmith.llm.pieces import decoded, text_bytes
 
 WINDOW_LINES = 3
@@ -22,19 +24,21 @@ SURGE_CHARACTERS = 80
 
 # Text counts this many times over inside an article element, and again under the page's title.
 EMPHASIS = 8
+TITLES = ("h1", "h2")
 
 # A surge in a sibling container goes on the article if it has this share of the main stretch's text.
 SEQUEL_SHARE = 0.3
 
 
 class Stretch(NamedTuple):
-    """The lines of text from a rise of the curve to its next dive, and the highest point between."""
+    """The lines of text from a rise of the curve to its next dive, by their ``numbers``, and the highest point."""
 
+    numbers: list[int]
     lines: list[Line]
-    peak: int
+    peak: float
 
     @property
-    def length(self) -> int:
+    def length(self) -> float:
         return sum(line.length for line in self.lines)
 
     @property
@@ -49,12 +53,46 @@ class Stretch(NamedTuple):
 
 def stretches_of(lines: list[Line], window: int) -> list[Stretch]:
     """Sum the line lengths over each window, and cut the page wherever the sum dives to zero."""
-    curve = np.convolve([0, *(line.length for line in lines), 0], np.ones(window, np.int64))
-    rises, dives = np.flatnonzero(np.diff(curve > 0)).reshape(-1, 2).T
-    return [
-        Stretch([line for line in lines[rise:dive] if line.length], curve[rise : dive + 1].max())
-        for rise, dive in zip(rises, dives)
-    ]
+    curve = np.convolve([0, *(line.length for line in lines), 0], np.ones(window))
+    stretches = []
+    for rise, dive in np.flatnonzero(np.diff(curve > 0)).reshape(-1, 2).tolist():
+        numbers = [number for number, line in enumerate(lines[rise:dive], rise) if line.length]
+        stretches.append(Stretch(numbers, [lines[number] for number in numbers], curve[rise : dive + 1].max()))
+    return stretches
+
+
+def _without_furniture(lines: list[Line], window: int, surge: int) -> list[Line]:
+    """Find the heaviest surge of the weighted curve, and blank every box that does not lie around it."""
+
+    def may_be_article(stretch: Stretch) -> bool:
+        weight, is_headed = stretch.home.box.weight, any(line.heading for line in stretch.lines)
+        if stretch.home.box.outer is None or stretch.home.in_article or (stretch.has_title and len(stretch.lines) > 1):
+            return True
+        return weight > PLAIN and (is_headed or stretch.peak >= surge * weight)
+
+    def mass(stretch: Stretch) -> float:
+        return stretch.length * EMPHASIS ** (stretch.home.in_article + any(line.heading in TITLES for line in stretch.lines))
+
+    weighted = [line._replace(length=line.length * line.box.weight) if line.box.weight < 1 else line for line in lines]
+    surges = list(filter(may_be_article, stretches_of(weighted, window)))
+    box, around = max(surges, key=mass).home.box if surges else Box(), set()
+    while box:
+        around.add(box.number)
+        box = box.outer
+    return [line if line.box.number in around else Line() for line in lines]
+
+
+def _links_within(lines: list[Line], numbers: list[int], window: int) -> list[int]:
+    """The blocks that are all link, between the first surge and the last dive and in the article's containers.
+
+    Outside an article element, as many links in a row as fill a window are a menu.
+    """
+    containers, in_article = {lines[number].container for number in numbers}, lines[numbers[-1]].in_article
+    reach = range(numbers[0], min(numbers[-1] + (window if in_article else 0), len(lines)))
+    runs = groupby((number for number in reach if lines[number].text), lambda number: not lines[number].length)
+    links = (list(run) for is_link, run in runs if is_link)
+    kept = (number for run in links if in_article or len(run) < window for number in run)
+    return [number for number in kept if lines[number].container in containers]
 
 
 def _title_frames(lines: list[Line], surge: int) -> set[int]:
@@ -71,6 +109,7 @@ def article_lines(lines: list[Line], window: int = WINDOW_LINES, surge: int = SU
     The heaviest surge is the article; on a page too short for any, its highest point is the surge. A picture or an
     advert makes the curve dive in mid-article, so the article goes on in the same container and in like siblings.
     """
+    lines = _without_furniture(lines, window, surge)
     stretches, frames = stretches_of(lines, window), _title_frames(lines, surge)
     if not stretches:
         return []
@@ -94,7 +133,8 @@ def article_lines(lines: list[Line], window: int = WINDOW_LINES, surge: int = SU
         return belongs(stretch) and is_weighty and bool(home.kind.classes or not is_complete)
 
     places = [place for place, stretch in enumerate(stretches) if continues(stretch)]
-    article = [line for stretch in filter(belongs, stretches[places[0] : places[-1] + 1]) for line in stretch.lines]
+    numbers = [one for stretch in filter(belongs, stretches[places[0] : places[-1] + 1]) for one in stretch.numbers]
+    article = [lines[number] for number in sorted(numbers + _links_within(lines, numbers, window))]
     if places[0] and not any(line.is_title for line in article):
         return [line for line in stretches[places[0] - 1].lines if line.is_title] + article
     return article
@@ -105,7 +145,7 @@ def main_text(html: Column | str, window: int = WINDOW_LINES, surge: int = SURGE
 
     Character references are decoded and the white space in a block is one space. Null, empty and textless pages
     give the empty text, and text without any markup is one block. Of two equally heavy surges the first wins. Pages
-    are treated one by one, at any length.
+    are treated one by one, at any length, and no other column is read.
     """
 
     @F.arrow_udf("string")

@@ -1,4 +1,5 @@
 import html
+import random
 import re
 
 import pytest
@@ -33,6 +34,14 @@ LAYOUTS = {
     "all in a form": f"<form><div>{LINKS}</div><div>{TITLE}{BODY}</div></form>",
     "misnamed": f'<div class="right-sidebar"><article class="comments-open">{TITLE}{BODY}</article>'
     f'<div class="sidebar"><h1>More</h1>{COMMENT}</div></div>',
+    "wrapper with adverts on": f'<div class="page ads-enabled"><nav>{LINKS}</nav><article>{TITLE}{BODY}</article>'
+    f'<div class="comments"><article><h2>Said</h2><p>{COMMENT}</p></article></div></div><div>{NOTE}</div>',
+    "wrapper with a header": f'<div class="site sticky-header"><article>{TITLE}{BODY}</article></div>',
+    "topic": f'<div><p>Site</p></div><article class="post topic-social"><h2>{BLOCKS[0]}</h2>{BODY}</article>',
+    "form under a subtitle": f"<div>{NOTE}</div><form><div>{LINKS}</div><div><h2>{BLOCKS[0]}</h2>{BODY}</div></form>",
+    "named sections": f'<article>{TITLE}{PARAGRAPHS[0]}<section id="discussion">{PARAGRAPHS[1]}</section>'
+    f'<div class="gpt-ad">{NOTE}</div><section id="related-work">{PARAGRAPHS[2]}</section>'
+    f'<section id="binary-search">{PARAGRAPHS[3]}</section><section id="comments">{COMMENT}</section></article>',
     "unclosed": f"<header>{LINKS}<main></span></div><H1>{BLOCKS[0]}</H1>{BODY.replace('</p>', '<b><br>')}",
 }
 
@@ -58,6 +67,22 @@ def test_the_article_is_found_in_any_layout(layout, gap):
     assert blocks_of(page.replace("><", f">{gap}<")) == BLOCKS
 
 
+def plain_line_blocks(page: str) -> list[str]:
+    """Put every block tag on a line, drop the links, and take the heaviest run between three blank lines."""
+    laid_out = re.sub("</?(div|p|li)>", "\n\\g<0>\n", re.sub("<a .*?</a>", "", page)).replace("\n\n", "\n")
+    runs = (list(filter(None, run.split("\n"))) for run in re.sub("<[^>]*>", "", laid_out).split("\n" * 4))
+    return max(runs, key=lambda run: sum(map(len, run)))
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_without_any_names_the_curve_alone_decides(seed):
+    draw = random.Random(seed)
+    boxes = ([prose(draw.random(), draw.randint(5, 90)) for _ in range(draw.randint(1, 5))] for _ in range(4))
+    parts = [*(f"<p>{'</p><p>'.join(box)}</p>" for box in boxes), LINKS, LINKS]
+    page = "".join(f"<div><div>{part}</div></div>" for part in draw.sample(parts, 6))
+    assert blocks_of(page) == plain_line_blocks(page) != [line.text for line in page_lines(page) if line.length]
+
+
 def test_the_curve_dives_where_a_whole_window_is_blank():
     lines = [Line(str(length), length) for length in (5, 0, 0, 90, 20, 0, 0, 0, 7)]
     assert [(stretch.length, stretch.peak) for stretch in stretches_of(lines, 3)] == [(115, 110), (7, 7)]
@@ -75,6 +100,13 @@ def test_the_curve_dives_where_a_whole_window_is_blank():
         ("<p>kept</p><!-- never closed <p>no", ["kept"]),
         (f"<p>&#{'9' * 5000};</p>", ["\ufffd"]),
         ("<div><p>first</p></div><div><div><p>equal</p></div></div>", ["first"]),
+        ('<p>The <span class="search-highlight">vaccine</span> is not safe.</p>', ["The vaccine is not safe."]),
+        ("<p>a<p>See <a href>the full report on water</a> now.<p>b", ["a", "See the full report on water now.", "b"]),
+        ("<p>a<h2><a href=#b>Linked</a></h2><p>b<p><a href=/>Source</a><p>c", ["a", "Linked", "b", "Source", "c"]),
+        (f"<article><p>a{'<li><a href=/>ref</a>' * 4}<p>b<p><a href=/>c</a></article>", ["a", *["ref"] * 4, "b", "c"]),
+        ("<p>a<script src=https://x.org/a/>var secret = 1;</script>b</p>", ["ab"]),
+        ('<script src="a"/><p>kept</p><script>no</script>', ["kept"]),
+        (f'<div class="ad">{COMMENT}</div><article></article><footer>{NOTE}</footer>', []),
         (f"<nav>menu</nav>{LINKS}", []),
     ],
     ids=lambda value: str(value)[:20],
