@@ -69,6 +69,30 @@ FULL_TEXTS = {
     "Zlib": ZLIB,
 }
 
+# The long licences as published, each by the opening, length and SHA-256 of its canonical text. A second entry is
+# the same licence without its appendix on how to apply it.
+LONG_LICENCES = (
+    ("Apache-2.0", "apachelicens", 8273, "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
+    ("Apache-2.0", "apachelicens", 7428, "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+    ("Artistic-1.0-Perl", "theartisticl", 4832, "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("CC0-1.0", "creativecomm", 5588, "c61063825d06577bee1bbffaf864a7cb3636db3bb42b09c37fcbea6ed0da3572"),
+    ("GFDL-1.2-only", "gnufreedocum", 16242, "9b397e9113f0abd5366afd5425d3a2bd37395d0cb87763e970c899927e780552"),
+    ("GFDL-1.3-only", "gnufreedocum", 18257, "db7da6d545ee8eb702ff43c7f37197f09bdd69ba2d8c51c5b89b169414fa91ff"),
+    ("GPL-1.0-only", "gnugeneralpu", 9679, "16e91b3c19b3e9e825d57834c75d5ebcbf7cf0fa05dc2697ef1e904212c0c644"),
+    ("GPL-1.0-only", "gnugeneralpu", 7755, "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b"),
+    ("GPL-2.0-only", "gnugeneralpu", 14120, "7583c68eb560fa9587035565eac8cd71aa855411f4756dc012b9b0c791b5ec68"),
+    ("GPL-2.0-only", "gnugeneralpu", 11957, "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017"),
+    ("GPL-3.0-only", "gnugeneralpu", 27680, "4cbf3512a0b691bd4fb622d518113cf4fd518b613f2ed6d313325ce7b9bffba1"),
+    ("GPL-3.0-only", "gnugeneralpu", 25685, "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903"),
+    ("LGPL-2.0-only", "gnulibraryge", 19897, "5428ef1d5d85c5a8ef03377ec089a724ab103ab5d423ae73c67300ef6a93e6af"),
+    ("LGPL-2.0-only", "gnulibraryge", 18379, "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674"),
+    ("LGPL-2.1-only", "gnulessergen", 20782, "d38a79c70db69398e128c1a15500d58eff24b661688f94307f29c8b6d614d59c"),
+    ("LGPL-2.1-only", "gnulessergen", 19266, "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
+    ("LGPL-3.0-only", "gnulessergen", 5854, "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "mozillapubli", 18645, "53c8158fd9e5836e06dd3720254f8992253d1b60fdcc6326be976d618adef4f3"),
+    ("MPL-2.0", "mozillapubli", 11894, "e9af5613d12178ca32b91b2ade7529235ddbb410b0f44d3d1f6d47044bf9c363"),
+)
+
 # The paragraphs that the long licences ask to be put at the head of a file.
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at"""

@@ -1,17 +1,19 @@
 """Licence scans by canonical digest, in Spark SQL functions alone.
 
 Texts are reduced to a canonical form, after the SPDX matching guidelines, and their SHA-256 is joined to those of
-known wordings. A licence file matches as an entire text, and a notice as an entire paragraph or line. A text that
-only mentions a licence, or changes a word of it, does not match.
+known wordings. A licence file matches as an entire text, and a header or notice as a run of entire lines. A text that
+only mentions a licence, or changes a word of it other than the holder's name, does not match.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.execution import small_table
-from tablesmith.llm.licence_texts import known_wordings
+from tablesmith.execution import materialize, small_table
+from tablesmith.llm.licence_texts import LONG_LICENCES, known_wordings
 from tablesmith.llm.rows import bind, text_of
 from tablesmith.operators.joins import lookup
 
@@ -60,9 +62,19 @@ _COPYRIGHT_LINE = (
 )
 _ITEM_NUMBER = r"(?<![^\s(])(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=\h+\p{L})"
 _OMITTED = rf"(?md){_COPYRIGHT_LINE}|^{_MARGIN}{_ITEM_NUMBER}"
-_PARAGRAPH_BREAK = rf"\n{_MARGIN}\n"
+
+# The words between which the short licences name their holder.
+_AROUND_HOLDER = (
+    ("neither the names? of", "nor the names"),
+    ("this software is provided by", "as is"),
+    ("in no event shall", "be liable"),
+)
+_HOLDER = "|".join(rf"({before} )(?s:.{{1,200}}?)(?= {after}\b)".replace(" ", r"\W+") for before, after in _AROUND_HOLDER)
 _WORD = r"[\p{L}\p{N}]+|&"
 
+# A run of lines is hashed only if it starts like a known wording, over this many characters, and is as long as it.
+OPENING_CHARACTERS = 12
+
 
 def _canonical_line(line: Column) -> Column:
     """The words in their standard spelling, run together, so that "sub-license" and "per cent" lose their gaps too."""
@@ -72,61 +84,110 @@ def _canonical_line(line: Column) -> Column:
     return F.concat_ws("", spelled)
 
 
-def _canonical_paragraphs(text: Column | str) -> Column:
-    """The canonical lines of each paragraph: no case, punctuation, spaces, copyright lines or item numbers."""
+def _canonical_lines(text: Column | str) -> Column:
+    """The lines with words in canonical form: no case, punctuation, spaces, copyright lines, item numbers or holder."""
+
+    def without_holder(plain: Column) -> Column:
+        return F.when(plain.contains("liable"), F.regexp_replace(plain, _HOLDER, "$1$2$3")).otherwise(plain)
+
     plain = F.regexp_replace(F.regexp_replace(F.lower(text_of(text)), r"\r\n?", "\n"), _OMITTED, "")
-    return F.transform(F.split(plain, _PARAGRAPH_BREAK), lambda part: F.transform(F.split(part, "\n"), _canonical_line))
+    return F.array_remove(F.transform(F.split(bind(plain, without_holder), "\n"), _canonical_line), "")
 
 
-def _digest(lines: Column) -> Column:
-    return F.sha2(F.concat_ws("", lines), 256)
+def canonical_text(text: Column | str) -> Column:
+    """The entire text in canonical form. Null is the empty text."""
+    return F.concat_ws("", _canonical_lines(text))
 
 
 def canonical_digest(text: Column | str) -> Column:
-    """The SHA-256, in hexadecimal, of the entire text in canonical form. Null is the empty text."""
-    return _digest(F.flatten(_canonical_paragraphs(text)))
+    """The SHA-256 of the canonical text, in hexadecimal."""
+    return F.sha2(canonical_text(text), 256)
+
+
+def as_wordings(texts: DataFrame) -> DataFrame:
+    """For rows of ``licence`` and ``text``: the ``digest``, ``length`` and ``opening`` of the canonical text."""
+    canonical = texts.select("licence", canonical_text("text").alias("text")).dropna().where("text != ''")
+    return canonical.selectExpr(
+        "licence", "sha2(text, 256) AS digest", "length(text) AS length", f"left(text, {OPENING_CHARACTERS}) AS opening"
+    )
 
 
 def builtin_licences(spark: SparkSession) -> DataFrame:
-    """``licence`` and ``text`` of the short permissive licences, the standard file headers and one-line notices."""
-    return small_table(spark, known_wordings(), "licence string, text string")
+    """The wordings of the common licences, their standard file headers and one-line notices."""
+    long = small_table(spark, LONG_LICENCES, "licence string, opening string, length int, digest string")
+    return as_wordings(small_table(spark, known_wordings(), "licence string, text string")).unionByName(long)
 
 
 def read_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """``licence`` and ``text`` from a folder with a file ``<identifier>.txt`` per licence, such as the SPDX list."""
-    files = spark.read.text(folder, wholetext=True)
-    return files.select(F.regexp_replace("_metadata.file_name", r"\.txt$", ""), "value").toDF("licence", "text")
+    """The wordings in a folder with a file ``<identifier>.txt`` per licence, such as the SPDX list."""
+    licence = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return as_wordings(spark.read.text(folder, wholetext=True).select(licence, "value").toDF("licence", "text"))
+
+
+def _unit(text: Column, first: Column, n_lines: Column) -> Column:
+    return F.struct(F.sha2(text, 256).alias("digest"), first.alias("first"), (first + n_lines).alias("end"))
+
+
+def _units(lines: Column, lengths_by_opening: dict[str, list[int]]) -> Column:
+    """The digests to look up with the lines that they span: the entire text, each line, and the promising runs."""
+    known = F.from_json(F.lit(json.dumps(lengths_by_opening)), "map<string, array<int>>")
+
+    def lines_from(first: Column, count: Column) -> Column:
+        """Unlike ``slice``, this does not copy all the lines of the text."""
+        return F.transform(F.sequence(first, F.least(first + count, F.size(lines)) - 1), lambda at: lines[at])
+
+    def runs(first: Column, lengths: Column, following: Column) -> Column:
+        def cut(joined: Column) -> Column:
+            whole_lines = F.filter(lengths, lambda length: F.substring(joined["ends"], length, 1) == "|")
+            return F.transform(
+                whole_lines,
+                lambda n: _unit(F.left(joined["text"], n), first, F.length(F.replace(F.left(joined["ends"], n), F.lit(" ")))),
+            )
+
+        ends = F.concat_ws("", F.transform(following, lambda line: F.lpad(F.lit("|"), F.length(line), " ")))
+        return bind(F.struct(F.concat_ws("", following).alias("text"), ends.alias("ends")), cut)
+
+    def from_line(line: Column, first: Column) -> Column:
+        ahead = F.concat_ws("", lines_from(first, F.lit(OPENING_CHARACTERS)))
+        opening = F.left(F.when(F.length(line) < OPENING_CHARACTERS, ahead).otherwise(line), F.lit(OPENING_CHARACTERS))
+        found = bind(known[opening], lambda own: runs(first, own, lines_from(first, F.array_max(own))))
+        alone = F.array(_unit(line, first, F.lit(1)))
+        return F.when(opening.isin(*lengths_by_opening), F.array_union(alone, found)).otherwise(alone)
+
+    entire = _unit(F.concat_ws("", lines), F.lit(-1), F.size(lines) + 1)
+    return F.concat(F.array(entire), F.flatten(F.transform(lines, from_line)))
 
 
 def scan_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: ``key``, canonical ``digest``, sorted ``licences`` found, and ``is_licence_text``.
 
-    The last tells that the entire text is a wording of ``known``, which has the columns ``licence`` and ``text``.
-    Only digests are shuffled, and ``known`` is broadcast only if it is measured to be small.
+    The last tells that the entire text is one of the ``known`` wordings, a catalogue from :func:`as_wordings`. What
+    a matched wording quotes, like the sample header in a licence's appendix, is no finding. Only digests are shuffled.
 
-    Null, empty and wordless texts match nothing. A wording that several licences share gives them all. Null and
-    repeated keys pass through, and an empty table gives an empty result.
+    Null, empty and wordless texts match nothing, and a text of any length is scanned whole. A wording that several
+    licences share gives them all. Null and repeated keys pass through, no other column is read, and an empty table
+    gives an empty result.
     """
-    by_digest = known.where("licence IS NOT NULL").groupBy(canonical_digest("text").alias("digest"))
-    wordings = by_digest.agg(F.collect_set("licence").alias("granted")).where(F.col("digest") != _digest(F.lit("")))
-
-    def digests(paragraphs: Column) -> Column:
-        lines = F.flatten(paragraphs)
-        parts = F.concat(F.transform(paragraphs, _digest), F.transform(lines, _digest))
-        return F.array_distinct(F.concat(F.array(_digest(lines)), parts))
-
+    known = materialize(known)
+    lengths = dict(known.groupBy("opening").agg(F.collect_set("length")).collect())
     units = docs.select(
         F.col(key).alias("key"),
         F.xxhash64(text).alias("content"),
-        F.posexplode_outer(bind(_canonical_paragraphs(text), digests)).alias("unit", "digest"),
-    )
-    is_entire = F.col("unit") == 0
-    found = lookup(units, wordings, ["digest"]).groupBy("key", "content")
+        bind(_canonical_lines(text), lambda lines: _units(lines, lengths)).alias("units"),
+    ).select("key", "content", F.inline_outer("units"))
+    wordings = known.groupBy("digest").agg(F.collect_set("licence").alias("granted"))
+    is_entire, is_known = F.col("first") < 0, F.col("granted").isNotNull()
+    found = lookup(units, wordings, ["digest"]).where(is_entire | is_known).groupBy("key", "content")
     scans = found.agg(
         F.max(F.when(is_entire, F.col("digest"))).alias("digest"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("granted")))).alias("licences"),
-        F.bool_or(is_entire & F.col("granted").isNotNull()).alias("is_licence_text"),
+        F.collect_set(F.when(is_known, F.struct("first", (-F.col("end")).alias("back"), "granted"))).alias("matches"),
+        F.bool_or(is_entire & is_known).alias("is_licence_text"),
         F.count_if(is_entire).alias("repeats"),
     )
+    # By first line, and longest first, a match lies within an earlier one unless it reaches further than all of them.
+    outermost = """aggregate(sort_array(matches), struct(1 AS back, cast(array() AS array<string>) AS granted),
+        (so_far, one) -> if(one.back < so_far.back,
+            struct(one.back AS back, array_union(so_far.granted, one.granted) AS granted), so_far)).granted"""
     rows = scans.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
-    return rows.select(F.col("key").alias(key), "digest", "licences", "is_licence_text")
+    licences = F.array_sort(F.expr(outermost)).alias("licences")
+    return rows.select(F.col("key").alias(key), "digest", licences, "is_licence_text")

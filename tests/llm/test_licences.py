@@ -1,12 +1,17 @@
 import textwrap
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
+from pathlib import Path
 
-from tablesmith.llm.licence_texts import ALL_RIGHTS_RESERVED, APACHE_HEADER, FULL_TEXTS, MIT
+import pytest
+
+from tablesmith.llm.licence_texts import ALL_RIGHTS_RESERVED, APACHE_HEADER, FULL_TEXTS, MIT, known_wordings
 from tablesmith.llm.licences import builtin_licences, canonical_digest, read_licences, scan_licences
 from tablesmith.llm.queries import licence_findings
 from tests.llm.corpus import ODD_DOCUMENTS, computed, documents, numbered, runs_python, stored, with_clashing_columns
+from tests.llm.plain_licences import canonical_lines, licences_in
 
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
     "Released under the MIT License.": "MIT",
@@ -26,6 +31,38 @@ def test_the_query_finds_exactly_the_notice_lines(spark, corpus_dir):
     assert set(NOTICES.values()) <= set(expected.values()) and not runs_python(findings)
 
 
+def test_the_scan_equals_trying_every_run_of_lines(spark, corpus_dir):
+    wordings = defaultdict(set)
+    for licence, wording in known_wordings():
+        wordings["".join(canonical_lines(wording))].add(licence)
+    header = textwrap.indent(f"A tool.\nCopyright 2020 A Firm\n\n{MIT}", " * ", lambda line: True)
+    named = FULL_TEXTS["BSD-2-Clause"].replace("THE COPYRIGHT HOLDER", "A FIRM\nOF MAKER")
+    texts = [f"/*\n{header}\n */\nint x;", f"{named}\n{FULL_TEXTS['Zlib']}\nReleased\nunder the\nISC License"]
+    texts += [row["text"] for row in stored(corpus_dir, "documents")]
+    found = sorted(scan_licences(numbered(spark, texts), builtin_licences(spark)).collect())
+    assert [row.licences for row in found[:2]] == [["MIT"], ["BSD-2-Clause", "ISC", "Zlib"]]
+    for row, text in zip(found, texts, strict=True):
+        assert row.licences == licences_in(text, wordings)
+        assert row.digest == sha256("".join(canonical_lines(text)).encode()).hexdigest()
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="needs the licence texts of a Debian system")
+def test_published_licences_match_whole_and_their_appendices_grant_nothing(spark):
+    files = {"BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only"}
+    files |= {"LGPL-3": "LGPL-3.0-only"} | {name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-2.0")}
+    texts = [(SYSTEM_LICENCES / name).read_text() for name in files]
+    bundled = [f"Our own part.\nLicense: Zlib\n\n{text}\nThanks to all." for text in texts]
+    found = sorted(scan_licences(numbered(spark, texts + bundled), builtin_licences(spark)).collect())
+    expected = [([licence], True) for licence in files.values()] + [([one, "Zlib"], False) for one in files.values()]
+    assert [(row.licences, row.is_licence_text) for row in found] == expected
+
+
+def test_a_text_of_twenty_megabytes_is_scanned_to_its_end(spark):
+    text = "repeat('some words that fill one line of it\\n', 560000 + int(id)) || 'License: MIT' AS text"
+    found = scan_licences(spark.range(1).selectExpr("id AS doc_id", text), builtin_licences(spark))
+    assert [row.licences for row in found.collect()] == [["MIT"]]
+
+
 def test_the_canonical_form(spark):
     texts = [
         "Copyright (c) 2020 Someone\r\nAll rights reserved.\r\n\r\n 1. You may SUB-LICENCE “this” & that.",
