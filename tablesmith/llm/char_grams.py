@@ -1,7 +1,7 @@
 """Character n-grams of whole texts, the features of the toxicity and language models.
 
-Letters are put in lower case, and anything that is neither a letter nor a combining mark is a space. An n-gram lies
-within one word and may begin or end with the space beside it.
+Letters are put in lower case, and anything that is neither a letter nor a combining mark is a space, unless the caller
+keeps it. An n-gram lies within one word and may begin or end with the space beside it.
 """
 
 from __future__ import annotations
@@ -36,7 +36,9 @@ def top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> (64 - bits)).view(np.int64)
 
 
-def count_grams(texts: Sequence[str], orders: range, feature_of: Callable[[int, np.ndarray], np.ndarray]) -> GramCounts:
+def count_grams(
+    texts: Sequence[str], orders: range, feature_of: Callable[[int, np.ndarray], np.ndarray], kept: str = ""
+) -> GramCounts:
     """Count the n-grams of one piece of texts, looking at ``PIECE_BYTES`` characters at a time.
 
     ``feature_of(n, hashes)`` numbers the n-grams in ``FEATURE_BITS`` bits, with -1 for those that do not count.
@@ -46,7 +48,7 @@ def count_grams(texts: Sequence[str], orders: range, feature_of: Callable[[int,
     stretches = []
     for begin in range(0, len(joined) - 1, PIECE_BYTES):
         owner = np.repeat(np.arange(len(texts)) << FEATURE_BITS, np.diff(starts.clip(begin, begin + PIECE_BYTES)))
-        letters = _fold(joined[begin : begin + PIECE_BYTES + orders[-1]])
+        letters = _fold(joined[begin : begin + PIECE_BYTES + orders[-1]], kept)
         found = [owner[at] | feature_of(n, hashes) for n, at, hashes in _grams(letters, len(owner), orders)]
         stretches.append(np.unique(np.concatenate([keys[keys >= 0] for keys in found]), return_counts=True))
         if len(stretches) > 1 and sum(len(keys) for keys, _ in stretches[1:]) >= len(stretches[0][0]):
@@ -61,12 +63,14 @@ def _add_up(stretches: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     return keys, np.bincount(slot, times).astype(np.int64)
 
 
-def _fold(text: str) -> np.ndarray:
+def _fold(text: str, kept: str) -> np.ndarray:
     """The code points of the text with letters in lower case and spaces for all else."""
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.intp)
     table = np.bincount(points).view(np.uint64)
     present = np.flatnonzero(table)
-    table[present] = [ord(c.lower()[0]) if unicodedata.category(c)[0] in "LM" else _SPACE for c in map(chr, present)]
+    table[present] = [
+        ord(c.lower()[0]) if c in kept or unicodedata.category(c)[0] in "LM" else _SPACE for c in map(chr, present)
+    ]
     return table[points]
 
 

@@ -30,6 +30,9 @@ from tablesmith.llm.rows import rows_where
 ORDERS = range(3, 9)
 THRESHOLD = 0.5
 
+# The digits and signs that are typed in place of letters to get an insult past a filter.
+STAND_INS = "0123456789@$*#"
+
 # Repeats add at most REPEAT_STRENGTH. Half of that takes HALFWAY_REPEATS in every page of the text.
 REPEAT_STRENGTH = 2
 HALFWAY_REPEATS = 3
@@ -52,7 +55,7 @@ class Vocabulary:
 
     def find_in(self, texts: pa.Array) -> tuple[GramCounts, np.ndarray]:
         """The known n-grams of each text, by their place in the vocabulary, and the strength of each."""
-        found = count_grams(list(decoded(texts)), ORDERS, self._places)
+        found = count_grams(list(decoded(texts)), ORDERS, self._places, STAND_INS)
         pages = np.maximum(pc.binary_length(texts).to_numpy() / PAGE_BYTES, 1)
         repeats = found.times - 1
         return found, 1 + REPEAT_STRENGTH * repeats / (repeats + HALFWAY_REPEATS * pages[found.text])
@@ -89,7 +92,7 @@ class ToxicityModel:
         return scores(text_bytes(text))
 
     def drop_toxic(self, docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-        """The rows, with all their columns, that score below the threshold. Each row is judged by its text alone."""
+        """The rows that score below the threshold by their text alone, with all their columns whatever their names."""
         return rows_where(docs, self.score(text) < threshold)
 
 
@@ -97,16 +100,15 @@ class ToxicityModel:
 class ToxicityTrainer:
     """Fits on at most ``max_per_class`` toxic and as many clean documents, chosen by a hash of their keys.
 
-    The vocabulary is the n-grams whose chi-squared statistic against the label reaches ``min_evidence`` (by
-    default p = 0.005), and at most the ``max_grams`` strongest. Without that bar the rare n-grams of a long clean
-    text would add up to a false alarm. ``smoothing`` is the number of documents imagined to hold every n-gram.
+    The vocabulary is every n-gram of that sample whose chi-squared statistic against the label reaches
+    ``min_evidence`` (by default p = 0.005). Without that bar the rare n-grams of a long clean text would add up to
+    a false alarm. ``smoothing`` is the number of documents imagined to hold every n-gram.
 
     A toxic example counts as (clean examples / toxic examples) ** ``balance`` clean ones: 0 leaves the classes as
     they are, and 1 makes them equally heavy, which catches more and raises more false alarms.
     """
 
     max_per_class: int = 20_000
-    max_grams: int = 100_000
     min_evidence: float = 7.88
     smoothing: float = 2.0
     l2_penalty: float = 20.0
@@ -156,8 +158,7 @@ class ToxicityTrainer:
         evidence = F.try_divide(total * excess**2, in_any * (total - in_any) * toxic * clean)
         ratio = F.log((in_toxic / toxic + self.smoothing / total) / (in_clean / clean + self.smoothing / total))
         rated = counts.agg(evidence.alias("evidence"), ratio.alias("ratio"))
-        strongest = rated.where(F.col("evidence") >= self.min_evidence).orderBy(F.desc("evidence"), "gram")
-        table = strongest.limit(self.max_grams).toArrow().sort_by("gram")
+        table = rated.where(F.col("evidence") >= self.min_evidence).toArrow().sort_by("gram")
         return table["gram"].to_numpy(), table["ratio"].to_numpy()
 
 
@@ -166,7 +167,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for span in spans(batch["text"], PIECE_BYTES):
             texts, labels = list(decoded(batch["text"][span])), batch["label"][span].to_numpy()
-            found = count_grams(texts, ORDERS, lambda order, hashes: top_bits(hashes, FEATURE_BITS))
+            found = count_grams(texts, ORDERS, lambda order, hashes: top_bits(hashes, FEATURE_BITS), STAND_INS)
             grams, in_any = np.unique(found.feature, return_counts=True)
             toxic = np.bincount(np.searchsorted(grams, found.feature[labels[found.text] == 1]), minlength=len(grams))
             yield pa.record_batch({"gram": grams, "toxic": np.int32(toxic), "clean": np.int32(in_any - toxic)})

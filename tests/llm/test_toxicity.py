@@ -3,12 +3,13 @@ from collections import Counter
 from dataclasses import replace
 from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tablesmith.execution import small_table
 from tablesmith.llm.queries import toxicity_scores
-from tablesmith.llm.toxicity import PAGE_BYTES, ToxicityTrainer
+from tablesmith.llm.toxicity import ORDERS, PAGE_BYTES, ToxicityTrainer
 from tests.llm.corpus import (
     INSULTS,
     ODD_DOCUMENTS,
@@ -19,6 +20,7 @@ from tests.llm.corpus import (
     stored,
     with_clashing_columns,
 )
+from tests.llm.test_char_grams import plain_grams
 
 LABELS = "doc_id long, toxic int"
 EXAMPLES = [(i, f"{prose(i, 30)} {INSULTS[i % 3] if i % 4 == 0 else ''}", "aa", "s") for i in range(240)]
@@ -56,6 +58,45 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, scores, corpus
     assert [row.score for row in again] == pytest.approx([row.score for row in scores], abs=1e-9)
 
 
+def plain_margins(trainer: ToxicityTrainer, texts: list[str], labels: np.ndarray) -> tuple[int, np.ndarray]:
+    """The size of the vocabulary and the examples' margins, from spelled-out n-grams and Newton's method."""
+    counted, toxic, clean, total = [plain_grams(text, ORDERS) for text in texts], labels.sum(), sum(1 - labels), len(texts)
+    times = np.array([[own[gram] for own in counted] for gram in set().union(*counted)]).T
+    in_toxic, in_clean = labels @ (times > 0), (1 - labels) @ (times > 0)
+    excess, in_any = np.maximum(abs(in_toxic * clean - in_clean * toxic) - total / 2, 0), in_toxic + in_clean
+    known = total * excess**2 > trainer.min_evidence * in_any * (total - in_any) * toxic * clean
+    ratios = np.log((in_toxic / toxic + trainer.smoothing / total) / (in_clean / clean + trainer.smoothing / total))
+    features = np.column_stack([((times > 0) * (1 + 2 * (times - 1) / (times + 2)) * ratios)[:, known], np.ones(total)])
+    weights, penalty = np.where(labels, (clean / toxic) ** trainer.balance, 1), np.append(known[known], 0) * trainer.l2_penalty
+    slopes = np.zeros(len(penalty))
+    for _ in range(30):
+        scores = 1 / (1 + np.exp(-features @ slopes))
+        curvature = features.T * weights * scores * (1 - scores) @ features + np.diag(penalty)
+        slopes -= np.linalg.solve(curvature, features.T @ (weights * (scores - labels)) + penalty * slopes)
+    return known.sum(), features @ slopes
+
+
+def test_the_model_equals_a_plain_fit_on_every_gram_with_evidence(spark):
+    trainer, texts = ToxicityTrainer(), [text for _, text, *_ in EXAMPLES]
+    fitted = trainer.train(documents(spark, EXAMPLES), small_table(spark, EXAMPLE_LABELS, LABELS))
+    n_grams, margins = plain_margins(trainer, texts, np.array([label for _, label in EXAMPLE_LABELS]))
+    assert len(fitted.weights) == n_grams
+    assert computed(spark, texts, fitted.score("text")) == pytest.approx(1 / (1 + np.exp(-margins)), abs=1e-3)
+
+
+def test_digits_in_place_of_letters_are_part_of_a_word(spark):
+    rows = [(i, f"{prose(i, 20)} {'d1mw1t' if i % 4 == 0 else 'd mw t'}", "aa", "s") for i in range(240)]
+    fitted = ToxicityTrainer().train(documents(spark, rows), small_table(spark, EXAMPLE_LABELS, LABELS))
+    disguised, scraps = computed(spark, ["d1mw1t", "d mw t"], fitted.score("text"))
+    assert scraps < 0.5 < disguised
+
+
+def test_a_score_of_exactly_one_half_is_toxic(spark, model):
+    undecided = replace(model, intercept=0.0)
+    assert computed(spark, [""], undecided.score("text")) == [0.5]
+    assert undecided.drop_toxic(documents(spark, [(1, "", None, None)])).isEmpty()
+
+
 def test_an_insult_counts_wherever_it_stands(spark, model):
     texts = ["DIMWIT!", f"blockhead, {prose(300, 20)}", f"{prose(301, 50_000)} numbskull"]
     assert min(computed(spark, texts, model.score("text"))) > 0.5
