@@ -27,11 +27,13 @@ from tablesmith.llm.rows import rows_where
 UNDETERMINED = "und"
 VERDICT = "language string, score double, mixture array<struct<language string, share double>>"
 
-# Each order of n-grams is hashed into its own buckets, so a language takes 1 MB whatever the size of the corpus.
+# Each order of n-grams is hashed into its own buckets, which bounds a language whatever the size of the corpus.
 ORDERS = range(1, 5)
 BUCKET_BITS = 16
 FEATURES = len(ORDERS) << BUCKET_BITS
-MAX_LANGUAGES = 256
+
+# A task hands on its counts whenever it holds this many languages.
+LANGUAGES_AT_ONCE = 32
 
 # The same share of every language is spread over all buckets, so an unseen n-gram favours none of them.
 UNSEEN_SHARE = 0.01
@@ -43,17 +45,24 @@ def _bucket(order: int, hashes: np.ndarray) -> np.ndarray:
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up a whole partition, so that the shuffle holds a row per language and bucket at most."""
+    """Add up a partition before the shuffle, which then holds a row per language and bucket in use."""
     totals = defaultdict(lambda: np.zeros(FEATURES, np.int64))
+
+    def handed_on() -> Iterator[pa.RecordBatch]:
+        while totals:
+            language, counts = totals.popitem()
+            seen = np.flatnonzero(counts)
+            yield pa.record_batch({"cell": language * FEATURES + seen, "times": counts[seen]})
+
     for batch in batches:
         for span in spans(batch["text"], PIECE_BYTES):
             grams = count_grams(list(decoded(batch["text"][span])), ORDERS, _bucket)
             languages = batch["language"][span].to_numpy()
             for language, (start, stop) in zip(languages, pairwise(grams.offsets(len(languages)))):
+                if language not in totals and len(totals) == LANGUAGES_AT_ONCE:
+                    yield from handed_on()
                 totals[language][grams.feature[start:stop]] += grams.times[start:stop]
-    for language, counts in totals.items():
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": language * FEATURES + seen, "times": counts[seen]})
+    yield from handed_on()
 
 
 def fit_mixture(likelihoods: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, float]:
@@ -83,32 +92,47 @@ def select_languages(likelihoods: np.ndarray, counts: np.ndarray, penalty: float
     return ranked[order], shares[order]
 
 
+class Frequencies:
+    """The share of each language's n-grams that fell in each bucket, kept only where there are any."""
+
+    def __init__(self, languages: np.ndarray, buckets: np.ndarray, times: np.ndarray) -> None:
+        totals, order = np.bincount(languages, times), np.argsort(buckets)
+        self._n_languages, self._languages = len(totals), languages[order].astype(np.int32)
+        self._shares = (times / totals[languages])[order].astype(np.float32)
+        self._starts = np.searchsorted(buckets[order], np.arange(FEATURES + 1))
+
+    def of(self, buckets: np.ndarray) -> np.ndarray:
+        """A row per language and a column for each of these buckets."""
+        starts = self._starts[buckets]
+        sizes = self._starts[buckets + 1] - starts
+        cells = np.arange(sizes.sum()) + (starts - sizes.cumsum() + sizes).repeat(sizes)
+        shares = np.zeros((self._n_languages, len(buckets)))
+        shares[self._languages[cells], np.arange(len(buckets)).repeat(sizes)] = self._shares[cells]
+        return shares
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``frequencies`` has a row for each of the ``languages``: the share of its n-grams that fell in each bucket."""
+    """The n-gram ``frequencies`` of any number of ``languages``."""
 
     languages: tuple[str, ...]
-    frequencies: np.ndarray
+    frequencies: Frequencies
     penalty: float = 3.0
 
     @classmethod
     def train(cls, docs: DataFrame, text: str = "text", language: str = "lang") -> LanguageModel:
         """Count the n-grams of all rows that name their language; repeated rows count each time.
 
-        A language none of whose texts has a letter is not learned, and an empty table teaches none. More than
-        ``MAX_LANGUAGES`` names are a ``ValueError``; that bounds the model, which every task holds.
+        A language none of whose texts has a letter is not learned, and an empty table teaches none.
         """
         named = docs.select(F.col(language).alias("name"), text_bytes(text).alias("text")).where("name IS NOT NULL")
-        names = sorted(row.name for row in named.select("name").distinct().take(MAX_LANGUAGES + 1))
-        if len(names) > MAX_LANGUAGES:
-            raise ValueError(f"{language} names more than {MAX_LANGUAGES} languages.")
+        names = sorted(row.name for row in named.select("name").distinct().collect())
         number = F.array_position(F.lit(names).cast("array<string>"), F.col("name")) - 1
         numbered = spread(named).select(number.alias("language"), "text")
         cells = numbered.mapInArrow(_count_by_language, "cell long, times long").groupBy("cell").sum("times").toArrow()
-        counts = np.zeros((len(names), FEATURES), np.float32)
-        counts.flat[cells[0].to_numpy()] = cells[1].to_numpy()
-        learned = np.flatnonzero(counts.any(axis=1))
-        return cls(tuple(names[i] for i in learned), counts[learned] / counts[learned].sum(axis=1, keepdims=True))
+        numbers, buckets = np.divmod(cells[0].to_numpy(), FEATURES)
+        learned, languages = np.unique(numbers, return_inverse=True)
+        return cls(tuple(names[number] for number in learned), Frequencies(languages, buckets, cells[1].to_numpy()))
 
     def identify(self, text: Column | str) -> Column:
         """A struct of the whole text's main ``language``, a ``score`` from 0 to 1, and its ``mixture`` of languages.
@@ -138,8 +162,8 @@ class LanguageModel:
                 yield UNDETERMINED, 0.0, []
 
     def _verdict(self, features: np.ndarray, times: np.ndarray) -> tuple:
-        seen = self.frequencies.take(features, axis=1)
-        likelihoods = seen.astype(np.float64) * (1 - UNSEEN_SHARE) + UNSEEN_SHARE / FEATURES
+        seen = self.frequencies.of(features)
+        likelihoods = seen * (1 - UNSEEN_SHARE) + UNSEEN_SHARE / FEATURES
         # The orders overlap: together they describe each letter once, not once each.
         counts = times / len(ORDERS)
         chosen, shares = select_languages(likelihoods, counts, self.penalty)
@@ -153,7 +177,7 @@ class LanguageModel:
         return mixture[0][0], min(1.0, shares[0] * familiar * certainty), mixture
 
     def keep_identified(self, docs: DataFrame, text: str = "text", min_score: float = 0.4) -> DataFrame:
-        """The rows, with all their columns, whose text is in a learned language with at least this score.
+        """The rows, with all their columns under any names, whose text is in a learned language with at least this score.
 
         The default keeps a text that is half one known language and half another. A model that has learned nothing
         cannot judge, and rejects only the texts without a letter.
