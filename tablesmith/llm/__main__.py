@@ -15,6 +15,7 @@ QUERIES = (
     queries.document_languages,
     queries.licence_findings,
     queries.simhash_groups,
+    queries.document_fingerprints,
     queries.source_mix,
     queries.bpe_round_trip,
     queries.warc_round_trip,

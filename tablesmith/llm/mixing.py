@@ -73,7 +73,11 @@ class Mixture:
         )
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The mix itself: every row, with all its columns, as many times as :meth:`plan` takes it."""
+        """The mix itself: every row as many times as :meth:`plan` takes it.
+
+        Rows keep all their columns, whose names cannot clash with the mixture's own. A text of any length is taken
+        whole or not at all, so a source may miss its target by half of one text.
+        """
         copies = self._decide(docs).selectExpr("identity", "epochs * repeats + sampled AS copies").where("copies > 0")
         taken = distinct_rows(docs, self.key).join(copies, "identity")
         return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

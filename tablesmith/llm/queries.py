@@ -18,6 +18,7 @@ from tablesmith.llm.nearest import HnswIndex
 from tablesmith.llm.simhash import near_duplicate_groups
 from tablesmith.llm.toxicity import THRESHOLD, ToxicityModel, ToxicityTrainer
 from tablesmith.llm.warc import WarcWriter, read_warc
+from tablesmith.llm.winnowing import Winnowing, as_text
 from tablesmith.queries.data_folder import table
 
 TRAINING_MIX = Mixture(weights=(3, 1, 2), budget=1.5, max_epochs=2)
@@ -58,6 +59,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's winnowed marks, by which passages that it shares with others can be located."""
+    docs = spread(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", as_text(Winnowing().fingerprint("text")).alias("fingerprint"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
     coded = BpeTokenizer(tokenizer_file(TOKENIZER)).encode_and_decode(table(spark, data_dir, "documents"))

@@ -100,6 +100,7 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each group of :func:`near_duplicate_groups`.
 
     The row with the smallest key stays. Null keys come last, and a hash of the row decides between equal keys.
+    Columns pass through under their own names, even those that this operator also uses.
     """
     identified = docs.select(row_identity(docs, key).alias("identity"), F.col(text).alias("text"))
     groups = near_duplicate_groups(identified, "identity", "text", shingle_words, max_distance)

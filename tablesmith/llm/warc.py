@@ -66,6 +66,7 @@ class WarcWriter:
         All executors must reach ``folder`` through PyArrow. A null html is an empty payload, and a
         null or empty URL is written as ``about:blank``. Null ids come last. Rows with equal ids are ordered by
         digest and URL, and a row's repeats revisit it like other copies. An empty table gives an empty manifest.
+        A page of any length is one record, and no other column is read, so none can clash.
         """
         if _is_committed(pages.sparkSession, folder):
             raise FileExistsError(f"{folder} already holds an archive.")
@@ -141,12 +142,17 @@ def _write_file(uri: str, name: str, members: Iterable[tuple[int, int | None, by
     files.create_dir(root)
     temporary = f"{root}/.{name}.{uuid.uuid4().hex}.open"
     entry, digest = {"file": name, "records": 0, "bytes": 0}, hashlib.sha256()
-    with files.open_output_stream(temporary, compression=None, buffer_size=BATCH_BYTES) as out:
-        for _, page_id, member in members:
-            out.write(member)
-            digest.update(member)
-            entry.setdefault("first_page_id", page_id)
-            entry.update(records=entry["records"] + 1, bytes=entry["bytes"] + len(member), last_page_id=page_id)
+    out = files.open_output_stream(temporary, compression=None, buffer_size=BATCH_BYTES)
+    try:
+        with out:
+            for _, page_id, member in members:
+                out.write(member)
+                digest.update(member)
+                entry.setdefault("first_page_id", page_id)
+                entry.update(records=entry["records"] + 1, bytes=entry["bytes"] + len(member), last_page_id=page_id)
+    except Exception:
+        files.delete_file(temporary)
+        raise
     files.move(temporary, f"{root}/{name}")
     return entry | {"sha256": digest.hexdigest()}
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tablesmith.execution import small_table
+from tablesmith.llm import warc
 from tablesmith.llm.queries import warc_round_trip
 from tablesmith.llm.queries_sql import ARCHIVED_PAGES
 from tablesmith.llm.warc import WarcWriter, read_manifest, read_warc
@@ -52,6 +53,22 @@ def test_the_query_equals_its_sql(spark, corpus_dir):
     assert Counter(map(tuple, warc_round_trip(spark, corpus_dir).collect())) == by_sql(pages)
 
 
+def test_each_large_payload_is_stored_by_its_first_page_and_revisited_by_the_others(spark, archive):
+    first_pages, expected = {}, Counter()
+    for page_id, _, html in sorted(PAGES, key=lambda page: (page[0] is None, page[0])):
+        expected[page_id, "revisit" if html in first_pages else "response", first_pages.get(html)] += 1
+        if len((html or "").encode()) >= 100:
+            first_pages.setdefault(html, page_id)
+    records = read_warc(spark, str(archive), payloads=False).collect()
+    assert Counter((record.page_id, record.record_type, record.refers_to) for record in records) == expected
+
+
+def test_a_failed_attempt_leaves_no_open_file(tmp_path):
+    with pytest.raises(ZeroDivisionError):
+        warc._write_file(tmp_path.as_uri(), "a.warc.gz", ((0, 1 // page, b"record") for page in (1, 0)))
+    assert not any(tmp_path.iterdir())
+
+
 def test_odd_pages_come_back_whole(spark, archive):
     records = read_warc(spark, str(archive)).collect()
     described = [(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in records]

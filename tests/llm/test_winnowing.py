@@ -6,8 +6,18 @@ import regex
 import xxhash
 from pyspark.sql import functions as F
 
+from tablesmith.llm.queries import document_fingerprints
 from tablesmith.llm.winnowing import CHARACTERS, Winnowing, as_text, likeness
-from tests.llm.corpus import ODD_DOCUMENTS, ODD_TEXTS, computed, documents, prose, runs_python, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_DOCUMENTS,
+    ODD_TEXTS,
+    computed,
+    documents,
+    prose,
+    runs_python,
+    stored,
+    with_clashing_columns,
+)
 
 
 def plain_marks(text, k, window, token) -> list[tuple[int, int]]:
@@ -31,6 +41,21 @@ def test_marks_equal_those_of_hashing_every_gram_afresh(spark, winnowing, token)
     assert found == [plain_marks(text, winnowing.k, winnowing.window, token) for text in texts]
 
 
+def test_the_query_fingerprints_every_whole_text(spark, corpus_dir):
+    expected = []
+    for row in stored(corpus_dir, "documents"):
+        marks = plain_marks(row["text"], Winnowing.k, Winnowing.window, r"\p{Han}|[\p{L}\p{M}\p{N}]+")
+        expected.append((row["doc_id"], " ".join(f"{position}:{value % 2**64:x}" for position, value in marks)))
+    found = document_fingerprints(spark, corpus_dir)
+    assert sorted(found.collect()) == sorted(expected) and not runs_python(found)
+
+
+def test_a_text_of_twenty_megabytes_is_marked_to_its_end(spark):
+    text = F.expr("repeat('seventeen different words follow another ', 500000 + int(id))")
+    ((last,),) = spark.range(1).select(F.element_at(Winnowing().fingerprint(text), -1)).collect()
+    assert last.position >= 2_500_000 - Winnowing().guarantee
+
+
 def test_ties_go_to_the_rightmost_hash(spark):
     (marks,) = computed(spark, ["a " * 9], Winnowing(k=2, window=4).fingerprint("text"))
     assert [mark.position for mark in marks] == [3, 4, 5, 6, 7]
