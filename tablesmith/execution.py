@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -43,6 +45,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_with(df: DataFrame, *sums: str) -> tuple:
+    """:func:`materialize`, followed by counts or sums, given as SQL, that are taken while the rows are written."""
+    observation, names = Observation(), [f"sum_{number}" for number in range(len(sums))]
+    stored = materialize(df.observe(observation, *(F.expr(one).alias(name) for one, name in zip(sums, names))))
+    return stored, *(observation.get.get(name) or 0 for name in names)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a small file scan among all cores ahead of costly per-row work.
 
@@ -67,6 +76,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Hold one of the session's settings at a value, and then give the session its own back."""
+    own = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, own)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = 8) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:

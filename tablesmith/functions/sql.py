@@ -50,6 +50,11 @@ def double_array(columns: Iterable[str]) -> str:
     return array(f"double({quote(column)})" for column in columns)
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with the value computed once under a name; Spark would compute a repeated expression each time."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def total(terms: Sequence[str]) -> str:
     """The sum of the terms, bracketed in halves so that a long sum does not nest deeply."""
     half = len(terms) // 2

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tablesmith.execution import materialize
+from tablesmith.execution import materialize, materialize_with
 from tablesmith.functions import sql
 from tablesmith.operators.cells import elements
 
@@ -33,20 +33,18 @@ def _bytes_of(value: str, dtype: DataType) -> str:
     return "8L"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the table's rows and tell whether they stay within ``BROADCAST_BYTES``."""
-    row = " + ".join(["16L", *(_bytes_of(sql.quote(field.name), field.dataType) for field in table.schema)])
-    return table.selectExpr(f"coalesce(sum({row}), 0)").first()[0] <= BROADCAST_BYTES
+def _row_bytes(table: DataFrame) -> str:
+    return " + ".join(["16L", *(_bytes_of(sql.quote(field.name), field.dataType) for field in table.schema)])
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table that has few rows per key but may grow with the data.
 
-    The table is computed once and measured. If it is small it is broadcast and ``rows`` are not
+    The table is measured while it is checkpointed. If it is small it is broadcast and ``rows`` are not
     shuffled at all; otherwise the hot keys of ``rows`` are salted.
     """
-    table = materialize(table)
-    if fits_broadcast(table):
+    table, n_bytes = materialize_with(table, f"sum({_row_bytes(table)})")
+    if n_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 

@@ -24,12 +24,13 @@ class KeyRanges:
     count: int
 
     @classmethod
-    def of_even_weight(cls, df: DataFrame, key: str, weight: Column, wanted: int) -> KeyRanges:
+    def of_even_weight(cls, df: DataFrame, key: str, weight: Column, wanted: int, total: int | None = None) -> KeyRanges:
         """Cut the struct column ``key`` into about ``wanted`` ranges, and about ``MAX_RANGES`` at most.
 
-        ``KEYS_PER_RANGE`` keys per range are sampled, and one is collected. An empty table has one range.
+        ``KEYS_PER_RANGE`` keys per range are sampled, and one is collected. An empty table has one range. A known
+        ``total`` weight saves a scan, and leaves the first range's start null.
         """
-        total, smallest = df.agg(F.sum(weight), F.to_json(F.min(key))).first()
+        total, smallest = df.agg(F.sum(weight), F.to_json(F.min(key))).first() if total is None else (total, None)
         weight_per_key = max(1, (total or 0) // (KEYS_PER_RANGE * min(max(wanted, 1), MAX_RANGES)))
         sample = df.where(F.pmod(F.xxhash64(key), F.lit(weight_per_key)) < weight)
         later = F.filter(F.sort_array(F.collect_set(key)), lambda _, i: (i > 0) & (i % KEYS_PER_RANGE == 0))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.functions import sql
-from tablesmith.operators.ranking import running_totals
+from tablesmith.operators.ranking import FEW_COUNTS, running_totals
 
 
 def _ratio(numerator: str, denominator: str) -> str:
@@ -50,7 +50,7 @@ def auc(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     twice_won = "sum(cast(positives AS decimal(18, 0)) * cast(2 * negatives_upto - negatives AS decimal(18, 0)))"
     area = F.expr(f"try_divide(double({twice_won}), 2D * sum(positives) * sum(negatives))")
-    return running_totals(tallies, by, ["score"], ["negatives"]).groupBy(*by).agg(area.alias("auc"))
+    return running_totals(tallies, by, ["score"], ["negatives"], FEW_COUNTS).groupBy(*by).agg(area.alias("auc"))
 
 
 def confusion(tallies: DataFrame, cut: float, by: Sequence[str] = ()) -> DataFrame:

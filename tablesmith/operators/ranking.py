@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesmith.execution import materialize, shuffle_partitions
+from tablesmith.execution import materialize, materialize_with, shuffle_partitions
 from tablesmith.functions import sql
 from tablesmith.operators.joins import lookup
 from tablesmith.operators.key_ranges import KeyRanges
@@ -22,28 +22,39 @@ Order = Sequence[Column | str]
 # Ranges are hashed to tasks, so it takes several per task to load them evenly.
 RANGES_PER_TASK = 4
 
+# One task sorts this many counts faster than they can be sampled, cut into ranges and stitched.
+FEW_COUNTS = 200_000
 
-def running_totals(df: DataFrame, by: Sequence[str], keys: Order, weights: Sequence[str]) -> DataFrame:
+
+def _window_sums(rows: DataFrame, by: Sequence[Column | str], keys: Order, weights: Sequence[str]) -> DataFrame:
+    piece = Window.partitionBy(*by).orderBy(*keys)
+    frames = {
+        "upto": piece.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "total": piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return rows.withColumns({f"{w}_{name}": F.sum(w).over(frame) for w in weights for name, frame in frames.items()})
+
+
+def running_totals(
+    df: DataFrame, by: Sequence[str], keys: Order, weights: Sequence[str], min_range_rows: int = 1
+) -> DataFrame:
     """Add ``<weight>_upto``, the sum through this row, and ``<weight>_total`` of its group, with one shuffle.
 
     Rows stand in ascending order of ``keys``, nulls first, and must not tie within a group. The keys are values
-    and not sort orders: negate a number to descend by it.
+    and not sort orders: negate a number to descend by it. Up to ``min_range_rows`` rows are not cut into ranges.
     """
-    spark, group = df.sparkSession, F.struct(F.lit(True), *by)
-    rows = materialize(df).withColumn("_group", group).withColumn("_key", F.struct("_group", *keys))
-    bounds = KeyRanges.of_even_weight(rows, "_key", F.lit(1), RANGES_PER_TASK * shuffle_partitions(spark))
+    spark, (stored, n_rows) = df.sparkSession, materialize_with(df, "count(*)")
+    if n_rows <= min_range_rows:
+        return _window_sums(stored, [F.lit(True), *by], keys, weights)
+    rows = stored.withColumn("_group", F.struct(F.lit(True), *by)).withColumn("_key", F.struct("_group", *keys))
+    bounds = KeyRanges.of_even_weight(rows, "_key", F.lit(1), RANGES_PER_TASK * shuffle_partitions(spark), n_rows)
     ranges = rows.withColumn("_range", bounds.number("_key"))
     # Only the groups in which a range starts can span several, so a range has two subtotals at most.
     split_groups = spark.range(1, numPartitions=1).select(F.explode(bounds.starts["_group"]).alias("_group"))
     at_bounds = ranges.join(F.broadcast(split_groups), "_group", "left_semi") if by else ranges
-    piece = Window.partitionBy("_range", *by).orderBy(*keys)
-    frames = {
-        "upto": piece.rowsBetween(Window.unboundedPreceding, Window.currentRow),
-        "total": piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-    }
-    sums = {f"{w}_{name}": F.sum(w).over(frame) for w in weights for name, frame in frames.items()}
-    summed = ranges.withColumns(sums).withColumn("_piece", F.struct("_range", *by))
+    summed = _window_sums(ranges, ["_range", *by], keys, weights).withColumn("_piece", F.struct("_range", *by))
     joined = summed.join(F.broadcast(_carried(at_bounds, by, weights)), "_piece", "left")
+    sums = (f"{weight}_{frame}" for weight in weights for frame in ("upto", "total"))
     stitched = {name: f"{sql.quote(name)} + coalesce(_carried.{sql.quote(name)}, 0)" for name in sums}
     return sql.select(joined, stitched, keep=df.columns)
 

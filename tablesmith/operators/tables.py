@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -36,6 +36,18 @@ def type_by_role(df: DataFrame, roles: Roles, keep: Sequence[str] = ()) -> DataF
     return sql.select(df, typed | {column: sql.quote(column) for column in keep})
 
 
+def with_derived(
+    df: DataFrame, inputs: Sequence[str], derive: Callable[[DataFrame], DataFrame], outputs: Mapping[str, str]
+) -> DataFrame:
+    """Add the named ``outputs``, which are SQL over the result of a step that may overwrite its ``inputs``.
+
+    The step gets the rows' own columns under other names, so all of them come back as they were.
+    """
+    aside = {column: f"_kept_{position}" for position, column in enumerate(df.columns)}
+    derived = derive(sql.select(df, {name: sql.quote(column) for column, name in aside.items()}, keep=inputs))
+    return sql.select(derived, {**aside, **outputs})
+
+
 def null_gaps(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Write every gap in the numeric columns as null."""
     return sql.assign(df, {column: finite(sql.quote(column)) for column in columns})

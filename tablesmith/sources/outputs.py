@@ -9,7 +9,7 @@ about to replace. Nothing is ever deleted; expire old versions with the storage'
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,7 +27,7 @@ _VERSION_GLOB = "v" + "[0-9]" * _VERSION_DIGITS
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def _file_system(spark: SparkSession, location: str) -> tuple:
+def hadoop_path(spark: SparkSession, location: str) -> tuple:
     """The Hadoop file system that holds a location, and the location as its path object."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -35,13 +35,13 @@ def _file_system(spark: SparkSession, location: str) -> tuple:
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern on any file system that Spark can read, sorted."""
-    file_system, path = _file_system(spark, pattern)
+    file_system, path = hadoop_path(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
 def as_uri(spark: SparkSession, location: str) -> str:
     """The full URI that Spark means by a location, which may be relative or lack a scheme."""
-    file_system, path = _file_system(spark, location)
+    file_system, path = hadoop_path(spark, location)
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
@@ -112,13 +112,22 @@ class OutputFolder:
         stored = run_together(self.spark, [partial(self.write_table, *named) for named in tables.items()])
         return dict(zip(tables, stored))
 
-    def write_bundle(self, name: str, tables: Mapping[str, DataFrame]) -> None:
-        """Write tables that only make sense together as one version, complete once all of them are."""
+    def write_with(self, name: str, write: Callable[[str], object]) -> str:
+        """Let ``write`` fill the folder of a new version, which is complete once it returns."""
         version = self.next_version(name)
-        writers = {f"{version}/{part}": table.hint("rebalance").write for part, table in tables.items()}
-        run_together(self.spark, [partial(writer.parquet, path) for path, writer in writers.items()])
-        file_system, marker = _file_system(self.spark, f"{version}/_SUCCESS")
+        write(version)
+        file_system, marker = hadoop_path(self.spark, f"{version}/_SUCCESS")
         file_system.create(marker).close()
+        return version
+
+    def write_bundle(self, name: str, tables: Mapping[str, DataFrame]) -> None:
+        """Write tables that only make sense together as one version, complete once all of them are."""
+
+        def write_all(version: str) -> None:
+            writers = {f"{version}/{part}": table.hint("rebalance").write for part, table in tables.items()}
+            run_together(self.spark, [partial(writer.parquet, path) for path, writer in writers.items()])
+
+        self.write_with(name, write_all)
 
     def write_csv(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         df.write.partitionBy(*partition_by).options(**CSV_OPTIONS).csv(self.next_version(name))
