@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablesmith.execution import run_together
 from tablesmith.functions import sql
 from tablesmith.functions.features import gap_mark
 from tablesmith.functions.values import READERS_BY_ROLE
-from tablesmith.operators.cells import cells, name_positions
 from tablesmith.operators.moments import column_moments
 from tablesmith.operators.tables import require_columns, union_all
+from tablesmith.operators.target_statistics import TargetStatistics, shuffled, with_ordered_statistics
 from tablesmith.operators.vocabulary import Vocabularies, distinct_tokens
 from tablesmith.roles import Roles
 
+_STATISTICS = "_statistics"
+
 
 class Scale(NamedTuple):
     """A measure's fill value and centre, and the spread that it is divided by."""
@@ -28,53 +29,67 @@ class Scale(NamedTuple):
     spread: float
 
 
-def _fit_vocabularies(df: DataFrame, coded: Mapping[str, str], unordered: Collection[str], key: str) -> Vocabularies:
+def _fit_vocabularies(df: DataFrame, coded: Mapping[str, str]) -> Vocabularies:
     """Find the distinct values in their own types, so that only those few are turned into text."""
     if not coded:
         return Vocabularies.from_codes(df.sparkSession, {})
-    dtypes = dict(df.dtypes)
-    families, keyed = defaultdict(dict), {}
+    dtypes, families = dict(df.dtypes), defaultdict(dict)
     for column, role in coded.items():
-        if column in unordered:
-            keyed[column] = READERS_BY_ROLE[role](sql.quote(column), dtypes[column])
-        else:
-            families[READERS_BY_ROLE[role], dtypes[column]][column] = sql.quote(column)
+        families[READERS_BY_ROLE[role], dtypes[column]][column] = sql.quote(column)
     tokens = [
         sql.assign(distinct_tokens(df, columns), {"value": read("value", dtype)})
         for (read, dtype), columns in families.items()
     ]
-    if keyed:
-        firsts = cells(df, keyed.values(), [key]).groupBy("position", "value").agg(F.min(key).alias("first_key"))
-        tokens.append(name_positions(firsts, list(keyed)))
     return Vocabularies.fit(union_all(tokens), list(coded))
 
 
+def _values(df: DataFrame, roles: Roles) -> dict[str, str]:
+    """How to read each column but the ids that ``df`` has, typed or as text."""
+    dtypes = dict(df.dtypes)
+    return {
+        column: READERS_BY_ROLE[role](sql.quote(column), dtypes[column])
+        for column, role in roles.by_column.items()
+        if column in dtypes and role != "id"
+    }
+
+
 @dataclass(frozen=True)
 class TableEncoder:
     """Fitted state that makes rows ready for a model. Applying it never learns anything new.
 
     A measure becomes ``(x - mean) / sd`` and a gap exactly 0, which is the same as filling with the
-    mean before scaling. Categories, flags and the target become their vocabulary codes.
+    mean before scaling. Categories, flags and the target become their vocabulary codes, and unordered columns
+    their target statistics.
     """
 
     roles: Roles
     scales: dict[str, Scale]
     vocabularies: Vocabularies
+    statistics: TargetStatistics | None = None
 
     @classmethod
-    def fit(cls, df: DataFrame, roles: Roles, unordered: Collection[str] = (), key: str = "") -> TableEncoder:
-        """Learn all scales in one aggregation and all vocabularies in another.
-
-        The values of ``unordered`` columns are numbered by the smallest ``key`` that has them, not by spelling.
-        """
+    def fit(cls, df: DataFrame, roles: Roles, unordered: Sequence[str] = (), label: str = "") -> TableEncoder:
+        """Learn all scales in one aggregation, all vocabularies in another, and the statistics of ``label`` in a third."""
         coded = {column: role for column, role in roles.by_column.items() if role not in ("id", "continuous")}
         require_columns(df, [*roles.continuous, *coded], "columns to fit")
-        moments, vocabularies = run_together(
+
+        def fit_statistics() -> TargetStatistics:
+            return TargetStatistics.fit(sql.assign(df, _values(df, roles.among(unordered))), unordered, sql.quote(label))
+
+        moments, vocabularies, statistics = run_together(
             df.sparkSession,
-            [lambda: column_moments(df, roles.continuous), lambda: _fit_vocabularies(df, coded, unordered, key)],
+            [
+                lambda: column_moments(df, [column for column in roles.continuous if column not in unordered]),
+                lambda: _fit_vocabularies(df, {name: role for name, role in coded.items() if name not in unordered}),
+                lambda: fit_statistics() if unordered else None,
+            ],
         )
         scales = {column: Scale(own.mean, own.filled_deviation) for column, own in moments.items()}
-        return cls(roles, scales, vocabularies)
+        return cls(roles, scales, vocabularies, statistics)
+
+    @property
+    def unordered(self) -> tuple[str, ...]:
+        return self.statistics.columns if self.statistics else ()
 
     def steadied(self, digits: int = 9) -> TableEncoder:
         """The encoder with its scales cut to the digits that do not depend on the order in which rows were summed.
@@ -85,8 +100,8 @@ class TableEncoder:
         return replace(self, scales=scales)
 
     def require_state(self, columns: Collection[str]) -> None:
-        """Fail with the names of the columns that have neither a scale nor a vocabulary."""
-        unfitted = sorted(set(columns) - {*self.scales, *self.vocabularies.unknown_codes})
+        """Fail with the names of the columns that have no scale, vocabulary or statistic."""
+        unfitted = sorted(set(columns) - {*self.scales, *self.vocabularies.unknown_codes, *self.unordered})
         if unfitted:
             raise ValueError(f"The fitted state has nothing for: {', '.join(unfitted)}")
 
@@ -95,19 +110,30 @@ class TableEncoder:
 
         With ``mark_gaps`` every measure also gets a ``<measure>_na`` column.
         """
-        dtypes = dict(df.dtypes)
-        values = {
-            column: READERS_BY_ROLE[role](sql.quote(column), dtypes[column])
-            for column, role in self.roles.by_column.items()
-            if column in dtypes and role != "id"
-        }
+        encoded = self.transform_ordered(df, mark_gaps)
+        return self._in_place(self.statistics.transform(encoded, _STATISTICS)) if self.statistics else encoded
+
+    def transform_fitted(self, df: DataFrame, target: str, key: str) -> DataFrame:
+        """:meth:`transform` for a table with the fitted rows in it, whose statistics must not hold their own targets.
+
+        ``target`` is SQL for the label of those rows, and null for any others.
+        """
+        encoded = self.transform_ordered(df)
+        if not self.statistics:
+            return encoded
+        return self._in_place(with_ordered_statistics(encoded, self.unordered, {_STATISTICS: target}, shuffled(key)))
+
+    def transform_ordered(self, df: DataFrame, mark_gaps: bool = False) -> DataFrame:
+        """The scales and codes of :meth:`transform`. Unordered columns are typed by role, and keep their values."""
+        values = _values(df, self.roles)
         self.require_state(values)
         numbers = {column: value for column, value in values.items() if column in self.scales}
         scaled = {column: self._scaled(column, number) for column, number in numbers.items()}
         if mark_gaps:
             scaled |= {gap_mark(column): f"{number} IS NULL" for column, number in numbers.items()}
-        tokens = {column: value for column, value in values.items() if column not in numbers}
-        return sql.assign(self.vocabularies.encode(df, tokens), scaled)
+        typed = {column: value for column, value in values.items() if column in self.unordered}
+        tokens = {column: value for column, value in values.items() if column not in numbers and column not in typed}
+        return sql.assign(self.vocabularies.encode(df, tokens), scaled | typed)
 
     def restore(self, encoded: DataFrame, decimals: int = 9) -> DataFrame:
         """Bring scaled measures back to their own units. A former gap comes back as the fitted mean.
@@ -122,6 +148,10 @@ class TableEncoder:
         }
         return sql.assign(encoded, restored)
 
+    def _in_place(self, df: DataFrame) -> DataFrame:
+        statistics = {column: f"{_STATISTICS}[{position}]" for position, column in enumerate(self.unordered)}
+        return sql.assign(df, statistics).drop(_STATISTICS)
+
     def _scaled(self, column: str, number: str) -> str:
         centre, spread = self.scales[column]
         return f"coalesce(({number} - {sql.literal(centre)}) / {sql.literal(spread)}, 0D)"

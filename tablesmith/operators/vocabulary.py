@@ -52,18 +52,11 @@ class Vocabularies:
 
     @classmethod
     def fit(cls, tokens: DataFrame, columns: Sequence[str]) -> Vocabularies:
-        """Number the values in ``tokens``, rows of ``column_name`` and ``value``, plus the unknown entry.
-
-        Values that come with a ``first_key`` are numbered in that order, so their codes owe nothing to spelling.
-        """
+        """Number the values in ``tokens``, rows of ``column_name`` and ``value``, plus the unknown entry."""
         spark, dtype = tokens.sparkSession, dict(tokens.dtypes)["value"]
         schema = f"column_name string, value {dtype}"
         unknown = small_table(spark, [(column, UNKNOWN[dtype]) for column in columns], schema)
-        entries, order = tokens.unionByName(unknown, allowMissingColumns=True), ["value"]
-        if "first_key" in tokens.columns:
-            entries = entries.groupBy("column_name", "value").agg(F.min("first_key").alias("first_key"))
-            order = [F.asc_nulls_last("first_key"), "value"]
-        entries = materialize(entries.distinct())
+        entries, order = materialize(tokens.unionByName(unknown).distinct()), ["value"]
 
         as_codes = ("column_name", "value", "bigint(place - 1) AS code")
         leading = top_per_group(entries, ["column_name"], order, INLINE_ENTRIES + 1)
@@ -88,12 +81,6 @@ class Vocabularies:
         unknown_codes = {column: code for column, value, code in leading if value == unknown}
         return cls(table, _short_vocabularies(leading), unknown_codes)
 
-    def sizes(self, columns: Sequence[str]) -> dict[str, int]:
-        """The number of codes of each of the columns."""
-        if not columns:
-            return {}
-        return dict(self.table.where(F.col("column_name").isin(*columns)).groupBy("column_name").count().collect())
-
     def encode(self, df: DataFrame, tokens: Mapping[str, str], dtype: str = "int") -> DataFrame:
         """Set each named column to the code of its token expression."""
         unfitted = sorted(set(tokens) - set(self.unknown_codes))

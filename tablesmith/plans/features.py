@@ -13,7 +13,8 @@ from tablesmith.functions import sql
 from tablesmith.functions.features import band, crosses, gap_marks, is_member, is_negative
 from tablesmith.functions.values import finite
 from tablesmith.operators.encoding import TableEncoder
-from tablesmith.operators.tables import drop_gap_rows, null_gaps
+from tablesmith.operators.tables import drop_gap_rows, null_gaps, require_columns
+from tablesmith.operators.target_statistics import PRIOR, TargetStatistics, with_ordered_statistics
 from tablesmith.operators.vocabulary import Vocabularies, distinct_tokens, number_token
 from tablesmith.sources.fitted_state import save_encoder
 from tablesmith.sources.outputs import OutputFolder
@@ -26,11 +27,20 @@ from tablesmith.stays import (
     KEY,
     LABELLED_SOURCE,
     NEVER_NEGATIVE,
+    OUTCOME,
+    PRIOR_RISK,
     PRIOR_RISKS,
     STAY_ROLES,
+    UNORDERED,
     stack_sources,
 )
 
+# The outcome and the prior risk where they are valid, by the name of their statistics.
+TARGETS = (
+    f"death_statistics=if({OUTCOME} IN (0, 1), {OUTCOME}, null)",
+    f"risk_statistics=if({PRIOR_RISK} >= 0, {PRIOR_RISK}, null)",
+)
+
 # Weight classes: the body-mass index that each ends below, and its label as downstream tables spell it.
 WEIGHT_CLASSES = (
     (15, "very severely underweight"),
@@ -140,3 +150,34 @@ def code_numbers(
     OutputFolder(spark, output).write_table("vocabularies", vocabularies.table)
     stays = stack_sources(training, read_table(spark, unlabeled)).select("source", KEY, *columns)
     return vocabularies.encode(stays, tokens, "bigint").drop(*columns)
+
+
+def code_by_targets(
+    spark: SparkSession,
+    source: str,
+    unlabeled: str,
+    output: str,
+    *,
+    columns: Sequence[str] = UNORDERED,
+    targets: Sequence[str] = TARGETS,
+    order: str = KEY,
+    prior: float = PRIOR,
+) -> DataFrame:
+    """Turn unordered categories of any size into the smoothed mean target of their values, an array per target.
+
+    Each of the ``targets`` is ``name=SQL``, null where a row is not to be learned from. A learned row counts only
+    those before it by ``order`` and then key, and so never its own target. Writes each target's state under its name,
+    and ``statistics`` of both tables, the unlabeled one from the reloaded state alone.
+    """
+    folder, named = OutputFolder(spark, output), dict(target.split("=", 1) for target in targets)
+    stays, new_stays = read_table(spark, source), read_table(spark, unlabeled)
+    for table, needed in ((stays, [KEY, order, *columns]), (new_stays, [KEY, *columns])):
+        require_columns(table, needed, "columns to code")
+    values = {name: f"_target_{number}" for number, name in enumerate(named)}
+    stays = spread(sql.select(stays, dict(zip(values.values(), named.values())), dict.fromkeys([KEY, order, *columns])))
+    new_stays = sql.select(new_stays, {}, dict.fromkeys([KEY, *columns]))
+    for name, target in values.items():
+        folder.write_bundle(name, TargetStatistics.fit(stays, columns, target, prior).tables())
+        new_stays = TargetStatistics.read(spark, folder.latest(name)).transform(new_stays, name)
+    fitted = with_ordered_statistics(stays, columns, values, list(dict.fromkeys([order, KEY])), prior)
+    return folder.write_table("statistics", stack_sources(fitted.select(KEY, *named), new_stays.select(KEY, *named)))

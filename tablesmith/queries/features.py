@@ -48,10 +48,6 @@ def _with_sentinels(stays: DataFrame, columns: Iterable[str]) -> DataFrame:
     return fill_gaps(stays.select(KEY, OUTCOME, *fills), fills)
 
 
-def _planes(pairs: Iterable[tuple[str, str]]) -> dict[str, tuple[str, str]]:
-    return {f"tell_{x}_{y}": (x, y) for x, y in pairs}
-
-
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's body-mass index, weight class, validity markers and category roll-ups."""
     return features.engineer(encounters(spark, data_dir)).select(KEY, "height", "bmi", "weightclass", *features.MARKERS)
@@ -90,6 +86,11 @@ def large_vocabulary_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.code_numbers(spark, *stay_paths(data_dir), scratch_folder(spark, "number-codes"))
 
 
+def ordered_target_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stay's 26 unordered categories as mean outcomes and mean prior risks that leave its own out."""
+    return features.code_by_targets(spark, *stay_paths(data_dir), scratch_folder(spark, "target-statistics"))
+
+
 def forest_pair_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay's probability of death from lowest glucose and platelets alone, by a random forest."""
     stays = _with_sentinels(encounters(spark, data_dir), LAB_PAIR)
@@ -104,7 +105,7 @@ def knn_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.neighbour_features(
         labelled(stays),
         stack_sources(spread(stays), _with_sentinels(unlabeled_encounters(spark, data_dir), columns)),
-        _planes(NEIGHBOUR_PAIRS),
+        neighbours.vote_names(NEIGHBOUR_PAIRS),
         key=KEY,
         label=OUTCOME,
         row_key=["source", KEY],
@@ -115,7 +116,7 @@ def knn_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank correlations among the neighbour votes in all pairs of five measures, to spot redundant ones."""
     stays = spread(_with_sentinels(labelled(encounters(spark, data_dir)), NEIGHBOUR_CANDIDATES))
-    planes = _planes(combinations(NEIGHBOUR_CANDIDATES, 2))
+    planes = neighbours.vote_names(combinations(NEIGHBOUR_CANDIDATES, 2))
     votes = neighbours.neighbour_features(stays, stays, planes, key=KEY, label=OUTCOME, row_key=[KEY], own_id=KEY)
     # Rounding lets votes that differ only by floating-point noise share a rank.
     rounded = materialize(sql.select(votes, {name: f"round({name}, 9)" for name in planes}))

@@ -1,7 +1,7 @@
 """DuckDB statements of the feature queries, over views named like the tables. The tests compare the two."""
 
 from tablesmith.queries.profiling_sql import long_form
-from tablesmith.stays import DIAGNOSES, NEVER_NEGATIVE
+from tablesmith.stays import DIAGNOSES, MEASURES, NEVER_NEGATIVE, PRIOR_RISK, UNORDERED
 
 _NEGATIVE_MARKERS = ", ".join(
     f"coalesce(isfinite({name}) AND {name} < 0, false) AS {name}_is_bad" for name in NEVER_NEGATIVE
@@ -46,3 +46,26 @@ LARGE_VOCABULARY_CODES = f"""
     SELECT source, id AS encounter_id,
            {", ".join(f"max(code) FILTER (column_name = '{name}') AS {name}_code" for name in _CODED)}
     FROM coded GROUP BY source, id"""
+
+
+def _statistics_of(target: str) -> str:
+    def over(window: str) -> str:
+        return f"(coalesce(sum({target}) OVER ({window}), 0) + 0.5::DOUBLE) / (count({target}) OVER ({window}) + 1)"
+
+    earlier = "ORDER BY encounter_id, source ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    values = (f"if(isfinite({column}), {column} + 0, NULL)" if column in MEASURES else column for column in UNORDERED)
+    groups = (f"PARTITION BY {value}" for value in values)
+    return ", ".join(f"if({target} IS NULL, {over(group)}, {over(f'{group} {earlier}')})" for group in groups)
+
+
+ORDERED_TARGET_STATISTICS = f"""
+WITH stays AS (
+    SELECT 'encounters' AS source, *, if(hospital_death IN (0, 1), hospital_death, NULL) AS death,
+           if(isfinite({PRIOR_RISK}) AND {PRIOR_RISK} >= 0, {PRIOR_RISK}, NULL) AS risk
+    FROM encounters
+    UNION ALL BY NAME SELECT 'unlabeled_encounters' AS source, * FROM unlabeled_encounters
+)
+SELECT source, encounter_id, [{_statistics_of("death")}] AS death_statistics,
+       [{_statistics_of("risk")}] AS risk_statistics
+FROM stays
+"""

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablesmith.execution import small_table
 from tablesmith.operators.encoding import Scale, TableEncoder
+from tablesmith.operators.target_statistics import TargetStatistics
 from tablesmith.operators.vocabulary import Vocabularies
 from tablesmith.roles import Roles
-from tablesmith.sources.outputs import OutputFolder
+from tablesmith.sources.outputs import OutputFolder, find_paths
 
 ENCODER = "encoder"
 
@@ -17,12 +18,13 @@ _VOCABULARIES_SCHEMA = "column_name string, value string, code long"
 
 
 def encoder_tables(spark: SparkSession, encoder: TableEncoder) -> dict[str, DataFrame]:
-    """The state as two tables: each column's role and scale, and all vocabularies."""
+    """The state as tables: each column's role and scale, all vocabularies, and any target statistics."""
     columns = [
         (position, column, role, *encoder.scales.get(column, (None, None)))
         for position, (column, role) in enumerate(encoder.roles.by_column.items())
     ]
-    return {"columns": small_table(spark, columns, _COLUMNS_SCHEMA), "vocabularies": encoder.vocabularies.table}
+    tables = {"columns": small_table(spark, columns, _COLUMNS_SCHEMA), "vocabularies": encoder.vocabularies.table}
+    return tables | encoder.statistics.tables() if encoder.statistics else tables
 
 
 def read_encoder_tables(spark: SparkSession, bundle: str) -> TableEncoder:
@@ -32,6 +34,7 @@ def read_encoder_tables(spark: SparkSession, bundle: str) -> TableEncoder:
         Roles.from_pairs((row.column_name, row.column_role) for row in columns),
         {row.column_name: Scale(row.centre, row.spread) for row in columns if row.spread is not None},
         Vocabularies.from_table(spark.read.schema(_VOCABULARIES_SCHEMA).parquet(f"{bundle}/vocabularies")),
+        TargetStatistics.read(spark, bundle) if find_paths(spark, f"{bundle}/target_totals") else None,
     )
 
 

@@ -64,6 +64,9 @@ MEASURES = (
 
 STAY_ROLES = Roles(ids=IDS, target=OUTCOME, continuous=MEASURES, categorical=CATEGORIES, binary=FLAGS)
 
+# The columns whose values can be taken as categories without an order.
+UNORDERED = (*CATEGORIES, *FLAGS, "bmi", *DIAGNOSES)
+
 # The fields of the scoring form, which are all that the mortality model sees by default.
 MODEL_FEATURES = (
     "age", "ventilated_apache", "elective_surgery", "gcs_verbal_apache", "gcs_motor_apache", "d1_spo2_min",
