@@ -1,127 +1,47 @@
-"""Gradient-boosted trees, trained by MLlib and handed on as a :class:`TreeEnsemble`."""
+"""Gradient-boosted trees whose number is chosen on validation rows."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.execution import scratch_folder, share_out, small_table
-from tablesmith.models.trees import Node, TreeEnsemble
-from tablesmith.models.vectors import declare_unordered, training_set
+from tablesmith.execution import share_out, small_table
+from tablesmith.models.binned_rows import LOGISTIC
+from tablesmith.models.joint_training import Fit, JointTraining
+from tablesmith.models.settings import Boosting
+from tablesmith.models.trees import TreeEnsemble
 from tablesmith.operators import metrics
 from tablesmith.operators.cells import elements
 from tablesmith.operators.ranking import report_rank
 
-# The column of a training set that marks its validation rows. Unless they are given, one row in ten is drawn.
+# The column of a training set that marks its validation rows.
 VALIDATES = "_validates"
 VALIDATION_ODDS = 10
 
-# A table of a few rows may have none to validate on, and then nothing tells when to stop.
-UNVALIDATED_ROUNDS = 20
 
-
-@dataclass(frozen=True)
-class Boosting:
-    """The settings of a boosted model.
-
-    With validation rows ``rounds`` is only a ceiling: training ends at the first round that lowers their loss by
-    less than the share ``min_improvement``. MLlib has no penalty on leaves; it regularizes by their least size.
-    """
-
-    rounds: int = 1000
-    max_depth: int = 3
-    learning_rate: float = 0.4
-    min_leaf_rows: int = 20
-    min_improvement: float = 2e-4
-    row_share: float = 1.0
-    seed: int = 42
-
-    def classifier(self) -> GBTClassifier:
-        return GBTClassifier(**self._params())
-
-    def regressor(self) -> GBTRegressor:
-        return GBTRegressor(**self._params())
-
-    def _params(self) -> dict:
-        return {
-            "maxIter": self.rounds,
-            "maxDepth": self.max_depth,
-            "stepSize": self.learning_rate,
-            "minInstancesPerNode": self.min_leaf_rows,
-            "validationTol": self.min_improvement,
-            "subsamplingRate": self.row_share,
-            "seed": self.seed,
-        }
-
-
-def as_ensemble(spark: SparkSession, model: GBTClassificationModel, features: Sequence[str]) -> TreeEnsemble:
-    """Read a fitted model's trees from its saved form, the only public view of their row counts.
-
-    MLlib's probability is the logistic of twice its weighted sum, so both factors go into the leaves.
-    """
-    saved = scratch_folder(spark, "boosted-trees")
-    model.save(saved)
-    weights, trees = model.treeWeights, defaultdict(list)
-    nodes = spark.read.parquet(f"{saved}/data").select("treeID", "nodeData.*").collect()
-    for node in sorted(nodes, key=lambda node: (node.treeID, node.id)):
-        if node.leftChild < 0:
-            converted = Node(None, None, None, None, 2 * weights[node.treeID] * node.prediction, node.rawCount)
-        else:
-            left = node.split.leftCategoriesOrThreshold
-            threshold, categories = (left[0], None) if node.split.numCategories < 0 else (None, sorted(left))
-            feature = features[node.split.featureIndex]
-            converted = Node(feature, threshold, node.leftChild, node.rightChild, None, node.rawCount, categories)
-        trees[node.treeID].append(converted)
-    return TreeEnsemble(tuple(features), dict(trees))
-
-
-def validated_set(
+def train_validated(
     encoded: DataFrame,
     features: Sequence[str],
+    settings: Sequence[Boosting],
     *,
     key: str,
     label: str,
-    n_codes: Mapping[str, int] | None = None,
-) -> DataFrame:
-    """A training set for :func:`fit_validated`. ``n_codes`` names the unordered features with their sizes."""
-    if VALIDATES not in encoded.columns:
-        encoded = encoded.withColumn(VALIDATES, F.xxhash64(F.lit(VALIDATES), key) % VALIDATION_ODDS == 0)
-    rows = training_set(encoded, features, key=key, label=label, keep=[VALIDATES])
-    n_training, n_validation = rows.selectExpr(f"count_if(NOT {VALIDATES})", f"count_if({VALIDATES})").first()
-    if n_codes:
-        # MLlib allows no more codes than rows; only the code of unseen values can lie beyond that.
-        rows = declare_unordered(rows, features, {name: min(n, n_training) for name, n in n_codes.items()})
-    return rows if n_training and n_validation else rows.drop(VALIDATES)
+    loss: str = LOGISTIC,
+) -> JointTraining:
+    """Train a model for each of the settings on gap-free numbers, all validated by the same rows.
 
-
-def fit_validated(learner: GBTClassifier | GBTRegressor, rows: DataFrame) -> Model:
-    """Add trees for as long as they help on the validation rows."""
-    if VALIDATES in rows.columns:
-        return learner.setValidationIndicatorCol(VALIDATES).fit(rows)
-    return learner.setMaxIter(min(learner.getMaxIter(), UNVALIDATED_ROUNDS)).fit(rows)
-
-
-def fit_classifier(
-    encoded: DataFrame,
-    features: Sequence[str],
-    *,
-    key: str,
-    label: str,
-    settings: Boosting = Boosting(),
-    n_codes: Mapping[str, int] | None = None,
-) -> TreeEnsemble:
-    """Fit boosted trees for a 0/1 label on gap-free numbers and codes, until validation ends the training."""
-    learner = settings.classifier()
-    learner.setMaxBins(max([learner.getMaxBins(), *(n_codes or {}).values()]))
-    rows = validated_set(encoded, features, key=key, label=label, n_codes=n_codes)
-    return as_ensemble(encoded.sparkSession, fit_validated(learner, rows), features)
+    If no rows are marked and the number of rounds is left open, one row in ten is set aside, unless that leaves none.
+    """
+    validates = F.lit(False)
+    if VALIDATES in encoded.columns:
+        validates = F.col(VALIDATES)
+    elif any(one.rounds is None for one in settings):
+        drawn = F.xxhash64(F.lit(VALIDATES), key) % VALIDATION_ODDS == 0
+        validates = validates if encoded.where(~drawn).isEmpty() else drawn
+    fits = [Fit(one, tuple(features), held_out=1) for one in settings]
+    return JointTraining(encoded, fits, key=key, label=label, fold=validates, loss=loss).run()
 
 
 def auc_by_tree(encoded: DataFrame, trees: TreeEnsemble, label: str) -> DataFrame:
@@ -137,5 +57,23 @@ def auc_by_tree(encoded: DataFrame, trees: TreeEnsemble, label: str) -> DataFram
 
 def keep_best_trees(trees: TreeEnsemble, validation: DataFrame, label: str) -> TreeEnsemble:
     """Cut the model off where its AUC on the validation rows peaks. With one class there, keep all trees."""
-    best = auc_by_tree(validation, trees, label).where("is_best").collect()
+    best = auc_by_tree(validation, trees.without_unused_features(), label).where("is_best").collect()
     return trees.through(best[0].tree_no) if best else trees
+
+
+def learning_curve(staged: DataFrame, probabilities: str, label: str, validates: str) -> DataFrame:
+    """Per ``round`` from 1: ``train_log_loss``, ``val_log_loss`` and the exact ``val_auc``.
+
+    ``probabilities`` is the array of a row's predictions after each round, and ``validates`` is SQL that tells the
+    validation rows from the training rows.
+    """
+    marked = staged.select(probabilities, F.col(label).alias("label"), F.expr(validates).alias("validates"))
+    scores = elements(marked, probabilities, ["label", "validates"], names="position, score")
+    loss = "-ln(greatest(if(label = 1, score, 1 - score), 1e-15))"
+    losses = scores.groupBy("position").agg(
+        F.expr(f"avg({loss}) FILTER (WHERE NOT validates)").alias("train_log_loss"),
+        F.expr(f"avg({loss}) FILTER (WHERE validates)").alias("val_log_loss"),
+    )
+    areas = metrics.auc(metrics.tally(scores.where("validates"), "score", "label", ["position"]), ["position"])
+    curve = losses.join(areas, "position", "left")
+    return curve.selectExpr("position + 1 AS round", "train_log_loss", "val_log_loss", "auc AS val_auc")

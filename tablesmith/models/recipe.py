@@ -30,7 +30,7 @@ def _members(joined: str, columns: Sequence[str], count: int) -> tuple[str, ...]
 class Recipe:
     """The ``marked`` measures get a gap mark, and ``crosses`` combine columns, of which the ``flags`` are binary.
 
-    Trees split an ``unordered`` feature into any two sets of its values, and not at a threshold of its codes.
+    Trees see an ``unordered`` feature by the target statistics of its values, and not by their codes or sizes.
     """
 
     marked: tuple[str, ...] = ()
@@ -97,6 +97,6 @@ def choose_features(
     """:meth:`Roles.choose_features` for names that may be derived ones, with the recipe that makes them."""
     features = Recipe.for_names(include, roles).extend(roles).choose_features(include, exclude)
     kept = [name for name in unordered if name not in exclude]
-    if uncoded := sorted(set(kept) - {*features.categorical, *features.binary}):
-        raise ValueError(f"Only chosen categories and flags can be unordered, not: {', '.join(uncoded)}")
+    if unchosen := sorted(set(kept) - set(features.features)):
+        raise ValueError(f"Only chosen features can be unordered, not: {', '.join(unchosen)}")
     return features, Recipe.for_names(features.features, roles, kept)

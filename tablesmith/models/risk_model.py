@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesmith.execution import materialize
+from tablesmith.functions import sql
 from tablesmith.functions.values import logistic
-from tablesmith.models.boosting import VALIDATES, Boosting, fit_classifier, keep_best_trees
+from tablesmith.models.binned_rows import LOGISTIC
+from tablesmith.models.boosting import VALIDATES, keep_best_trees, train_validated
 from tablesmith.models.recipe import Recipe
+from tablesmith.models.settings import Boosting
 from tablesmith.models.trees import TABLE_SCHEMA, TreeEnsemble
 from tablesmith.operators.encoding import Scale, TableEncoder
 from tablesmith.operators.tables import require_columns, stack
@@ -39,9 +43,20 @@ def _read_deployed_encoder(spark: SparkSession, path: str) -> TableEncoder:
     return TableEncoder(roles, scales, Vocabularies.from_codes(spark, codes))
 
 
+def encode_for_training(rows: DataFrame, encoder: TableEncoder, recipe: Recipe, key: str, label: str) -> DataFrame:
+    """The key, label and encoded features of the raw rows that the encoder was fitted on, and of any validation rows."""
+    kept = [column for column in (key, label, VALIDATES) if column in rows.columns]
+    target = f"if({VALIDATES}, null, {sql.quote(label)})" if VALIDATES in kept else sql.quote(label)
+    encoded = encoder.transform_fitted(sql.select(recipe.apply(rows), {}, [*kept, *encoder.roles.features]), target, key)
+    return materialize(encoded) if encoder.unordered else encoded
+
+
 @dataclass(frozen=True)
 class RiskModel:
-    """Scores raw rows, typed or as text, without a shuffle; the same plan serves tables and streams."""
+    """Scores raw rows, typed or as text; the same plan serves tables and streams.
+
+    Rows are shuffled only for a vocabulary that is too large to broadcast.
+    """
 
     encoder: TableEncoder
     trees: TreeEnsemble
@@ -58,21 +73,26 @@ class RiskModel:
         validation: DataFrame | None = None,
         settings: Boosting = Boosting(),
         recipe: Recipe = Recipe(),
+        loss: str = LOGISTIC,
     ) -> RiskModel:
         """Fit the encoder and the trees on the raw rows of ``training``.
 
-        ``validation`` only decides when training ends and how many trees stay. Without it a tenth of the rows
-        is set aside to end the training.
+        ``validation`` only decides when training ends and how many trees stay: those up to the best AUC, or for a
+        regressor the least loss. With the squared loss, a row's ``margin`` is its predicted label.
         """
-        encoder = TableEncoder.fit(recipe.apply(training), features, recipe.unordered, key).steadied()
+        encoder = TableEncoder.fit(recipe.apply(training), features, recipe.unordered, label).steadied()
         rows = training if validation is None else stack({False: training, True: validation}, VALIDATES)
-        kept = [column for column in (key, label, VALIDATES) if column in rows.columns]
-        encoded = encoder.transform(recipe.apply(rows).select(*kept, *features.features), mark_gaps=False)
-        n_codes = encoder.vocabularies.sizes(recipe.unordered)
-        trees = fit_classifier(encoded, features.features, key=key, label=label, settings=settings, n_codes=n_codes)
-        if validation is not None:
-            trees = keep_best_trees(trees, encoded.where(VALIDATES), label)
-        return cls(encoder, trees, recipe)
+        encoded = encode_for_training(rows, encoder, recipe, key, label)
+        trained = train_validated(encoded, features.features, [settings], key=key, label=label, loss=loss)
+        if validation is None or loss != LOGISTIC:
+            return cls(encoder, trained.validated_trees(0), recipe)
+        return cls(encoder, keep_best_trees(trained.trees(0), encoded.where(VALIDATES), label), recipe)
+
+    def retrained(self, rows: DataFrame, *, key: str, label: str, settings: Boosting) -> RiskModel:
+        """A model with the same encoding and as many trees, which are grown anew on these raw rows."""
+        encoded = encode_for_training(rows, self.encoder, self.recipe, key, label)
+        settings = replace(settings, rounds=len(self.trees.trees))
+        return replace(self, trees=train_validated(encoded, self.features, [settings], key=key, label=label).trees(0))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RiskModel:

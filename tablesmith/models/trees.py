@@ -196,12 +196,13 @@ class TreeEnsemble:
     def running_margins(self) -> Column:
         """The array of an encoded row's margins after each tree."""
         if not self._is_compiled:
-            return self._walked(running=True)
+            return self.walked_margins(running=True)
         leaves = F.expr(sql.array(map(_decision, self.trees.values())))
         sums = F.aggregate(leaves, F.lit([0.0]), lambda sums, leaf: F.array_append(sums, F.element_at(sums, -1) + leaf))
         return F.slice(sums, 2, len(self.trees))
 
-    def _walked(self, running: bool) -> Column:
+    def walked_margins(self, running: bool = False) -> Column:
+        """An encoded row's margin, or the ``running`` ones after each tree, by a plan that no model makes larger."""
         trees, width = [_FlatTree(nodes, self._positions) for nodes in self.trees.values()], len(self.features)
 
         @F.arrow_udf("array<double>" if running else "double")
@@ -220,7 +221,7 @@ class TreeEnsemble:
         which runs about eight times faster. The ``explode`` keeps later filters from copying the trees.
         """
         if not self._is_compiled:
-            return encoded.withColumn("margin", F.explode_outer(F.array(self._walked(running=False))))
+            return encoded.withColumn("margin", F.explode_outer(F.array(self.walked_margins())))
         scored = encoded.withColumn("margin", F.lit(0.0))
         for trees in batched(self.trees.values(), TREES_PER_PROJECTION):
             total = " + ".join(["transform(array(margin), so_far -> so_far)[0]", *map(_decision, trees)])

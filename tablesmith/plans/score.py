@@ -18,13 +18,16 @@ from tablesmith.sources.outputs import OutputFolder
 from tablesmith.sources.tables import from_records, read_table
 from tablesmith.stays import HOSPITAL, KEY, MIN_HOSPITAL_STAYS, OUTCOME, STAY_ROLES
 
-_PREDICTION = f"float(probability) AS {OUTCOME}"
+PREDICTION = f"float(probability) AS {OUTCOME}"
+
+# Above this probability a predicted death may stand in for a real one.
+CONFIDENT = 0.7
 
 
 def predict_stays(spark: SparkSession, source: str, model: str, output: str) -> DataFrame:
     """Give every stay of a table its probability of death. Writes ``predictions`` as CSV."""
     scored = RiskModel.load(spark, model).score(spread(read_table(spark, source)))
-    predictions = materialize(scored.selectExpr(KEY, _PREDICTION))
+    predictions = materialize(scored.selectExpr(KEY, PREDICTION))
     OutputFolder(spark, output).write_csv("predictions", predictions)
     return predictions
 
@@ -41,7 +44,7 @@ def predict_exports(spark: SparkSession, landing: str, model: str, output: str)
     exports = CsvExports(read_landed(spark, landing), roles, required=scorer.inputs)
     typed = folder.write_tables(typed=exports.typed(), refused=exports.refused(), quarantine=exports.unsound())["typed"]
     encoded = folder.write_table("encoded", scorer.encode(typed.select(*exports.origin, KEY, *scorer.inputs)))
-    predictions = materialize(scorer.predict(encoded).selectExpr(*exports.origin, KEY, _PREDICTION))
+    predictions = materialize(scorer.predict(encoded).selectExpr(*exports.origin, KEY, PREDICTION))
     folder.write_csv("predictions", predictions)
     return predictions
 
@@ -61,7 +64,7 @@ def score_form_records(
 
 
 def select_pseudo_labels(
-    spark: SparkSession, source: str, model: str, output: str, *, min_probability: float = 0.7
+    spark: SparkSession, source: str, model: str, output: str, *, min_probability: float = CONFIDENT
 ) -> DataFrame:
     """Select the stays whose probability of death is strictly above a bar. Writes ``pseudo_labels`` as CSV."""
     scored = RiskModel.load(spark, model).score(spread(read_table(spark, source)))

@@ -4,15 +4,16 @@ import pytest
 from pyspark import SparkContext
 
 from tablesmith.models import shapley, trees
-from tablesmith.models.boosting import UNVALIDATED_ROUNDS, Boosting, as_ensemble, fit_classifier, keep_best_trees
+from tablesmith.models.boosting import keep_best_trees, train_validated
 from tablesmith.models.forest import forest_score
 from tablesmith.models.interactions import pair_interactions
+from tablesmith.models.joint_training import UNVALIDATED_ROUNDS
 from tablesmith.models.projection import Clusters, PrincipalComponents
+from tablesmith.models.settings import Boosting
 from tablesmith.models.trees import Node, TreeEnsemble
 from tablesmith.models.tuning import random_candidates
-from tablesmith.models.vectors import feature_vector, positive_probability, training_set
 from tests.data import assert_block, frame, plan_of, tuples
-from tests.plain.model import PlainModel, probability
+from tests.plain.model import PlainModel
 
 FEATURES = ("a", "b", "c")
 QUICK = Boosting(rounds=3, max_depth=4, min_leaf_rows=2)
@@ -32,23 +33,25 @@ def rows(spark):
     return spark.createDataFrame(values.assign(id=range(300), y=values.eval("a + a * b > 0.2").astype(int))).cache()
 
 
+def fit(df, settings: Boosting) -> TreeEnsemble:
+    return train_validated(df, FEATURES, [settings], key="id", label="y").validated_trees(0)
+
+
 @pytest.fixture(scope="module")
-def fitted(rows):
-    return QUICK.classifier().fit(training_set(rows, FEATURES, key="id", label="y"))
+def ensemble(rows):
+    return fit(rows, QUICK)
 
 
-def test_converted_trees_score_like_mllib_in_any_number_of_projections(spark, rows, fitted, monkeypatch):
+def test_stored_trees_score_like_a_plain_walk_in_any_number_of_projections(spark, rows, ensemble, monkeypatch):
     monkeypatch.setattr(trees, "TREES_PER_PROJECTION", 2)
-    reloaded = TreeEnsemble.from_table(as_ensemble(spark, fitted, FEATURES).to_table(spark), FEATURES)
-    scored = positive_probability(fitted, rows.withColumn("features", feature_vector(FEATURES)), "expected")
-    result = frame(reloaded.with_margin(scored.drop("features")), "id")
-    np.testing.assert_allclose(probability(result["margin"]), result["expected"], atol=1e-12)
+    result = frame(TreeEnsemble.from_table(ensemble.to_table(spark), FEATURES).with_margin(rows), "id")
+    plain = PlainModel([], ensemble.to_table(spark).toArrow().to_pylist(), FEATURES)
+    np.testing.assert_allclose(result["margin"], plain.margin(result), atol=1e-12)
 
 
 @pytest.mark.parametrize("tabulated_features", [0, 8])
-def test_contributions_equal_shapley_values_over_all_subsets(spark, rows, fitted, monkeypatch, tabulated_features):
+def test_contributions_equal_shapley_values_over_all_subsets(spark, rows, ensemble, monkeypatch, tabulated_features):
     monkeypatch.setattr(shapley, "TABULATED_FEATURES", tabulated_features)
-    ensemble = as_ensemble(spark, fitted, FEATURES)
     plain = PlainModel([], ensemble.to_table(spark).toArrow().to_pylist(), FEATURES)
     result = frame(shapley.with_contributions(rows, ensemble), "id")
     assert_block(result["contributions"], plain.shapley(result), tolerance=1e-12)
@@ -58,7 +61,7 @@ def test_contributions_equal_shapley_values_over_all_subsets(spark, rows, fitted
 def test_a_fit_does_not_depend_on_the_layout_of_its_input(rows):
     settings = Boosting(rounds=2, row_share=0.5)
     layouts = (rows, rows.repartition(3, "c"))
-    first, second = (fit_classifier(df, FEATURES, key="id", label="y", settings=settings) for df in layouts)
+    first, second = (fit(df, settings) for df in layouts)
     assert first == second
 
 
@@ -68,22 +71,28 @@ def test_a_fit_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
     fits = []
     for cores in (2, 64):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-        fits.append(fit_classifier(many, FEATURES, key="id", label="y", settings=Boosting(rounds=2, row_share=0.5)))
+        fits.append(fit(many, Boosting(rounds=2, row_share=0.5)))
     assert fits[0] == fits[1]
 
 
 def test_validation_and_not_the_ceiling_ends_training(rows):
     def n_trees(df):
-        return len(fit_classifier(df, FEATURES, key="id", label="y", settings=Boosting(max_depth=2)).trees)
+        return len(fit(df, Boosting(max_depth=2)).trees)
 
     assert n_trees(rows.withColumn("y", rows["id"] % 2)) < n_trees(rows) < 100
     assert n_trees(rows.where("id = 0")) == UNVALIDATED_ROUNDS
 
 
-def test_unordered_codes_are_split_into_sets_scored_both_ways_and_explained(spark, rows, monkeypatch):
-    coded = rows.selectExpr("id", "a", "b", "id % 40 AS c", "int(id % 40 % 3 = 1 OR a > 1) AS y")
-    ensemble = fit_classifier(coded, FEATURES, key="id", label="y", settings=QUICK, n_codes={"c": 41})
-    assert ensemble.trees[0][0].categories == [code for code in range(40) if code % 3 != 1]
+def test_requested_rounds_are_all_trained_without_validation_rows(rows):
+    assert len(fit(rows.withColumn("y", rows["id"] % 2), Boosting(rounds=50, max_depth=1)).trees) == 50
+
+
+def test_saved_splits_into_sets_of_codes_are_scored_both_ways_and_explained(spark, rows, monkeypatch):
+    coded = rows.selectExpr("id", "a", "b", "id % 40 AS c")
+    thirds, evens = ([float(code) for code in range(40) if code % step] for step in (3, 2))
+    splits = [Node("c", None, 1, 2, None, 10, thirds), Node("a", 1.0, 3, 4, None, 3), Node("c", None, 5, 6, None, 7, evens)]
+    ends = [Node(None, None, None, None, cover**2 / 10, cover) for cover in (1, 2, 3, 4)]
+    ensemble = TreeEnsemble(FEATURES, {0: splits + ends, 1: stump("b", -1, 1)})
     assert TreeEnsemble.from_table(ensemble.to_table(spark), FEATURES) == ensemble
 
     def scored():
