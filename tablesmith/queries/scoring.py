@@ -9,7 +9,7 @@ from tablesmith.functions.values import finite
 from tablesmith.models.boosting import auc_by_tree
 from tablesmith.models.risk_model import RiskModel
 from tablesmith.operators import metrics
-from tablesmith.plans import explain, score
+from tablesmith.plans import explain, score, stack
 from tablesmith.queries.data_folder import encounters, path, table
 from tablesmith.stays import HOSPITAL, KEY, MODEL_FEATURES, OUTCOME, PRIOR_RISK, labelled
 
@@ -20,6 +20,13 @@ def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return score.predict_stays(spark, source, data_dir, scratch_folder(spark, "predictions"))
 
 
+def saved_pipeline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unlabeled stay's probability of death from the deployed model, saved and reloaded as an ML pipeline."""
+    output = scratch_folder(spark, "pipeline")
+    stack.export_pipeline(spark, data_dir, output)
+    return stack.predict_by_pipeline(spark, path(data_dir, "unlabeled_encounters"), output, output)
+
+
 def csv_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of death of every sound record in the exports that have all model features."""
     landing = path(data_dir, "csv_files")

@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from tablesmith.execution import small_table
-from tablesmith.models.boosting import Boosting
 from tablesmith.models.risk_model import RiskModel
+from tablesmith.models.settings import Boosting
 from tablesmith.plans import explain, explore, features, prepare, repair, score, train, tune
 from tablesmith.sources.fitted_state import load_encoder
 from tablesmith.sources.tables import read_csv, unsound_csv_records
@@ -133,7 +133,7 @@ def test_test_rows_have_no_influence_on_the_model(spark, narrow, output):
 
 
 def test_a_grid_search_refits_its_best_setting(spark, narrow, output):
-    grid = {"depths": [2, 1], "learning_rates": [0.1], "min_leaf_rows": [5], "rounds": 2, "folds": 2}
+    grid = {"depths": [2, 1], "learning_rates": [0.1], "l2_penalties": [5], "rounds": 2, "folds": 2}
     report = frame(tune.search_grid(spark, narrow, output.root, **grid), "candidate", "fold")
     assert report["max_depth"].tolist() == [1, 1, 2, 2]
     np.testing.assert_allclose(report["mean_auc"], report.groupby("candidate")["auc"].transform("mean"))
@@ -169,7 +169,7 @@ def test_renaming_unordered_categories_changes_no_prediction(spark, small_data,
     first = frame(train.train_engineered(spark, narrow, narrow, output.root, **choice), "source", KEY)
     model = RiskModel.load(spark, output.root)
     assert model.inputs == ("age", "gender", "ventilated_apache") and model.recipe.unordered == (crossed,)
-    assert any(node.categories for nodes in model.trees.trees.values() for node in nodes)
+    assert any(node.feature == crossed for nodes in model.trees.trees.values() for node in nodes)
     assert {row["feature"] for row in csv_rows(output, "importances", "split=test")} == set(choice["include"])
     assert len(csv_rows(output, "predictions")) == len(small_data.stays)
     assert {"accuracy", "f1", "auc"} <= set(json_rows(output, "metrics", "split=val")[0])
@@ -182,6 +182,54 @@ def test_renaming_unordered_categories_changes_no_prediction(spark, small_data,
     assert frame(second, "source", KEY).equals(first)
 
 
+def test_searches_and_bags_take_unordered_categories_whatever_their_names(spark, narrow, output):
+    renamed = output.read_table("raw").selectExpr("* EXCEPT (gcs_motor_apache)", "cos(gcs_motor_apache) AS gcs_motor_apache")
+    output.write_table("renamed", renamed.repartition(3))
+    choice = {"include": ["age", "gcs_motor_apache"], "unordered": ["gcs_motor_apache"]}
+    grid = {"depths": [2], "learning_rates": [0.3], "l2_penalties": [1], "rounds": 2, "folds": 2}
+    bag = {"n_models": 2, "settings": Boosting(rounds=2, row_share=0.7)}
+    first, second = (
+        (
+            sorted(tuples(tune.search_grid(spark, source, output.root, **choice, **grid))),
+            sorted(tuples(tune.bag_seeds(spark, source, source, output.root, **choice, **bag))),
+        )
+        for source in (narrow, output.path("renamed"))
+    )
+    assert first == second and RiskModel.load(spark, output.root).trees.thresholds["gcs_motor_apache"]
+
+
+def test_the_learning_curve_and_the_saved_model_follow_the_rounds(spark, narrow, output):
+    choice = {"include": MODEL_FEATURES, "unordered": [], "settings": Boosting(rounds=4, learning_rate=1)}
+    result = frame(train.train_through(spark, narrow, output.root, **choice), KEY)
+    for number, line in enumerate(curve := csv_rows(output, "learning_curve")):
+        scores, is_val = result["round_probabilities"].str[number], result["split"] == "val"
+        losses = (-np.log(scores.where(result[OUTCOME] == 1, 1 - scores))).groupby(result["split"]).mean()
+        expected = [number + 1, losses["train"], losses["val"], tables.auc(result[OUTCOME][is_val], scores[is_val])]
+        assert list(map(float, line.values())) == pytest.approx(expected)
+    saved = RiskModel.load(spark, output.root)
+    assert len(curve) == 4 and len(saved.trees.trees) == result["best_round"][0]
+    rescored = frame(saved.score(output.read_table("raw")), KEY).set_index(KEY)["probability"]
+    assert rescored[result[KEY]].tolist() == result["probability"].tolist()
+
+    output.write_table("survivors", output.read_table("raw").where(f"{OUTCOME} = 0"))
+    one_class = train.train_through(spark, output.path("survivors"), output.root, **choice)
+    assert set(tuples(one_class.select("best_round", "best_auc"))) == {(4, None)}
+
+
+def test_pseudo_labels_count_as_deaths_and_without_any_both_models_agree(spark, small_data, narrow, output):
+    def trained(bar: float):
+        paths = narrow, narrow, small_data.dir, output.root
+        return frame(train.train_on_pseudo_labels(spark, *paths, min_probability=bar, settings=QUICK), "source", KEY)
+
+    assert trained(1.0).eval("probability == baseline_probability and not pseudo_labelled").all()
+    result, added = trained(0.3), output.read_table("training_rows").where("split != 'train'")
+    chosen = result[result["pseudo_labelled"]]
+    assert_rows(added.select(KEY, OUTCOME, "pseudo_labelled"), [(key, 1, True) for key in chosen[KEY]])
+    held_out, (metrics,) = result[result["split"] == "test"], json_rows(output, "metrics", "model=baseline/split=test")
+    assert 0 in set(chosen[OUTCOME]) and len(csv_rows(output, "predictions")) == len(small_data.stays)
+    assert metrics["auc"] == pytest.approx(tables.auc(held_out[OUTCOME], held_out["baseline_probability"]))
+
+
 def test_a_dictionary_brings_a_new_column_into_preparation_and_training(spark, tmp_path, output):
     types = [("ward", "binary"), ("ward", "string"), ("pulse", "string"), ("gone", "numeric"), (HOSPITAL, "integer")]
     variables = [(name, kind, "identifier" if name == HOSPITAL else None) for name, kind in types]
@@ -202,12 +250,12 @@ def test_a_dictionary_brings_a_new_column_into_preparation_and_training(spark, t
 
 
 @pytest.mark.parametrize("note", ['a 3" nail', "two\nlines"])
-def test_a_csv_table_has_only_sound_records_and_is_split_unless_a_field_breaks_a_line(spark, tmp_path, note):
+def test_a_csv_table_has_only_sound_records_and_is_split_even_if_a_field_breaks_a_line(spark, tmp_path, note):
     written = f'"{note}"' if "\n" in note else note
     path = land(tmp_path, {"a.csv": f"id,note\n1,{written}\n2\n3,x,y\n" + f"4,{'z' * 5000}\n" * 2000}) + "/a.csv"
     table = read_csv(spark, path)
     assert table.count() == 2001 and tuples(table.where("id != '4'")) == [("1", note)]
-    assert (table.selectExpr("spark_partition_id()").distinct().count() > 1) == ("\n" not in note)
+    assert table.selectExpr("spark_partition_id()").distinct().count() > 1
     assert_rows(unsound_csv_records(spark, path), [("2",), ("3,x,y",)])
 
 

@@ -5,10 +5,11 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tablesmith.queries import preparation, training
+from tablesmith.plans.stack import STACKED_PAIRS
+from tablesmith.queries import preparation, scoring, training
 from tablesmith.queries.explanation import CONTRIBUTIONS
-from tablesmith.stays import HOSPITAL, KEY, MODEL_FEATURES, OUTCOME, PRIOR_RISK, PRIOR_RISKS, STAY_ROLES
-from tests.data import frame
+from tablesmith.stays import HOSPITAL, KEY, MODEL_FEATURES, OUTCOME, PRIOR_RISK, PRIOR_RISKS, SENTINEL, STAY_ROLES
+from tests.data import assert_rows, frame, tuples
 from tests.plain import tables
 from tests.plain.model import probability
 
@@ -56,6 +57,49 @@ def test_a_model_of_engineered_features_scores_the_raw_stays_of_both_tables(spar
         assert tables.rank_correlation(new["probability"][valid], data.unlabeled.loc[valid, PRIOR_RISK]) >= 0.45
 
 
+def test_the_tuned_model_is_kept_at_its_best_round_of_all(spark, data):
+    result = frame(training.best_round_training(spark, data.dir), KEY)
+    tables.assert_split_by_hospital(result, data.labelled)
+    rounds, val = np.stack(result["round_probabilities"]), result[result["split"] == "val"]
+    areas = [tables.auc(val[OUTCOME], val["round_probabilities"].str[number]) for number in range(65)]
+    assert rounds.shape[1] == 65 and np.diff(rounds).any(axis=0).all()
+    assert set(result["best_round"]) == {np.argmax(areas) + 1} and result["best_auc"][0] == pytest.approx(max(areas))
+    assert (result["probability"] == rounds[:, np.argmax(areas)]).all()
+    assert not data.is_large or max(areas) >= 0.7
+
+
+def test_pseudo_labels_raise_their_own_probabilities(spark, data):
+    result = frame(training.semi_supervised_training(spark, data.dir), KEY)
+    chosen, held_out = result[result["pseudo_labelled"]], result[result["split"].isin(["val", "test"])]
+    assert chosen[KEY].tolist() == frame(scoring.pseudo_labels(spark, data.dir), KEY)[KEY].tolist()
+    if data.is_large:
+        assert set(chosen["split"]) == {"unlabeled"} and chosen.eval("probability - baseline_probability").mean() > 0
+        assert all(tables.auc(held_out[OUTCOME], held_out[name]) >= 0.72 for name in result.columns[-2:])
+
+
+def test_the_stacked_model_repairs_risks_asks_other_train_rows_and_ranks_well(spark, data):
+    result = frame(training.stacked_model_predictions(spark, data.dir), "source", KEY)
+    stays = result[["source", KEY]].merge(data.both)
+    valid, is_train = stays[PRIOR_RISK] >= 0, result["split"] == "train"
+    assert (result["repaired_risk"] == stays[PRIOR_RISK].where(valid, result["predicted_risk"])).all()
+    for position, pair in enumerate(STACKED_PAIRS):
+        points = stays[list(pair)].fillna(SENTINEL)
+        for row in range(position, len(result), 301):
+            others = points[is_train & (result.index != row)]
+            nearest = ((others - points.loc[row]) ** 2).sum(axis=1).sort_values(kind="stable")[:5]
+            weights = (nearest == 0) * 1.0 if nearest.min() == 0 else nearest**-0.5
+            vote = (weights * result[OUTCOME][nearest.index]).sum() / weights.sum()
+            assert result["neighbour_scores"][row][position] == pytest.approx(vote)
+    if data.is_large:
+        held_out, unseen = result[result["split"].isin(["val", "test"])], result[valid & ~is_train]
+        assert tables.auc(held_out[OUTCOME], held_out["probability"]) >= 0.75
+        assert unseen.eval("(predicted_risk - repaired_risk) ** 2").mean() <= unseen["repaired_risk"].var() / 2
+
+
+def test_the_deployed_model_predicts_the_same_as_a_saved_pipeline(spark, data):
+    assert_rows(scoring.saved_pipeline_predictions(spark, data.dir), tuples(scoring.batch_predict(spark, data.dir)), 0)
+
+
 def test_imputed_risks_are_binned_by_outcome_and_correlated_with_it(spark, data):
     result = frame(preparation.imputed_risk_by_outcome(spark, data.dir), KEY)
     invalid = data.labelled[~(data.labelled[PRIOR_RISK] >= 0)]
@@ -98,7 +142,6 @@ def test_bagged_models_differ_and_are_averaged(spark, data):
     assert_tracks_prior_risk(data, result["probability"], 0.5)
 
 
-@pytest.mark.full_search
 def test_the_grid_search_covers_every_combination(spark, data):
     settings = ["max_depth", "learning_rate", "regularization"]
     result = frame(training.grid_search(spark, data.dir), *settings)
@@ -107,7 +150,6 @@ def test_the_grid_search_covers_every_combination(spark, data):
     assert not data.is_large or result["mean_auc"].max() >= 0.75
 
 
-@pytest.mark.full_search
 def test_the_random_search_scores_ten_candidates_on_five_folds(spark, data):
     result = frame(training.random_search(spark, data.dir), "candidate", "fold")
     assert list(zip(result["candidate"], result["fold"])) == list(product(range(10), range(5)))
