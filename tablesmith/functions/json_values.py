@@ -6,9 +6,16 @@ type than the declared one is null.
 
 from __future__ import annotations
 
+from tablesmith.functions.sql import literal
+
 # The first element of a list that holds the pieces of a string too long for Spark's parser.
 LONG_TEXT_MARK = "pieces of a long text"
 
+_HIGH, _LOW = r"\\u[dD][89abAB]..", r"\\u[dD][c-fC-F]"
+_HALF_PAIR = literal(rf"{_HIGH}(?!{_LOW})|(?<!{_HIGH}){_LOW}")
+_ESCAPED_BACKSLASH = literal(r"\\")
+_SPACE = literal(" \t\r\n")
+
 
 def field(variant: str, path: str, dtype: str = "variant") -> str:
     """The value at a JSON path such as ``$.result``; null where it is absent or of another shape."""
@@ -20,6 +27,31 @@ def is_object(variant: str, path: str = "$") -> str:
     return f"({field(variant, path, 'struct<probe:int>')} IS NOT NULL)"
 
 
+def members(variant: str) -> str:
+    """An object as a map of variants; null for any other value."""
+    return field(variant, "$", "map<string, variant>")
+
+
+def kind(variant: str) -> str:
+    """'object', 'array', 'string', 'number', 'boolean' or 'null', without a look into what a container holds."""
+    names = "WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number'"
+    return (
+        f"CASE WHEN {is_object(variant)} THEN 'object' WHEN {array_length(variant, '$')} IS NOT NULL THEN 'array'"
+        f" ELSE CASE schema_of_variant({variant}) {names} END END"
+    )
+
+
+def is_braced(text: str) -> str:
+    """Whether a text starts and ends like an object. Any other need not be parsed to know that it is none."""
+    return f"(startswith(btrim({text}, {_SPACE}), '{{') AND endswith(btrim({text}, {_SPACE}), '}}'))"
+
+
+def has_half_pair(text: str) -> str:
+    """Whether a JSON text may spell half a surrogate pair, which a variant would hold as a question mark."""
+    escapes = " OR ".join(f"contains({text}, {literal(start)})" for start in (r"\ud", r"\uD"))
+    return f"(({escapes}) AND replace({text}, {_ESCAPED_BACKSLASH}, ' ') RLIKE {_HALF_PAIR})"
+
+
 def array_length(variant: str, path: str) -> str:
     """The length of the array at the path, or null if there is none. Its elements are not copied."""
     return f"array_size({field(variant, path, 'array<struct<probe:int>>')})"
@@ -53,15 +85,16 @@ def number(variant: str) -> str:
 
 
 def string(variant: str) -> str:
-    """A JSON string with its escapes resolved, else null."""
-    return _of_kind(variant, "'STRING'", "string")
+    """A JSON string with its escapes resolved, else null. One that the second parser has cut up is whole again."""
+    joined = f"substr(array_join({field(variant, '$', 'array<string>')}, ''), {len(LONG_TEXT_MARK) + 1})"
+    whole = _of_kind(variant, "'STRING'", "string")
+    return f"if({field(variant, '$[0]', 'string')} = '{LONG_TEXT_MARK}', {joined}, {whole})"
 
 
-def long_string(variant: str) -> str:
-    """A value as text, with a string that the second parser has cut into pieces put together again."""
-    pieces = field(variant, "$", "array<string>")
-    joined = f"substr(array_join({pieces}, ''), {len(LONG_TEXT_MARK) + 1})"
-    return f"if({field(variant, '$[0]', 'string')} = '{LONG_TEXT_MARK}', {joined}, try_cast({variant} AS string))"
+def equal_scalars(one: str, other: str) -> str:
+    """Whether two values, of which one at least is no container, are equal. Numbers compare as doubles."""
+    same_text = f"try_cast({one} AS string) <=> try_cast({other} AS string)"
+    return f"coalesce({number(one)} = {number(other)}, schema_of_variant({one}) = schema_of_variant({other}) AND {same_text})"
 
 
 def boolean(variant: str) -> str:

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.execution import materialize, run_together
-from tablesmith.functions import json_values
-from tablesmith.operators.cells import elements
+from tablesmith.functions import json_text
 from tablesmith.operators.joins import lookup
-from tablesmith.sources.crawl_files import with_document
+from tablesmith.sources.crawl_files import with_name_parts
+from tablesmith.sources.json_lines import read_json_lines, write_json_lines
 from tablesmith.sources.landed import read_landed
 from tablesmith.sources.listings import episode_rows, latest_episodes, parse_listings, read_listings
 from tablesmith.sources.outputs import OutputFolder, version_number
-from tablesmith.sources.replays import parse_replays, reward_rows, turn_rows, undecodable
+from tablesmith.sources.replays import parse_replays, replay_text, reward_rows, turn_rows, undecodable
 
+DOCUMENT_KEYS = ("episode_id", "file_id")
 MANIFEST_SCHEMA = "episode_id long, file_id long"
-DOCUMENT_SCHEMA = f"{MANIFEST_SCHEMA}, document variant"
 
 
 def decode_rewards(spark: SparkSession, replays: str, output: str) -> DataFrame:
     """List every agent's final reward. Writes ``rewards``, and ``quarantine`` with the undecodable files."""
-    folder, parsed = OutputFolder(spark, output), materialize(parse_replays(read_landed(spark, replays)).drop("replay"))
+    folder = OutputFolder(spark, output)
+    parsed = materialize(parse_replays(read_landed(spark, replays)).drop("replay", "source"))
     return folder.write_tables(rewards=reward_rows(parsed), quarantine=undecodable(parsed))["rewards"]
 
 
@@ -31,7 +33,7 @@ def build_gameplay(spark: SparkSession, listings: str, replays: str, output: str
     Writes ``turns``, and ``unusable`` with the replay files that cannot be decoded.
     """
     files = read_landed(spark, replays)
-    parsed = materialize(parse_replays(files).drop("replay", "rewards"))
+    parsed = materialize(parse_replays(files).drop("replay", "source", "rewards"))
     latest = F.expr("max_by(file_id, struct(saved_at, file_id))").alias("file_id")
     chosen = parsed.where("problem IS NULL").groupBy("episode_id").agg(latest)
     seated = chosen.join(latest_episodes(read_listings(spark, listings)), "episode_id", "left")
@@ -40,8 +42,8 @@ def build_gameplay(spark: SparkSession, listings: str, replays: str, output: str
 
 
 def read_documents(folder: OutputFolder, kind: str) -> DataFrame:
-    """All filed documents of one kind, 'replay' or 'info'. The ``index`` names each episode's current file."""
-    return folder.spark.read.schema(DOCUMENT_SCHEMA).json(folder.versions(kind))
+    """All filed documents of one kind, 'replay' or 'info', as text. The ``index`` names each episode's current file."""
+    return read_json_lines(folder.spark, folder.versions(kind), DOCUMENT_KEYS)
 
 
 def _index(replays: DataFrame, listings: DataFrame) -> DataFrame:
@@ -65,41 +67,57 @@ def _unfiled(folder: OutputFolder, index: DataFrame, kind: str) -> DataFrame:
     reader, manifests = folder.spark.read.schema(MANIFEST_SCHEMA), folder.versions(f"{kind}_manifest")
     listed = set(map(version_number, manifests))
     unlisted = [version for version in folder.versions(kind) if version_number(version) not in listed]
-    filed = reader.parquet(*manifests).unionByName(reader.json(unlisted))
+    filed = reader.parquet(*manifests).unionByName(read_json_lines(folder.spark, unlisted, DOCUMENT_KEYS).drop("document"))
     current = index.where(F.col(kind).isNotNull()).select("episode_id", f"{kind}.*")
     return materialize(current.join(filed, ["episode_id", "file_id"], "left_anti"))
 
 
 def _file(folder: OutputFolder, kind: str, documents: DataFrame, wanted: DataFrame) -> None:
-    folder.write_json(kind, documents)
-    wanted.select("episode_id", "file_id").write.parquet(_manifest_of(folder, kind, folder.latest(kind)))
+    write_json_lines(documents, DOCUMENT_KEYS, folder.next_version(kind))
+    wanted.select(*DOCUMENT_KEYS).write.parquet(_manifest_of(folder, kind, folder.latest(kind)))
+
+
+def _cut_replays(bodies: pa.Array, is_answer: pa.Array) -> pa.Array:
+    texts = map(replay_text, bodies.to_pylist(), is_answer.to_pylist())
+    return pa.array(list(map(json_text.on_one_line, texts)), pa.string())
+
+
+def _cut_entries(bodies: pa.Array, positions: pa.Array) -> pa.Array:
+    def cut(body: str, wanted: list[int]) -> list[bytes]:
+        episodes = json_text.items(json_text.members(json_text.members(body)["result"])["episodes"])
+        return [json_text.on_one_line(episodes[position]) for position in wanted]
+
+    return pa.array(list(map(cut, bodies.to_pylist(), positions.to_pylist())), pa.list_(pa.string()))
 
 
 def _file_replays(folder: OutputFolder, index: DataFrame, files: DataFrame) -> None:
     wanted = _unfiled(folder, index, "replay")
     if not wanted.isEmpty():
-        replays = parse_replays(files.join(wanted, "file_id", "left_semi"))
-        _file(folder, "replay", replays.selectExpr("episode_id", "file_id", "replay AS document"), wanted)
+        chosen = lookup(with_name_parts(files), wanted.select(*DOCUMENT_KEYS), ["file_id"], "inner")
+        document = F.arrow_udf(_cut_replays, "string")(F.make_valid_utf8("body"), F.isnotnull("asked_at"))
+        _file(folder, "replay", chosen.withColumn("document", document), wanted)
 
 
 def _file_entries(folder: OutputFolder, index: DataFrame, files: DataFrame) -> None:
     wanted = _unfiled(folder, index, "info")
     if not wanted.isEmpty():
-        listings = with_document(files.join(wanted, "file_id", "left_semi"))
-        entries = elements(listings, json_values.field("document", "$.result.episodes", "array<variant>"), ["file_id"])
-        chosen = entries.join(wanted, ["file_id", "position"])
-        _file(folder, "info", chosen.selectExpr("episode_id", "file_id", "value AS document"), wanted)
+        by_file = wanted.groupBy("file_id").agg(F.collect_list(F.struct("episode_id", "position")).alias("entry"))
+        chosen = lookup(files, by_file, ["file_id"], "inner")
+        documents = F.arrow_udf(_cut_entries, "array<string>")(F.make_valid_utf8("body"), "entry.position")
+        entries = chosen.withColumn("document", documents).select("file_id", F.inline(F.arrays_zip("entry", "document")))
+        _file(folder, "info", entries.select("*", "entry.episode_id"), wanted)
 
 
 def export_library(spark: SparkSession, listings: str, replays: str, output: str) -> DataFrame:
     """File each downloaded replay, and its episode's listing entry, as whole JSON documents.
 
+    Documents are cut from the text of their files, so nothing in them changes but line breaks between tokens.
     ``replay`` and ``info`` only grow: a run adds a version with the documents that are not filed yet, or
     none. Also writes the ``index`` of episodes, which it returns, and ``unusable`` replay files.
     """
     folder = OutputFolder(spark, output)
     listing_files, replay_files = read_landed(spark, listings), read_landed(spark, replays)
-    parsed = materialize(parse_replays(replay_files).drop("replay", "rewards"))
+    parsed = materialize(parse_replays(replay_files).drop("replay", "source", "rewards"))
     index = materialize(_index(parsed, parse_listings(listing_files)))
     run_together(
         spark,

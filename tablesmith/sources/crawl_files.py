@@ -60,7 +60,8 @@ def with_document(files: DataFrame, source: str = "body", name: str = "document"
     """Add the variant of the ``source`` text if that is exactly one valid JSON object, else null.
 
     Spark's parser also refuses valid text: repeated keys, deep nesting, very long strings. Only what it refuses is
-    sent to a second parser in Python. ``<name>_too_large`` marks a valid object that no variant can hold.
+    sent to a second parser in Python. Such a variant is marked ``<name>_rewritten``: its fields can be read, but
+    whatever is written out must be cut from the source text. ``<name>_too_large`` marks what no variant can hold.
 
     The values come out of generators. Filters are not pushed through one, whereas in a projection Spark
     would copy the parsing into every filter that looks at the result.
@@ -69,5 +70,8 @@ def with_document(files: DataFrame, source: str = "body", name: str = "document"
     refused = F.expr(f"if(_parsed IS NULL, make_valid_utf8({source}), null)")
     retried = tried.withColumn("_rewritten", F.arrow_udf(_second_opinion, "string")(refused))
     document = f"explode_outer(array(coalesce(_parsed, {json_values.parse_object('_rewritten')}))) AS {name}"
-    too_large = {f"{name}_too_large": f"{name} IS NULL AND _rewritten IS NOT NULL"}
-    return sql.select(retried.selectExpr("*", document), too_large, keep=[*files.columns, name])
+    marks = {
+        f"{name}_rewritten": "_rewritten IS NOT NULL",
+        f"{name}_too_large": f"{name} IS NULL AND _rewritten IS NOT NULL",
+    }
+    return sql.select(retried.selectExpr("*", document), marks, keep=[*files.columns, name])

@@ -7,10 +7,12 @@ that has it, by ``saved_at`` and then ``file_id``; within a file the last elemen
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.execution import materialize
+from tablesmith.execution import materialize, materialize_with
 from tablesmith.functions import json_values as json
 from tablesmith.functions import sql
 from tablesmith.operators.cells import elements, tagged_ids
@@ -84,7 +86,18 @@ def parse_listings(files: DataFrame) -> DataFrame:
         "n_episodes": _length_if_good("$.result.episodes"),
         "team_fields": _TEAM_FIELDS,
     }
-    return sql.assign(with_document(files), parts).drop("document", "document_too_large")
+    return sql.assign(with_document(files), parts).drop("document", "document_too_large", "document_rewritten")
+
+
+def good_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """These columns of the good listings. The second parser runs only if Spark's refuses a body in braces."""
+    parsed = files.selectExpr("*", f"explode_outer(array({json.parse_object('body')})) AS document")
+    verdicts = {"is_good": _IS_GOOD, "body": f"if(document IS NULL AND {json.is_braced('body')}, body, null)"}
+    tried, n_refused = materialize_with(sql.select(parsed, verdicts, columns), "count(body)")
+    good = tried.where("is_good").select(*columns)
+    if not n_refused:
+        return good
+    return good.union(materialize(parse_listings(tried.where("body IS NOT NULL")).where("status = 'good'").select(*columns)))
 
 
 def read_listings(spark: SparkSession, landing: str) -> DataFrame:

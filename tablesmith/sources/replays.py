@@ -3,24 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from json import loads
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tablesmith.functions import json_text, sql
 from tablesmith.functions import json_values as json
-from tablesmith.functions import sql
 from tablesmith.operators.cells import elements
 from tablesmith.sources.crawl_files import with_document, with_name_parts
 
+WHOLE_PARTS = ("action", "observation")
+
+
+def replay_text(body: str, is_answer: bool) -> str:
+    """The replay in a usable file, exactly as it is written there."""
+    text = json_text.members(json_text.members(body)["result"])["replay"] if is_answer else body
+    return loads(text) if text.startswith('"') else text
+
 
 def parse_replays(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The files named as replays, with the ``replay`` as a variant, its ``rewards`` and ``n_steps``.
 
-    A file that cannot be decoded has a ``problem`` instead, and keeps its ``body``.
+    A file that cannot be decoded has a ``problem`` instead, and keeps its ``body``. One whose variant is only a
+    rewrite keeps its ``source``.
     """
     named = with_document(with_name_parts(files).where("file_kind = 'replay'"))
     # Only service answers carry the time of the request in their name.
     found = sql.assign(named, {"found": f"if(asked_at IS NULL, document, {json.field('document', '$.result.replay')})"})
-    as_text = f"explode_outer(array(if({json.is_object('found')}, null, {json.long_string('found')}))) AS found_text"
+    as_text = f"explode_outer(array(if({json.is_object('found')}, null, {json.string('found')}))) AS found_text"
     unwrapped = with_document(found.selectExpr("*", as_text), "found_text", "embedded")
     replays = sql.assign(unwrapped, {"replay": f"if({json.is_object('found')}, found, embedded)"})
     rewards = json.field("replay", "$.rewards", "array<variant>")
@@ -33,6 +45,8 @@ def parse_replays(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
                  WHEN document IS NULL THEN 'body is not a JSON object'
                  WHEN replay IS NULL THEN 'answer holds no replay object' END""",
         "body": "if(replay IS NULL, body, null)",
+        "source": "struct(if(replay IS NOT NULL AND (document_rewritten OR embedded_rewritten), body, null) AS body,"
+        " asked_at IS NOT NULL AS is_answer)",
     }
     return sql.select(replays, details, keep=["file_id", "file_path", "saved_at", "replay", *keep])
 
@@ -48,14 +62,34 @@ def reward_rows(replays: DataFrame) -> DataFrame:
     return rewards.select("file_id", "seat", "episode_id", "reward", "n_steps")
 
 
+def _moves_as_written(bodies: pa.Array, is_answer: pa.Array) -> pa.Array:
+    def moves(body: str, is_answer: bool) -> list[list[list]]:
+        turns = json_text.items(json_text.members(replay_text(body, is_answer)).get("steps"))
+        seats = (map(json_text.members, json_text.items(turn)) for turn in turns)
+        return [[[as_line(move.get(part)) for part in WHOLE_PARTS] for move in turn] for turn in seats]
+
+    def as_line(text: str | None) -> bytes | None:
+        return text and json_text.on_one_line(text)
+
+    found = [moves(*file) if file[0] else [] for file in zip(bodies.to_pylist(), is_answer.to_pylist())]
+    return pa.array(found, pa.list_(pa.list_(pa.list_(pa.string()))))
+
+
 def turn_rows(replays: DataFrame) -> DataFrame:
     """One row per ``turn`` and ``seat`` of replays that come with their episode's listed ``agents``.
 
     Beside the ``board`` and the sorted ``key=value`` ``actions``, each keeps its whole ``action`` and ``observation``.
     """
-    steps = json.field("replay", "$.steps", "array<variant>")
-    turns = elements(replays, steps, ["episode_id", "agents", "rewards", "n_steps"], names="turn, seats")
-    seats = elements(turns, json.field("seats", "$", "array<variant>"), turns.columns[:-1], names="seat, move")
+
+    def items(variant: str, path: str, written: str) -> str:
+        found = json.field(variant, path, "array<variant>")
+        return f"transform({found}, (item, at) -> struct(item, get({written}, at) AS written))"
+
+    written = F.arrow_udf(_moves_as_written, "array<array<array<string>>>")("source.body", "source.is_answer")
+    kept = ["episode_id", "agents", "rewards", "n_steps"]
+    turns = elements(replays.withColumn("written", written), items("replay", "$.steps", "written"), kept, "turn, seats")
+    seats = elements(turns, items("seats.item", "$", "seats.written"), [*kept, "turn"], "seat, own")
+    seats = seats.withColumn("move", F.col("own.item"))
     members = f"map_entries({json.field('move', '$.action', 'map<string, variant>')})"
     orders = f"transform({members}, member -> concat(member.key, '=', {json.string('member.value')}))"
     board = json.field("move", "$.observation.board", "array<variant>")
@@ -66,6 +100,7 @@ def turn_rows(replays: DataFrame) -> DataFrame:
         "reward": json.number(json.field("move", "$.reward")),
         "final_reward": "get(rewards, seat)",
         "done": "turn = n_steps - 1",
-        **{part: f"to_json({json.field('move', f'$.{part}')})" for part in ("action", "observation")},
     }
+    for at, part in enumerate(WHOLE_PARTS):
+        details[part] = f"coalesce(own.written[{at}], to_json({json.field('move', f'$.{part}')}))"
     return sql.select(seats, details, keep=["episode_id", "turn", "seat"])

@@ -8,6 +8,7 @@ import pytest
 from tablesmith.operators import downloads
 from tablesmith.plans import crawl, library
 from tablesmith.queries.data_folder import crawl_paths
+from tablesmith.sources.listings import parse_listings
 from tests.data import assert_rows
 from tests.jobs.files import json_rows, land, listing
 from tests.plain.crawl import PlainCrawl
@@ -93,7 +94,7 @@ def test_odd_turns_give_the_rows_that_they_can(spark, tmp_path, output):
 def test_a_rerun_of_the_library_opens_no_filed_document(spark, tmp_path, output):
     landings = land(tmp_path / "listings", {}), land(tmp_path / "replays", {"7.json": "{}"})
     library.export_library(spark, *landings, output.root)
-    for part in Path(output.path("replay")).rglob("*.json"):
+    for part in Path(output.path("replay")).rglob("part-*"):
         part.write_text("unreadable")
     library.export_library(spark, *landings, output.root)
     assert len(output.versions("replay")) == 1
@@ -118,7 +119,7 @@ def test_the_library_keeps_whole_documents_and_files_each_once(spark, tmp_path,
 
     def filed(kind):
         return sorted(
-            (row.episode_id, json.loads(row.document.toJson()))
+            (row.episode_id, json.loads(row.document))
             for row in library.read_documents(output, kind).collect()
         )
 
@@ -136,6 +137,33 @@ def test_the_library_keeps_whole_documents_and_files_each_once(spark, tmp_path,
     assert_rows(output.read_table("quarantine").select("episode_id", "body"), [(8, "{cut")])
 
 
+def test_documents_beyond_sparks_parser_are_filed_and_tabulated_as_written(spark, tmp_path, output):
+    deep = '{"a":' * 1100 + "1e999" + "}" * 1100
+    replays = [
+        f'{{"steps": [[{{"observation": {deep}, "reward": 2}}]]}}',
+        '{"k": 1, "k": ' + "[" * 250 + "]" * 250 + "}",
+        f'{{"k": 1, "k": "{"é" * 5_100_000}"}}',
+        r'{"z": 0.1234567890123456789012345678901234567890, "a": "\ud800"}',
+    ]
+    forms = (("{}.json", "{}"), ("replay_EPISODEID_{}_9.json", '{{"result": 0, "result": {{"replay":\n{}}}}}'))
+    written = [(form, text) for text in replays for form in forms] + [(forms[1], json.dumps(text)) for text in replays]
+    files = {name.format(number): body.format(text) for number, ((name, body), text) in enumerate(written)}
+    entry = f'{{"id": 0,\r\n"note": {deep}}}'
+    listings = land(tmp_path / "listings", {"a.json": f'{{"result": {{"episodes": [null, "]", {entry}, {{"id": 0}}]}}}}'})
+    library.export_library(spark, listings, land(tmp_path / "replays", files), output.root)
+    expected = [*(text for text in replays for _ in forms), *replays]
+    assert [row.document for row in sorted(library.read_documents(output, "replay").collect())] == expected
+    assert library.read_documents(output, "info").first().document == entry.replace("\r\n", "  ")
+    turns = library.build_gameplay(spark, listings, f"{tmp_path}/replays/0.json", output.root)
+    assert_rows(turns.select("reward", "action", "observation"), [(2.0, None, deep)])
+
+
+def test_valid_json_that_no_variant_can_hold_is_reported_as_too_large(spark):
+    texts = "concat_ws(',', array_repeat(concat('\"', repeat('x', 4500000), '\"'), 30))"
+    files = spark.range(1).selectExpr(f"""concat('{{"result": {{"texts": [', {texts}, ',', id, ']}}}}') AS body""")
+    assert parse_listings(files).select("status").first().status == "too_large"
+
+
 @pytest.mark.parametrize("in_turns", [True, False])
 def test_download_settings(spark, data, output, monkeypatch, in_turns):
     monkeypatch.setattr(downloads, "TEAMS_PER_TURN", 6)
