@@ -1,123 +1,106 @@
 """The shape of undeclared JSON, and differences between documents.
 
-No depth is assumed, so one document is walked by a short Python helper in Arrow batches. Pairing,
-counting and comparing across documents are Spark joins and aggregations.
+Documents are parsed into variants and opened a level at a time by Spark's own functions, until nothing is left to
+open, so no depth is assumed. Only texts that Spark's parser refuses are walked in Python, and if there are none the
+job has no Python in it.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
-from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablesmith.execution import materialize, shuffle_partitions
-from tablesmith.functions.deep_json import parse_deep, parse_layer
+from tablesmith.execution import materialize, materialize_with, share_out, shuffle_partitions
+from tablesmith.functions import json_values as json
+from tablesmith.functions import json_walks, sql
+from tablesmith.functions.json_walks import ROOT
 from tablesmith.operators.joins import lookup
 from tablesmith.operators.ranking import Order, with_place
+from tablesmith.operators.tables import union_all
 
-ROOT = "root"
 ROWS_PER_BATCH = 10_000
 
+# A diff opens this many levels in one job, and then goes on with whatever lies deeper.
+LEVELS_PER_PASS = 8
+
 # A group's documents are compared in runs of this many, so that a long history is shared among tasks.
 DOCUMENTS_PER_RUN = 64
 
+_NODE_SCHEMA = "json_path string, node_kind string, parent string"
 _FINDING_SCHEMA = "json_path string, finding string, old_length int, new_length int"
-_KINDS = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-
-
-def _parse(text: str) -> Any:
-    try:
-        return parse_layer([text], [], float)
-    except RecursionError:
-        return parse_deep(text, float)
-
+_FINDING = ("json_path", "finding", "old_length", "new_length")
 
-def _parse_object(text: str | None) -> dict | None:
-    """The object that the text holds, all its numbers as doubles; None for any other text."""
-    if not text or not text.lstrip().startswith("{"):
-        return None
-    try:
-        return _parse(text)
-    except ValueError:
-        return None
 
+def _walk_refused(rows: DataFrame, texts: Sequence[str], walk: Callable[..., Iterable[tuple]], found: str) -> DataFrame:
+    """The other columns of each row beside every tuple, of the schema ``found``, that ``walk`` gives for its texts."""
+    kept = rows.drop(*texts)
+    schema = StructType([*kept.schema, *StructType.fromDDL(found)])
+    arrow_schema, n_texts = to_arrow_schema(schema), len(texts)
 
-def _child(path: str, key: str) -> str:
-    """JSON can spell half a surrogate pair, which no UTF-8 text can hold."""
-    return f"{path}.{key if key.isascii() else key.encode(errors='replace').decode()}"
+    def walk_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        results = ((*row[n_texts:], *result) for row in given for result in walk(*row[:n_texts]))
+        return (pa.record_batch(list(zip(*chunk)), schema=arrow_schema) for chunk in batched(results, ROWS_PER_BATCH))
 
+    return share_out(rows.select(*texts, *kept.columns)).mapInArrow(walk_all, schema)
 
-def _skeleton(document: dict) -> dict[tuple[str, str], str | None]:
-    """The parent path of each path and kind. Arrays show their first element; embedded objects are opened."""
-    parents, pending = {}, [(None, ROOT, document)]
-    while pending:
-        parent, path, node = pending.pop()
-        if isinstance(node, str) and (embedded := _parse_object(node)) is not None:
-            node = embedded
-        parents[path, _KINDS[type(node)]] = parent
-        if isinstance(node, dict):
-            pending += [(path, _child(path, key), value) for key, value in node.items()]
-        elif isinstance(node, list) and node:
-            pending.append((path, f"{path}[0]", node[0]))
-    return parents
 
+def _skeleton(text: str) -> str:
+    """The nodes of a document. Arrays show their first element, and a text that holds an object counts as that object.
 
-def _findings(old_document: Any, new_document: Any) -> Iterator[tuple]:
-    """Path, finding and the two lengths for every place at which two documents are compared."""
-    pending = [(ROOT, old_document, new_document)]
-    while pending:
-        path, old, new = pending.pop()
-        if isinstance(old, dict) and isinstance(new, dict):
-            for key in old.keys() ^ new.keys():
-                yield _child(path, key), "old_only" if key in old else "new_only", None, None
-            pending += [(_child(path, key), old[key], new[key]) for key in old if key in new]
-        elif isinstance(old, list) and isinstance(new, list):
-            if len(old) != len(new):
-                yield path, "length", len(old), len(new)
-            pending += [(f"{path}[{index}]", *pair) for index, pair in enumerate(zip(old, new))]
-        else:
-            yield path, "equal" if type(old) is type(new) and old == new else "unequal", None, None
-
-
-def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-    return zip(*(column.to_pylist() for column in batch.columns))
-
+    The document starts as such a text. One in braces that Spark does not parse gives a node without a kind.
+    """
 
-def _as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for chunk in batched(rows, ROWS_PER_BATCH):
-        yield pa.record_batch(list(zip(*chunk)), schema=schema)
+    def child(path: str, value: str) -> str:
+        return f"struct({path} AS path, node.path AS parent, {value} AS value, string(null) AS text)"
+
+    def level(walk: str) -> str:
+        typed = f"""transform({walk}.open, node -> struct(node.path, node.parent, node.value, node.text,
+            if(node.value IS NULL, 'string', {json.kind("node.value")}) AS kind))"""
+        held = "if(node.kind = 'string', coalesce(node.text, try_cast(node.value AS string)), null)"
+        opened = f"""transform({typed}, node -> if({json.is_braced(held)},
+            {sql.let("held", json.parse_object(held), "struct(node.path, node.parent, held AS value, nvl2(held, 'object', null) AS kind)")},
+            struct(node.path, node.parent, node.value, node.kind)))"""
+        member, first = child("concat(node.path, '.', member.key)", "member.value"), child("concat(node.path, '[0]')", "item")
+        children = f"""CASE node.kind
+            WHEN 'object' THEN transform(map_entries({json.members("node.value")}), member -> {member})
+            ELSE transform(array_compact(array({json.field("node.value", "$[0]")})), item -> {first}) END"""
+        seen = f"concat({walk}.seen, transform(opened, node -> struct(node.path, node.kind, node.parent)))"
+        return sql.let("opened", opened, f"struct(flatten(transform(opened, node -> {children})) AS open, {seen} AS seen)")
+
+    root = f"struct('{ROOT}' AS path, string(null) AS parent, cast(null AS variant) AS value, {text} AS text)"
+    start = f"struct(array({root}) AS open, cast(array() AS array<struct<path: string, kind: string, parent: string>>) AS seen)"
+    # No document has more levels than bytes. Two nested loops reach that number and still idle through few turns.
+    turns = f"sequence(0, int(sqrt(octet_length({text}))))"
+    inner = f"aggregate({turns}, so_far, (walk, turn) -> if(size(walk.open) = 0, walk, {level('walk')}))"
+    return f"aggregate({turns}, {start}, (so_far, lap) -> if(size(so_far.open) = 0, so_far, {inner})).seen"
 
 
 def shape_profile(documents: DataFrame, group: str, body: str = "body") -> DataFrame:
     """Per group, ``json_path`` and ``node_kind``: the ``parent_path`` and how many documents have the node.
 
-    Bodies that are not one valid JSON object are skipped.
+    Bodies that are not one valid JSON object are skipped. Only counts are shuffled.
     """
-    nodes = documents.select(group).schema
-    nodes = StructType([*nodes, *StructType.fromDDL("json_path string, node_kind string, parent string, n long")])
-    arrow_schema = to_arrow_schema(nodes)
-
-    def count_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = Counter()
-            for owner, text in _rows(batch):
-                if (document := _parse_object(text)) is not None:
-                    counts.update((owner, *node, parent) for node, parent in _skeleton(document).items())
-            yield from _as_batches(((*node, n) for node, n in counts.items()), arrow_schema)
-
-    return (
-        documents.select(group, body)
-        .mapInArrow(count_nodes, nodes)
-        .groupBy(group, "json_path", "node_kind")
-        .agg(F.sum("n").alias("n_files"), F.min("parent").alias("parent_path"))
-    )
+    texts = sql.select(documents, {"_text": sql.quote(body)}, [group]).where(json.is_braced("_text"))
+    # A key with a dot in it can spell another node's path, and the document still counts once.
+    is_new = "(node, at) -> at = 0 OR node.path != get(nodes, at - 1).path OR node.kind != get(nodes, at - 1).kind"
+    stand_in = "array(struct('' AS path, string(null) AS kind, '' AS parent))"
+    distinct = f"if(exists(nodes, node -> node.kind IS NULL), {stand_in}, filter(nodes, {is_new}))"
+    nodes = f"inline({sql.let('nodes', f'sort_array({_skeleton("_text")})', distinct)}) AS (json_path, node_kind, parent)"
+    found = sql.assign(texts.selectExpr("*", nodes), {"_text": "if(node_kind IS NULL, make_valid_utf8(_text), null)"})
+    counts, n_refused = materialize_with(found.groupBy(*found.columns).count(), "count(_text)")
+    parts = [counts.where("_text IS NULL").drop("_text")]
+    if n_refused:
+        refused = counts.where("_text IS NOT NULL").select(group, "count", "_text")
+        parts.append(_walk_refused(refused, ["_text"], json_walks.skeleton, _NODE_SCHEMA))
+    by_node = union_all(parts).groupBy(group, "json_path", "node_kind")
+    return by_node.agg(F.sum("count").alias("n_files"), F.min("parent").alias("parent_path"))
 
 
 def compare_shapes(profile: DataFrame, group: str, base: str, others: Sequence[str]) -> DataFrame:
@@ -142,51 +125,71 @@ def compare_shapes(profile: DataFrame, group: str, base: str, others: Sequence[s
     return paths.where("parent_path IS NULL").unionByName(below_shared).drop("parent_path")
 
 
+def _compare_level(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Replace each open pair of values by its finding, or by the pairs of their children. Findings pass through."""
+
+    def row(path: str, finding: str, old: str = "null", new: str = "null", lengths: Sequence[str] = ("null",) * 2) -> str:
+        return (
+            f"struct({path} AS json_path, string({finding}) AS finding, int({lengths[0]}) AS old_length,"
+            f" int({lengths[1]}) AS new_length, cast({old} AS variant) AS _old, cast({new} AS variant) AS _new)"
+        )
+
+    one_sided = "CASE WHEN old IS NULL THEN 'new_only' WHEN new IS NULL THEN 'old_only' END"
+    member = row("concat(json_path, '.', key)", one_sided, "old", "new")
+    item = row("concat(json_path, '[', at, ']')", "null", "old", "_new_items[at]")
+    length = row("json_path", "'length'", lengths=("size(_old_items)", "size(_new_items)"))
+    children = f"""CASE
+        WHEN finding IS NOT NULL THEN array({row("json_path", "finding", lengths=("old_length", "new_length"))})
+        WHEN {json.is_object("_old")} AND {json.is_object("_new")}
+            THEN map_values(map_zip_with({json.members("_old")}, {json.members("_new")}, (key, old, new) -> {member}))
+        WHEN _old_items IS NOT NULL AND _new_items IS NOT NULL THEN concat(
+            if(size(_old_items) = size(_new_items), array(), array({length})),
+            transform(slice(_old_items, 1, size(_new_items)), (old, at) -> {item}))
+        ELSE array({row("json_path", f"if({json.equal_scalars('_old', '_new')}, 'equal', 'unequal')")}) END"""
+    items = (f"{json.field(side, '$', 'array<variant>')} AS {side}_items" for side in ("_old", "_new"))
+    return rows.selectExpr("*", *items).selectExpr(*map(sql.quote, kept), f"inline({children})")
+
+
 def diff_documents(pairs: DataFrame, old: str, new: str) -> DataFrame:
     """Compare the JSON objects in the columns ``old`` and ``new`` path by path, keeping the other columns.
 
     A ``finding`` is 'old_only' or 'new_only' for a key, 'length' for arrays of different length, whose
-    common prefix is compared further, and 'equal' or 'unequal' for any other two values.
+    common prefix is compared further, and 'equal' or 'unequal' for any other two values. Both documents are opened
+    side by side, so no node is shuffled.
     """
-    kept = pairs.drop(old, new)
-    schema = StructType([*kept.schema, *StructType.fromDDL(_FINDING_SCHEMA)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (
-            (*keys, *finding)
-            for batch in batches
-            for old_text, new_text, *keys in _rows(batch)
-            for finding in _findings(_parse_object(old_text), _parse_object(new_text))
-        )
-        return _as_batches(found, arrow_schema)
-
-    return pairs.select(old, new, *kept.columns).mapInArrow(compare, schema)
+    keys, texts = pairs.drop(old, new).columns, {"_old_text": sql.quote(old), "_new_text": sql.quote(new)}
+    parsed = (f"if({json.has_half_pair(text)}, null, {json.parse_object(text)})" for text in texts.values())
+    rows = pairs.selectExpr("*", f"inline_outer(array(struct({', '.join(parsed)}))) AS (_old, _new)")
+    is_refused = "(_old IS NULL OR _new IS NULL)"
+    roots = {
+        **{name: f"if({is_refused}, make_valid_utf8({text}), null)" for name, text in texts.items()},
+        **{side: f"if({is_refused}, null, {side})" for side in ("_old", "_new")},
+        **dict(zip(_FINDING, [f"'{ROOT}'", f"if({is_refused}, 'refused', null)", "int(null)", "int(null)"])),
+    }
+    rows, parts, n_open = sql.select(rows, roots, keys), [], 1
+    while n_open:
+        for _ in range(LEVELS_PER_PASS):
+            rows = _compare_level(rows, [*keys, *texts])
+        rows, n_open, n_refused = materialize_with(rows, "count_if(finding IS NULL)", "count_if(finding = 'refused')")
+        parts.append(rows.where("finding != 'refused'").select(*keys, *_FINDING))
+        if n_refused:
+            refused = rows.where("finding = 'refused'").select(*keys, *texts)
+            parts.append(_walk_refused(refused, list(texts), json_walks.findings, _FINDING_SCHEMA))
+        rows = rows.where("finding IS NULL")
+    return union_all(parts)
 
 
 def diff_with_previous(members: DataFrame, bodies: DataFrame, key: str, by: Sequence[str], order: Order) -> DataFrame:
     """:func:`diff_documents` of each of the ``members`` and the one before it in its group, named by ``old_<key>``.
 
-    ``bodies`` has the ``body`` of each ``key``. A run of documents is walked in order, led by the last one of the run
-    before, so that only that one is shuffled and parsed twice.
+    ``bodies`` has the ``body`` of each ``key``. A run of documents is paired in order, led by the last one of the run
+    before, so that only that one is shuffled twice.
     """
     runs = f"explode(sequence((place - 1) div {DOCUMENTS_PER_RUN}, place div {DOCUMENTS_PER_RUN}))"
     placed = with_place(members, order, by).select(key, *by, "place", F.expr(runs).alias("run"))
     documents = lookup(bodies.select(key, "body"), placed, [key], "inner")
     dealt = documents.repartition(shuffle_partitions(members.sparkSession), *by, "run")
-    leads = F.col("place") == F.greatest(F.col("run") * DOCUMENTS_PER_RUN, F.lit(1))
-    ordered = dealt.sortWithinPartitions(*by, "run", "place").select(key, "body", leads.alias("leads"))
-
-    keys = members.select(key, F.col(key).alias(f"old_{key}"))
-    schema = StructType([*keys.schema, *StructType.fromDDL(_FINDING_SCHEMA)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def findings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        old_key = old = None
-        for new_key, text, is_leader in (row for batch in batches for row in _rows(batch)):
-            new = _parse_object(text)
-            if not is_leader:
-                yield from ((new_key, old_key, *finding) for finding in _findings(old, new))
-            old_key, old = new_key, new
-
-    return ordered.mapInArrow(lambda batches: _as_batches(findings(batches), arrow_schema), schema)
+    previous = F.lag(F.struct(key, "body")).over(Window.partitionBy(*by, "run").orderBy("place"))
+    pairs = dealt.withColumn("previous", previous).where("previous IS NOT NULL")
+    named = pairs.select(key, F.col("previous")[key].alias(f"old_{key}"), F.col("previous.body").alias("before"), "body")
+    return diff_documents(named, "before", "body")

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablesmith.execution import materialize, scratch_folder
+from tablesmith.execution import scratch_folder
 from tablesmith.operators import json_documents
+from tablesmith.operators.joins import lookup
 from tablesmith.plans import crawl, library
 from tablesmith.queries.data_folder import crawl_paths, path
 from tablesmith.sources.crawl_files import with_name_parts
 from tablesmith.sources.landed import read_landed
-from tablesmith.sources.listings import parse_listings
+from tablesmith.sources.listings import good_files
 
 
 def _good_answers(listing_files: DataFrame) -> DataFrame:
-    """The good listings whose name tells what was asked for."""
-    return parse_listings(with_name_parts(listing_files).where("file_kind = 'listing'")).where("status = 'good'")
+    """The good listings whose name tells what was asked for, without their bodies."""
+    named = with_name_parts(listing_files).where("file_kind = 'listing'")
+    return good_files(named, ["file_id", "saved_at", "key_name", "key_id"])
 
 
 def file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,8 @@ def json_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def endpoint_shape_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where answers by submission differ in shape from answers by team or by episode."""
-    answers = _good_answers(read_landed(spark, path(data_dir, "listing_files")))
+    files = read_landed(spark, path(data_dir, "listing_files"))
+    answers = lookup(files, _good_answers(files).select("file_id", "key_name"), ["file_id"], "inner")
     profile = json_documents.shape_profile(answers, "key_name")
     return json_documents.compare_shapes(profile, "key_name", "SUBMISSIONID", ["TEAMID", "EPISODEID"]).selectExpr(
         "other AS other_key",
@@ -79,6 +82,6 @@ def json_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     Files are ordered by their names and times alone; the bodies join in afterwards.
     """
     files, request = read_landed(spark, path(data_dir, "listing_files")), ["key_name", "key_id"]
-    answers = materialize(_good_answers(files).select("file_id", "saved_at", *request))
-    findings = json_documents.diff_with_previous(answers, files, "file_id", request, ["saved_at", "file_id"])
+    order = ["saved_at", "file_id"]
+    findings = json_documents.diff_with_previous(_good_answers(files), files, "file_id", request, order)
     return findings.select("file_id", "json_path", "old_file_id", "finding", "old_length", "new_length")
