@@ -20,19 +20,25 @@ from tablesmith.execution import materialize, share_out, small_table, spread
 from tablesmith.operators.tables import union_all
 from tablesmith.sources.outputs import as_uri, find_paths, task_file_system
 
-_FOLDER_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _ENTRY_SCHEMA = "file_path string, is_file boolean, n_bytes long, nanoseconds long"
 
 # Hadoop keeps a checksum file beside each local file that it writes; those are part of the file system.
 _CHECKSUM_FILE = r"(\A|/)\.[^/]*\.crc\z"
 
 
-def _read_landed_table(reader: DataFrameReader | DataStreamReader, landing: str, body_type: str) -> DataFrame:
+def read_landed_table(reader: DataFrameReader | DataStreamReader, landing: str, body_type: str) -> DataFrame:
+    """The rows of a landing that is a table, at once or as a stream."""
     files = reader.schema(f"file_id long, file_path string, saved_at timestamp, body {body_type}").parquet(landing)
     return files.selectExpr("*", "bigint(coalesce(octet_length(body), 0)) AS n_bytes")
 
 
-def _is_table(landing: str) -> bool:
+def is_checksum() -> Column:
+    """Whether a listed file only holds the checksum of another."""
+    return F.col("file_path").rlike(_CHECKSUM_FILE)
+
+
+def is_table(landing: str) -> bool:
+    """Whether a landing is a table of files and not a folder of them."""
     return landing.rstrip("/").endswith(".parquet")
 
 
@@ -55,7 +61,7 @@ def _as_landed(files: DataFrame, landing: str, body_type: str) -> DataFrame:
     )
 
 
-def _list_files(spark: SparkSession, uri: str) -> DataFrame:
+def list_files(spark: SparkSession, uri: str) -> DataFrame:
     """Every file below a folder. The executors list it, a level of subfolders at a time."""
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +75,8 @@ def _list_files(spark: SparkSession, uri: str) -> DataFrame:
     levels = [materialize(small_table(spark, [("",)], "file_path string").mapInArrow(list_folders, _ENTRY_SCHEMA))]
     while not (folders := levels[-1].where("NOT is_file").select("file_path")).isEmpty():
         levels.append(materialize(share_out(folders).mapInArrow(list_folders, _ENTRY_SCHEMA)))
-    return union_all(levels).where(F.col("is_file") & ~F.col("file_path").rlike(_CHECKSUM_FILE))
+    files = union_all(levels).where("is_file")
+    return files.selectExpr("file_path", "timestamp_millis(nanoseconds div 1000000) AS saved_at", "n_bytes")
 
 
 def _with_overlooked(files: DataFrame, landing: str, suffix: str, body_type: str) -> DataFrame:
@@ -82,38 +89,20 @@ def _with_overlooked(files: DataFrame, landing: str, suffix: str, body_type: str
         bodies = [file_system.open_input_stream(f"{root}/{path}", None).read() for path in paths.to_pylist()]
         return pa.array(bodies, pa.binary())
 
-    listed = _list_files(files.sparkSession, uri).where(F.col("file_path").endswith(suffix))
+    listed = list_files(files.sparkSession, uri).where(F.col("file_path").endswith(suffix) & ~is_checksum())
     overlooked = materialize(listed.join(files, "file_path", "left_anti"))
     if overlooked.isEmpty():
         return files
-    saved_at = F.expr("timestamp_millis(nanoseconds div 1000000)")
     body = _body(contents("file_path"), body_type)
-    return files.union(share_out(overlooked).select(F.xxhash64("file_path"), "file_path", saved_at, body, "n_bytes"))
+    return files.union(share_out(overlooked).select(F.xxhash64("file_path"), "file_path", "saved_at", body, "n_bytes"))
 
 
 def read_landed(spark: SparkSession, landing: str, suffix: str = "", body_type: str = "string") -> DataFrame:
     """The files of a landing, or one single file, whose names end in ``suffix``."""
-    if _is_table(landing):
-        files = _read_landed_table(spark.read, landing, body_type)
+    if is_table(landing):
+        files = read_landed_table(spark.read, landing, body_type)
         files = files.where(F.col("file_path").endswith(suffix)) if suffix else files
     else:
         folder = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
         files = _with_overlooked(_as_landed(folder.load(landing), landing, body_type), landing, suffix, body_type)
     return spread(files)
-
-
-def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    """A stream reader for which no file is too late; by default Spark skips those older than a week."""
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-
-
-def stream_landed(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
-    """The text files of a landing as a stream that takes up each file once.
-
-    In a folder it passes over files that are empty or have a temporary name, one that begins with ``_`` or ``.``.
-    """
-    reader = file_stream(spark, files_per_batch)
-    if _is_table(landing):
-        return _read_landed_table(reader, landing, "string")
-    folder = reader.format("binaryFile").schema(_FOLDER_SCHEMA).option("recursiveFileLookup", True)
-    return _as_landed(folder.load(landing), landing, "string")

@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablesmith.execution import materialize, run_together, small_table, spread
 from tablesmith.operators import frontier
-from tablesmith.operators.tables import stack
-from tablesmith.sources.landed import stream_landed
 from tablesmith.sources.listings import parse_listings, parse_once, rejected
 from tablesmith.sources.outputs import OutputFolder, version_number
 from tablesmith.sources.tables import read_table
-from tablesmith.streaming.tables import UpsertTable, drain, log_batch
+from tablesmith.streaming.arrivals import follow_landings
+from tablesmith.streaming.tables import UpsertTable, log_batch
 
 _ENTRY = ["entry_kind", "entry_id"]
 
 
 def _ledger(folder: OutputFolder) -> UpsertTable:
-    return UpsertTable(folder.subfolder("ledger"), frontier.merge_ledger)
+    return UpsertTable(folder.subfolder("ledger"), _ENTRY, frontier.merge_ledger)
 
 
 def _state(ledger: DataFrame) -> DataFrame:
@@ -34,7 +33,7 @@ def _update_qualified(folder: OutputFolder, rules: frontier.QueueRules, change:
     """
     name = f"qualified/score-{float(rules.min_score)}-rank-{float(rules.max_rank)}"
     if earlier := folder.versions(name):
-        touched = materialize(_ledger(folder).changed_after(version_number(earlier[-1]), _ENTRY))
+        touched = materialize(_ledger(folder).changed_after(version_number(earlier[-1])))
         state = folder.read_table(name).join(touched, _ENTRY, "left_anti").unionByName(_state(touched))
     else:
         state = _state(_ledger(folder).read())
@@ -75,8 +74,8 @@ def follow_crawl(
         state = read_table(spark, initial_state) if initial_state else small_table(spark, [], frontier.STATE_SCHEMA)
         _ledger(folder).upsert(frontier.ledger_of_state(state))
     landings = {"listings": listings, "replays": replays}
-    files = stack({source: stream_landed(spark, landing, files_per_batch) for source, landing in landings.items()})
-    drain(files.writeStream.foreachBatch(partial(advance_frontier, rules=rules, folder=folder)), folder)
+    advance = partial(advance_frontier, rules=rules, folder=folder)
+    follow_landings(folder, landings, advance, files_per_batch, unopened=["replays"])
     if not folder.versions("queues"):
         folder.write_table("queues", frontier.work_queues(_state(_ledger(folder).read()), rules))
     return folder.read_table("queues")

@@ -12,9 +12,9 @@ from tablesmith.execution import run_together, small_table, spread
 from tablesmith.functions import sql
 from tablesmith.models.risk_model import RiskModel
 from tablesmith.sources.csv_exports import CsvExports
-from tablesmith.sources.landed import file_stream, stream_landed
 from tablesmith.sources.outputs import OutputFolder
 from tablesmith.stays import KEY
+from tablesmith.streaming.arrivals import file_stream, follow_landings
 from tablesmith.streaming.tables import UpsertTable, drain, log_batch
 
 _PREDICTION_SCHEMA = f"{KEY} long, saved_at timestamp, file_id long, probability double"
@@ -43,7 +43,7 @@ def _newest_predictions(predictions: DataFrame) -> DataFrame:
 
 def prediction_table(folder: OutputFolder) -> UpsertTable:
     """One prediction per stay: that of its latest file by saving time, whenever the file arrived."""
-    return UpsertTable(folder.subfolder("predictions"), _newest_predictions)
+    return UpsertTable(folder.subfolder("predictions"), [KEY], _newest_predictions)
 
 
 def score_export_batch(files: DataFrame, batch_id: int, scorer: RiskModel, folder: OutputFolder) -> None:
@@ -70,6 +70,6 @@ def score_inbox(
     """
     folder = OutputFolder(spark, output)
     score_batch = partial(score_export_batch, scorer=RiskModel.load(spark, model), folder=folder)
-    drain(stream_landed(spark, landing, files_per_batch).writeStream.foreachBatch(score_batch), folder)
+    follow_landings(folder, {"exports": landing}, score_batch, files_per_batch)
     predictions = prediction_table(folder)
     return predictions.read() if predictions.exists() else small_table(spark, [], _PREDICTION_SCHEMA)

@@ -2,57 +2,128 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+import re
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from tablesmith.execution import setting
 from tablesmith.operators.joins import lookup
-from tablesmith.sources.outputs import OutputFolder, complete_versions, version_number
+from tablesmith.sources.outputs import OutputFolder, complete_versions, find_paths, version_number
+
+ROWS_PER_BUCKET = 100_000
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+class _Snapshot(NamedTuple):
+    """The changes from ``first`` through ``last``, merged and stored in a power of two of hash ``buckets``."""
+
+    last: int
+    first: int
+    buckets: int
+    path: str
+
+    @classmethod
+    def at(cls, path: str) -> _Snapshot:
+        first, buckets = re.search(r"/from-([0-9]+)-in-([0-9]+)/v[0-9]+\Z", path).groups()
+        return cls(version_number(path), int(first), int(buckets), path)
+
+
+def _buckets_for(n_rows: int) -> int:
+    return 1 << (max(math.ceil(n_rows / ROWS_PER_BUCKET), 1) - 1).bit_length()
+
+
 @dataclass(frozen=True)
 class UpsertTable:
-    """A keyed table for which an upsert costs as much as its batch, not as much as the table.
+    """A keyed table on which a batch costs in proportion to its own size, not to the table's.
 
     ``merge`` reduces rows to one per key by minima and maxima, so neither the order of batches nor a repeat
-    matters. Each batch is stored as a set of changes, which readers merge with the last snapshot; every
-    ``compact_every`` batches a new snapshot is taken, numbered like the last change that it covers.
+    matters. Each batch is stored as a set of changes. More than ``compact_every`` of those, or than a bucket of rows,
+    become a snapshot, which is partitioned by a hash of the ``keys``. It takes in only the earlier snapshots that
+    are no larger, so a row is written again a logarithmic number of times.
     """
 
     folder: OutputFolder
+    keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
     compact_every: int = 16
 
     def exists(self) -> bool:
-        return bool(self._parts())
+        return bool(self.folder.versions("changes"))
 
     def upsert(self, rows: DataFrame) -> int:
         """Store a batch and return its change number."""
         self.folder.write_table("changes", self.merge(rows))
-        parts = self._parts()
-        if len(parts) > self.compact_every:
-            self.read().write.parquet(self.folder.version("snapshots", version_number(parts[-1])))
-        return version_number(parts[-1])
+        snapshots, loose = self._parts()
+        n_rows = self._rows_of(loose).count()
+        if len(loose) > self.compact_every or n_rows > ROWS_PER_BUCKET:
+            self._compact(snapshots, loose, n_rows)
+        return version_number(loose[-1])
 
     def read(self) -> DataFrame:
-        return self.merge(self.folder.spark.read.parquet(*self._parts()))
+        return self.merge(self._stored())
 
-    def changed_after(self, change: int, keys: Sequence[str]) -> DataFrame:
-        """The current rows of the keys that later changes have touched. No other row is shuffled or merged."""
-        later = [version for version in self.folder.versions("changes") if version_number(version) > change]
-        touched = self.folder.spark.read.parquet(*later).select(*keys).distinct()
-        stored = self.folder.spark.read.parquet(*self._parts())
-        return self.merge(lookup(stored, touched, keys, "left_semi"))
+    def stored_for(self, keys: DataFrame) -> DataFrame:
+        """The stored rows among which are all those of the given keys. Only their buckets are opened."""
+        finest = max((snapshot.buckets for snapshot in self._parts()[0]), default=1)
+        buckets = keys.select(self._bucket(finest)).distinct().collect() if finest > 1 else []
+        return self._stored([bucket for (bucket,) in buckets])
 
-    def _parts(self) -> list[str]:
-        snapshot = self.folder.versions("snapshots")[-1:]
-        covered = max(map(version_number, snapshot), default=0)
-        return snapshot + [change for change in self.folder.versions("changes") if version_number(change) > covered]
+    def changed_after(self, change: int) -> DataFrame:
+        """The current rows of the keys that later changes have touched."""
+        later = [version for version in self.folder.versions("changes") if version_number(version) > change]
+        touched = self._rows_of(later).select(*self.keys).distinct()
+        return self.merge(lookup(self.stored_for(touched), touched, self.keys, "left_semi"))
+
+    def _parts(self) -> tuple[list[_Snapshot], list[str]]:
+        """The snapshots that no later one has taken in, oldest first, and the changes that follow them."""
+        current = []
+        for snapshot in sorted(map(_Snapshot.at, complete_versions(self.folder.spark, self.folder.path("snapshots/*")))):
+            current = [earlier for earlier in current if earlier.last < snapshot.first] + [snapshot]
+        covered = current[-1].last if current else 0
+        return current, [change for change in self.folder.versions("changes") if version_number(change) > covered]
+
+    def _stored(self, wanted: Collection[int] | None = None) -> DataFrame:
+        snapshots, loose = self._parts()
+        return self._rows_of([*(path for one in snapshots for path in self._folders(one, wanted)), *loose])
+
+    def _folders(self, snapshot: _Snapshot, wanted: Collection[int] | None = None) -> list[str]:
+        """A bucket of a finer division lies within the one that has its remainder."""
+        if snapshot.buckets == 1:
+            return [snapshot.path]
+        found = {int(path.rpartition("=")[2]): path for path in find_paths(self.folder.spark, f"{snapshot.path}/*=*")}
+        numbers = found.keys() if wanted is None else found.keys() & {bucket % snapshot.buckets for bucket in wanted}
+        return [found[number] for number in numbers]
+
+    def _rows_of(self, paths: Sequence[str]) -> DataFrame:
+        return self.folder.spark.read.schema(self._schema).parquet(*paths)
+
+    @cached_property
+    def _schema(self) -> StructType:
+        return self.folder.read_table("changes").schema
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int").alias("key_bucket")
+
+    def _compact(self, snapshots: list[_Snapshot], loose: list[str], n_rows: int) -> None:
+        first, paths = version_number(loose[0]), list(loose)
+        while snapshots and snapshots[-1].buckets <= _buckets_for(n_rows):
+            first, taken = snapshots[-1].first, self._folders(snapshots.pop())
+            n_rows += self._rows_of(taken).count()
+            paths += taken
+        merged, buckets = self.merge(self._rows_of(paths)), _buckets_for(n_rows)
+        bucketed = merged.select("*", self._bucket(buckets)).repartitionById(buckets, "key_bucket")
+        writer = bucketed.write.partitionBy("key_bucket") if buckets > 1 else merged.coalesce(1).write
+        writer.parquet(self.folder.version(f"snapshots/from-{first}-in-{buckets}", version_number(loose[-1])))
 
 
 def log_batch(folder: OutputFolder, name: str, batch_id: int, rows: DataFrame) -> None:
@@ -73,11 +144,6 @@ def drain(writer: DataStreamWriter, folder: OutputFolder) -> None:
     State is kept in RocksDB, so it may outgrow the executors' heaps. A stream copies the session's settings when it
     starts, and the session then gets its own back.
     """
-    settings = folder.spark.conf
-    own_store = settings.get(STATE_STORE)
-    settings.set(STATE_STORE, ROCKSDB)
-    try:
+    with setting(folder.spark, STATE_STORE, ROCKSDB):
         stream = writer.option("checkpointLocation", folder.path("checkpoint")).trigger(availableNow=True).start()
-    finally:
-        settings.set(STATE_STORE, own_store)
     stream.awaitTermination()
