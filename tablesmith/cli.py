@@ -10,7 +10,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablesmith.plans import crawl, explain, explore, features, ingest, library, prepare, repair, score, train, tune
+from tablesmith.plans import (
+    crawl,
+    explain,
+    explore,
+    features,
+    ingest,
+    library,
+    prepare,
+    repair,
+    score,
+    stack,
+    train,
+    tune,
+)
 from tablesmith.queries.catalog import all_queries
 from tablesmith.session import build_session
 from tablesmith.sources.outputs import OutputFolder
@@ -27,6 +40,8 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFra
 
 JOBS = (
     ingest.ingest_exports,
+    ingest.ingest_large_csv,
+    ingest.export_one_csv,
     ingest.ingest_archives,
     ingest.load_stage_files,
     prepare.prepare,
@@ -46,13 +61,19 @@ JOBS = (
     features.build_features,
     features.code_crosses,
     features.code_numbers,
+    features.code_by_targets,
     explore.explore,
     explore.project_stays,
     train.learn,
     train.train_model,
     train.train_and_predict,
     train.train_engineered,
+    train.train_through,
+    train.train_on_pseudo_labels,
     train.select_features,
+    stack.train_stack,
+    stack.export_pipeline,
+    stack.predict_by_pipeline,
     tune.search_randomly,
     tune.search_grid,
     tune.bag_seeds,

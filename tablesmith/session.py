@@ -27,6 +27,8 @@ def local_session(name: str, cores: int = 8, memory: str = "12g") -> SparkSessio
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        # Over TCP every Python task waits for delayed acknowledgements, which dwarfs the work on small tables.
+        "spark.python.unix.domain.socket.enabled": "true",
     }
     spark = build_session(name, settings)
     spark.sparkContext.setLogLevel("ERROR")

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from tablesmith.execution import small_table
 from tablesmith.functions import sql
 from tablesmith.functions.values import present_text
+from tablesmith.sources import csv_dialect
+from tablesmith.sources.large_csv import read_records
 from tablesmith.sources.outputs import CSV_OPTIONS, complete_versions
 
 _UNSOUND = "_unsound_record"
 
-# Fields up to one whose opening quote is not closed on the same line.
-_ENDS_INSIDE_QUOTES = r'\A\uFEFF?+(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
-
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a path ending in ``.csv`` as CSV, and any other as Parquet or as a job's versioned output."""
@@ -28,11 +27,18 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def _csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The fields as text and, for a record with another number of fields than the header, its whole text.
 
-    Spark can share a large file among tasks only if no field holds a line break, so that is looked for first.
+    Spark's reader can share a file among tasks only if no field holds a line break, so that is looked for first.
+    Files with such fields are cut into records by :func:`read_records` instead.
     """
-    has_breaks = not spark.read.text(path).where(F.col("value").rlike(_ENDS_INSIDE_QUOTES)).isEmpty()
+    has_breaks = not spark.read.text(path).where(csv_dialect.ends_inside_quotes("value", False)).isEmpty()
     reader = spark.read.options(**CSV_OPTIONS, multiLine=has_breaks, enforceSchema=False, columnPruning=False)
     schema = reader.csv(path).schema.add(_UNSOUND, "string")
+    if has_breaks:
+        written = read_records(spark, path)
+        if written.where("record_no = 0").select(F.expr(csv_dialect.fields("record"))).distinct().count() > 1:
+            raise ValueError(f"The files at {path} do not share one header.")
+        parsed = F.from_csv("record", schema.toDDL(), {"escape": '"', "columnNameOfCorruptRecord": _UNSOUND})
+        return written.where("record_no > 0").select(F.inline_outer(F.array(parsed)))
     records = reader.csv(path, schema, columnNameOfCorruptRecord=_UNSOUND)
     # Spark refuses a scan that needs no column but this one, as a count would be, so it is tied to the first field.
     return sql.assign(records, {_UNSOUND: f"concat({_UNSOUND}, left(coalesce({sql.quote(schema.names[0])}, ''), 0))"})
