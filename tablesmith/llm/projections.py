@@ -87,20 +87,23 @@ class WindowScan:
         rows = batch if recent is None else pa.Table.from_batches([recent, batch]).combine_chunks().to_batches()[0]
         lanes, keys, parts = (rows[name].to_numpy() for name in ("lane", "key", "part"))
         sketches = np.stack([rows[name].to_numpy() for name in SKETCH]).view(np.uint32)
+        runs = keys >> (KEY_BITS - self.run_bits)
+        starts = np.flatnonzero(np.append(True, (lanes[1:] != lanes[:-1]) | (runs[1:] != runs[:-1])))
+        sizes = np.diff(starts, append=len(rows))
+        yield _tagged(rows.take(starts[sizes > self.window]), CROWD)
+
+        # Pairs within a crowded run are left to its tiles.
+        earlier_in_crowd = (np.arange(len(rows)) - starts.repeat(sizes)) * (sizes > self.window).repeat(sizes)
         pairs = [np.empty((2, 0), np.int64)]
         for gap in range(1, min(self.window, len(rows) - 1) + 1):
             first = max(gap, len(rows) - len(batch))
             own, other = slice(first, None), slice(first - gap, -gap)
             distances = np.bitwise_count(sketches[:, own] ^ sketches[:, other]).sum(axis=0, dtype=np.uint8)
-            is_pair = (lanes[own] == lanes[other]) & (distances <= self.max_distance)
+            is_pair = (lanes[own] == lanes[other]) & (distances <= self.max_distance) & (earlier_in_crowd[own] < gap)
             found = first + np.flatnonzero(is_pair & (parts[own] != parts[other]) if across_only else is_pair)
             pairs.append(np.stack([found, found - gap]))
         later, earlier = np.concatenate(pairs, axis=1)
         yield _tagged(rows.take(later), PAIR, rows["id"].take(earlier))
-
-        runs = keys >> (KEY_BITS - self.run_bits)
-        starts = np.flatnonzero(np.append(True, (lanes[1:] != lanes[:-1]) | (runs[1:] != runs[:-1])))
-        yield _tagged(rows.take(starts[np.diff(starts, append=len(rows)) > self.window]), CROWD)
         return rows[max(0, len(rows) - self.window) :]
 
 
