@@ -85,7 +85,7 @@ class Kind(NamedTuple):
 
 
 class Box(NamedTuple):
-    """An element that looks like furniture. ``weight`` takes in the boxes around it, the nearest of which is ``outer``."""
+    """An element that looks like furniture. ``weight`` takes in the boxes around it, from the ``outer`` one on."""
 
     number: int = -1
     weight: float = 1.0

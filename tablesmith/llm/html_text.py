@@ -71,7 +71,8 @@ def _without_furniture(lines: list[Line], window: int, surge: int) -> list[Line]
         return weight > PLAIN and (is_headed or stretch.peak >= surge * weight)
 
     def mass(stretch: Stretch) -> float:
-        return stretch.length * EMPHASIS ** (stretch.home.in_article + any(line.heading in TITLES for line in stretch.lines))
+        is_titled = any(line.heading in TITLES for line in stretch.lines)
+        return stretch.length * EMPHASIS ** (stretch.home.in_article + is_titled)
 
     weighted = [line._replace(length=line.length * line.box.weight) if line.box.weight < 1 else line for line in lines]
     surges = list(filter(may_be_article, stretches_of(weighted, window)))

@@ -177,7 +177,7 @@ class LanguageModel:
         return mixture[0][0], min(1.0, shares[0] * familiar * certainty), mixture
 
     def keep_identified(self, docs: DataFrame, text: str = "text", min_score: float = 0.4) -> DataFrame:
-        """The rows, with all their columns under any names, whose text is in a learned language with at least this score.
+        """The rows, with all columns whatever their names, in a learned language with at least this score.
 
         The default keeps a text that is half one known language and half another. A model that has learned nothing
         cannot judge, and rejects only the texts without a letter.

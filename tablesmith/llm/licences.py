@@ -69,7 +69,7 @@ _AROUND_HOLDER = (
     ("this software is provided by", "as is"),
     ("in no event shall", "be liable"),
 )
-_HOLDER = "|".join(rf"({before} )(?s:.{{1,200}}?)(?= {after}\b)".replace(" ", r"\W+") for before, after in _AROUND_HOLDER)
+_HOLDER = "|".join(rf"({lead} )(?s:.{{1,200}}?)(?= {tail}\b)" for lead, tail in _AROUND_HOLDER).replace(" ", r"\W+")
 _WORD = r"[\p{L}\p{N}]+|&"
 
 # A run of lines is hashed only if it starts like a known wording, over this many characters, and is as long as it.
@@ -128,6 +128,20 @@ def _unit(text: Column, first: Column, n_lines: Column) -> Column:
     return F.struct(F.sha2(text, 256).alias("digest"), first.alias("first"), (first + n_lines).alias("end"))
 
 
+def _runs(following: Column, first: Column, lengths: Column) -> Column:
+    """The units for those of the lengths at which one of the ``following`` lines ends, marked ``|`` in ``ends``."""
+
+    def cut(joined: Column) -> Column:
+        def run(length: Column) -> Column:
+            n_lines = F.length(F.replace(F.left(joined["ends"], length), F.lit(" ")))
+            return _unit(F.left(joined["text"], length), first, n_lines)
+
+        return F.transform(F.filter(lengths, lambda length: F.substring(joined["ends"], length, 1) == "|"), run)
+
+    ends = F.concat_ws("", F.transform(following, lambda line: F.lpad(F.lit("|"), F.length(line), " ")))
+    return bind(F.struct(F.concat_ws("", following).alias("text"), ends.alias("ends")), cut)
+
+
 def _units(lines: Column, lengths_by_opening: dict[str, list[int]]) -> Column:
     """The digests to look up with the lines that they span: the entire text, each line, and the promising runs."""
     known = F.from_json(F.lit(json.dumps(lengths_by_opening)), "map<string, array<int>>")
@@ -136,21 +150,10 @@ def _units(lines: Column, lengths_by_opening: dict[str, list[int]]) -> Column:
         """Unlike ``slice``, this does not copy all the lines of the text."""
         return F.transform(F.sequence(first, F.least(first + count, F.size(lines)) - 1), lambda at: lines[at])
 
-    def runs(first: Column, lengths: Column, following: Column) -> Column:
-        def cut(joined: Column) -> Column:
-            whole_lines = F.filter(lengths, lambda length: F.substring(joined["ends"], length, 1) == "|")
-            return F.transform(
-                whole_lines,
-                lambda n: _unit(F.left(joined["text"], n), first, F.length(F.replace(F.left(joined["ends"], n), F.lit(" ")))),
-            )
-
-        ends = F.concat_ws("", F.transform(following, lambda line: F.lpad(F.lit("|"), F.length(line), " ")))
-        return bind(F.struct(F.concat_ws("", following).alias("text"), ends.alias("ends")), cut)
-
     def from_line(line: Column, first: Column) -> Column:
         ahead = F.concat_ws("", lines_from(first, F.lit(OPENING_CHARACTERS)))
         opening = F.left(F.when(F.length(line) < OPENING_CHARACTERS, ahead).otherwise(line), F.lit(OPENING_CHARACTERS))
-        found = bind(known[opening], lambda own: runs(first, own, lines_from(first, F.array_max(own))))
+        found = bind(known[opening], lambda own: _runs(lines_from(first, F.array_max(own)), first, own))
         alone = F.array(_unit(line, first, F.lit(1)))
         return F.when(opening.isin(*lengths_by_opening), F.array_union(alone, found)).otherwise(alone)
 

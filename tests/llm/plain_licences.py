@@ -5,7 +5,7 @@ import regex
 from tablesmith.llm.licences import SPELLINGS
 
 COPYRIGHT = r"copyright:? *(\(c\)|©|[\[<{]|\d{4})|©|c\) *(copyright *)?\d{4}"
-AROUND_HOLDER = {"neither the name of": "nor the names", "software is provided by": "as is", "no event shall": "be liable"}
+AROUND_HOLDER = {"neither the name of": "nor the names", "is provided by": "as is", "no event shall": "be liable"}
 
 
 def canonical_lines(text: str | None) -> list[str]:

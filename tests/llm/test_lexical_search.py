@@ -80,5 +80,5 @@ def test_odd_rows(spark):
     docs, queries = with_clashing_columns(documents(spark, ODD_DOCUMENTS)), small_table(spark, items, ITEMS)
     index = LexicalIndex.build(docs, shard_bytes=1000)
     assert_rows(index.search(with_clashing_columns(queries), 20), plain_search(ODD_DOCUMENTS, items, 20))
-    assert index.search(queries.limit(0), 20).collect() == index.search(queries.where("item_id < 3"), 20).collect() == []
+    assert index.search(queries.limit(0), 20).isEmpty() and index.search(queries.where("item_id < 3"), 20).isEmpty()
     assert LexicalIndex.build(docs.limit(0)).search(queries, 20).collect() == []

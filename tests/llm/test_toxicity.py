@@ -60,14 +60,16 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, scores, corpus
 
 def plain_margins(trainer: ToxicityTrainer, texts: list[str], labels: np.ndarray) -> tuple[int, np.ndarray]:
     """The size of the vocabulary and the examples' margins, from spelled-out n-grams and Newton's method."""
-    counted, toxic, clean, total = [plain_grams(text, ORDERS) for text in texts], labels.sum(), sum(1 - labels), len(texts)
+    counted = [plain_grams(text, ORDERS) for text in texts]
+    toxic, clean, total = labels.sum(), sum(1 - labels), len(texts)
     times = np.array([[own[gram] for own in counted] for gram in set().union(*counted)]).T
     in_toxic, in_clean = labels @ (times > 0), (1 - labels) @ (times > 0)
     excess, in_any = np.maximum(abs(in_toxic * clean - in_clean * toxic) - total / 2, 0), in_toxic + in_clean
     known = total * excess**2 > trainer.min_evidence * in_any * (total - in_any) * toxic * clean
     ratios = np.log((in_toxic / toxic + trainer.smoothing / total) / (in_clean / clean + trainer.smoothing / total))
     features = np.column_stack([((times > 0) * (1 + 2 * (times - 1) / (times + 2)) * ratios)[:, known], np.ones(total)])
-    weights, penalty = np.where(labels, (clean / toxic) ** trainer.balance, 1), np.append(known[known], 0) * trainer.l2_penalty
+    weights = np.where(labels, (clean / toxic) ** trainer.balance, 1)
+    penalty = np.append(np.full(known.sum(), trainer.l2_penalty), 0)
     slopes = np.zeros(len(penalty))
     for _ in range(30):
         scores = 1 / (1 + np.exp(-features @ slopes))
