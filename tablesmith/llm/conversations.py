@@ -1,15 +1,19 @@
 """The prefix trie of conversations: which of them share their first turns, and how much a prefix cache would save.
 
-Turns become digests, so texts are not shuffled, and copies of a conversation are folded. The distinct conversations
-are cut into lexicographic ranges of even size, whatever first turns they share, and each range gets a z-fast trie.
-Only the nodes on a *seam*, the path of a range's first conversation, occur in several ranges; Spark adds those up.
+Turns become digests, so texts are not shuffled. A conversation is cut into *segments* of bounded length, and copies of
+a segment are folded. The distinct ones are cut into lexicographic ranges of even size, whatever first turns they
+share, and each range gets a z-fast trie. Only the nodes on a *seam*, the path of a range's first segment, occur in
+several ranges; Spark adds those up.
+
+A segment's first symbol, its *anchor*, stands for the node that all earlier turns lead to, which for most
+conversations is the root. What lies below a deeper anchor is summed up first, and handed to the segments above it.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
@@ -17,19 +21,23 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesmith.execution import materialize, shuffle_partitions
+from tablesmith.execution import materialize, materialize_with, shuffle_partitions
 from tablesmith.llm.rows import text_of
 from tablesmith.llm.zfast import SYMBOL_BYTES, Paths, ZFastTrie
 from tablesmith.operators.batches import as_lists
 from tablesmith.operators.joins import lookup
+from tablesmith.operators.ranking import with_place
 
 WORD = r"[^\x20\x09-\x0D]+"
+SEGMENT_TURNS = 1024
 TURNS_PER_SHARD = 500_000
 DIGESTS_PER_BATCH = 10_000
 
+_SEGMENT = ["conv_id", "tier"]
+_BELOW = ("leaves_below", "saved_below")
 _SUMS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 _PIECE_SCHEMA = (
     "conv_id long, depth long, parent_conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long,"
@@ -41,40 +49,91 @@ def _digest(value: Column | str) -> Column:
     return F.substring(F.unhex(F.sha2(value, 256)), 1, SYMBOL_BYTES)
 
 
-def _in_order(turns: DataFrame, order: Sequence[str]) -> DataFrame:
-    content = F.concat_ws(":", F.octet_length("role"), "role", "text")
-    turn = F.struct(*order, _digest(content).alias("digest"), F.regexp_count("text", F.lit(WORD)).alias("words"))
-    ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    rivals = "(one, at) -> at > 0 AND one.turn <=> get(turns, at - 1).turn AND one.digest != get(turns, at - 1).digest"
-    return ordered.selectExpr(
-        "conv_id",
-        "transform(turns, one -> named_struct('digest', one.digest, 'words', one.words)) AS turns",
-        f"size(filter(turns, {rivals})) > 0 AS is_tied",
-    )
-
-
-def turn_sequences(
+def number_turns(
     turns: DataFrame, key: str = "conv_id", order: str = "turn", role: str = "role", text: str = "text"
 ) -> DataFrame:
-    """A row per ``conv_id`` with its ``turns``: the ``digest`` of each role and whole text, and its ``words``.
+    """Each turn's ``conv_id``, its ``place`` from 1, the ``digest`` of its role and whole text, and its ``words``.
 
     Turns go by ``order``, null first, and tied ones by role and then text. A null role or text is empty, a repeated
     row is a turn each time, and a row without a key is left out. No other column is read, so none can clash. A
-    conversation is one row, of about 50 bytes a turn however long its texts are.
+    conversation of more than a segment is numbered by many tasks.
     """
-    named = turns.select(F.col(key).cast("long"), order, text_of(role), text_of(text))
+    named = turns.select(F.col(key).cast("long"), F.struct(F.col(order).alias("at")), text_of(role), text_of(text))
     named = named.toDF("conv_id", "turn", "role", "text").dropna(subset=["conv_id"])
-    sequences = materialize(_in_order(named, ["turn"]))
-    if not (tied := sequences.where("is_tied").select("conv_id")).isEmpty():
-        by_text = _in_order(lookup(named, tied, ["conv_id"], "left_semi"), ["turn", "role", "text"])
-        sequences = sequences.where("NOT is_tied").union(materialize(by_text))
-    return sequences.drop("is_tied")
+    sizes = named.groupBy("conv_id").agg(F.count("*").alias("n"), F.count_distinct("turn").alias("n_distinct"))
+    kinds = sizes.selectExpr("conv_id", f"n > {SEGMENT_TURNS} AS is_long", "n > n_distinct AS has_ties")
+    narrow, n_long = materialize_with(
+        lookup(named, kinds.where("is_long OR has_ties"), ["conv_id"]).select(
+            "conv_id",
+            _digest(F.concat_ws(":", F.octet_length("role"), "role", "text")).alias("digest"),
+            F.regexp_count("text", F.lit(WORD)).alias("words"),
+            "is_long",
+            "turn",
+            F.when(F.col("has_ties"), F.struct("role", "text")).alias("content"),
+            F.monotonically_increasing_id().alias("row"),
+        ),
+        "count_if(is_long)",
+    )
+    keys = ["turn", "content", "row"]
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(keys)).cast("long")
+    numbered = narrow.where("is_long IS NOT TRUE").withColumn("place", place)
+    if n_long:
+        numbered = numbered.union(with_place(narrow.where("is_long"), keys, ["conv_id"]))
+    return numbered.select("conv_id", "place", "digest", "words")
+
+
+def _segments(numbered: DataFrame) -> DataFrame:
+    """A row per conversation and ``tier``: the digests of its turns as one ``body``, and their ``words``.
+
+    The turn that fills a segment is also the anchor of the next, and its words count only there.
+    """
+    is_anchor = f"place % {SEGMENT_TURNS} = 0"
+    tiers = f"explode(sequence(greatest(place - 1, 0) div {SEGMENT_TURNS}, place div {SEGMENT_TURNS})) AS tier"
+    in_body = f"place > tier * {SEGMENT_TURNS}"
+    turn = f"struct(place, hex(digest) AS digest, if({is_anchor}, 0, words) AS words)"
+    segments = numbered.selectExpr("*", tiers).groupBy("conv_id", "tier").agg(
+        F.expr(f"sort_array(collect_list({turn}) FILTER (WHERE {in_body}))").alias("turns"),
+        F.expr(f"coalesce(max(if({in_body}, 0, words)), 0)").alias("anchor_words"),
+    )
+    return segments.selectExpr(
+        "conv_id",
+        "tier",
+        "unhex(array_join(turns.digest, '')) AS body",
+        "array_prepend(turns.words, anchor_words) AS words",
+        f"size(turns) < {SEGMENT_TURNS} AS is_last",
+    )
+
+
+def _anchored(segments: DataFrame, earlier_turns: Column) -> DataFrame:
+    """Put the anchor before the body. The ``ending`` names the node at which a conversation stops."""
+    path = F.concat(_digest(earlier_turns), F.col("body"))
+    rows = segments.withColumn("path", path).withColumn("ending", F.when(F.col("is_last"), _digest("path")))
+    return rows.drop("body", "is_last").withColumns(dict.fromkeys(_BELOW, F.lit(0).cast("long")))
+
+
+def _chained(segments: DataFrame) -> DataFrame:
+    """The anchored segments of long conversations, each with the leaves and saved words below its end.
+
+    An anchor's sums go up through its smallest member. A window here has a row per segment, not per turn.
+    """
+    earlier = Window.partitionBy("conv_id").orderBy("tier").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("conv_id").orderBy(F.desc("tier"))
+    halves = (F.xxhash64(F.lit(half), "tier", _digest("body")).alias(half) for half in ("low", "high"))
+    prefix = F.concat_ws(":", F.bit_xor("low").over(earlier), F.bit_xor("high").over(earlier))
+    prefixes = segments.select(*_SEGMENT, *halves).select(*_SEGMENT, prefix.alias("prefix"))
+    anchored = materialize(_anchored(segments.join(prefixes, _SEGMENT), F.col("prefix")).drop("prefix"))
+    anchors = _nodes(anchored.where("tier > 0")).where("parent_conv_id IS NULL").selectExpr(
+        "conv_id", f"depth div {SEGMENT_TURNS} AS tier", "n_leaves - 1 AS leaves_below", "saved_tokens AS saved_below"
+    )
+    own = anchored.select(_SEGMENT).join(anchors, _SEGMENT, "left").fillna(0)
+    below = own.withColumns({name: F.sum(name).over(later) - F.col(name) for name in _BELOW})
+    return materialize(anchored.drop(*_BELOW).join(below, _SEGMENT))
 
 
 def _shard_nodes(shard: pa.Table) -> pa.Table:
     """The nodes of one range, with this range's part of their sums.
 
-    The next range's first conversation is inserted too, with no copies. It marks the nodes that go on there, and
+    The next range's first segment is inserted too, with no copies. It marks the nodes that go on there, and
     so are that range's to count as a child, as a leaf, and as the one copy of their text that is not saved.
     """
     sequences, copies = shard["path"].to_pylist(), shard["copies"].to_numpy()
@@ -92,7 +151,7 @@ def _shard_nodes(shard: pa.Table) -> pa.Table:
     is_first = np.arange(len(sequences)) == sequences.index(min(sequences))
     is_seam = ~is_own | (trie.fold_up(at_ends(is_first)) > 0)
     own_children = np.bincount(trie.parent[1:][is_own[1:]], minlength=len(members))
-    n_leaves = trie.fold_up(np.int64(is_own & (own_children == 0)))
+    n_leaves = trie.fold_up((is_own & (own_children == 0)) + at_ends(shard["leaves_below"].to_numpy()))
 
     words_upto = np.append(0, np.cumsum(pc.list_flatten(shard["words"]).to_numpy(), dtype=np.int64))
     first_turn = (trie.paths.starts - np.arange(len(sequences)))[trie.witness]
@@ -102,9 +161,10 @@ def _shard_nodes(shard: pa.Table) -> pa.Table:
         return (members[nodes] - is_own[nodes]) * words
 
     on_edges = saved_below(trie.depth[trie.parent], np.arange(len(members)))
-    further_down = trie.fold_up(on_edges) - on_edges
-    nodes, depths = trie.expand(np.flatnonzero(members))
-    above, is_last = np.maximum(depths - 1, 0), depths == trie.depth[nodes]
+    further_down = trie.fold_up(on_edges + at_ends(shard["saved_below"].to_numpy())) - on_edges
+    # The trie's own root lies above all anchors, and is no node of the conversations.
+    nodes, depths = trie.expand(np.flatnonzero(members)[1:])
+    above, is_last = depths - 1, depths == trie.depth[nodes]
     parents = np.where(above == trie.depth[trie.parent[nodes]], trie.parent[nodes], nodes)
     enders = np.where(is_last, at_ends(np.where(copies > 0, np.arange(len(copies)), -1), -1)[nodes], -1)
 
@@ -114,19 +174,49 @@ def _shard_nodes(shard: pa.Table) -> pa.Table:
     return pa.table(
         {
             "conv_id": smallest[nodes],
-            "depth": depths,
-            "parent_conv_id": pa.array(smallest[parents], mask=depths == 0),
+            "depth": shard["tier"].to_numpy()[trie.witness[nodes]] * SEGMENT_TURNS + above,
+            "parent_conv_id": pa.array(smallest[parents], mask=above == 0),
             "n_convs": members[nodes],
             "n_children": np.where(is_last, own_children[nodes], is_own[nodes]),
             "n_leaves": n_leaves[nodes],
             "saved_tokens": further_down[nodes] + saved_below(above, nodes),
             "ending": shard["ending"].take(pa.array(enders, mask=enders < 0)),
             "seam": prefixes(depths, is_seam[nodes]),
-            "parent_seam": prefixes(above, is_seam[parents] & (depths > 0)),
+            "parent_seam": prefixes(above, is_seam[parents] & (above > 0)),
         }
     )
 
 
+def _nodes(segments: DataFrame) -> DataFrame:
+    """The nodes on the paths of anchored segments."""
+    n_turns = segments.agg(F.sum(F.size("words"))).first()[0] or 0
+    n_shards = max(shuffle_partitions(segments.sparkSession), math.ceil(n_turns / TURNS_PER_SHARD))
+    alike, sums = ["path", "words", "tier", "ending"], (F.sum(name).alias(name) for name in _BELOW)
+    distinct = segments.groupBy(alike).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"), *sums)
+    # Range bounds are sampled rows, so no range before the last is empty, and the checkpoint holds them fixed.
+    ranged = materialize(distinct.repartitionByRange(n_shards, "path").withColumn("shard", F.spark_partition_id()))
+    firsts = ranged.where("shard > 0").groupBy("shard").agg(F.min(F.struct(*alike, "conv_id")).alias("first"))
+    guests = firsts.selectExpr("first.*", *(f"0L AS {name}" for name in ("copies", *_BELOW)), "shard - 1 AS shard")
+    shards = ranged.unionByName(guests).repartitionById(n_shards, "shard")
+    pieces = materialize(shards.groupBy("shard").applyInArrow(_shard_nodes, _PIECE_SCHEMA))
+
+    least = (F.min(name).alias(name) for name in ("conv_id", "parent_conv_id", "ending"))
+    on_seams = pieces.where("seam IS NOT NULL").groupBy("seam", "parent_seam", "depth")
+    seams = materialize(on_seams.agg(*least, *(F.sum(name).alias(name) for name in _SUMS)))
+    parents = seams.selectExpr("seam AS parent_seam", "conv_id AS smallest_on_seam")
+    nodes = lookup(pieces.where("seam IS NULL").unionByName(seams), parents, ["parent_seam"])
+    parent = F.coalesce("smallest_on_seam", "parent_conv_id").alias("parent_conv_id")
+    return nodes.select("conv_id", "depth", parent, *_SUMS, "ending")
+
+
+def _without_repeated_anchors(nodes: DataFrame) -> DataFrame:
+    """A node between two segments is listed in both: above with its parent, and below with its sums."""
+    is_between = f"depth > 0 AND depth % {SEGMENT_TURNS} = 0"
+    below = (F.max(F.when(F.isnull("parent_conv_id"), F.col(name))).alias(name) for name in (*_SUMS, "ending"))
+    joined = nodes.where(is_between).groupBy("conv_id", "depth").agg(F.max("parent_conv_id"), *below)
+    return nodes.where(f"NOT ({is_between})").union(joined)
+
+
 def _id_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the sorted ids of each ending, as far as one batch holds them."""
     for batch in batches:
@@ -162,29 +252,20 @@ class PrefixTrie:
     endings: DataFrame
 
     @classmethod
-    def build(cls, sequences: DataFrame) -> PrefixTrie:
-        """The trie of :func:`turn_sequences`. A conversation without turns ends at the root; none give no nodes."""
-        path = F.unhex(F.array_join(F.transform("turns.digest", F.hex), ""))
-        paths = sequences.select("conv_id", path.alias("path"), F.col("turns.words").alias("words"))
-        paths = materialize(paths.withColumn("ending", _digest("path")))
-        n_turns = paths.agg(F.sum(F.size("words") + 1)).first()[0] or 0
-        n_shards = max(shuffle_partitions(paths.sparkSession), math.ceil(n_turns / TURNS_PER_SHARD))
-        folded = paths.groupBy("path", "words", "ending")
-        distinct = folded.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
-        # Range bounds are sampled rows, so no range before the last is empty, and the checkpoint holds them fixed.
-        ranged = materialize(distinct.repartitionByRange(n_shards, "path").withColumn("shard", F.spark_partition_id()))
-        first = F.min(F.struct("path", "words", "ending", "conv_id")).alias("first")
-        firsts = ranged.where("shard > 0").groupBy("shard").agg(first)
-        shards = ranged.union(firsts.selectExpr("first.*", "0L", "shard - 1")).repartitionById(n_shards, "shard")
-        pieces = materialize(shards.groupBy("shard").applyInArrow(_shard_nodes, _PIECE_SCHEMA))
-
-        least = (F.min(name).alias(name) for name in ("conv_id", "parent_conv_id", "ending"))
-        on_seams = pieces.where("seam IS NOT NULL").groupBy("seam", "parent_seam", "depth")
-        seams = materialize(on_seams.agg(*least, *(F.sum(name).alias(name) for name in _SUMS)))
-        parents = seams.selectExpr("seam AS parent_seam", "conv_id AS smallest_on_seam")
-        nodes = lookup(pieces.where("seam IS NULL").unionByName(seams), parents, ["parent_seam"])
-        parent = F.coalesce("smallest_on_seam", "parent_conv_id").alias("parent_conv_id")
-        return cls(nodes.select("conv_id", "depth", parent, *_SUMS, "ending"), paths.select("conv_id", "ending"))
+    def build(cls, numbered: DataFrame) -> PrefixTrie:
+        """The trie of :func:`number_turns`, for conversations of any length. An empty table gives no nodes.
+
+        A row at place 0 only tells that its conversation exists, so that one without turns ends at the root.
+        """
+        segments, n_full = materialize_with(_segments(numbered), "count_if(NOT is_last)")
+        short = _anchored(segments.where("tier = 0 AND is_last"), F.lit(""))
+        if not n_full:
+            return cls(_nodes(short), short.select("conv_id", "ending"))
+        # Deeper segments are nearly all full, so ranges of their own keep the shards even.
+        chained = _chained(segments.where("tier > 0 OR NOT is_last"))
+        tops, deeper = short.unionByName(chained.where("tier = 0")), chained.where("tier > 0")
+        endings = tops.unionByName(deeper).select("conv_id", "ending").dropna()
+        return cls(_without_repeated_anchors(_nodes(tops).union(_nodes(deeper))), endings)
 
     def with_end_digests(self) -> DataFrame:
         """The nodes with ``ends_sha256``, the SHA-256 of the ascending, comma-joined ids that stop there.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.execution import scratch_folder, spread
 from tablesmith.llm.bpe import BpeTokenizer, tokenizer_file
-from tablesmith.llm.conversations import PrefixTrie, turn_sequences
+from tablesmith.llm.conversations import PrefixTrie, number_turns
 from tablesmith.llm.embedding_dedup import SortedProjections
 from tablesmith.llm.html_text import main_text
 from tablesmith.llm.language import LanguageModel
@@ -131,7 +131,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct opening of the conversations, with who shares it and the words that sharing it saves."""
-    return PrefixTrie.build(turn_sequences(table(spark, data_dir, "conversations"))).with_end_digests()
+    return PrefixTrie.build(number_turns(table(spark, data_dir, "conversations"))).with_end_digests()
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tablesmith.execution import small_table
 from tablesmith.llm import conversations
-from tablesmith.llm.conversations import WORD, PrefixTrie, turn_sequences
+from tablesmith.llm.conversations import WORD, PrefixTrie, number_turns
 from tablesmith.llm.queries import conversation_trie
 from tablesmith.llm.queries_sql import CONVERSATION_TRIE
 from tablesmith.llm.zfast import SYMBOL_BYTES, Paths, ZFastTrie, two_fattest
@@ -50,7 +50,7 @@ def plain_trie(sequences: dict[int, tuple]) -> list[tuple]:
 
 
 def trie_of(turns):
-    return PrefixTrie.build(turn_sequences(turns)).with_end_digests()
+    return PrefixTrie.build(number_turns(turns)).with_end_digests()
 
 
 def test_the_query_equals_its_sql(spark, corpus_dir):
@@ -81,9 +81,9 @@ def test_the_compacted_nodes_are_the_root_the_ends_and_the_forks(words):
     assert nodes.tolist() == trie.end_of.tolist() and depths.tolist() == list(map(len, words))
 
 
-@pytest.mark.parametrize("turns_per_shard", [120, 1_000_000])
-def test_hot_openings_and_copies_add_up_across_shards(spark, nothing_fits, monkeypatch, turns_per_shard):
-    monkeypatch.setattr(conversations, "TURNS_PER_SHARD", turns_per_shard)
+@pytest.mark.parametrize("limit, value", [("TURNS_PER_SHARD", 150), ("SEGMENT_TURNS", 3)])
+def test_hot_openings_copies_and_long_chats_add_up_across_shards(spark, nothing_fits, monkeypatch, limit, value):
+    monkeypatch.setattr(conversations, limit, value)
     draw, texts = random.Random(0), ["hello there", "a b c", "", "fine"]
     chats = [draw.choices(texts, [8, 2, 1, 1], k=draw.randint(1, 9)) for _ in range(400)] + [texts[:3]] * 300
     chats += [["again"] * length + ["stop"] * (length % 2) for length in (150, 151, 64, 63, 1)]
