@@ -14,7 +14,7 @@ from tablesmith.functions.features import gap_marks
 from tablesmith.functions.values import finite, is_finite
 from tablesmith.operators.cells import elements
 from tablesmith.operators.joins import lookup
-from tablesmith.operators.quantiles import count_values, exact_quantiles
+from tablesmith.operators.quantiles import count_near, exact_quantiles
 from tablesmith.operators.tables import require_columns
 
 SMALL_GROUP_ROWS = 20_000
@@ -71,7 +71,7 @@ class GroupFill:
         """Exact medians; an even count gives the mean of the two middle values.
 
         Groups of up to ``SMALL_GROUP_ROWS`` rows are sorted in one task each. The larger ones, and the table
-        as a whole, go through counts of their distinct values.
+        as a whole, sort only the few values in a bracket that a sketch finds around each median.
         """
         sizes = materialize(df.dropna(subset=[group]).groupBy(group).count())
         large = sizes.where(F.col("count") > SMALL_GROUP_ROWS).select(group)
@@ -81,8 +81,7 @@ class GroupFill:
 
         by = [group, "position"]
         values = elements(rows.select(F.col("large_group").alias(group), "values"), "values", [group])
-        counts = _with_overall(count_values(values.where(is_finite("value")), by), group)
-        counts = counts.groupBy(*by, "value").agg(F.sum("n").alias("n"))
+        counts = count_near(_with_overall(values.where(is_finite("value")), group), by, [0.5])
         by_counts = _pack_fills(exact_quantiles(counts, by, {"fill": 0.5}), large, len(columns))
         by_sorting = _small_group_medians(in_small_groups, group, len(columns))
         return cls._from_arrays(by_counts.unionByName(by_sorting), columns)

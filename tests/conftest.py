@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tablesmith.operators import joins
+from tablesmith.operators import joins, metrics, quantiles
 from tablesmith.session import local_session
 from tests.data import DataFolder
 from tests.odd_rows import write_with_odd_rows
@@ -40,8 +40,10 @@ def small_data() -> DataFolder:
 
 
 @pytest.fixture
-def many_partitions(spark):
-    """Keep small shuffles in several partitions, as large ones would be."""
+def many_partitions(spark, monkeypatch):
+    """Keep small shuffles in several partitions, and few counts in several ranges, as large ones would be."""
+    for module in (metrics, quantiles):
+        monkeypatch.setattr(module, "FEW_COUNTS", 0)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
