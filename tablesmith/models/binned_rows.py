@@ -213,7 +213,7 @@ class BinnedRows:
         return cls(materialize(rows.repartition(n_blocks).mapInArrow(to_block, _BLOCK)), loss)
 
     def grow(self, requests: Sequence[Request]) -> list[Row]:
-        """One pass. For each open ``node`` of each ``model``, the ``nodes`` of its branch and if that ``is_finished``."""
+        """One pass: the ``nodes`` of the branch at each open ``node`` of each ``model``, and if it ``is_finished``."""
         sharing = partial(_all_shares, requests, self.loss, GATHERED_ROWS)
         shares = _map_tuples(self.blocks, sharing, StructType.fromDDL(_SHARE))
         tasks = min(sum(len(request.open_nodes) for request in requests), shuffle_partitions(shares.sparkSession))

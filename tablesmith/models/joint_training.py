@@ -35,11 +35,15 @@ UNVALIDATED_ROUNDS = 20
 
 @dataclass(frozen=True)
 class Fit:
-    """A model to train on the given columns, from all rows outside the fold ``held_out``, which validate it."""
+    """A model to train on the given columns, from all rows outside the fold ``held_out``, which validate it.
+
+    Unless it ``keeps_trees``, only the margins of those rows remain of it.
+    """
 
     settings: Boosting
     columns: tuple[str, ...]
     held_out: int | None = None
+    keeps_trees: bool = True
 
 
 class _Progress:
@@ -63,7 +67,7 @@ class _Progress:
     def is_done(self) -> bool:
         return self.request.round_no == self._rounds or self.is_stalled
 
-    def take(self, grown: Sequence[Row], keep_trees: bool) -> None:
+    def take(self, grown: Sequence[Row]) -> None:
         """Graft the branches of a pass, and start the next tree if none of them can grow further."""
         request = self.request
         if len(request.tree) == 1 and request.round_no and self._n_held_out:
@@ -79,7 +83,7 @@ class _Progress:
         if len(open_nodes := splittable(tree, len(settled), request.settings)):
             self.request = request._replace(tree=tree, open_nodes=open_nodes)
             return
-        if keep_trees:
+        if self.fit.keeps_trees:
             self.trees.append(tree)
         planted = request._replace(tree=leaves(1, 0, 0), open_nodes=np.zeros(1, int))
         self.request = planted._replace(round_no=request.round_no + 1, unapplied=[*request.unapplied, tree])
@@ -152,8 +156,8 @@ class JointTraining:
         )
         self.passes = 0
 
-    def run(self, keep_trees: bool = True) -> JointTraining:
-        """Train every fit to its end. Without ``keep_trees`` only :meth:`held_out_margins` remains of them."""
+    def run(self) -> JointTraining:
+        """Train every fit to its end."""
         while active := [progress for progress in self._progress if not progress.is_done]:
             if self.passes % PASSES_PER_CHECKPOINT == 0:
                 self._store_margins()
@@ -161,18 +165,18 @@ class JointTraining:
             for branch in self._rows.grow([progress.request for progress in active]):
                 grown[branch.model].append(branch)
             for progress in active:
-                progress.take(grown[progress.request.model], keep_trees)
+                progress.take(grown[progress.request.model])
             self.passes += 1
         return self
 
-    def trees(self, model: int) -> TreeEnsemble:
-        """All trees of a fit. The margin that training started from is part of the first."""
+    def trees(self, model: int, features: Sequence[str] = ()) -> TreeEnsemble:
+        """All trees of a fit, with its columns named as ``features`` if given. The first holds the starting margin."""
         progress, trees = self._progress[model], {}
-        edges = [self._edges[column] for column in progress.fit.columns]
+        features, edges = tuple(features or progress.fit.columns), [self._edges[name] for name in progress.fit.columns]
         for number, tree in enumerate(progress.trees):
             values = (tree["value"] + (0.0 if number else progress.first_margin)) * self._unit
-            trees[number] = _as_nodes(tree, progress.fit.columns, edges, values)
-        return TreeEnsemble(progress.fit.columns, trees)
+            trees[number] = _as_nodes(tree, features, edges, values)
+        return TreeEnsemble(features, trees)
 
     def validated_trees(self, model: int) -> TreeEnsemble:
         """The trees up to the least validation loss if validation ended the fit, and else all."""

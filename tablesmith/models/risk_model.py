@@ -44,10 +44,11 @@ def _read_deployed_encoder(spark: SparkSession, path: str) -> TableEncoder:
 
 
 def encode_for_training(rows: DataFrame, encoder: TableEncoder, recipe: Recipe, key: str, label: str) -> DataFrame:
-    """The key, label and encoded features of the raw rows that the encoder was fitted on, and of any validation rows."""
+    """The key, label and encoded features of the raw rows that the encoder was fitted on, and of validation rows."""
     kept = [column for column in (key, label, VALIDATES) if column in rows.columns]
     target = f"if({VALIDATES}, null, {sql.quote(label)})" if VALIDATES in kept else sql.quote(label)
-    encoded = encoder.transform_fitted(sql.select(recipe.apply(rows), {}, [*kept, *encoder.roles.features]), target, key)
+    derived = sql.select(recipe.apply(rows), {}, [*kept, *encoder.roles.features])
+    encoded = encoder.transform_fitted(derived, target, key)
     return materialize(encoded) if encoder.unordered else encoded
 
 

@@ -88,22 +88,25 @@ class Branch:
         self.nodes, self._settings = leaves(1, 0, depth), settings
 
     def split(self, numbers: np.ndarray, sums: np.ndarray) -> None:
-        """Split each of the nodes where its histogram promises the least loss; ties go to the first feature and bin."""
+        """Split each of the nodes where its histogram promises the least loss; ties go to the first feature and bin.
+
+        No least gain is asked for: a node stays a leaf only if no split is allowed, or the best tells nothing apart.
+        """
         below = sums.cumsum(axis=3)
         whole = below[:, :, :1, -1:]
         above = whole - below
-        gains = self._merit(below) + self._merit(above) - self._merit(whole)
-        gains[np.minimum(below[0], above[0]) < self._settings.min_leaf_rows] = 0
-        gains = gains.reshape(len(numbers), -1)
-        slots = np.flatnonzero(gains.max(axis=1) > 0)
-        features, cuts = np.divmod(gains.argmax(axis=1)[slots], BINS)
+        merits = self._merit(below) + self._merit(above)
+        merits[np.minimum(below[0], above[0]) < self._settings.min_leaf_rows] = -1
+        slots, (features, cuts) = np.arange(len(numbers)), np.divmod(merits.reshape(len(numbers), -1).argmax(1), BINS)
+        left, right = below[:, slots, features, cuts], above[:, slots, features, cuts]
+        slots = np.flatnonzero((merits[slots, features, cuts] >= 0) & (left[1] * right[2] != right[1] * left[2]))
 
         parents, first_child = numbers[slots], len(self.nodes)
         children = leaves(2 * len(slots), first_child, self.nodes["depth"][parents].repeat(2) + 1)
         self.nodes = np.concatenate([self.nodes, children])
-        for name, values in (("feature", features), ("cut", cuts), ("left", children["left"][::2])):
+        for name, values in (("feature", features[slots]), ("cut", cuts[slots]), ("left", children["left"][::2])):
             self.nodes[name][parents] = values
-        sides = np.stack([below[:, slots, features, cuts], above[:, slots, features, cuts]], axis=2)
+        sides = np.stack([left[:, slots], right[:, slots]], axis=2)
         self._fill(numbers, whole[:, :, 0, 0])
         self._fill(children["left"], sides.reshape(3, -1))
 

@@ -14,14 +14,16 @@ def _steps(values, gradients, hessians, is_learned, settings, depth: int) -> np.
     def merit(side) -> float:
         return -step(side) * gradients[side].sum()
 
-    best, goes_left = merit(is_learned), None
+    best, goes_left = -1, None
     for column in values.T if depth < settings.max_depth else ():
         for threshold in np.unique(column):
             left, right = is_learned & (column <= threshold), is_learned & (column > threshold)
             if min(left.sum(), right.sum()) >= settings.min_leaf_rows and merit(left) + merit(right) > best + 1e-9:
                 best, goes_left = merit(left) + merit(right), column <= threshold
     steps = np.full(len(values), settings.learning_rate * step(is_learned))
-    for side in () if goes_left is None else (goes_left, ~goes_left):
+    sides = () if goes_left is None else (goes_left, ~goes_left)
+    ratios = {round(gradients[is_learned & side].sum() / hessians[is_learned & side].sum(), 9) for side in sides}
+    for side in sides if len(ratios) == 2 else ():
         steps[side] = _steps(values[side], gradients[side], hessians[side], is_learned[side], settings, depth + 1)
     return steps
 

@@ -38,7 +38,8 @@ def train(rows, fits, label="y", **options) -> JointTraining:
 
 def expected_margins(plain, fit: Fit, label="y") -> np.ndarray:
     is_learned = (plain["id"] % 3 != fit.held_out).to_numpy()
-    return boosting.margins(plain[list(fit.columns)].to_numpy(), plain[label].to_numpy(), is_learned, fit.settings, label != "y")
+    values, labels = plain[list(fit.columns)].to_numpy(), plain[label].to_numpy()
+    return boosting.margins(values, labels, is_learned, fit.settings, is_regression=label != "y")
 
 
 def test_fits_that_share_passes_equal_an_exhaustive_search_however_their_nodes_are_grown(rows, plain, monkeypatch):
@@ -81,13 +82,16 @@ def test_patience_looks_past_bad_rounds(rows, plain):
 
 
 def test_each_folds_auc_is_that_of_a_fit_on_the_other_folds(rows):
-    report, best = cross_validate(rows, FEATURES, [SHALLOW, DEEP], key="id", label="y", folds=2)
+    report, refitted = cross_validate(rows, FEATURES, [SHALLOW, DEEP], key="id", label="y", folds=2)
     folded, expected = frame(assign_folds(rows, "id", "y", 2), "id"), []
     for settings in (SHALLOW, DEEP):
         for is_held_out in (folded["fold"].to_numpy() == fold for fold in (0, 1)):
-            margins = boosting.margins(folded[list(FEATURES)].to_numpy(), folded["y"].to_numpy(), ~is_held_out, settings)
+            values, labels = folded[list(FEATURES)].to_numpy(), folded["y"].to_numpy()
+            margins = boosting.margins(values, labels, ~is_held_out, settings)
             expected.append(tables.auc(folded["y"][is_held_out], pd.Series(margins)[is_held_out]))
-    assert frame(report, "candidate", "fold")["auc"].tolist() == pytest.approx(expected) and best == DEEP
+    assert frame(report, "candidate", "fold")["auc"].tolist() == pytest.approx(expected)
+    found = frame(refitted.with_margin(rows), "id")["margin"]
+    np.testing.assert_allclose(found, expected_margins(folded, Fit(DEEP, FEATURES)), atol=1e-4)
 
 
 def test_a_frequent_value_takes_one_bin():
