@@ -94,7 +94,8 @@ def string(variant: str) -> str:
 def equal_scalars(one: str, other: str) -> str:
     """Whether two values, of which one at least is no container, are equal. Numbers compare as doubles."""
     same_text = f"try_cast({one} AS string) <=> try_cast({other} AS string)"
-    return f"coalesce({number(one)} = {number(other)}, schema_of_variant({one}) = schema_of_variant({other}) AND {same_text})"
+    same_kind = f"schema_of_variant({one}) = schema_of_variant({other})"
+    return f"coalesce({number(one)} = {number(other)}, {same_kind} AND {same_text})"
 
 
 def boolean(variant: str) -> str:

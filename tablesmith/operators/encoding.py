@@ -69,12 +69,13 @@ class TableEncoder:
 
     @classmethod
     def fit(cls, df: DataFrame, roles: Roles, unordered: Sequence[str] = (), label: str = "") -> TableEncoder:
-        """Learn all scales in one aggregation, all vocabularies in another, and the statistics of ``label`` in a third."""
+        """Learn all scales, all vocabularies, and the statistics of ``label``, in one aggregation each."""
         coded = {column: role for column, role in roles.by_column.items() if role not in ("id", "continuous")}
         require_columns(df, [*roles.continuous, *coded], "columns to fit")
 
         def fit_statistics() -> TargetStatistics:
-            return TargetStatistics.fit(sql.assign(df, _values(df, roles.among(unordered))), unordered, sql.quote(label))
+            typed = sql.assign(df, _values(df, roles.among(unordered)))
+            return TargetStatistics.fit(typed, unordered, sql.quote(label))
 
         moments, vocabularies, statistics = run_together(
             df.sparkSession,

@@ -7,14 +7,13 @@ job has no Python in it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tablesmith.execution import materialize, materialize_with, share_out, shuffle_partitions
 from tablesmith.functions import json_values as json
@@ -32,15 +31,14 @@ LEVELS_PER_PASS = 8
 # A group's documents are compared in runs of this many, so that a long history is shared among tasks.
 DOCUMENTS_PER_RUN = 64
 
-_NODE_SCHEMA = "json_path string, node_kind string, parent string"
-_FINDING_SCHEMA = "json_path string, finding string, old_length int, new_length int"
-_FINDING = ("json_path", "finding", "old_length", "new_length")
+_NODE = {"json_path": "string", "node_kind": "string", "parent": "string"}
+_FINDING = {"json_path": "string", "finding": "string", "old_length": "int", "new_length": "int"}
 
 
-def _walk_refused(rows: DataFrame, texts: Sequence[str], walk: Callable[..., Iterable[tuple]], found: str) -> DataFrame:
-    """The other columns of each row beside every tuple, of the schema ``found``, that ``walk`` gives for its texts."""
+def _walk_refused(rows: DataFrame, texts: Sequence[str], walk: Callable, found: Mapping[str, str]) -> DataFrame:
+    """The other columns of each row beside every tuple, of the types ``found``, that ``walk`` gives for its texts."""
     kept = rows.drop(*texts)
-    schema = StructType([*kept.schema, *StructType.fromDDL(found)])
+    schema = sql.assign(kept, {name: f"cast(null AS {dtype})" for name, dtype in found.items()}).schema
     arrow_schema, n_texts = to_arrow_schema(schema), len(texts)
 
     def walk_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,35 +49,42 @@ def _walk_refused(rows: DataFrame, texts: Sequence[str], walk: Callable[..., Ite
     return share_out(rows.select(*texts, *kept.columns)).mapInArrow(walk_all, schema)
 
 
-def _skeleton(text: str) -> str:
-    """The nodes of a document. Arrays show their first element, and a text that holds an object counts as that object.
+def _waiting(path: str, parent: str, value: str, text: str = "null") -> str:
+    """A node that is yet to be opened: a variant, or at the root the document's text."""
+    return f"struct({path} AS path, string({parent}) AS parent, {value}::variant AS value, string({text}) AS text)"
+
+
+def _opened() -> str:
+    """A waiting ``node`` with its kind. A text in braces becomes its object, and has no kind if Spark refuses it."""
+    kind = f"if(node.value IS NULL, 'string', {json.kind('node.value')})"
+    text = "coalesce(node.text, try_cast(node.value AS string))"
+    as_it_is = "struct(node.path, node.parent, node.value, kind)"
+    as_object = "struct(node.path, node.parent, held AS value, nvl2(held, 'object', null) AS kind)"
+    parsed = sql.let("held", json.parse_object(text), as_object)
+    return sql.let("kind", kind, f"if(kind = 'string' AND {json.is_braced(text)}, {parsed}, {as_it_is})")
 
-    The document starts as such a text. One in braces that Spark does not parse gives a node without a kind.
-    """
 
-    def child(path: str, value: str) -> str:
-        return f"struct({path} AS path, node.path AS parent, {value} AS value, string(null) AS text)"
-
-    def level(walk: str) -> str:
-        typed = f"""transform({walk}.open, node -> struct(node.path, node.parent, node.value, node.text,
-            if(node.value IS NULL, 'string', {json.kind("node.value")}) AS kind))"""
-        held = "if(node.kind = 'string', coalesce(node.text, try_cast(node.value AS string)), null)"
-        opened = f"""transform({typed}, node -> if({json.is_braced(held)},
-            {sql.let("held", json.parse_object(held), "struct(node.path, node.parent, held AS value, nvl2(held, 'object', null) AS kind)")},
-            struct(node.path, node.parent, node.value, node.kind)))"""
-        member, first = child("concat(node.path, '.', member.key)", "member.value"), child("concat(node.path, '[0]')", "item")
-        children = f"""CASE node.kind
-            WHEN 'object' THEN transform(map_entries({json.members("node.value")}), member -> {member})
-            ELSE transform(array_compact(array({json.field("node.value", "$[0]")})), item -> {first}) END"""
-        seen = f"concat({walk}.seen, transform(opened, node -> struct(node.path, node.kind, node.parent)))"
-        return sql.let("opened", opened, f"struct(flatten(transform(opened, node -> {children})) AS open, {seen} AS seen)")
-
-    root = f"struct('{ROOT}' AS path, string(null) AS parent, cast(null AS variant) AS value, {text} AS text)"
-    start = f"struct(array({root}) AS open, cast(array() AS array<struct<path: string, kind: string, parent: string>>) AS seen)"
+def _children() -> str:
+    """What waits below an opened ``node``: every member of an object, and the first element of an array."""
+    member = _waiting("concat(node.path, '.', member.key)", "node.path", "member.value")
+    first = _waiting("concat(node.path, '[0]')", "node.path", "item")
+    return f"""if(node.kind = 'object',
+        transform(map_entries({json.members("node.value")}), member -> {member}),
+        transform(array_compact(array({json.field("node.value", "$[0]")})), item -> {first}))"""
+
+
+def _skeleton(text: str) -> str:
+    """The sorted path, kind and parent of a document's nodes, from a walk that opens a level in each turn."""
+    waiting = f"flatten(transform(level, node -> {_children()})) AS waiting"
+    seen = "concat(walk.seen, transform(level, node -> struct(node.path, node.kind, node.parent))) AS seen"
+    step = sql.let("level", f"transform(walk.waiting, node -> {_opened()})", f"struct({waiting}, {seen})")
+    nothing = "cast(array() AS array<struct<path: string, kind: string, parent: string>>)"
+    start = f"struct(array({_waiting(sql.literal(ROOT), 'null', 'null', text)}) AS waiting, {nothing} AS seen)"
     # No document has more levels than bytes. Two nested loops reach that number and still idle through few turns.
     turns = f"sequence(0, int(sqrt(octet_length({text}))))"
-    inner = f"aggregate({turns}, so_far, (walk, turn) -> if(size(walk.open) = 0, walk, {level('walk')}))"
-    return f"aggregate({turns}, {start}, (so_far, lap) -> if(size(so_far.open) = 0, so_far, {inner})).seen"
+    lap = f"aggregate({turns}, so_far, (walk, turn) -> if(size(walk.waiting) = 0, walk, {step}))"
+    walked = f"aggregate({turns}, {start}, (so_far, lap) -> if(size(so_far.waiting) = 0, so_far, {lap}))"
+    return f"sort_array({walked}.seen)"
 
 
 def shape_profile(documents: DataFrame, group: str, body: str = "body") -> DataFrame:
@@ -92,13 +97,13 @@ def shape_profile(documents: DataFrame, group: str, body: str = "body") -> DataF
     is_new = "(node, at) -> at = 0 OR node.path != get(nodes, at - 1).path OR node.kind != get(nodes, at - 1).kind"
     stand_in = "array(struct('' AS path, string(null) AS kind, '' AS parent))"
     distinct = f"if(exists(nodes, node -> node.kind IS NULL), {stand_in}, filter(nodes, {is_new}))"
-    nodes = f"inline({sql.let('nodes', f'sort_array({_skeleton("_text")})', distinct)}) AS (json_path, node_kind, parent)"
-    found = sql.assign(texts.selectExpr("*", nodes), {"_text": "if(node_kind IS NULL, make_valid_utf8(_text), null)"})
+    nodes = texts.select("*", F.inline(F.expr(sql.let("nodes", _skeleton("_text"), distinct))).alias(*_NODE))
+    found = sql.assign(nodes, {"_text": "if(node_kind IS NULL, make_valid_utf8(_text), null)"})
     counts, n_refused = materialize_with(found.groupBy(*found.columns).count(), "count(_text)")
     parts = [counts.where("_text IS NULL").drop("_text")]
     if n_refused:
         refused = counts.where("_text IS NOT NULL").select(group, "count", "_text")
-        parts.append(_walk_refused(refused, ["_text"], json_walks.skeleton, _NODE_SCHEMA))
+        parts.append(_walk_refused(refused, ["_text"], json_walks.skeleton, _NODE))
     by_node = union_all(parts).groupBy(group, "json_path", "node_kind")
     return by_node.agg(F.sum("count").alias("n_files"), F.min("parent").alias("parent_path"))
 
@@ -125,27 +130,28 @@ def compare_shapes(profile: DataFrame, group: str, base: str, others: Sequence[s
     return paths.where("parent_path IS NULL").unionByName(below_shared).drop("parent_path")
 
 
-def _compare_level(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """Replace each open pair of values by its finding, or by the pairs of their children. Findings pass through."""
+def _place(path: str, finding: str, old: str = "null", new: str = "null", sizes: Sequence[str] = ("null",) * 2) -> str:
+    """A place in two documents: a finding, or a pair of values that are yet to be compared."""
+    return (
+        f"struct({path} AS json_path, string({finding}) AS finding, int({sizes[0]}) AS old_length,"
+        f" int({sizes[1]}) AS new_length, {old}::variant AS _old, {new}::variant AS _new)"
+    )
 
-    def row(path: str, finding: str, old: str = "null", new: str = "null", lengths: Sequence[str] = ("null",) * 2) -> str:
-        return (
-            f"struct({path} AS json_path, string({finding}) AS finding, int({lengths[0]}) AS old_length,"
-            f" int({lengths[1]}) AS new_length, cast({old} AS variant) AS _old, cast({new} AS variant) AS _new)"
-        )
 
+def _compare_level(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Replace each open pair of values by its finding, or by the pairs of their children. Findings pass through."""
     one_sided = "CASE WHEN old IS NULL THEN 'new_only' WHEN new IS NULL THEN 'old_only' END"
-    member = row("concat(json_path, '.', key)", one_sided, "old", "new")
-    item = row("concat(json_path, '[', at, ']')", "null", "old", "_new_items[at]")
-    length = row("json_path", "'length'", lengths=("size(_old_items)", "size(_new_items)"))
+    member = _place("concat(json_path, '.', key)", one_sided, "old", "new")
+    item = _place("concat(json_path, '[', at, ']')", "null", "old", "_new_items[at]")
+    length = _place("json_path", "'length'", sizes=("size(_old_items)", "size(_new_items)"))
     children = f"""CASE
-        WHEN finding IS NOT NULL THEN array({row("json_path", "finding", lengths=("old_length", "new_length"))})
+        WHEN finding IS NOT NULL THEN array({_place("json_path", "finding", sizes=("old_length", "new_length"))})
         WHEN {json.is_object("_old")} AND {json.is_object("_new")}
             THEN map_values(map_zip_with({json.members("_old")}, {json.members("_new")}, (key, old, new) -> {member}))
         WHEN _old_items IS NOT NULL AND _new_items IS NOT NULL THEN concat(
             if(size(_old_items) = size(_new_items), array(), array({length})),
             transform(slice(_old_items, 1, size(_new_items)), (old, at) -> {item}))
-        ELSE array({row("json_path", f"if({json.equal_scalars('_old', '_new')}, 'equal', 'unequal')")}) END"""
+        ELSE array({_place("json_path", f"if({json.equal_scalars('_old', '_new')}, 'equal', 'unequal')")}) END"""
     items = (f"{json.field(side, '$', 'array<variant>')} AS {side}_items" for side in ("_old", "_new"))
     return rows.selectExpr("*", *items).selectExpr(*map(sql.quote, kept), f"inline({children})")
 
@@ -174,7 +180,7 @@ def diff_documents(pairs: DataFrame, old: str, new: str) -> DataFrame:
         parts.append(rows.where("finding != 'refused'").select(*keys, *_FINDING))
         if n_refused:
             refused = rows.where("finding = 'refused'").select(*keys, *texts)
-            parts.append(_walk_refused(refused, list(texts), json_walks.findings, _FINDING_SCHEMA))
+            parts.append(_walk_refused(refused, list(texts), json_walks.findings, _FINDING))
         rows = rows.where("finding IS NULL")
     return union_all(parts)
 
@@ -191,5 +197,6 @@ def diff_with_previous(members: DataFrame, bodies: DataFrame, key: str, by: Sequ
     dealt = documents.repartition(shuffle_partitions(members.sparkSession), *by, "run")
     previous = F.lag(F.struct(key, "body")).over(Window.partitionBy(*by, "run").orderBy("place"))
     pairs = dealt.withColumn("previous", previous).where("previous IS NOT NULL")
-    named = pairs.select(key, F.col("previous")[key].alias(f"old_{key}"), F.col("previous.body").alias("before"), "body")
+    before = F.col("previous")
+    named = pairs.select(key, before[key].alias(f"old_{key}"), before["body"].alias("before"), "body")
     return diff_documents(named, "before", "body")

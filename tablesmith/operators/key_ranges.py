@@ -24,7 +24,9 @@ class KeyRanges:
     count: int
 
     @classmethod
-    def of_even_weight(cls, df: DataFrame, key: str, weight: Column, wanted: int, total: int | None = None) -> KeyRanges:
+    def of_even_weight(
+        cls, df: DataFrame, key: str, weight: Column, wanted: int, total: int | None = None
+    ) -> KeyRanges:
         """Cut the struct column ``key`` into about ``wanted`` ranges, and about ``MAX_RANGES`` at most.
 
         ``KEYS_PER_RANGE`` keys per range are sampled, and one is collected. An empty table has one range. A known

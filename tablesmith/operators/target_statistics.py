@@ -150,7 +150,8 @@ class TargetStatistics:
 
     @property
     def _entries(self) -> DataFrame:
-        return self.totals.selectExpr("column_name", "value", f"{_smoothed('n_rows', ['total'], self.prior)} AS payload")
+        statistic = _smoothed("n_rows", ["total"], self.prior)
+        return sql.select(self.totals, {"payload": statistic}, ["column_name", "value"])
 
     @cached_property
     def _short(self) -> dict[str, list[tuple[str, float]]]:

@@ -67,7 +67,8 @@ def _unfiled(folder: OutputFolder, index: DataFrame, kind: str) -> DataFrame:
     reader, manifests = folder.spark.read.schema(MANIFEST_SCHEMA), folder.versions(f"{kind}_manifest")
     listed = set(map(version_number, manifests))
     unlisted = [version for version in folder.versions(kind) if version_number(version) not in listed]
-    filed = reader.parquet(*manifests).unionByName(read_json_lines(folder.spark, unlisted, DOCUMENT_KEYS).drop("document"))
+    opened = read_json_lines(folder.spark, unlisted, DOCUMENT_KEYS)
+    filed = reader.parquet(*manifests).unionByName(opened.drop("document"))
     current = index.where(F.col(kind).isNotNull()).select("episode_id", f"{kind}.*")
     return materialize(current.join(filed, ["episode_id", "file_id"], "left_anti"))
 
@@ -104,7 +105,8 @@ def _file_entries(folder: OutputFolder, index: DataFrame, files: DataFrame) -> N
         by_file = wanted.groupBy("file_id").agg(F.collect_list(F.struct("episode_id", "position")).alias("entry"))
         chosen = lookup(files, by_file, ["file_id"], "inner")
         documents = F.arrow_udf(_cut_entries, "array<string>")(F.make_valid_utf8("body"), "entry.position")
-        entries = chosen.withColumn("document", documents).select("file_id", F.inline(F.arrays_zip("entry", "document")))
+        cut = chosen.withColumn("document", documents)
+        entries = cut.select("file_id", F.inline(F.arrays_zip("entry", "document")))
         _file(folder, "info", entries.select("*", "entry.episode_id"), wanted)
 
 

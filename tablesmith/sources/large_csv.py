@@ -63,7 +63,8 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for assumed in (0, 1):
                 starts, ends_inside = _scan(lines, states[assumed])
                 states[assumed], counts[assumed] = bool(ends_inside[-1]), counts[assumed] + int(starts.sum())
-        yield pa.record_batch({"file_path": [file_path], "start": [start], "ends_inside": [states], "n_records": [counts]})
+        summary = {"file_path": file_path, "start": start, "ends_inside": states, "n_records": counts}
+        yield pa.RecordBatch.from_pylist([summary])
 
 
 def _entry_states(lines: DataFrame) -> dict[Split, tuple[bool, int]]:
@@ -139,7 +140,7 @@ def _copy_in_place(spark: SparkSession, header: bytes, parts: Sequence[tuple[str
     with open(target, "xb") as new_file:
         new_file.write(header)
     offsets = accumulate((size for _, size in parts), initial=len(header))
-    placed = small_table(spark, [(path, offset) for (path, _), offset in zip(parts, offsets)], "path string, offset long")
+    placed = small_table(spark, zip((path for path, _ in parts), offsets), "path string, offset long")
     share_out(placed).mapInArrow(copy, placed.schema).write.format("noop").mode("append").save()
 
 

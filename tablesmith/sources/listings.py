@@ -97,7 +97,8 @@ def good_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     good = tried.where("is_good").select(*columns)
     if not n_refused:
         return good
-    return good.union(materialize(parse_listings(tried.where("body IS NOT NULL")).where("status = 'good'").select(*columns)))
+    retried = parse_listings(tried.where("body IS NOT NULL"))
+    return good.union(materialize(retried.where("status = 'good'").select(*columns)))
 
 
 def read_listings(spark: SparkSession, landing: str) -> DataFrame:

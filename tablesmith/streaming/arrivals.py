@@ -59,7 +59,7 @@ def _with_bodies(entries: DataFrame, uri: str) -> DataFrame:
     # A file may go at any time, so it must not be opened once for its body and again for its problem.
     content = contents.asNondeterministic()(F.when(F.isnull("problem"), F.col("file_path")))
     files = share_out(entries).withColumn("body", F.make_valid_utf8(content.cast("string")))
-    return files.withColumn("problem", F.expr("coalesce(problem, if(body IS NULL, 'removed before it was read', null))"))
+    return files.withColumn("problem", F.coalesce("problem", F.when(F.isnull("body"), "removed before it was read")))
 
 
 def _folder_stream(spark: SparkSession, landing: str, journal: str, with_bodies: bool) -> DataFrame:

@@ -87,7 +87,7 @@ class UpsertTable:
     def _parts(self) -> tuple[list[_Snapshot], list[str]]:
         """The snapshots that no later one has taken in, oldest first, and the changes that follow them."""
         current = []
-        for snapshot in sorted(map(_Snapshot.at, complete_versions(self.folder.spark, self.folder.path("snapshots/*")))):
+        for snapshot in sorted(map(_Snapshot.at, self.folder.versions("snapshots/*"))):
             current = [earlier for earlier in current if earlier.last < snapshot.first] + [snapshot]
         covered = current[-1].last if current else 0
         return current, [change for change in self.folder.versions("changes") if version_number(change) > covered]

@@ -149,7 +149,8 @@ def test_documents_beyond_sparks_parser_are_filed_and_tabulated_as_written(spark
     written = [(form, text) for text in replays for form in forms] + [(forms[1], json.dumps(text)) for text in replays]
     files = {name.format(number): body.format(text) for number, ((name, body), text) in enumerate(written)}
     entry = f'{{"id": 0,\r\n"note": {deep}}}'
-    listings = land(tmp_path / "listings", {"a.json": f'{{"result": {{"episodes": [null, "]", {entry}, {{"id": 0}}]}}}}'})
+    answer = f'{{"result": {{"episodes": [null, "]", {entry}, {{"id": 0}}]}}}}'
+    listings = land(tmp_path / "listings", {"a.json": answer})
     library.export_library(spark, listings, land(tmp_path / "replays", files), output.root)
     expected = [*(text for text in replays for _ in forms), *replays]
     assert [row.document for row in sorted(library.read_documents(output, "replay").collect())] == expected

@@ -41,13 +41,15 @@ def test_records_and_their_numbers_do_not_depend_on_the_splits(spark, tmp_path,
 def test_unsound_records_are_set_aside_with_their_numbers(spark, tmp_path, output):
     body = f'note,age,{KEY}\n"a\nb",70,1\nshort\n\nNA,x,2\n"c\n",1,2,3\nd,1,no'
     typed = ingest_large_csv(spark, land(tmp_path / "in", {"a.csv": body}) + "/a.csv", output.root, as_written=["note"])
-    assert_rows(typed.select("record_no", KEY, "age", "gender", "note"), [(1, 1, 70.0, "nan", "a\nb"), (3, 2, None, "nan", "NA")])
+    sound = [(1, 1, 70.0, "nan", "a\nb"), (3, 2, None, "nan", "NA")]
+    assert_rows(typed.select("record_no", KEY, "age", "gender", "note"), sound)
     expected = [(2, "too few fields", "short"), (4, "too many fields", '"c\n",1,2,3'), (5, "no integer key", "d,1,no")]
     assert_rows(output.read_table("quarantine").drop("file_path"), expected)
 
 
 def test_one_sorted_file_is_written_alike_by_tasks_and_by_a_stream(spark, many_partitions, tmp_path, output):
-    notes, numbers = ["plain", 'a "b"', "c,d", "e\rf", "g\nh", None], [0.1 + 0.2, -0.0, 1e-300, math.nan, math.inf, None]
+    notes = ["plain", 'a "b"', "c,d", "e\rf", "g\nh", None]
+    numbers = [0.1 + 0.2, -0.0, 1e-300, math.nan, math.inf, None]
     rows = [(key * 37 % 500, notes[key % 6], numbers[key // 6 % 6]) for key in range(500)]
     table = small_table(spark, rows, f"{KEY} long, `a,note` string, number double")
     exported = Path(export_one_csv(spark, table, output.root))

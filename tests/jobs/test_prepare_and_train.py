@@ -183,7 +183,8 @@ def test_renaming_unordered_categories_changes_no_prediction(spark, small_data,
 
 
 def test_searches_and_bags_take_unordered_categories_whatever_their_names(spark, narrow, output):
-    renamed = output.read_table("raw").selectExpr("* EXCEPT (gcs_motor_apache)", "cos(gcs_motor_apache) AS gcs_motor_apache")
+    raw = output.read_table("raw")
+    renamed = raw.selectExpr("* EXCEPT (gcs_motor_apache)", "cos(gcs_motor_apache) AS gcs_motor_apache")
     output.write_table("renamed", renamed.repartition(3))
     choice = {"include": ["age", "gcs_motor_apache"], "unordered": ["gcs_motor_apache"]}
     grid = {"depths": [2], "learning_rates": [0.3], "l2_penalties": [1], "rounds": 2, "folds": 2}

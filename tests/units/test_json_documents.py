@@ -50,7 +50,8 @@ def diffs_of(pairs) -> list[tuple]:
 def test_documents_that_spark_parses_are_walked_to_any_depth_without_python(spark):
     draw = random.Random(0)
     deep = [nested(leaf, LEVELS_PER_PASS + 2) for leaf in (1, json.dumps({"held": json.dumps({"again": []})}))]
-    texts = [json.dumps(one, indent=draw.choice([None, 1])) for one in [*(some_object(draw) for _ in range(300)), *deep]]
+    objects = [*(some_object(draw) for _ in range(300)), *deep]
+    texts = [json.dumps(one, indent=draw.choice([None, 1])) for one in objects]
     rows = [("e", text) for text in [*texts, None, "", "[{}]", '{"cut', "7"]]
     profile = shape_profile(small_table(spark, rows, "endpoint string, body string"), "endpoint")
     assert_rows(profile.select("json_path", "node_kind", "n_files"), profile_of(texts))
@@ -62,17 +63,19 @@ def test_documents_that_spark_parses_are_walked_to_any_depth_without_python(spar
 
 def test_documents_that_spark_refuses_or_would_alter_are_walked_beside_the_others(spark):
     repeated = '{"a": 1, "a": [true], "b": 2}'
-    texts = [repeated, repeated, json.dumps({"a": repeated}), '{"a": "{no}"}', r'{"a": "\ud800"}', r'{"a": "\udc00"}', "{}"]
+    halves = [r'{"a": "\ud800"}', r'{"a": "\udc00"}']
+    texts = [repeated, repeated, json.dumps({"a": repeated}), '{"a": "{no}"}', *halves, "{}"]
     rows = small_table(spark, [("e", text) for text in [*texts, "{no}"]], "endpoint string, body string")
     assert_rows(shape_profile(rows, "endpoint").select("json_path", "node_kind", "n_files"), profile_of(texts))
     pairs = [(number, *pair) for number, pair in enumerate(zip(texts, [*texts[1:], '{"a": 1}']))]
-    assert_rows(diff_documents(small_table(spark, pairs, "pair int, old string, new string"), "old", "new"), diffs_of(pairs))
+    diff = diff_documents(small_table(spark, pairs, "pair int, old string, new string"), "old", "new")
+    assert_rows(diff, diffs_of(pairs))
 
 
 def test_no_step_of_the_queries_needs_python_for_ordinary_files(spark, small_data, monkeypatch):
     monkeypatch.setattr(json_documents, "_walk_refused", None)
     monkeypatch.setattr(crawl_files, "_second_opinion", None)
-    assert documents.json_diff(spark, small_data.dir).count() and documents.json_shape_profile(spark, small_data.dir).count()
+    assert all(query(spark, small_data.dir).count() for query in (documents.json_diff, documents.json_shape_profile))
 
 
 @given(VALUES, st.sampled_from([None, 0, 2]))

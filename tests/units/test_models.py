@@ -90,7 +90,8 @@ def test_requested_rounds_are_all_trained_without_validation_rows(rows):
 def test_saved_splits_into_sets_of_codes_are_scored_both_ways_and_explained(spark, rows, monkeypatch):
     coded = rows.selectExpr("id", "a", "b", "id % 40 AS c")
     thirds, evens = ([float(code) for code in range(40) if code % step] for step in (3, 2))
-    splits = [Node("c", None, 1, 2, None, 10, thirds), Node("a", 1.0, 3, 4, None, 3), Node("c", None, 5, 6, None, 7, evens)]
+    splits = [Node("c", None, 1, 2, None, 10, thirds), Node("a", 1.0, 3, 4, None, 3)]
+    splits.append(Node("c", None, 5, 6, None, 7, evens))
     ends = [Node(None, None, None, None, cover**2 / 10, cover) for cover in (1, 2, 3, 4)]
     ensemble = TreeEnsemble(FEATURES, {0: splits + ends, 1: stump("b", -1, 1)})
     assert TreeEnsemble.from_table(ensemble.to_table(spark), FEATURES) == ensemble

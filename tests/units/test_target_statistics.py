@@ -53,8 +53,10 @@ def test_fitted_rows_count_only_earlier_ones_to_the_last_bit_in_any_layout(spark
 
 def test_new_rows_count_all_from_the_reloaded_state(spark, nothing_fits, tmp_path):
     folder, new_rows = OutputFolder(spark, str(tmp_path)), [*ROWS, (999, 0, "unseen", -1.5, None)]
-    folder.write_bundle("state", TargetStatistics.fit(small_table(spark, ROWS, SCHEMA), ["ward", "dose"], "target").tables())
-    coded = TargetStatistics.read(spark, folder.latest("state")).transform(small_table(spark, new_rows, SCHEMA), "means")
+    fitted = TargetStatistics.fit(small_table(spark, ROWS, SCHEMA), ["ward", "dose"], "target")
+    folder.write_bundle("state", fitted.tables())
+    reloaded = TargetStatistics.read(spark, folder.latest("state"))
+    coded = reloaded.transform(small_table(spark, new_rows, SCHEMA), "means")
     assert_rows(coded.select("id", "means"), [(row[0], plain_statistics(row, False, 0.5)) for row in new_rows], 1e-12)
 
 
