@@ -14,7 +14,9 @@ from tablesmith.models.settings import Boosting
 
 BINS = 32
 NO_CUT = 255
-CELLS_AT_ONCE = 1 << 20
+
+# Few enough for the temporary arrays to stay in the processor's cache.
+CELLS_AT_ONCE = 1 << 15
 
 NODE = np.dtype([("rows", "i8"), ("value", "f8"), ("feature", "i4"), ("left", "i4"), ("depth", "i4"), ("cut", "i4")])
 
@@ -87,10 +89,11 @@ class Branch:
     def __init__(self, depth: int, settings: Boosting) -> None:
         self.nodes, self._settings = leaves(1, 0, depth), settings
 
-    def split(self, numbers: np.ndarray, sums: np.ndarray) -> None:
+    def split(self, numbers: np.ndarray, sums: np.ndarray) -> np.ndarray:
         """Split each of the nodes where its histogram promises the least loss; ties go to the first feature and bin.
 
         No least gain is asked for: a node stays a leaf only if no split is allowed, or the best tells nothing apart.
+        Returns the positions of the nodes that were split, in the order of their children.
         """
         below = sums.cumsum(axis=3)
         whole = below[:, :, :1, -1:]
@@ -109,20 +112,28 @@ class Branch:
         sides = np.stack([left[:, slots], right[:, slots]], axis=2)
         self._fill(numbers, whole[:, :, 0, 0])
         self._fill(children["left"], sides.reshape(3, -1))
+        return slots
 
     def finish(self, bins: np.ndarray, slopes: np.ndarray) -> None:
-        """Grow all remaining levels from the branch's own rows."""
-        reached, level = np.zeros(len(bins), np.intp), np.zeros(1, np.intp)
-        nodes_at_once = math.ceil(CELLS_AT_ONCE / (bins.shape[1] * BINS))
-        while len(level):
-            first_child = len(self.nodes)
-            for numbers in (level[start : start + nodes_at_once] for start in range(0, len(level), nodes_at_once)):
-                slot_of = np.full(first_child, -1)
-                slot_of[numbers] = np.arange(len(numbers))
-                own = np.flatnonzero(slot_of[reached] >= 0)
-                rows = bins.take(own, axis=0), slopes.take(own, axis=0)
-                self.split(numbers, histograms(*rows, slot_of[reached[own]], len(numbers)))
-            reached, level = descend(self.nodes, bins, reached, 1), splittable(self.nodes, first_child, self._settings)
+        """Grow all remaining levels from the branch's own rows.
+
+        Of two children only the smaller is counted; the other's histogram is what it leaves of their parent's.
+        """
+        reached, waiting = np.zeros(len(bins), np.intp), [(np.zeros(1, np.intp), histograms(bins, slopes))]
+        step = math.ceil(CELLS_AT_ONCE / (bins.shape[1] * BINS))
+        while waiting:
+            (numbers, sums), first_child = waiting.pop(), len(self.nodes)
+            parents = self.split(numbers, sums)
+            if not len(level := splittable(self.nodes, first_child, self._settings)):
+                continue
+            reached, slot_of = descend(self.nodes, bins, reached, 1), np.full(len(self.nodes), -1)
+            pairs, smaller = np.arange(len(parents)), self.nodes["rows"][first_child:].reshape(-1, 2).argmin(axis=1)
+            slot_of[first_child + 2 * pairs + smaller] = pairs
+            own, pair = np.flatnonzero(slot_of[reached] >= 0), (level - first_child) // 2
+            rows = bins.take(own, axis=0), slopes.take(own, axis=0)
+            counted, is_larger = histograms(*rows, slot_of[reached[own]], len(pairs))[:, pair], slot_of[level] < 0
+            counted[:, is_larger] = sums[:, parents[pair[is_larger]]] - counted[:, is_larger]
+            waiting += [(level[at : at + step], counted[:, at : at + step]) for at in range(0, len(level), step)]
 
     def _curvature(self, sums: np.ndarray) -> np.ndarray:
         return sums[2] + max(self._settings.l2_penalty, _LEAST_CURVATURE)
