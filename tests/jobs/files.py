@@ -26,7 +26,7 @@ def listing(ranks: dict | None = None, scores: dict | None = None, **team_fields
 
 
 def _parts(output: OutputFolder, name: str, partition: str, suffix: str) -> list[Path]:
-    return sorted(Path(output.latest(name).removeprefix("file:"), partition).glob(f"*{suffix}"))
+    return sorted(Path(output.latest(name).removeprefix("file:"), partition).glob(f"part-*{suffix}"))
 
 
 def csv_rows(output: OutputFolder, name: str, partition: str = "") -> list[dict]:
@@ -37,5 +37,5 @@ def csv_rows(output: OutputFolder, name: str, partition: str = "") -> list[dict]
 
 def json_rows(output: OutputFolder, name: str, partition: str = "") -> list[dict]:
     return [
-        json.loads(line) for part in _parts(output, name, partition, ".json") for line in part.read_text().splitlines()
+        json.loads(line) for part in _parts(output, name, partition, "") for line in part.read_text().splitlines()
     ]
