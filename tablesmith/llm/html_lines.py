@@ -60,6 +60,7 @@ ARTICLE_WORDS = _words("article post entry story content")
 # What is left of a line's weight in a box that is plainly furniture, that has a furniture word among others, and
 # that only has an id with such a word, which may have been made from a heading.
 PLAIN, MIXED, DOUBTFUL = 1 / 512, 1 / 8, 1 / 2
+LEAST_WEIGHT = 1e-100
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -204,10 +205,11 @@ class _Layout:
             container, kind = len(self.lines), Kind(outer.container, name, attributes.get("class", ""))
             in_article = name == "article" or attributes.get("itemprop") == "articleBody"
         box, weight = Box() if name == "main" else outer.box, _weight(name, attributes, outer.in_article)
+        lowered = max(box.weight * weight, LEAST_WEIGHT)
         if weight == DOUBTFUL:
-            box = box._replace(weight=box.weight * weight)
+            box = box._replace(weight=lowered)
         elif weight < 1 and not self._open_names["pre"]:
-            box = Box(next(self._box_numbers), box.weight * weight, box)
+            box = Box(next(self._box_numbers), lowered, box)
         is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
         return _Element(
             name,

@@ -65,10 +65,13 @@ def _without_furniture(lines: list[Line], window: int, surge: int) -> list[Line]
     """Find the heaviest surge of the weighted curve, and blank every box that does not lie around it."""
 
     def may_be_article(stretch: Stretch) -> bool:
-        weight, is_headed = stretch.home.box.weight, any(line.heading for line in stretch.lines)
-        if stretch.home.box.outer is None or stretch.home.in_article or (stretch.has_title and len(stretch.lines) > 1):
+        box = stretch.home.box
+        is_surge = stretch.peak >= surge * box.weight
+        if box.outer is None or stretch.home.in_article:
             return True
-        return weight > PLAIN and (is_headed or stretch.peak >= surge * weight)
+        if box.weight <= PLAIN:
+            return is_surge and stretch.has_title
+        return is_surge or any(line.heading for line in stretch.lines)
 
     def mass(stretch: Stretch) -> float:
         is_titled = any(line.heading in TITLES for line in stretch.lines)
@@ -136,7 +139,8 @@ def article_lines(lines: list[Line], window: int = WINDOW_LINES, surge: int = SU
     places = [place for place, stretch in enumerate(stretches) if continues(stretch)]
     numbers = [one for stretch in filter(belongs, stretches[places[0] : places[-1] + 1]) for one in stretch.numbers]
     article = [lines[number] for number in sorted(numbers + _links_within(lines, numbers, window))]
-    if places[0] and not any(line.is_title for line in article):
+    is_titled = any(line.is_title for line in article) or (home.in_article and article[0].heading in TITLES)
+    if places[0] and not is_titled:
         return [line for line in stretches[places[0] - 1].lines if line.is_title] + article
     return article
 

@@ -37,7 +37,7 @@ LAYOUTS = {
     "wrapper with adverts on": f'<div class="page ads-enabled"><nav>{LINKS}</nav><article>{TITLE}{BODY}</article>'
     f'<div class="comments"><article><h2>Said</h2><p>{COMMENT}</p></article></div></div><div>{NOTE}</div>',
     "wrapper with a header": f'<div class="site sticky-header"><article>{TITLE}{BODY}</article></div>',
-    "topic": f'<div><p>Site</p></div><article class="post topic-social"><h2>{BLOCKS[0]}</h2>{BODY}</article>',
+    "topic": f'<div><h1>Site</h1></div><article class="post topic-social"><h2>{BLOCKS[0]}</h2>{BODY}</article>',
     "form under a subtitle": f"<div>{NOTE}</div><form><div>{LINKS}</div><div><h2>{BLOCKS[0]}</h2>{BODY}</div></form>",
     "named sections": f'<article>{TITLE}{PARAGRAPHS[0]}<section id="discussion">{PARAGRAPHS[1]}</section>'
     f'<div class="gpt-ad">{NOTE}</div><section id="related-work">{PARAGRAPHS[2]}</section>'
@@ -107,6 +107,8 @@ def test_the_curve_dives_where_a_whole_window_is_blank():
         ("<p>a<script src=https://x.org/a/>var secret = 1;</script>b</p>", ["ab"]),
         ('<script src="a"/><p>kept</p><script>no</script>', ["kept"]),
         (f'<div class="ad">{COMMENT}</div><article></article><footer>{NOTE}</footer>', []),
+        ("<header><h1>Site</h1><p>Its motto</p></header><article></article>", []),
+        ('<div class="x-ad">' * 400 + "<article>deep</article>", ["deep"]),
         (f"<nav>menu</nav>{LINKS}", []),
     ],
     ids=lambda value: str(value)[:20],
