@@ -43,7 +43,8 @@ def kind(variant: str) -> str:
 
 def is_braced(text: str) -> str:
     """Whether a text starts and ends like an object. Any other need not be parsed to know that it is none."""
-    return f"(startswith(btrim({text}, {_SPACE}), '{{') AND endswith(btrim({text}, {_SPACE}), '}}'))"
+    opens, closes = f"startswith(trim(LEADING {_SPACE} FROM {text}), '{{')", f"endswith({text}, '}}')"
+    return f"({opens} AND ({closes} OR endswith(trim(TRAILING {_SPACE} FROM {text}), '}}')))"
 
 
 def has_half_pair(text: str) -> str:
