@@ -34,7 +34,7 @@ MAX_COMPILED_NODES = 4000
 class Node(NamedTuple):
     """A row goes left if its feature is at most the threshold or, without one, is among the ``categories``.
 
-    ``cover`` counts the training rows here.
+    ``cover`` counts the training rows here. Only models that are handed over have splits into sets of categories.
     """
 
     feature: str | None
