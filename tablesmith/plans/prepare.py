@@ -18,9 +18,8 @@ from tablesmith.operators.draws import mark_sample, stratified_split
 from tablesmith.operators.encoding import TableEncoder
 from tablesmith.operators.tables import require_columns, small_group_report, stack, type_by_role, union_all
 from tablesmith.roles import Roles
-from tablesmith.sources.csv_exports import CsvExports
+from tablesmith.sources.csv_exports import read_exports
 from tablesmith.sources.fitted_state import load_encoder, save_encoder
-from tablesmith.sources.landed import read_landed
 from tablesmith.sources.outputs import OutputFolder
 from tablesmith.sources.tables import read_table, unsound_csv_records
 from tablesmith.stays import (
@@ -148,7 +147,7 @@ def prepare_by_dictionary(
     dictionary = read_table(spark, dictionary) if isinstance(dictionary, str) else dictionary
     overruled = {name: role or None for name, _, role in (correction.rpartition("=") for correction in corrections)}
     roles = collect_roles(derive_roles(dictionary, overruled), KEY, OUTCOME)
-    exports = CsvExports(read_landed(spark, landing), roles)
+    exports = read_exports(spark, landing, roles)
 
     in_headers = exports.headers().selectExpr("explode(header) AS name").distinct()
     dropped = in_headers.where(~F.col("name").isin(*roles.by_column))

@@ -12,8 +12,7 @@ from tablesmith.functions import sql
 from tablesmith.models.risk_model import RiskModel
 from tablesmith.operators.tables import drop_small_groups, null_gaps
 from tablesmith.roles import Roles
-from tablesmith.sources.csv_exports import CsvExports
-from tablesmith.sources.landed import read_landed
+from tablesmith.sources.csv_exports import read_exports
 from tablesmith.sources.outputs import OutputFolder
 from tablesmith.sources.tables import from_records, read_table
 from tablesmith.stays import HOSPITAL, KEY, MIN_HOSPITAL_STAYS, OUTCOME, STAY_ROLES
@@ -41,7 +40,7 @@ def predict_exports(spark: SparkSession, landing: str, model: str, output: str)
     folder, scorer = OutputFolder(spark, output), RiskModel.load(spark, model)
     # The model's roles come first: an id that it uses as a number may well be written as ``25102.0``.
     roles = Roles.from_pairs((STAY_ROLES.by_column | scorer.input_roles.by_column).items())
-    exports = CsvExports(read_landed(spark, landing), roles, required=scorer.inputs)
+    exports = read_exports(spark, landing, roles, required=scorer.inputs)
     typed = folder.write_tables(typed=exports.typed(), refused=exports.refused(), quarantine=exports.unsound())["typed"]
     encoded = folder.write_table("encoded", scorer.encode(typed.select(*exports.origin, KEY, *scorer.inputs)))
     predictions = materialize(scorer.predict(encoded).selectExpr(*exports.origin, KEY, PREDICTION))

@@ -1,22 +1,38 @@
-"""Zip archives. Each is unpacked by one task, a member at a time."""
+"""Zip archives of any size.
+
+A small archive is unpacked by one task. A large one in a folder is shared out by byte ranges, and each task reads its
+directory and the members that begin in its own ranges. A member is inflated as a stream; a large CSV member goes to the
+shared folder, from where many tasks read its records.
+"""
 
 from __future__ import annotations
 
+import codecs
 import io
 import lzma
 import re
+import string
 import zipfile
 import zlib
 from collections.abc import Iterator
-from contextlib import nullcontext
+from contextlib import ExitStack
+from dataclasses import dataclass
+from itertools import chain
+from typing import BinaryIO, NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tablesmith.execution import materialize
+from tablesmith.execution import materialize_with, scratch_folder, share_out, shuffle_partitions
 from tablesmith.operators.joins import lookup
-from tablesmith.sources.outputs import task_file_system
+from tablesmith.operators.tables import union_all
+from tablesmith.sources import landed
+from tablesmith.sources.landed import large_files, read_landed
+from tablesmith.sources.large_csv import read_records
+from tablesmith.sources.outputs import as_uri, task_file_system
 
 # Everything that the zip reader raises for a damaged, encrypted or unsupported archive.
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
@@ -24,7 +40,7 @@ _UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError
 _MAX_NAME_BYTES = 200
 _MAX_PATH_BYTES = 600
 _CHUNK_BYTES = 4 << 20
-_TEXT_COLUMNS = ("file_path", "member_name", "raw_path", "body", "problem")
+_TEXT_COLUMNS = ("file_path", "member_name", "raw_path", "body", "spilled", "problem")
 _SCHEMA = pa.schema({"file_id": pa.int64(), **dict.fromkeys(_TEXT_COLUMNS, pa.string())})
 
 
@@ -42,9 +58,9 @@ class _Unreadable(Exception):
     """A fault of the archive, as opposed to one of the folder that it is extracted to."""
 
 
-def _open(body: bytes | None) -> zipfile.ZipFile:
+def _open(source: BinaryIO) -> zipfile.ZipFile:
     try:
-        return zipfile.ZipFile(io.BytesIO(body or b""))
+        return zipfile.ZipFile(source)
     except _UNREADABLE as error:
         raise _Unreadable(error) from error
 
@@ -58,58 +74,152 @@ def _inflate(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[byte
         raise _Unreadable(error) from error
 
 
-def _raw_file(raw_folder: str, raw_path: str) -> pa.NativeFile:
+def _new_file(folder: str, path: str) -> pa.NativeFile:
     """A task that runs again writes the same bytes to the same path."""
-    file_system, root = task_file_system(raw_folder)
-    file_system.create_dir(f"{root}/{raw_path.rpartition('/')[0]}")
-    return file_system.open_output_stream(f"{root}/{raw_path}", None)
+    file_system, root = task_file_system(folder)
+    file_system.create_dir(f"{root}/{path}".rpartition("/")[0])
+    return file_system.open_output_stream(f"{root}/{path}", None)
 
 
-def _members(file_id: int, body: bytes | None, raw_folder: str | None) -> Iterator[dict]:
-    """Inflate each member once, to check it, extract it and read it."""
-    try:
-        archive = _open(body)
-        for member_no, member in enumerate(archive.infolist()):
-            if member.filename.endswith("/"):
-                continue
-            raw_path = safe_member_path(file_id, member_no, member.filename) if raw_folder else None
-            is_csv, content = member.filename.lower().endswith(".csv"), bytearray()
-            with _raw_file(raw_folder, raw_path) if raw_folder else nullcontext() as target:
-                for chunk in _inflate(archive, member):
-                    if target is not None:
-                        target.write(chunk)
-                    if is_csv:
-                        content += chunk
-            yield {"member_name": member.filename, "raw_path": raw_path} | (_as_text(content) if is_csv else {})
-    except _Unreadable as error:
-        yield {"problem": f"unreadable archive: {error}"}
-
-
-def _as_text(content: bytearray) -> dict:
-    try:
-        return {"body": content.decode()}
-    except UnicodeDecodeError:
-        return {"problem": "member is not UTF-8"}
+class StorageError(Exception):
+    """A read that failed. The archive may be sound, so the task must run again instead of reporting damage."""
 
 
-def unpack_archives(archives: DataFrame, raw_folder: str | None = None) -> DataFrame:
-    """One checkpointed row per member, with the text ``body`` of CSV members.
+class _StoredFile(io.RawIOBase):
+    """A file whose faults the zip reader cannot take for damage."""
 
-    An archive with any damaged member gives only a row with its ``problem``. With a ``raw_folder``, an absolute
-    path or URI, every member is also extracted to ``raw_path`` below it.
-    """
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file, self._position = file, 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = max(offset + (0, self._position, self._file.size())[whence], 0)
+        return self._position
+
+    def read(self, size: int = -1) -> bytes:
+        left = max(self._file.size() - self._position, 0)
+        try:
+            chunk = self._file.read_at(left if size < 0 else min(size, left), self._position) if left else b""
+        except OSError as error:
+            raise StorageError(error) from error
+        self._position += len(chunk)
+        return chunk
+
+    def close(self) -> None:
+        self._file.close()
+
+
+def _source(share: dict) -> BinaryIO:
+    """The archive in a row, or its file, of which only the parts that are asked for are read."""
+    if share["uri"] is None:
+        return io.BytesIO(share["body"] or b"")
+    file_system, path = task_file_system(quote(share["uri"], safe=string.punctuation))
+    return _StoredFile(file_system.open_input_file(path))
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+class _TextCheck:
+    """Tells whether the chunks that are written to it, and then an empty one, are UTF-8."""
+
+    def __init__(self) -> None:
+        self._decoder, self.is_text = codecs.getincrementaldecoder("utf-8")(), True
+
+    def write(self, chunk: bytes) -> None:
+        try:
+            self._decoder.decode(chunk, final=not chunk)
+        except UnicodeDecodeError:
+            self.is_text = False
+
+
+@dataclass(frozen=True)
+class _Unpacking:
+    """What tasks do with shares of archives. CSV members beyond ``row_bytes`` go to files in the ``spill_folder``."""
+
+    raw_folder: str | None
+    spill_folder: str
+    row_bytes: int
+
+    def rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, size = [], 0
-            for origin, body in zip(batch.select(["file_id", "file_path"]).to_pylist(), batch["body"]):
-                for member in _members(origin["file_id"], body.as_py(), raw_folder):
-                    rows.append(origin | member)
+            for (share,) in (batch[at : at + 1].to_pylist() for at in range(len(batch))):
+                for member in self._members(share):
+                    rows.append({"file_id": share["file_id"], "file_path": share["file_path"], **member})
                     if (size := size + len(member.get("body", "")) + _MAX_PATH_BYTES) >= _CHUNK_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
                         rows, size = [], 0
             yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
 
-    rows = materialize(archives.select("file_id", "file_path", "body").mapInArrow(unpack, from_arrow_schema(_SCHEMA)))
-    damaged = rows.where("member_name IS NULL").selectExpr("file_id", "true AS is_damaged")
-    return lookup(rows, damaged, ["file_id"]).where("is_damaged IS NULL OR member_name IS NULL").drop("is_damaged")
+    def _members(self, share: dict) -> Iterator[dict]:
+        """The members that begin in this share's byte ranges of the archive."""
+        with _source(share) as source:
+            try:
+                archive = _open(source)
+                for number, member in enumerate(archive.infolist()):
+                    is_own = member.header_offset // self.row_bytes % share["n_shares"] == share["share"]
+                    if is_own and not member.filename.endswith("/"):
+                        yield self._unpack(share["file_id"], number, member, _inflate(archive, member))
+            except _Unreadable as error:
+                yield {"problem": f"unreadable archive: {error}"}
+
+    def _unpack(self, file_id: int, number: int, member: zipfile.ZipInfo, chunks: Iterator[bytes]) -> dict:
+        """Inflate a member once, to check it, extract it and read it."""
+        found, content, check = {"member_name": member.filename}, io.BytesIO(), _TextCheck()
+        is_csv = member.filename.lower().endswith(".csv")
+        spilled = f"{file_id}-{number}.csv" if member.file_size > self.row_bytes else None
+        with ExitStack() as files:
+            targets = []
+            if self.raw_folder:
+                found["raw_path"] = safe_member_path(file_id, number, member.filename)
+                targets.append(files.enter_context(_new_file(self.raw_folder, found["raw_path"])))
+            if is_csv:
+                targets += [check, files.enter_context(_new_file(self.spill_folder, spilled)) if spilled else content]
+            for chunk in chain(chunks, [b""]):
+                for target in targets:
+                    target.write(chunk)
+        if not check.is_text:
+            found["problem"] = "member is not UTF-8"
+        elif is_csv:
+            found |= {"spilled": spilled} if spilled else {"body": content.getvalue()}
+        return found
+
+
+def _shares(spark: SparkSession, landing: str) -> DataFrame:
+    """A row for each archive that fits one, and for each ``share`` of the others."""
+    small = read_landed(spark, landing, ".zip", "binary", without_large=".zip")
+    shares = small.selectExpr("file_id", "file_path", "body", "string(null) AS uri", "1L AS n_shares", "0L AS share")
+    if (large := large_files(spark, landing, ".zip", suffix=".zip")) is None:
+        return shares
+    n_shares = f"least(ceil(n_bytes / {landed.ROW_BYTES}), {shuffle_partitions(spark)}) AS n_shares"
+    counted = large.selectExpr("file_id", "file_path", "uri", n_shares)
+    return union_all([shares, share_out(counted.selectExpr("*", "explode(sequence(0, n_shares - 1)) AS share"))])
+
+
+class Unpacked(NamedTuple):
+    """One row per member, with the text ``body`` of CSV members; and the records of those too large for a row."""
+
+    members: DataFrame
+    large: DataFrame | None
+
+
+def unpack_archives(spark: SparkSession, landing: str, raw_folder: str | None = None) -> Unpacked:
+    """Unpack and checkpoint the ``.zip`` files of a landing.
+
+    An archive with any damaged member gives only a row with its ``problem``. With a ``raw_folder``, an absolute
+    path or URI, every member is also extracted to ``raw_path`` below it.
+    """
+    spill_folder = scratch_folder(spark, "members")
+    unpacking = _Unpacking(raw_folder, as_uri(spark, spill_folder), landed.ROW_BYTES)
+    rows = _shares(spark, landing).mapInArrow(unpacking.rows, from_arrow_schema(_SCHEMA))
+    members, n_damaged, n_spilled = materialize_with(rows, "count_if(member_name IS NULL)", "count(spilled)")
+    if n_damaged:
+        faults = members.where("member_name IS NULL").groupBy("file_id", "file_path")
+        damaged = faults.agg(F.min("problem").alias("problem"))
+        members = union_all([lookup(members, damaged.select("file_id"), ["file_id"], "left_anti"), damaged])
+    if not n_spilled:
+        return Unpacked(members, None)
+    records = read_records(spark, spill_folder).withColumnRenamed("file_path", "uri")
+    named = records.withColumn("spilled", F.substring_index("uri", "/", -1))
+    origins = members.where("spilled IS NOT NULL").select("spilled", "file_id", "file_path", "member_name")
+    return Unpacked(members, lookup(named, origins, ["spilled"], "inner"))

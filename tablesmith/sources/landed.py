@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tablesmith.execution import materialize, share_out, small_table, spread
+from tablesmith.execution import materialize, materialize_with, share_out, small_table, spread
 from tablesmith.operators.tables import union_all
 from tablesmith.sources.outputs import as_uri, find_paths, task_file_system
 
+# Files of a format that can be read in parts are held in one row only up to this size.
+ROW_BYTES = 32 << 20
+
 _ENTRY_SCHEMA = "file_path string, is_file boolean, n_bytes long, nanoseconds long"
 
 # Hadoop keeps a checksum file beside each local file that it writes; those are part of the file system.
@@ -42,11 +45,20 @@ def is_table(landing: str) -> bool:
     return landing.rstrip("/").endswith(".parquet")
 
 
+def is_large(ending: str) -> Column:
+    """Whether a scanned file has this ending, in any case, and is too large for a row. No file is opened for this."""
+    return (F.col("_metadata.file_size") > ROW_BYTES) & F.lower("_metadata.file_name").endswith(ending)
+
+
 def _body(content: Column, body_type: str) -> Column:
     return content if body_type == "binary" else F.make_valid_utf8(content.cast("string"))
 
 
-def _as_landed(files: DataFrame, landing: str, body_type: str) -> DataFrame:
+def _scan(spark: SparkSession, landing: str, suffix: str) -> DataFrame:
+    return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}").load(landing)
+
+
+def _as_landed(files: DataFrame, landing: str, content: Column) -> DataFrame:
     """Paths are made relative to the landing, so that a file keeps its id when the folder moves."""
     (root,) = find_paths(files.sparkSession, landing)
     file_path = F.when(F.col("path") == root, F.substring_index("path", "/", -1)).otherwise(
@@ -56,7 +68,7 @@ def _as_landed(files: DataFrame, landing: str, body_type: str) -> DataFrame:
         F.xxhash64(file_path).alias("file_id"),
         file_path.alias("file_path"),
         F.col("modificationTime").alias("saved_at"),
-        _body(F.col("content"), body_type).alias("body"),
+        content,
         F.col("length").alias("n_bytes"),
     )
 
@@ -90,19 +102,35 @@ def _with_overlooked(files: DataFrame, landing: str, suffix: str, body_type: str
         return pa.array(bodies, pa.binary())
 
     listed = list_files(files.sparkSession, uri).where(F.col("file_path").endswith(suffix) & ~is_checksum())
-    overlooked = materialize(listed.join(files, "file_path", "left_anti"))
+    seen = _as_landed(_scan(files.sparkSession, landing, suffix), landing, F.lit(None))
+    overlooked = materialize(listed.join(seen, "file_path", "left_anti"))
     if overlooked.isEmpty():
         return files
     body = _body(contents("file_path"), body_type)
     return files.union(share_out(overlooked).select(F.xxhash64("file_path"), "file_path", "saved_at", body, "n_bytes"))
 
 
-def read_landed(spark: SparkSession, landing: str, suffix: str = "", body_type: str = "string") -> DataFrame:
-    """The files of a landing, or one single file, whose names end in ``suffix``."""
+def large_files(spark: SparkSession, landing: str, ending: str, suffix: str = "") -> DataFrame | None:
+    """The files that :func:`read_landed` leaves out as large, with a ``uri`` for the body; None if there are none."""
+    if is_table(landing):
+        return None
+    files = _scan(spark, landing, suffix).where(is_large(ending))
+    large, n_large = materialize_with(_as_landed(files, landing, F.col("_metadata.file_path").alias("uri")), "count(*)")
+    return large if n_large else None
+
+
+def read_landed(
+    spark: SparkSession, landing: str, suffix: str = "", body_type: str = "string", *, without_large: str | None = None
+) -> DataFrame:
+    """The files of a landing, or one single file, whose names end in ``suffix``.
+
+    ``without_large`` is the ending of a format whose :func:`large_files` the caller reads in parts.
+    """
     if is_table(landing):
         files = read_landed_table(spark.read, landing, body_type)
         files = files.where(F.col("file_path").endswith(suffix)) if suffix else files
     else:
-        folder = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-        files = _with_overlooked(_as_landed(folder.load(landing), landing, body_type), landing, suffix, body_type)
+        scan = _scan(spark, landing, suffix).where(~is_large(without_large) if without_large else F.lit(True))
+        files = _as_landed(scan, landing, _body(F.col("content"), body_type).alias("body"))
+        files = _with_overlooked(files, landing, suffix, body_type)
     return spread(files)

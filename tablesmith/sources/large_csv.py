@@ -16,7 +16,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.execution import materialize, scratch_folder, setting, share_out, small_table
@@ -102,12 +102,14 @@ def _pieces(entries: dict[Split, tuple[bool, int]], batches: Iterator[pa.RecordB
             is_inside, n_before = bool(ends_inside[-1]), n_before + int(starts.sum())
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, chosen: Column | None = None) -> DataFrame:
     """Each ``record`` of the files at the path as it is written, with its ``file_path`` and ``record_no``.
 
     The header is record 0. No row holds more than one record, and the result does not depend on the splits.
+    ``chosen``, a test of Spark's ``_metadata``, picks files from the path and all its subfolders.
     """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
+    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=chosen is not None)
+    lines = (scan if chosen is None else scan.where(chosen)).selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start AS start",
         "_metadata.file_block_length < _metadata.file_size AS is_divided",
