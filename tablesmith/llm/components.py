@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tablesmith.execution import materialize
 from tablesmith.llm.rows import spread_join
 
+# A task holds about this many links at a time.
+LINKS_AT_ONCE = 2_000_000
+
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Add links to a forest in which ``roots`` gives every position the smallest one that it is connected to."""
@@ -23,24 +26,38 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _stars(parts: list[np.ndarray]) -> np.ndarray:
+    """One link from each node to the smallest node that these links connect it to."""
+    nodes, ends = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
+    parents = nodes[unite(np.arange(len(nodes)), *ends.reshape(2, -1))]
+    return np.stack([nodes, parents])[:, nodes != parents]
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a partition's links by one link from each node to the smallest node that they connect it to."""
-    parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if parts:
-        nodes, ends = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
-        parents = nodes[unite(np.arange(len(nodes)), *ends.reshape(2, -1))]
-        yield pa.record_batch({"node": nodes, "parent": parents}).filter(nodes != parents)
+    """Replace links, sorted by node, by their stars, a stretch at a time.
+
+    The last node's link is carried into the next stretch, so that all parents of a node are united.
+    """
+    parts, n_waiting = [np.empty((2, 0), np.int64)], 0
+    for batch in batches:
+        parts.append(np.stack([column.to_numpy() for column in batch.columns]))
+        if (n_waiting := n_waiting + len(batch)) >= LINKS_AT_ONCE:
+            stars = _stars(parts)
+            is_carried = stars[0] == batch["node"][-1].as_py()
+            yield pa.record_batch(list(stars[:, ~is_carried]), ["node", "parent"])
+            parts, n_waiting = [stars[:, is_carried]], 0
+    yield pa.record_batch(list(_stars(parts)), ["node", "parent"])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links of the longs ``node`` and ``parent``: each linked ``node`` and the smallest of its ``component``.
 
-    Any number of links may share a parent. Each pass contracts the links inside every partition and then lets all
+    Any number of links may share a parent. Each pass contracts bounded stretches of links and then lets all
     nodes skip to their grandparents, so long chains halve, until every component is a star. Passes are
     checkpointed.
     """
     while True:
-        by_node = links.select("node", "parent").repartition("node")
+        by_node = links.select("node", "parent").repartition("node").sortWithinPartitions("node")
         links = materialize(by_node.mapInArrow(_contract, "node long, parent long"))
         claims = links.union(links.select("parent", "parent")).groupBy("node")
         labels = materialize(claims.agg(F.min("parent").alias("component"), F.max("parent").alias("rival")))

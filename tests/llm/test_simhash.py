@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from tablesmith.execution import small_table
+from tablesmith.execution import setting, small_table
+from tablesmith.llm import components
 from tablesmith.llm.components import connected_components
 from tablesmith.llm.hamming_trie import near_links
 from tablesmith.llm.queries import simhash_groups
@@ -78,6 +79,16 @@ def test_components_of_a_long_chain_and_a_large_star(spark, many_partitions):
     assert dict(found) == dict.fromkeys(chain, -100) | dict.fromkeys([*range(1000, 3000), 5000], 1000)
 
 
+def test_components_do_not_depend_on_how_many_links_a_task_holds(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", 10)
+    draw = random.Random(1)
+    links = [*(draw.sample(range(400), 2) for _ in range(220)), *((900, node) for node in range(850, 950, 3))]
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
+        found = connected_components(small_table(spark, links, "node long, parent long")).collect()
+    groups = groups_of({node for link in links for node in link}, links)
+    assert dict(found) == {node: min(group) for node, group in groups.items()}
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose(7, 3000)
     copies = [(3, text.upper(), "aa", "s"), (2, text + " one more", "aa", "s"), (None, text, "aa", "s")]
