@@ -1,8 +1,8 @@
 """Zip archives of any size.
 
 A small archive is unpacked by one task. A large one in a folder is shared out by byte ranges, and each task reads its
-directory and the members that begin in its own ranges. A member is inflated as a stream; a large CSV member goes to the
-shared folder, from where many tasks read its records.
+directory and the members that begin in its own ranges. A member is inflated as a stream; a large CSV member goes to
+the shared folder, from where many tasks read its records.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ import codecs
 import io
 import lzma
 import re
-import string
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -19,7 +18,6 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import chain
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +28,7 @@ from tablesmith.execution import materialize_with, scratch_folder, share_out, sh
 from tablesmith.operators.joins import lookup
 from tablesmith.operators.tables import union_all
 from tablesmith.sources import landed
+from tablesmith.sources.file_parts import open_landed, void_damaged
 from tablesmith.sources.landed import large_files, read_landed
 from tablesmith.sources.large_csv import read_records
 from tablesmith.sources.outputs import as_uri, task_file_system
@@ -81,44 +80,6 @@ def _new_file(folder: str, path: str) -> pa.NativeFile:
     return file_system.open_output_stream(f"{root}/{path}", None)
 
 
-class StorageError(Exception):
-    """A read that failed. The archive may be sound, so the task must run again instead of reporting damage."""
-
-
-class _StoredFile(io.RawIOBase):
-    """A file whose faults the zip reader cannot take for damage."""
-
-    def __init__(self, file: pa.NativeFile) -> None:
-        self._file, self._position = file, 0
-
-    def seekable(self) -> bool:
-        return True
-
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        self._position = max(offset + (0, self._position, self._file.size())[whence], 0)
-        return self._position
-
-    def read(self, size: int = -1) -> bytes:
-        left = max(self._file.size() - self._position, 0)
-        try:
-            chunk = self._file.read_at(left if size < 0 else min(size, left), self._position) if left else b""
-        except OSError as error:
-            raise StorageError(error) from error
-        self._position += len(chunk)
-        return chunk
-
-    def close(self) -> None:
-        self._file.close()
-
-
-def _source(share: dict) -> BinaryIO:
-    """The archive in a row, or its file, of which only the parts that are asked for are read."""
-    if share["uri"] is None:
-        return io.BytesIO(share["body"] or b"")
-    file_system, path = task_file_system(quote(share["uri"], safe=string.punctuation))
-    return _StoredFile(file_system.open_input_file(path))
-
-
 class _TextCheck:
     """Tells whether the chunks that are written to it, and then an empty one, are UTF-8."""
 
@@ -153,7 +114,7 @@ class _Unpacking:
 
     def _members(self, share: dict) -> Iterator[dict]:
         """The members that begin in this share's byte ranges of the archive."""
-        with _source(share) as source:
+        with open_landed(share["body"], share["uri"]) as source:
             try:
                 archive = _open(source)
                 for number, member in enumerate(archive.infolist()):
@@ -214,9 +175,7 @@ def unpack_archives(spark: SparkSession, landing: str, raw_folder: str | None =
     rows = _shares(spark, landing).mapInArrow(unpacking.rows, from_arrow_schema(_SCHEMA))
     members, n_damaged, n_spilled = materialize_with(rows, "count_if(member_name IS NULL)", "count(spilled)")
     if n_damaged:
-        faults = members.where("member_name IS NULL").groupBy("file_id", "file_path")
-        damaged = faults.agg(F.min("problem").alias("problem"))
-        members = union_all([lookup(members, damaged.select("file_id"), ["file_id"], "left_anti"), damaged])
+        members = void_damaged(members, "member_name IS NULL")
     if not n_spilled:
         return Unpacked(members, None)
     records = read_records(spark, spill_folder).withColumnRenamed("file_path", "uri")

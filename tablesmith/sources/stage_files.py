@@ -1,16 +1,30 @@
-"""Typed stage files in the Arrow IPC (Feather) format, for which Spark has no source of its own."""
+"""Typed stage files in the Arrow IPC (Feather) format, for which Spark has no source of its own.
+
+A task holds one record batch of a file at a time, and the batches of a large file in a folder are shared among tasks.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tablesmith.execution import materialize_with, share_out
+from tablesmith.operators.tables import union_all
 from tablesmith.roles import Roles
-
+from tablesmith.sources import landed
+from tablesmith.sources.file_parts import open_landed, void_damaged
+from tablesmith.sources.landed import large_files, read_landed
+
+_ENDING = ".feather"
+_UNREADABLE = (pa.ArrowException, OSError, ValueError)
+_PART_NUMBERS = ("file_id", "start", "stop", "row_no")
+_PART = pa.schema({"file_path": pa.string(), "uri": pa.string(), **dict.fromkeys(_PART_NUMBERS, pa.int64())})
 _TYPES_BY_ROLE = {"id": pa.int64(), "continuous": pa.float32()}
 
 # Small files are handed to Spark together, up to about this many rows at a time.
@@ -26,23 +40,53 @@ def _conform(columns: dict, length: int, schema: pa.Schema) -> pa.Table:
     return pa.table(arrays, schema=schema)
 
 
-def _load(file_id: pa.Scalar, file_path: pa.Scalar, body: pa.Scalar, known: set[str], schema: pa.Schema) -> pa.Table:
+def _find_parts(part_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Divide each large file's record batches into parts. Only its first column is read, to count their rows."""
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        try:
+            with open_landed(None, file["uri"]) as source:
+                reader = pa.ipc.open_file(source, options=pa.ipc.IpcReadOptions(included_fields=[0]))
+                lengths = [len(reader.get_batch(at)) for at in range(reader.num_record_batches)]
+            row_nos, step = [0, *accumulate(lengths)], max(len(lengths) * part_bytes // file["n_bytes"], 1)
+            parts = [{"start": at, "stop": at + step, "row_no": row_nos[at]} for at in range(0, len(lengths), step)]
+        except _UNREADABLE:
+            # Left whole, the file is reported by the task that tries to load it.
+            parts = [{}]
+        yield pa.RecordBatch.from_pylist([file | part for part in parts], _PART)
+
+
+def _load(part: dict, known: set[str], schema: pa.Schema) -> Iterator[pa.Table]:
+    """The rows of a file, or of its record batches from ``start`` to ``stop``, one such batch at a time."""
+
     def tagged(columns: dict, length: int) -> pa.Table:
-        origin = {"file_id": pa.repeat(file_id, length), "file_path": pa.repeat(file_path, length)}
+        origin = {name: pa.repeat(part[name], length) for name in ("file_id", "file_path")}
         return _conform(columns | origin, length, schema)
 
     try:
-        table = pa.ipc.open_file(body.as_py() or b"").read_all()
-        table.validate(full=True)
-        # Reversed, so that the first of two columns with one name wins.
-        columns = {name: column for name, column in zip(table.column_names[::-1], table.columns[::-1]) if name in known}
-        return tagged(columns | {"row_no": pa.array(np.arange(table.num_rows))}, table.num_rows)
-    except (pa.ArrowException, OSError) as error:
-        return tagged({"problem": pa.array([f"unreadable stage file: {error}"])}, 1)
-
-
-def decode_stage_files(files: DataFrame, roles: Roles) -> DataFrame:
-    """The files' rows with ``row_no``, stacked by name into the columns of ``roles``.
+        with open_landed(part["body"], part.get("uri")) as source:
+            reader, row_no = pa.ipc.open_file(source), part.get("row_no") or 0
+            for batch in map(reader.get_batch, range(reader.num_record_batches)[part.get("start") : part.get("stop")]):
+                batch.validate(full=True)
+                # Reversed, so that the first of two columns with one name wins.
+                named = zip(batch.column_names[::-1], batch.columns[::-1])
+                columns = {name: column for name, column in named if name in known}
+                yield tagged(columns | {"row_no": pa.array(row_no + np.arange(len(batch)))}, len(batch))
+                row_no += len(batch)
+    except _UNREADABLE as error:
+        yield tagged({"problem": pa.array([f"unreadable stage file: {error}"])}, 1)
+
+
+def _parts(spark: SparkSession, landing: str) -> DataFrame:
+    """A row for each file that fits one, and for each part of the others."""
+    small = read_landed(spark, landing, _ENDING, "binary", without_large=_ENDING).select("file_id", "file_path", "body")
+    if (large := large_files(spark, landing, _ENDING, suffix=_ENDING)) is None:
+        return small
+    parts = share_out(large).mapInArrow(partial(_find_parts, landed.ROW_BYTES), from_arrow_schema(_PART))
+    return union_all([small, share_out(parts)])
+
+
+def read_stage_files(spark: SparkSession, landing: str, roles: Roles) -> DataFrame:
+    """The checkpointed rows of a landing's stage files with ``row_no``, stacked by name into the columns of ``roles``.
 
     A file that cannot be read gives a single row with its ``problem``, which is null in all other rows.
     """
@@ -56,14 +100,16 @@ def decode_stage_files(files: DataFrame, roles: Roles) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, n_rows = [], 0
-        for batch in batches:
-            for file in zip(*batch.columns):
-                pending.append(_load(*file, known, schema))
-                n_rows += pending[-1].num_rows
+        for (part,) in (batch[at : at + 1].to_pylist() for batch in batches for at in range(len(batch))):
+            for rows in _load(part, known, schema):
+                pending.append(rows)
+                n_rows += len(rows)
                 if n_rows >= ROWS_PER_BATCH:
                     yield from pa.concat_tables(pending).combine_chunks().to_batches(ROWS_PER_BATCH)
                     pending, n_rows = [], 0
         if pending:
             yield from pa.concat_tables(pending).combine_chunks().to_batches()
 
-    return files.select("file_id", "file_path", "body").mapInArrow(decode, from_arrow_schema(schema))
+    decoded = _parts(spark, landing).mapInArrow(decode, from_arrow_schema(schema))
+    stored, n_faults = materialize_with(decoded, "count(problem)")
+    return void_damaged(stored, "problem IS NOT NULL") if n_faults else stored

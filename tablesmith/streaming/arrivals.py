@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tablesmith.execution import materialize_with, share_out
+from tablesmith.operators.joins import lookup
 from tablesmith.operators.tables import stack
 from tablesmith.sources import landed
 from tablesmith.sources.outputs import OutputFolder, as_uri, find_paths, task_file_system
@@ -25,6 +26,7 @@ PASSED_OVER = "passed_over"
 MAX_FILE_BYTES = 2**31 - 2**20
 
 _JOURNAL_SCHEMA = "file_path string, saved_at timestamp, n_bytes long"
+_HIDDEN_FROM_SPARK = r"(\A|/)(\.|_(?![^/]*=))"
 
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -57,44 +59,59 @@ def _with_bodies(entries: DataFrame, uri: str) -> DataFrame:
         return pa.array([path and content(path) for path in paths.to_pylist()], pa.binary())
 
     # A file may go at any time, so it must not be opened once for its body and again for its problem.
-    content = contents.asNondeterministic()(F.when(F.isnull("problem"), F.col("file_path")))
+    content = contents.asNondeterministic()(F.expr("if(problem IS NULL AND NOT is_large, file_path, null)"))
     files = share_out(entries).withColumn("body", F.make_valid_utf8(content.cast("string")))
     return files.withColumn("problem", F.coalesce("problem", F.when(F.isnull("body"), "removed before it was read")))
 
 
-def _folder_stream(spark: SparkSession, landing: str, journal: str, with_bodies: bool) -> DataFrame:
-    problem = F.when(landed.is_checksum(), "checksum of another file")
-    problem = problem.when(F.lit(with_bodies) & (F.col("n_bytes") > MAX_FILE_BYTES), "too large for one row")
+def _folder_stream(spark: SparkSession, landing: str, journal: str, with_bodies: bool, in_parts: str) -> DataFrame:
+    is_large = F.lit(bool(in_parts)) & (F.col("n_bytes") > landed.ROW_BYTES) & F.lower("file_path").endswith(in_parts)
+    is_large &= ~F.col("file_path").rlike(_HIDDEN_FROM_SPARK)
+    is_too_large = F.lit(with_bodies) & ~is_large & (F.col("n_bytes") > MAX_FILE_BYTES)
+    problem = F.when(landed.is_checksum(), "checksum of another file").when(is_too_large, "too large for one row")
     entries = file_stream(spark, 1).schema(_JOURNAL_SCHEMA).parquet(journal)
-    entries = entries.withColumns({"file_id": F.xxhash64("file_path"), "problem": problem})
+    entries = entries.withColumns({"file_id": F.xxhash64("file_path"), "is_large": is_large, "problem": problem})
     return _with_bodies(entries, as_uri(spark, landing)) if with_bodies else entries
 
 
+def _with_uris(files: DataFrame, landings: Mapping[str, str], ending: str) -> DataFrame:
+    """Give a ``uri`` to the large files that are still there, whose lack of a body is then no problem."""
+    listed = {source: landed.large_files(files.sparkSession, landing, ending) for source, landing in landings.items()}
+    found = {source: large.select("file_path", "uri") for source, large in listed.items() if large is not None}
+    if not found:
+        return files
+    located = lookup(files, stack(found).withColumn("is_large", F.lit(True)), ["source", "file_path", "is_large"])
+    return located.withColumn("problem", F.expr("if(uri IS NULL, problem, null)"))
+
+
 def follow_landings(
     folder: OutputFolder,
     landings: Mapping[str, str],
     take: Callable[[DataFrame, int], None],
     files_per_batch: int,
     unopened: Collection[str] = (),
+    in_parts: str = "",
 ) -> None:
     """Call ``take`` with each batch of newly landed files, tagged by ``source``, and its number; then stop.
 
-    Files of the ``unopened`` sources need no body. What a folder holds that cannot be handed on is logged in
-    ``passed_over`` with its ``problem``.
+    Files of the ``unopened`` sources need no body, and a folder's large files with the ending ``in_parts`` get a
+    ``uri`` instead. What a folder holds that cannot be handed on is logged in ``passed_over`` with its ``problem``.
     """
     spark, streams = folder.spark, {}
     for source, landing in landings.items():
         if landed.is_table(landing):
             streams[source] = landed.read_landed_table(file_stream(spark, files_per_batch), landing, "string")
         else:
-            record_arrivals(spark, landing, folder.path(f"journal/{source}"), files_per_batch)
-            streams[source] = _folder_stream(spark, landing, folder.path(f"journal/{source}"), source not in unopened)
+            journal = folder.path(f"journal/{source}")
+            record_arrivals(spark, landing, journal, files_per_batch)
+            streams[source] = _folder_stream(spark, landing, journal, source not in unopened, in_parts)
 
     def take_usable(files: DataFrame, batch_id: int) -> None:
         if "problem" in files.columns:
-            files, n_passed_over = materialize_with(files, "count(problem)")
+            files, n_passed_over, n_large = materialize_with(files, "count(problem)", "count_if(is_large)")
+            files = (_with_uris(files, landings, in_parts) if n_large else files).drop("is_large")
             if n_passed_over or not batch_id:
-                log_batch(folder, PASSED_OVER, batch_id, files.where("problem IS NOT NULL").drop("body"))
+                log_batch(folder, PASSED_OVER, batch_id, files.where("problem IS NOT NULL").drop("body", "uri"))
             files = files.where("problem IS NULL").drop("problem")
         take(files, batch_id)
 

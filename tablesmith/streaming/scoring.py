@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablesmith.execution import run_together, small_table, spread
 from tablesmith.functions import sql
 from tablesmith.models.risk_model import RiskModel
-from tablesmith.sources.csv_exports import CsvExports
+from tablesmith.sources.csv_exports import CsvExports, large_records
 from tablesmith.sources.outputs import OutputFolder
 from tablesmith.stays import KEY
 from tablesmith.streaming.arrivals import file_stream, follow_landings
@@ -46,10 +46,15 @@ def prediction_table(folder: OutputFolder) -> UpsertTable:
     return UpsertTable(folder.subfolder("predictions"), [KEY], _newest_predictions)
 
 
-def score_export_batch(files: DataFrame, batch_id: int, scorer: RiskModel, folder: OutputFolder) -> None:
-    """Score one batch of landed exports. Running it again changes nothing."""
-    needed = replace(scorer.input_roles, ids=(KEY,))
-    exports = CsvExports(spread(files), needed, ("file_id", "file_path", "saved_at"), scorer.inputs)
+def score_export_batch(files: DataFrame, batch_id: int, scorer: RiskModel, folder: OutputFolder, landing: str) -> None:
+    """Score one batch of landed exports, the large ones read in splits. Running it again changes nothing."""
+    needed, large = replace(scorer.input_roles, ids=(KEY,)), None
+    if "uri" in files.columns:
+        unread, files = files.where("uri IS NOT NULL"), files.where("uri IS NULL")
+        # A batch has at most ``files_per_batch`` files.
+        uris = [row.uri for row in unread.select("uri").collect()]
+        large = large_records(unread, landing, F.col("_metadata.file_path").isin(uris))
+    exports = CsvExports(spread(files), needed, ("file_id", "file_path", "saved_at"), scorer.inputs, large=large)
     predictions = scorer.score(exports.typed()).select(KEY, "saved_at", "file_id", "probability")
     run_together(
         folder.spark,
@@ -69,7 +74,7 @@ def score_inbox(
     Upserts into ``predictions``, which it returns, and logs ``refused`` files and the ``quarantine``.
     """
     folder = OutputFolder(spark, output)
-    score_batch = partial(score_export_batch, scorer=RiskModel.load(spark, model), folder=folder)
-    follow_landings(folder, {"exports": landing}, score_batch, files_per_batch)
+    score_batch = partial(score_export_batch, scorer=RiskModel.load(spark, model), folder=folder, landing=landing)
+    follow_landings(folder, {"exports": landing}, score_batch, files_per_batch, in_parts=".csv")
     predictions = prediction_table(folder)
     return predictions.read() if predictions.exists() else small_table(spark, [], _PREDICTION_SCHEMA)

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from tablesmith.execution import setting
@@ -10,10 +11,14 @@ from tablesmith.roles import Roles
 from tablesmith.sources import landed
 from tablesmith.sources.archives import unpack_archives
 from tablesmith.sources.csv_exports import read_exports
-from tablesmith.stays import KEY, STAY_ROLES
+from tablesmith.sources.stage_files import read_stage_files
+from tablesmith.stays import KEY, MODEL_FEATURES, STAY_ROLES
+from tablesmith.streaming import arrivals
+from tablesmith.streaming.scoring import score_inbox
 from tests.data import assert_rows, tuples
 from tests.jobs.files import land
-from tests.odd_rows import zip_bytes
+from tests.odd_rows import feather_bytes, zip_bytes
+from tests.plain.model import PlainModel
 
 ROW_BYTES = 500
 ROLES = Roles.from_pairs((name, STAY_ROLES.by_column[name]) for name in (KEY, "age", "gender"))
@@ -77,3 +82,29 @@ def test_several_tasks_unpack_one_large_archive(spark, archives, monkeypatch):
     members, _ = unpack_archives(spark, f"{archives}/ä+%/all.zip")
     rows = members.selectExpr("spark_partition_id() AS task", "coalesce(octet_length(body), 0) AS n_bytes").collect()
     assert len({row.task for row in rows}) > 2 and max(row.n_bytes for row in rows) <= ROW_BYTES
+
+
+def test_several_tasks_load_one_large_stage_file_and_a_late_fault_voids_it(spark, tmp_path, monkeypatch):
+    genders = [["F", "M", None][key % 3] for key in range(61)]
+    stage = feather_bytes({"gender": pa.array(genders).dictionary_encode(), KEY: list(range(100, 161))})
+    hurt = feather_bytes({KEY: list(range(61)), "gender": [*genders[1:], "last"]}).replace(b"last", b"\xffast")
+    files = {"large.feather": stage, "hurt.feather": hurt, "cut.feather": stage[:-9]}
+    landing = land(tmp_path / "landing", files | {"small.feather": feather_bytes({KEY: [7]})})
+    monkeypatch.setattr(landed, "ROW_BYTES", 2 * ROW_BYTES)
+    with setting(spark, "spark.sql.sources.binaryFile.maxLength", 2 * ROW_BYTES):
+        rows = read_stage_files(spark, landing, ROLES)
+    expected = [(0, 7, None), *zip(range(61), range(100, 161), genders)]
+    assert_rows(rows.where("problem IS NULL").select("row_no", KEY, "gender"), expected)
+    assert_rows(rows.where("problem IS NOT NULL").select("file_path"), [("hurt.feather",), ("cut.feather",)])
+    assert rows.where(f"{KEY} >= 100").selectExpr("spark_partition_id()").distinct().count() > 2
+
+
+def test_the_inbox_scores_exports_that_no_row_can_hold(spark, small_data, tmp_path, output, monkeypatch):
+    forms = {key: dict.fromkeys(MODEL_FEATURES, "1") | {"age": str(key)} for key in range(20, 90)}
+    lines = [",".join([KEY, *MODEL_FEATURES]), *(",".join([str(key), *form.values()]) for key, form in forms.items())]
+    files = {"small.csv": "\n".join(lines[:3]), "site 1/large.csv": "\n".join([lines[0], *lines[3:]])}
+    monkeypatch.setattr(landed, "ROW_BYTES", ROW_BYTES)
+    monkeypatch.setattr(arrivals, "MAX_FILE_BYTES", ROW_BYTES)
+    scored = score_inbox(spark, land(tmp_path / "inbox", files), small_data.dir, output.root)
+    expected = PlainModel.deployed(small_data).score(list(forms.values()))
+    assert_rows(scored.select(KEY, "probability"), zip(forms, expected))
