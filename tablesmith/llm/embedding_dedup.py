@@ -23,7 +23,8 @@ from tablesmith.execution import materialize, shuffle_partitions
 from tablesmith.llm import projections
 from tablesmith.llm.components import connected_components
 from tablesmith.llm.projections import CROWD, KEY_BITS, NO_RUN, PAIR, SEAM, SKETCH, SKETCH_BITS, WindowScan
-from tablesmith.llm.rows import distinct_rows, spread_join
+from tablesmith.llm.rows import row_identity, spread_join
+from tablesmith.llm.thinning import thin_out
 from tablesmith.operators.cells import elements
 from tablesmith.operators.joins import lookup
 
@@ -104,9 +105,10 @@ class SortedProjections:
         self, rows: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str | None = "label"
     ) -> DataFrame:
         """The distinct rows, with all their columns whatever their names, whose key :meth:`groups` keeps."""
-        kept = self.groups(rows, key, vector, label).toDF("id", "n_links", "component_id", "kept").where("kept")
-        distinct = distinct_rows(rows, key)
-        return distinct.join(kept, distinct["identity.key"] == kept["id"], "left_semi").select("row.*")
+        groups = self.groups(rows, key, vector, label).toDF("id", "n_links", "component_id", "kept")
+        counted = rows.groupBy(row_identity(rows, key).alias("identity")).agg(F.count("*").alias("repeats"))
+        verdicts = counted.join(groups, F.col("identity.key") == F.col("id"), "left")
+        return thin_out(rows, key, verdicts.selectExpr("identity", "repeats", "kept IS TRUE AS stays"))
 
     def _plan(self, largest_space: int) -> tuple[WindowScan, int]:
         """Runs are made a quarter of a window long on average. Every pair that shares a run in some pass is met."""

@@ -16,7 +16,8 @@ from tablesmith.execution import materialize, spread
 from tablesmith.llm.components import connected_components
 from tablesmith.llm.hamming_trie import BITS, near_links
 from tablesmith.llm.pieces import text_bytes
-from tablesmith.llm.rows import distinct_rows, row_identity, spread_join
+from tablesmith.llm.rows import row_identity, spread_join
+from tablesmith.llm.thinning import thin_out
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -104,5 +105,5 @@ def drop_near_duplicates(
     """
     identified = docs.select(row_identity(docs, key).alias("identity"), F.col(text).alias("text"))
     groups = near_duplicate_groups(identified, "identity", "text", shingle_words, max_distance)
-    firsts = groups.select(F.col("component_id").alias("identity")).distinct()
-    return distinct_rows(docs, key).join(firsts, "identity").select("row.*")
+    verdicts = groups.groupBy("identity", F.expr("identity = component_id").alias("stays"))
+    return thin_out(docs, key, verdicts.agg(F.count("*").alias("repeats")))
