@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.execution import materialize
-from tablesmith.llm.rows import distinct_rows, row_identity, text_of, whole_row
+from tablesmith.llm.rows import row_identity, text_of, whole_row
 from tablesmith.operators.joins import lookup
 from tablesmith.operators.ranking import running_totals, with_place
 
@@ -42,7 +42,7 @@ class Mixture:
     more than ``max_epochs`` times its own size, and what it cannot give is shared among the others by weight.
 
     ``quality`` maps a document's row, as a struct, to its sampling weight; the default is :func:`prose_share`.
-    Weights that are null, NaN or below ``MIN_QUALITY`` count as that.
+    It must give a row the same weight every time. Weights that are null, NaN or below ``MIN_QUALITY`` count as that.
 
     The null source is a source, a null text has size 0, and a null key is a key. Repeated rows each count. Whole
     documents are taken, so a source misses its target by at most half of one. An empty table gives an empty
@@ -77,10 +77,25 @@ class Mixture:
 
         Rows keep all their columns, whose names cannot clash with the mixture's own. A text of any length is taken
         whole or not at all, so a source may miss its target by half of one text.
+
+        Texts are not shuffled: each row draws its key again and compares it with its source's ``cut``, the first key
+        that is not sampled in full. Only rows that the cut cannot decide, such as the repeats that it divides, are
+        joined to their counts.
         """
-        copies = self._decide(docs).selectExpr("identity", "epochs * repeats + sampled AS copies").where("copies > 0")
-        taken = distinct_rows(docs, self.key).join(copies, "identity")
-        return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+        decided = materialize(self._decide(docs).select("identity", "source", "draw", "epochs", "repeats", "sampled"))
+        cuts = decided.groupBy("source", "epochs").agg(
+            F.expr("coalesce(min(draw) FILTER (WHERE sampled < repeats), double('inf'))").alias("cut"),
+            F.expr("any(sampled > 0)").alias("is_sampled"),
+        )
+        rows = lookup(docs.select(self._source_of_row(), whole_row(docs).alias("row")), cuts, ["source"])
+        is_drawn = F.col("is_sampled") & (self._draw(word_count(F.col("row")[self.text])) < F.col("cut"))
+        taken = rows.select("row", (F.col("epochs") + is_drawn.cast("long")).alias("copies"))
+        beyond = lookup(decided.where("sampled > 0"), cuts.select("source", "cut"), ["source"]).where("draw >= cut")
+        if not (divided := materialize(beyond.select("identity", "sampled"))).isEmpty():
+            identified = docs.select(row_identity(docs, self.key).alias("identity"), whole_row(docs).alias("row"))
+            found = lookup(identified, divided, ["identity"], "inner").dropDuplicates(["identity"])
+            taken = taken.union(found.select("row", "sampled"))
+        return taken.selectExpr("row", "explode(array_repeat(true, int(copies)))").select("row.*")
 
     def _decide(self, docs: DataFrame) -> DataFrame:
         """Per distinct row, the complete ``epochs`` and how many of its ``repeats`` are ``sampled`` once more."""
@@ -96,17 +111,25 @@ class Mixture:
         """The distinct rows without their texts, each with its exponential key."""
         sized = docs.select(
             row_identity(docs, self.key).alias("identity"),
-            F.struct(F.isnull(self.source).alias("nameless"), F.col(self.source).alias("name")).alias("source"),
+            self._source_of_row(),
             word_count(self.text).alias("size"),
             whole_row(docs).alias("row"),
         )
+        drawn = sized.groupBy("identity", "source", "size", self._draw(F.col("size")).alias("draw"))
+        return drawn.agg(F.count("*").alias("repeats"), F.sum("size").alias("words"))
+
+    def _source_of_row(self) -> Column:
+        """The ``source`` as a value that joins even if it is null, and then sorts last."""
+        return F.struct(F.isnull(self.source).alias("nameless"), F.col(self.source).alias("name")).alias("source")
+
+    def _draw(self, size: Column) -> Column:
+        """The exponential key of the document in the struct ``row``."""
         row = F.col("row")
-        quality = self.quality(row) if self.quality else prose_share(row[self.text], F.col("size"))
+        quality = self.quality(row) if self.quality else prose_share(row[self.text], size)
         weight = F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(MIN_QUALITY))
         random_bits = F.xxhash64(F.lit(self.seed), row[self.key], row[self.text])
         uniform = (F.shiftrightunsigned(random_bits, 12) + 0.5) / 2.0**52
-        drawn = sized.groupBy("identity", "source", "size", (-F.log(uniform) / weight).alias("draw"))
-        return drawn.agg(F.count("*").alias("repeats"), F.sum("size").alias("words"))
+        return -F.log(uniform) / weight
 
     def _weighted(self, sources: DataFrame) -> DataFrame:
         if isinstance(self.weights, Mapping):
