@@ -1,7 +1,8 @@
 """The training rows of many boosted models: binned once, packed in blocks, and scanned once for all models.
 
 A *pass* is one Spark job. Each block adds up the derivatives of its rows by model, open node, feature and bin. A
-shuffle on model and node merges those histograms, and the receiving task chooses the split. Only splits are collected.
+shuffle deals the nodes evenly among tasks, which merge those histograms and choose the splits. A pass whose histograms
+cannot exceed ``COLLECTED_BYTES`` in all needs no shuffle: they are collected and merged like any partial aggregate.
 
 Deep trees have many small nodes, whose histograms would outweigh their rows. So a block sends whichever is smaller,
 and a node below the root with at most ``GATHERED_ROWS`` rows gets all its remaining levels from the task that
@@ -14,13 +15,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import groupby
+from functools import cache, partial
+from itertools import groupby, starmap
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -33,6 +35,7 @@ BLOCK_BYTES = 64 << 20
 MIN_BLOCK_ROWS = 1000
 GATHERED_ROWS = 50_000
 BATCH_BYTES = 16 << 20
+COLLECTED_BYTES = 32 << 20
 
 # Sums of two thousand million such steps are still exact.
 QUANTUM = 2.0**-22
@@ -40,9 +43,14 @@ QUANTUM = 2.0**-22
 LOGISTIC, SQUARED = "logistic", "squared"
 
 _BLOCK = "lots binary, folds binary, labels binary, bins binary, margins binary"
-_SHARE = "model int, node int, depth int, is_gathered boolean, is_histogram boolean, loss double, content binary"
+_SHARE = (
+    "model int, node int, depth int, is_gathered boolean, task int, is_histogram boolean, loss double, content binary"
+)
 _BRANCH = "model int, node int, is_finished boolean, loss double, nodes binary"
 
+# A count and two derivatives for every bin.
+_HISTOGRAM_BYTES_PER_FEATURE = BINS * 3 * 8
+
 
 class Request(NamedTuple):
     """What one model wants from a pass: the best splits for the ``open_nodes`` of its ``tree``.
@@ -60,6 +68,46 @@ class Request(NamedTuple):
     open_nodes: np.ndarray
 
 
+class Grown(NamedTuple):
+    """The ``nodes`` of the branch that a pass has grown at an open ``node``, and the held-out ``loss`` at a root."""
+
+    model: int
+    node: int
+    is_finished: bool
+    loss: float
+    nodes: bytes
+
+
+class _Routes(NamedTuple):
+    """For each open node of a request, whether its rows are gathered, and the task that its shares go to."""
+
+    is_gathered: np.ndarray
+    tasks: np.ndarray
+
+
+def deal(costs: np.ndarray, n_tasks: int) -> np.ndarray:
+    """A task for each piece of work. The pieces go along the tasks and back again, the costliest first."""
+    lap, place = np.divmod(np.argsort(np.argsort(-costs, kind="stable")), n_tasks)
+    return np.where(lap % 2, n_tasks - 1 - place, place)
+
+
+def _route(requests: Sequence[Request], n_blocks: int, n_tasks: int) -> list[_Routes]:
+    """A gathered node costs its cells on every remaining level, and any other its histograms from all blocks."""
+    gathered, costs = [], []
+    for request in requests:
+        nodes = request.tree[request.open_nodes]
+        gathered.append((nodes["depth"] > 0) & (nodes["rows"] <= GATHERED_ROWS))
+        levels = request.settings.max_depth - nodes["depth"]
+        costs.append(np.where(gathered[-1], nodes["rows"] * levels, n_blocks * BINS) * len(request.columns))
+    tasks = np.split(deal(np.concatenate(costs), n_tasks), np.cumsum(list(map(len, costs)))[:-1])
+    return list(map(_Routes, gathered, tasks))
+
+
+@cache
+def _schema(ddl: str) -> StructType:
+    return StructType.fromDDL(ddl)
+
+
 def _exact(values: np.ndarray) -> np.ndarray:
     return np.rint(values / QUANTUM) * QUANTUM
 
@@ -91,7 +139,7 @@ class _Block:
             margins = margins + tree["value"][leaf_of(tree, bins)]
         return bins, margins
 
-    def shares(self, request: Request, loss: str, gathered_rows: int) -> Iterator[tuple]:
+    def shares(self, request: Request, routes: _Routes, loss: str, sums_only: bool) -> Iterator[tuple]:
         """This block's part of each open node. The loss of the held-out rows rides along with the root."""
         bins, margins = self.current(request)
         is_held_out, is_root = self.folds == request.held_out, len(request.tree) == 1
@@ -102,15 +150,15 @@ class _Block:
         slopes = _exact(_slopes(margins, self.labels, loss)).astype(np.float32)
         for at in np.flatnonzero((stops > starts) | is_root):
             number, own = int(request.open_nodes[at]), order[starts[at] : stops[at]]
-            is_gathered = not is_root and bool(request.tree["rows"][number] <= gathered_rows)
-            is_histogram = not is_gathered and len(own) * layout.itemsize > bins.shape[1] * BINS * 3 * 8
-            if is_histogram:
+            is_gathered, task = bool(routes.is_gathered[at]), int(routes.tasks[at])
+            is_smaller = bins.shape[1] * _HISTOGRAM_BYTES_PER_FEATURE < len(own) * layout.itemsize
+            if is_histogram := not is_gathered and (sums_only or is_smaller):
                 content = histograms(bins[own], slopes[own])
             else:
                 content = np.empty(len(own), layout)
                 content["bins"], content["slopes"] = bins.take(own, axis=0), slopes.take(own, axis=0)
             depth = int(request.tree["depth"][number])
-            yield request.model, number, depth, is_gathered, is_histogram, held_out_loss, content.tobytes()
+            yield request.model, number, depth, is_gathered, task, is_histogram, held_out_loss, content.tobytes()
 
     def _is_drawn(self, request: Request) -> np.ndarray | bool:
         """Multiplying the rows' hashes by another odd number gives each tree a draw of its own."""
@@ -142,13 +190,15 @@ def _map_tuples(df: DataFrame, function: partial, schema: StructType) -> DataFra
     return df.mapInArrow(mapped, schema)
 
 
-def _all_shares(requests: Sequence[Request], loss: str, gathered_rows: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _all_shares(
+    routed: Sequence[tuple[Request, _Routes]], loss: str, sums_only: bool, rows: Iterator[tuple]
+) -> Iterator[tuple]:
     for block in (_Block(*row) for row in rows):
-        for request in requests:
-            yield from block.shares(request, loss, gathered_rows)
+        for request, routes in routed:
+            yield from block.shares(request, routes, loss, sums_only)
 
 
-def _branches(models: dict[int, tuple[Boosting, int]], shares: Iterator[tuple]) -> Iterator[tuple]:
+def _branches(models: dict[int, tuple[Boosting, int]], shares: Iterable[tuple]) -> Iterator[tuple]:
     """Merge each node's shares, of which no more than ``BATCH_BYTES`` wait unless it is gathered, and split it."""
     for (model, node, depth, is_gathered), parts in groupby(shares, lambda share: share[:4]):
         settings, width = models[model]
@@ -188,6 +238,7 @@ class BinnedRows:
     """A checkpointed table with a row per block: a byte for each feature of its rows, and a margin for each model."""
 
     blocks: DataFrame
+    n_blocks: int
     loss: str
 
     @classmethod
@@ -207,19 +258,27 @@ class BinnedRows:
                 arrays.append(np.repeat(np.float64(first_margins), len(arrays[0])))
                 yield pa.record_batch([[array.tobytes()] for array in arrays], names)
 
-        names, cores = StructType.fromDDL(_BLOCK).names, rows.sparkSession.sparkContext.defaultParallelism
+        names, cores = _schema(_BLOCK).names, rows.sparkSession.sparkContext.defaultParallelism
         needed = math.ceil(n_rows * (len(edges) + 8 * len(first_margins) + 20) / BLOCK_BYTES)
         n_blocks = max(needed, min(cores, math.ceil(n_rows / MIN_BLOCK_ROWS)))
-        return cls(materialize(rows.repartition(n_blocks).mapInArrow(to_block, _BLOCK)), loss)
-
-    def grow(self, requests: Sequence[Request]) -> list[Row]:
-        """One pass: the ``nodes`` of the branch at each open ``node`` of each ``model``, and if it ``is_finished``."""
-        sharing = partial(_all_shares, requests, self.loss, GATHERED_ROWS)
-        shares = _map_tuples(self.blocks, sharing, StructType.fromDDL(_SHARE))
-        tasks = min(sum(len(request.open_nodes) for request in requests), shuffle_partitions(shares.sparkSession))
-        by_node = shares.repartition(tasks, "model", "node").sortWithinPartitions("model", "node")
-        models = {request.model: (request.settings, len(request.columns)) for request in requests}
-        return _map_tuples(by_node, partial(_branches, models), StructType.fromDDL(_BRANCH)).collect()
+        return cls(materialize(rows.repartition(n_blocks).mapInArrow(to_block, _BLOCK)), n_blocks, loss)
+
+    def grow(self, requests: Sequence[Request]) -> list[Grown]:
+        """One pass, which grows a branch at each open node of each model."""
+        n_nodes = sum(len(request.open_nodes) for request in requests)
+        n_histograms = self.n_blocks * sum(len(request.open_nodes) * len(request.columns) for request in requests)
+        n_tasks = min(n_nodes, shuffle_partitions(self.blocks.sparkSession))
+        routes = _route(requests, self.n_blocks, n_tasks)
+        gathers_rows = any(own.is_gathered.any() for own in routes)
+        is_collected = not gathers_rows and n_histograms * _HISTOGRAM_BYTES_PER_FEATURE <= COLLECTED_BYTES
+
+        sharing = partial(_all_shares, list(zip(requests, routes)), self.loss, is_collected)
+        splitting = partial(_branches, {one.model: (one.settings, len(one.columns)) for one in requests})
+        shares = _map_tuples(self.blocks, sharing, _schema(_SHARE))
+        if is_collected:
+            return list(starmap(Grown, splitting(sorted(shares.collect(), key=itemgetter(0, 1)))))
+        by_node = shares.repartitionById(n_tasks, "task").sortWithinPartitions("model", "node")
+        return list(starmap(Grown, _map_tuples(by_node, splitting, _schema(_BRANCH)).collect()))
 
     def apply(self, requests: Sequence[Request]) -> BinnedRows:
         """Add the unapplied trees to the stored margins, in a new checkpoint."""

@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.functions import sql
-from tablesmith.models.binned_rows import LOGISTIC, BinnedRows, Request
+from tablesmith.models.binned_rows import LOGISTIC, BinnedRows, Grown, Request
 from tablesmith.models.settings import Boosting
 from tablesmith.models.splits import NO_CUT, NODE, bin_edges, graft, leaves, splittable
 from tablesmith.models.trees import Node, TreeEnsemble
@@ -67,7 +67,7 @@ class _Progress:
     def is_done(self) -> bool:
         return self.request.round_no == self._rounds or self.is_stalled
 
-    def take(self, grown: Sequence[Row]) -> None:
+    def take(self, grown: Sequence[Grown]) -> None:
         """Graft the branches of a pass, and start the next tree if none of them can grow further."""
         request = self.request
         if len(request.tree) == 1 and request.round_no and self._n_held_out:

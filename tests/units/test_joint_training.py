@@ -47,6 +47,7 @@ def test_fits_that_share_passes_equal_an_exhaustive_search_however_their_nodes_a
     gathered = train(rows, fits)
     for module, name, value in [
         (binned_rows, "GATHERED_ROWS", 0),
+        (binned_rows, "COLLECTED_BYTES", 0),
         (binned_rows, "BLOCK_BYTES", 30_000),
         (binned_rows, "BATCH_BYTES", 2000),
         (splits, "CELLS_AT_ONCE", 200),
@@ -61,6 +62,21 @@ def test_fits_that_share_passes_equal_an_exhaustive_search_however_their_nodes_a
         np.testing.assert_allclose(found, expected_margins(plain, fit), atol=1e-4)
 
 
+def test_histograms_give_the_same_trees_collected_or_shuffled(rows, monkeypatch):
+    monkeypatch.setattr(binned_rows, "GATHERED_ROWS", 0)
+    fits = [Fit(replace(DEEP, rounds=1, row_share=0.8), FEATURES, 0)]
+    collected = train(rows, fits).trees(0)
+    monkeypatch.setattr(binned_rows, "COLLECTED_BYTES", 0)
+    assert collected == train(rows, fits).trees(0)
+
+
+def test_uneven_nodes_are_dealt_evenly():
+    costs = np.random.default_rng(0).integers(1, 1000, 120)
+    loads = np.bincount(binned_rows.deal(costs, 8), costs)
+    assert len(loads) == 8 and loads.max() < 1.05 * loads.mean()
+    assert binned_rows.deal(np.array([1, 9, 1, 9]), 2).tolist() == [1, 0, 0, 1]
+
+
 def test_a_regressor_of_large_numbers_equals_an_exhaustive_search(rows, plain, monkeypatch):
     monkeypatch.setattr(splits, "CELLS_AT_ONCE", 200)
     fit = Fit(DEEP, FEATURES, 2)
