@@ -1,8 +1,8 @@
 """From raw documents to a tokenized training mix.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder from which models
-learn. All but the last return the columns that they were given. An empty table passes through as an empty table,
-and each operator's docstring says what it does with nulls, repeats and ties.
+learn. All but the last return the columns that they were given, extra ones too, even if a stage uses the same name
+for a value of its own. Texts of any length are read whole, and an empty table passes through as an empty table.
 
 Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
@@ -23,27 +23,44 @@ from tablesmith.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier finds toxic."""
+    """Drop the documents that the classifier finds toxic, a score of exactly 0.5 included.
+
+    Only the text counts, so repeated rows share a verdict. A null or empty text gets the classifier's base score.
+    """
     return toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters or are not mainly in one of the learned languages."""
+    """Drop the documents that are not mainly in one of the learned languages.
+
+    Null and empty texts go, like all without a letter. Only the text counts, so repeated rows share a verdict.
+    """
     return language_model(spark, sf_dir).keep_identified(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and empty texts are one group, and a repeated row stays once. Null ids come last, and a hash of the row
+    decides between equal ones.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows as the training mix takes it: none, one or two."""
+    """Give each document as many rows as the training mix takes it: none, one or two.
+
+    A very long text is taken whole or not at all, and a null or empty one has no words. Null is a source of its own,
+    a repeated row counts each time, and tied keys go by id.
+    """
     return TRAINING_MIX.apply(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row of the mix: ``doc_id``, its token ``ids``, the text ``decoded`` from them, and ``n_tokens``."""
+    """Per row of the mix: ``doc_id``, its token ``ids``, the text ``decoded`` from them, and ``n_tokens``.
+
+    A null or empty text has no tokens, and a repeated row comes out each time. No other column is read.
+    """
     coded = BpeTokenizer(tokenizer_file(TOKENIZER)).encode_and_decode(docs)
     return coded.withColumn("n_tokens", F.size("ids").cast("long"))
 
