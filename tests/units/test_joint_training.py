@@ -113,3 +113,25 @@ def test_each_folds_auc_is_that_of_a_fit_on_the_other_folds(rows):
 def test_a_frequent_value_takes_one_bin():
     edges = splits.bin_edges(np.append(np.zeros(9000), np.arange(1.0, 1001)))
     assert edges[0] == 0.5 and 20 < len(edges) < splits.BINS and len(splits.bin_edges(np.ones(5))) == 0
+
+
+def test_counts_and_derivatives_stay_exact_when_they_are_added_together():
+    draw, n_rows = np.random.default_rng(0), 2 * splits.ROWS_AT_ONCE + 1
+    bins = np.column_stack([np.zeros(n_rows), draw.integers(splits.BINS, size=n_rows)]).astype(np.uint8)
+    slopes = np.float32([draw.integers(-(2**22), 2**22, n_rows), 2**22 - draw.integers(2, size=n_rows)]).T / 2**22
+    for slots in (np.zeros(n_rows, int), np.arange(n_rows) % 3):
+        expected = np.zeros((3, slots.max() + 1, 2, splits.BINS))
+        for total, weights in zip(expected, (np.ones(n_rows), *slopes.T)):
+            np.add.at(total, (slots[:, None], [0, 1], bins), weights[:, None])
+        np.testing.assert_array_equal(splits.histograms(bins, slopes, slots, slots.max() + 1), expected)
+
+
+def test_a_deep_branch_visits_each_row_once_per_level(monkeypatch):
+    draw, visits, sides = np.random.default_rng(0), [], splits._sides
+    bins = draw.integers(splits.BINS, size=(5000, 40), dtype=np.uint8)
+    slopes = np.float32([bins[:, :8].sum(axis=1) - 124.0, np.ones(5000)]).T
+    monkeypatch.setattr(splits, "_sides", lambda *arguments: visits.append(len(arguments[2])) or sides(*arguments))
+    branch = splits.Branch(0, Boosting(max_depth=10, min_leaf_rows=2))
+    branch.finish(bins, slopes, splits.histograms(bins, slopes))
+    ends, sizes = np.unique(splits.leaf_of(branch.nodes, bins), return_counts=True)
+    assert len(ends) > 200 and (branch.nodes["rows"][ends] == sizes).all() and sum(visits) <= 9 * len(bins)
