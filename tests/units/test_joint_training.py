@@ -135,3 +135,13 @@ def test_a_deep_branch_visits_each_row_once_per_level(monkeypatch):
     branch.finish(bins, slopes, splits.histograms(bins, slopes))
     ends, sizes = np.unique(splits.leaf_of(branch.nodes, bins), return_counts=True)
     assert len(ends) > 200 and (branch.nodes["rows"][ends] == sizes).all() and sum(visits) <= 9 * len(bins)
+
+
+def test_a_search_finishes_a_tree_in_two_passes_while_its_nodes_fit_a_task(rows, monkeypatch):
+    monkeypatch.setattr(binned_rows, "GATHERED_ROWS", 250)
+    fits = [Fit(replace(DEEP, rounds=1, l2_penalty=penalty), FEATURES, penalty % 3) for penalty in range(9)]
+    gathered = train(rows, fits)
+    monkeypatch.setattr(binned_rows, "GATHERED_BYTES", 2000)
+    bounded = train(rows, fits)
+    assert gathered.passes == 2 < bounded.passes
+    assert all(gathered.trees(model) == bounded.trees(model) for model in range(len(fits)))
