@@ -2,9 +2,11 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tablesmith.execution import bounded_batches
 from tablesmith.models import binned_rows, joint_training, splits
 from tablesmith.models.binned_rows import SQUARED
 from tablesmith.models.joint_training import Fit, JointTraining
@@ -145,3 +147,17 @@ def test_a_search_finishes_a_tree_in_two_passes_while_its_nodes_fit_a_task(rows,
     bounded = train(rows, fits)
     assert gathered.passes == 2 < bounded.passes
     assert all(gathered.trees(model) == bounded.trees(model) for model in range(len(fits)))
+
+
+def test_blocks_stay_small_and_reach_python_one_at_a_time(spark, monkeypatch):
+    for name in ("BLOCK_BYTES", "BATCH_BYTES"):
+        monkeypatch.setattr(binned_rows, name, 21_000)
+    rows = spark.range(80_000).selectExpr("id AS lot", "0 AS fold", "0D AS label", "array(double(id % 3)) AS values")
+    blocks = binned_rows.BinnedRows.pack(rows, 80_000, [np.array([0.5, 1.0])], [0.0], SQUARED).blocks
+    stored = [binned_rows._Block(*block) for block in blocks.collect()]
+    assert sorted(np.concatenate([block.lots for block in stored])) == list(range(80_000))
+    assert all(len(block.lots) <= 1000 and (block.bins[:, 0] == block.lots % 3).all() for block in stored)
+    assert blocks.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    sizes = blocks.mapInArrow(lambda batches: (pa.record_batch({"n": [len(batch)]}) for batch in batches), "n long")
+    with bounded_batches(spark, binned_rows.BATCH_BYTES):
+        assert {size.n for size in sizes.collect()} == {1}
