@@ -161,3 +161,20 @@ def test_blocks_stay_small_and_reach_python_one_at_a_time(spark, monkeypatch):
     sizes = blocks.mapInArrow(lambda batches: (pa.record_batch({"n": [len(batch)]}) for batch in batches), "n long")
     with bounded_batches(spark, binned_rows.BATCH_BYTES):
         assert {size.n for size in sizes.collect()} == {1}
+
+
+def test_below_the_root_a_pass_counts_half_the_rows_at_most(rows, monkeypatch):
+    fits, counted, route = [Fit(replace(DEEP, rounds=1, max_depth=4, min_leaf_rows=5), FEATURES)], [], binned_rows._route
+    gathered = train(rows, fits).trees(0)
+
+    def noting_route(requests, *sizes):
+        routes, n_bytes = route(requests, *sizes)
+        counted.append(requests[0].tree["rows"][routes[0].nodes].sum())
+        return routes, n_bytes
+
+    monkeypatch.setattr(binned_rows, "GATHERED_ROWS", 400)
+    assert train(rows, fits).trees(0) == gathered
+    monkeypatch.setattr(binned_rows, "GATHERED_ROWS", 0)
+    monkeypatch.setattr(binned_rows, "_route", noting_route)
+    assert train(rows, fits).trees(0) == gathered
+    assert len(counted) == 4 and 0 < max(counted[1:]) <= 1500
