@@ -9,26 +9,37 @@ Values compare exactly. All gaps of a column are one value, and -0.0 is 0.0.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DoubleType, IntegralType, StructField, StructType
 
-from tablesmith.execution import materialize, small_table
+from tablesmith.execution import materialize, materialize_with, small_table
 from tablesmith.functions import sql
 from tablesmith.functions.values import finite
+from tablesmith.operators.batches import rows_as_lists
 from tablesmith.operators.cells import elements, name_positions
 from tablesmith.operators.joins import attach_by_value
-from tablesmith.operators.ranking import Order, running_totals
+from tablesmith.operators.key_ranges import KeyRanges
+from tablesmith.operators.ranking import RANGES_PER_TASK, Order
 from tablesmith.operators.tables import require_columns
 from tablesmith.operators.vocabulary import INLINE_ENTRIES
 
 PRIOR = 0.5
 
+# A task holds one range of rows at a time, with about this many values in all their columns and statistics.
+RANGE_CELLS = 1 << 21
+MIN_RANGE_ROWS = 1000
+
 _TOTALS_SCHEMA = "column_name string, value string, n_rows long, total double"
 _SETTINGS_SCHEMA = "columns array<string>, prior double"
 
@@ -69,35 +80,84 @@ def _smoothed(count: str, parts: Sequence[str], prior: float) -> str:
     return f"({' + '.join(parts)} + {sql.literal(prior)}) / ({count} + 1)"
 
 
+def _carried_sums(ranged: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """For each value that occurs in a range, its sums over the ranges before and over all of them."""
+    cells = elements(ranged, "tokens", ["range_no", *parts])
+    subtotals = cells.groupBy("range_no", "position", "value").agg(*(F.sum(part).alias(part) for part in parts))
+    alike = "PARTITION BY position, value ORDER BY range_no ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    before = {f"{part}_before": f"coalesce(sum({part}) OVER ({alike} 1 PRECEDING), 0)" for part in parts}
+    totals = {f"{part}_total": f"sum({part}) OVER ({alike} UNBOUNDED FOLLOWING)" for part in parts}
+    return sql.assign(subtotals, before | totals).drop(*parts)
+
+
+def _range_statistics(
+    rows: pa.Table, carried: pa.Table, addends: Mapping[str, Sequence[str]], width: int, prior: float
+) -> dict[str, np.ndarray]:
+    """Each target's statistics for the rows of one range, as a matrix with a line per row."""
+    order, tokens = np.argsort(rows["place"].to_numpy()), rows["tokens"].combine_chunks().flatten()
+    weights = rows.select([part for parts in addends.values() for part in parts]).take(order).to_pandas()
+    found = {name: np.empty((len(rows), width)) for name in addends}
+    for position in range(width):
+        known = carried.filter(pc.equal(carried["position"], position))
+        slots = pc.index_in(tokens.take(order * width + position), known["value"].combine_chunks()).to_numpy()
+        earlier = weights.groupby(slots, sort=False).cumsum() - weights
+        for name, parts in addends.items():
+            count, *sums = (
+                np.where(
+                    weights[parts[0]].to_numpy() == 1,
+                    known[f"{part}_before"].to_numpy().take(slots) + earlier[part].to_numpy(),
+                    known[f"{part}_total"].to_numpy().take(slots),
+                )
+                for part in parts
+            )
+            found[name][order, position] = (sum(sums) + prior) / (count + 1)
+    return found
+
+
 def with_ordered_statistics(
-    rows: DataFrame, columns: Sequence[str], targets: Mapping[str, str], order: Order, prior: float = PRIOR
+    rows: DataFrame,
+    columns: Sequence[str],
+    targets: Mapping[str, str],
+    order: Order,
+    prior: float = PRIOR,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Add an array for each named target expression, with the statistic of each of the columns.
+    """The columns to ``keep``, by default all, and for each named target expression an array of the statistics.
 
     A row is fitted where the target is no gap. It then counts the fitted rows before it in ``order``, which should
-    end in a unique key; any other row counts them all. All targets share one pass of running totals, in which a
-    value with most of the rows is spread over many tasks.
+    end in a unique key; any other row counts them all.
+
+    The rows are cut into short ranges of that order and shuffled once, for all columns and targets. Beside them a
+    range gets, for each of its values, the sums of the other ranges. So a value with most of the rows burdens no task.
     """
-    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    keep, cores = list(keep or rows.columns), rows.sparkSession.sparkContext.defaultParallelism
     addends = {name: _addends(rows, target, f"target_{at}") for at, (name, target) in enumerate(targets.items())}
     weights = {part: value for own in addends.values() for part, value in own.items()}
-    narrow = numbered.select(
-        "_row",
-        F.struct(*order).alias("_order"),
-        F.expr(sql.array(_tokens(rows, columns))).alias("_tokens"),
-        *(F.expr(value).alias(part) for part, value in weights.items()),
+    prepared = rows.select(
+        F.expr(f"struct({', '.join(map(sql.quote, keep))})").alias("kept"),
+        F.struct(F.struct(*order).alias("given"), F.monotonically_increasing_id().alias("row")).alias("key"),
+        F.expr(sql.array(_tokens(rows, columns))).cast("array<string>").alias("tokens"),
+        *(F.expr(f"{value} + 0L").alias(part) for part, value in weights.items()),
     )
-    cells = elements(narrow, "_tokens", narrow.drop("_tokens").columns)
-    summed = running_totals(cells, ["position", "value"], ["_order", "_row"], list(weights))
-
-    def statistic(count: str, *parts: str) -> str:
-        counted = [f"if({count} = 1, {part}_upto - {part}, {part}_total)" for part in (count, *parts)]
-        return _smoothed(counted[0], counted[1:], prior)
-
-    cell = ", ".join(f"{statistic(*own)} AS {sql.quote(name)}" for name, own in addends.items())
-    by_row = summed.groupBy("_row").agg(F.expr(f"sort_array(collect_list(struct(position, {cell})))").alias("_cells"))
-    arrays = sql.select(by_row, {name: f"_cells.{sql.quote(name)}" for name in targets}, ["_row"])
-    return numbered.join(arrays, "_row").drop("_row")
+    stored, n_rows = materialize_with(prepared, "count(*)")
+    n_cells = n_rows * (len(keep) + len(columns) * (1 + len(targets)))
+    wanted = max(math.ceil(n_cells / RANGE_CELLS), min(cores, n_rows // MIN_RANGE_ROWS))
+    bounds = KeyRanges.of_even_weight(stored, "key", F.lit(1), wanted, n_rows)
+    ranged = stored.withColumn("range_no", bounds.number("key"))
+
+    n_tasks = max(min(cores, bounds.count), bounds.count // RANGES_PER_TASK)
+    in_order = ranged.repartitionById(n_tasks, "range_no").sortWithinPartitions("range_no", "key")
+    placed = in_order.withColumn("place", F.monotonically_increasing_id()).drop("key")
+    carried = _carried_sums(ranged, list(weights)).repartitionById(n_tasks, "range_no")
+    schema = StructType([stored.schema["kept"], *(StructField(name, ArrayType(DoubleType())) for name in targets)])
+    arrow_schema, parts = to_arrow_schema(schema), {name: list(own) for name, own in addends.items()}
+
+    def encode(own_rows: pa.Table, own_sums: pa.Table) -> pa.Table:
+        found = _range_statistics(own_rows, own_sums, parts, len(columns), prior)
+        return pa.table([own_rows["kept"], *map(rows_as_lists, found.values())], schema=arrow_schema)
+
+    encoded = placed.groupBy("range_no").cogroup(carried.groupBy("range_no")).applyInArrow(encode, schema)
+    return encoded.toDF("_kept", *targets).selectExpr("_kept.*", *map(sql.quote, targets))
 
 
 @dataclass(frozen=True)

@@ -179,5 +179,5 @@ def code_by_targets(
     for name, target in values.items():
         folder.write_bundle(name, TargetStatistics.fit(stays, columns, target, prior).tables())
         new_stays = TargetStatistics.read(spark, folder.latest(name)).transform(new_stays, name)
-    fitted = with_ordered_statistics(stays, columns, values, list(dict.fromkeys([order, KEY])), prior)
-    return folder.write_table("statistics", stack_sources(fitted.select(KEY, *named), new_stays.select(KEY, *named)))
+    fitted = with_ordered_statistics(stays, columns, values, list(dict.fromkeys([order, KEY])), prior, keep=[KEY])
+    return folder.write_table("statistics", stack_sources(fitted, new_stays.select(KEY, *named)))

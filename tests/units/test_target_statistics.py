@@ -4,13 +4,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tablesmith.execution import small_table
+from tablesmith.execution import setting, small_table
 from tablesmith.models.binned_rows import SQUARED
 from tablesmith.models.recipe import Recipe
 from tablesmith.models.risk_model import RiskModel
 from tablesmith.models.settings import Boosting
 from tablesmith.models.splits import BINS
 from tablesmith.models.tuning import with_fold_statistics
+from tablesmith.operators import target_statistics
 from tablesmith.operators.target_statistics import TargetStatistics, with_ordered_statistics
 from tablesmith.roles import Roles
 from tablesmith.sources.outputs import OutputFolder
@@ -78,3 +79,25 @@ def test_a_regressor_learns_from_35000_values_whatever_their_names(spark):
         errors.append(model.score(named).selectExpr("max(abs(margin - risk))", "bit_xor(xxhash64(id, margin))").first())
     assert errors[0] == errors[1] and errors[0][0] == pytest.approx(0, abs=0.01)
     assert len(model.trees.thresholds["code"]) < BINS
+
+
+def test_short_ranges_give_the_same_statistics_and_leave_other_columns_as_they_are(spark, monkeypatch):
+    others = ["timestamp_micros(id) AS `seen.at`", "map('day', array(day)) AS key", "null AS tokens"]
+    rows = small_table(spark, ROWS, SCHEMA).selectExpr("*", *others)
+    arguments = rows, ["ward", "dose"], {"means": "target"}, ["day", "id"]
+    whole = with_ordered_statistics(*arguments, keep=["id"])
+    monkeypatch.setattr(target_statistics, "RANGE_CELLS", 300)
+    with setting(spark, "spark.sql.session.timeZone", "Asia/Tokyo"):
+        ranged = with_ordered_statistics(*arguments)
+        assert ranged.rdd.getNumPartitions() > 1
+        assert sorted(map(repr, ranged.drop("means").collect())) == sorted(map(repr, rows.collect()))
+    assert_rows(whole, [(row[0], plain_statistics(row, is_number(row[4]), 0.5)) for row in ROWS], 1e-12)
+    assert sorted(tuples(ranged.select("id", "means"))) == sorted(tuples(whole))
+
+
+def test_rows_that_tie_in_the_order_are_counted_one_after_the_other(spark, monkeypatch):
+    monkeypatch.setattr(target_statistics, "RANGE_CELLS", 300)
+    rows = spark.range(300).selectExpr("int(null) AS id", "'hot' AS ward", "tinyint(1) AS target")
+    coded, empty = (with_ordered_statistics(df, ["ward"], {"means": "target"}, ["id"]) for df in (rows, rows.limit(0)))
+    assert sorted(row.means[0] for row in coded.collect()) == [(n + 0.5) / (n + 1) for n in range(300)]
+    assert empty.collect() == []
