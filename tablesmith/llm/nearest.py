@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product: an HNSW graph per shard, and the shards' answers merged.
 
-A large index is divided into *cells* of similar directions, and a query visits only as many of its nearest cells as
-trial queries needed. A small one is a single cell. Within a cell, rows are dealt to shards by a hash of their key, so
+Every index is divided into *cells* of similar directions, one for each shard's worth of rows, and a query visits as
+many of its nearest cells as trial queries needed. Within a cell, rows are dealt to shards by a hash of their key, so
 shards are even however the vectors cluster or repeat. Queries meet the shards in blocks; a task holds one of each.
 
 In both tables, a row takes no part if its key is null or its vector is null, empty, zero, or holds a null or
@@ -35,8 +35,7 @@ QUERIES_PER_BLOCK = 16_384
 NUMBERS_PER_PART = 1 << 22
 MAX_TASKS = 100_000
 
-# From this many shards on there is a cell per shard, as far as the bounds on the centres and their sample allow.
-MIN_ROUTED_SHARDS = 32
+# There is a cell per full shard, as far as the bounds on the centres and their sample allow.
 MAX_CELLS = 4096
 SAMPLES_PER_CELL = 256
 SAMPLE_NUMBERS = 1 << 25
@@ -58,9 +57,9 @@ def _parts_needed(part_rows: int) -> Column:
 
 
 def _fit_routers(usable: DataFrame, shard_rows: int) -> dict[int, Router]:
-    """A router for each dimension with many shards, from a hashed sample of ``SAMPLE_NUMBERS`` numbers at most."""
+    """A router for each dimension, from a hashed sample of ``SAMPLE_NUMBERS`` numbers at most."""
     routers, sizes = {}, usable.groupBy("dimension").agg(F.count("*"), _parts_needed(shard_rows).alias("shards"))
-    for dimension, n_rows, shards in sizes.where(F.col("shards") >= MIN_ROUTED_SHARDS).collect():
+    for dimension, n_rows, shards in sizes.collect():
         n_cells = min(shards, MAX_CELLS, max(SAMPLE_NUMBERS // (dimension * SAMPLES_PER_CELL), 1))
         is_drawn = F.xxhash64(F.lit("router"), "id") % math.ceil(n_rows / (n_cells * SAMPLES_PER_CELL)) == 0
         sample = usable.where((F.col("dimension") == dimension) & is_drawn).toArrow()
@@ -69,7 +68,10 @@ def _fit_routers(usable: DataFrame, shard_rows: int) -> dict[int, Router]:
 
 
 def _dealt(usable: DataFrame, routes: dict[int, Callable], part_rows: int, min_parts: int) -> DataFrame:
-    """Each row in every ``cell`` that its dimension's route gives it, and there in a ``part`` of the ``parts``."""
+    """Each row in every ``cell`` that its dimension's route gives it, and there in a ``part`` of the ``parts``.
+
+    The cells of a dimension have ``min_parts`` parts or more between them, in proportion to their rows.
+    """
 
     @F.arrow_udf("array<int>")
     def cells(vectors: pa.Array) -> pa.Array:
@@ -80,9 +82,10 @@ def _dealt(usable: DataFrame, routes: dict[int, Callable], part_rows: int, min_p
                 found[row] = numbers
         return pa.array(found, pa.list_(pa.int32()))
 
-    placed = usable.withColumn("cell", F.explode_outer(cells("vector")) if routes else F.lit(0))
-    least = F.when(F.col("dimension").isin(list(routes)), 1).otherwise(min_parts)
-    parts = placed.groupBy(_CELL).agg(F.greatest(_parts_needed(part_rows), least).cast("int").alias("parts"))
+    placed = usable.withColumn("cell", F.explode_outer(cells("vector")))
+    sizes = placed.groupBy(_CELL).agg(F.count("*").alias("size"), _parts_needed(part_rows).alias("needed"))
+    least = f"ceil({min_parts} * size / sum(size) OVER (PARTITION BY dimension))"
+    parts = sizes.selectExpr(*_CELL, f"int(greatest(needed, {least})) AS parts")
     return lookup(placed, parts, _CELL).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
 
 
@@ -99,7 +102,7 @@ class HnswIndex:
 
     Its flat arrays are the distinct ``vectors``, the graph's ``links``, and the ascending ``ids`` of the rows that
     have each vector, with their number in ``copies``. So every row is indexed, and copies cannot crowd a graph.
-    A shard of a divided index also has its cell's ``centre`` and the number of cells that a query ``probes``.
+    A shard also has its cell's ``centre`` and the number of cells that a query ``probes``.
     """
 
     shards: DataFrame
@@ -126,7 +129,7 @@ class HnswIndex:
                 "ids": ids[np.lexsort((ids, np.argsort(order)[slot.ravel()]))],
                 "copies": copies[order],
             }
-            router = routers.get(vectors.shape[1], Router(np.empty((1, 0)), 0))
+            router = routers[vectors.shape[1]]
             arrays["centre"] = router.centres[members["cell"][0].as_py()]
             head = {name: members[name][:1] for name in (*_CELL, "shard", "shards", "degree")}
             head["probes"] = pa.array([router.probes], pa.int32())
@@ -147,7 +150,7 @@ class HnswIndex:
         return cls(materialize(sharded.groupBy("task", *_CELL, "shard").applyInArrow(build_shard, schema)))
 
     def routes(self, k: int, exhaustive: bool = False) -> dict[int, Callable[[np.ndarray], list[np.ndarray]]]:
-        """For each divided dimension, the function that gives a matrix of queries their cells."""
+        """For each dimension, the function that gives a matrix of queries their cells."""
         described = (F.first("centre").alias("centre"), F.sum(F.size("ids")).alias("size"))
         cells = self.shards.where("probes > 0").groupBy(*_CELL, "probes").agg(*described).orderBy(_CELL).toArrow()
         routes = {}
