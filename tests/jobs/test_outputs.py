@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 
 from tablesmith import cli
+from tablesmith.execution import setting
 from tablesmith.models.boosting import Boosting
 from tablesmith.sources.tables import read_table
 from tests.data import assert_rows
@@ -52,3 +53,23 @@ def test_the_command_line_runs_a_query_and_reports_a_missing_model(small_data, o
     with pytest.raises(SystemExit):
         cli.main(["predict-stays", small_data.path("encounters"), output.root, output.root])
     assert "holds no complete saved model" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("n_partitions", [3, 20])
+def test_partitions_are_written_without_a_sort_in_the_plan(spark, output, n_partitions):
+    rows = spark.range(100, numPartitions=1).selectExpr("id", f"int(id % {n_partitions}) AS part")
+    stored = output.write_table("numbers", rows, ["part"])
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert_rows(stored, [(number, number % n_partitions) for number in range(100)])
+
+
+def test_a_setting_is_held_until_its_last_holder_leaves(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    first = setting(spark, name, 4)
+    first.__enter__()
+    with setting(spark, name, 4):
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "4"
+    assert spark.conf.get(name, None) is None
