@@ -95,10 +95,12 @@ def build_features(
     *,
     add_crosses: bool = False,
     drop_prior_risks: bool = False,
+    compression: str | None = None,
 ) -> DataFrame:
     """Build the engineered and encoded feature table of both sources, fitted on the labelled one.
 
-    Writes ``encoder``, and ``features`` as CSV with a partition per source.
+    Writes ``encoder``, and ``features`` as CSV with a partition per source. With every digit of its scaled measures
+    the plain text is many times the size of the source, so give a ``compression`` such as 'gzip' for large tables.
     """
     stays = stack_sources(spread(read_table(spark, source)), spread(read_table(spark, unlabeled)))
     stays = engineer(drop_gap_rows(stays, ignore=["source", *IDS]))
@@ -118,7 +120,7 @@ def build_features(
         spark,
         [
             lambda: save_encoder(folder, encoder),
-            lambda: folder.write_csv("features", features, partition_by=["source"]),
+            lambda: folder.write_csv("features", features, partition_by=["source"], compression=compression),
         ],
     )
     return features

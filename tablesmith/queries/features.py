@@ -55,7 +55,7 @@ def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full engineered and encoded feature table of both sources."""
-    built = features.build_features(spark, *stay_paths(data_dir), scratch_folder(spark, "features"))
+    built = features.build_features(spark, *stay_paths(data_dir), scratch_folder(spark, "features"), compression="gzip")
     engineered = ("weightclass", *features.MARKERS)
     return pack(built, "source", *IDS, OUTCOME, "measures", "categories", "flags", *engineered, "measures_na")
 

@@ -1,3 +1,4 @@
+import gzip
 from pathlib import Path
 
 import pytest
@@ -73,3 +74,11 @@ def test_a_setting_is_held_until_its_last_holder_leaves(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(name) == "4"
     assert spark.conf.get(name, None) is None
+
+
+def test_compressed_csv_holds_the_same_text(spark, output):
+    rows = spark.range(2000, numPartitions=1).selectExpr("id", "id % 30 / 7 AS scaled", "'a' AS source")
+    output.write_csv("plain", rows, ["source"])
+    output.write_csv("packed", rows, ["source"], compression="gzip")
+    plain, packed = (next(Path(output.path(name)).rglob("part-*")).read_bytes() for name in ("plain", "packed"))
+    assert plain.startswith(b"id,scaled\n") and gzip.decompress(packed) == plain and len(packed) < len(plain) / 3
