@@ -34,7 +34,7 @@ def explore(spark: SparkSession, source: str, dictionary: str, output: str) -> D
             "array_max(heights) AS peak_density",
             "aggregate(heights, 0D, (total, height) -> total + height) / size(heights) AS mean_density",
         )
-        return folder.write_table("curves", summarized.hint("rebalance", "column_name"), partition_by=["column_name"])
+        return folder.write_table("curves", summarized, partition_by=["column_name"])
 
     curves, *_ = run_together(
         spark,
