@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.execution import materialize, run_together
+from tablesmith.execution import bounded_batches, materialize, run_together
 from tablesmith.functions import json_text
 from tablesmith.operators.joins import lookup
 from tablesmith.sources.crawl_files import with_name_parts
@@ -19,6 +19,9 @@ from tablesmith.sources.replays import parse_replays, replay_text, reward_rows,
 DOCUMENT_KEYS = ("episode_id", "file_id")
 MANIFEST_SCHEMA = "episode_id long, file_id long"
 
+# Cutting documents takes several copies of the bodies that Python holds at once.
+BODY_BATCH_BYTES = 2 << 20
+
 
 def decode_rewards(spark: SparkSession, replays: str, output: str) -> DataFrame:
     """List every agent's final reward. Writes ``rewards``, and ``quarantine`` with the undecodable files."""
@@ -119,15 +122,16 @@ def export_library(spark: SparkSession, listings: str, replays: str, output: str
     """
     folder = OutputFolder(spark, output)
     listing_files, replay_files = read_landed(spark, listings), read_landed(spark, replays)
-    parsed = materialize(parse_replays(replay_files).drop("replay", "source", "rewards"))
-    index = materialize(_index(parsed, parse_listings(listing_files)))
-    run_together(
-        spark,
-        [
-            lambda: _file_replays(folder, index, replay_files),
-            lambda: _file_entries(folder, index, listing_files),
-            lambda: folder.write_table("unusable", undecodable(parsed)),
-        ],
-    )
+    with bounded_batches(spark, BODY_BATCH_BYTES):
+        parsed = materialize(parse_replays(replay_files).drop("replay", "source", "rewards"))
+        index = materialize(_index(parsed, parse_listings(listing_files)))
+        run_together(
+            spark,
+            [
+                lambda: _file_replays(folder, index, replay_files),
+                lambda: _file_entries(folder, index, listing_files),
+                lambda: folder.write_table("unusable", undecodable(parsed)),
+            ],
+        )
     sources = ["replay.file_id AS replay_file_id", "replay.n_steps", "info.file_id AS listing_file_id", "info.n_agents"]
     return folder.write_table("index", index.selectExpr("episode_id", *sources))

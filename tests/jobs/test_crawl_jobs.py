@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tablesmith.operators import downloads
@@ -170,3 +171,18 @@ def test_download_settings(spark, data, output, monkeypatch, in_turns):
     monkeypatch.setattr(downloads, "TEAMS_PER_TURN", 6)
     plan = crawl.plan_downloads(spark, *crawl_paths(data.dir), output.root, total=50, quota=3, in_turns=in_turns)
     assert_rows(plan, PlainCrawl(data).download_plan(total=50, quota=3, leftovers_stay_open=in_turns))
+
+
+def test_the_library_cuts_large_replays_one_at_a_time(spark, tmp_path, output, monkeypatch):
+    body, cut = json.dumps({"steps": [], "log": "x" * 5000}), library._cut_replays
+
+    def cut_one(bodies: pa.Array, is_answer: pa.Array) -> pa.Array:
+        if len(bodies) > 1:
+            raise MemoryError("too many bodies at once")
+        return cut(bodies, is_answer)
+
+    monkeypatch.setattr(library, "BODY_BATCH_BYTES", len(body))
+    monkeypatch.setattr(library, "_cut_replays", cut_one)
+    replays = land(tmp_path / "replays", {f"{episode}.json": body for episode in range(40)})
+    library.export_library(spark, land(tmp_path / "listings", {}), replays, output.root)
+    assert [row.document for row in library.read_documents(output, "replay").collect()] == [body] * 40
