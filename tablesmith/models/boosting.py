@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.execution import share_out, small_table
+from tablesmith.execution import small_table
+from tablesmith.functions import sql
 from tablesmith.models.binned_rows import LOGISTIC
 from tablesmith.models.joint_training import Fit, JointTraining
 from tablesmith.models.settings import Boosting
@@ -46,7 +47,7 @@ def train_validated(
 
 def auc_by_tree(encoded: DataFrame, trees: TreeEnsemble, label: str) -> DataFrame:
     """The exact AUC of the model after each ``tree_no``; ``is_best`` marks the earliest greatest one."""
-    alike = share_out(trees.fold_alike(encoded, metrics.label_counts(label)))
+    alike = trees.count_alike(encoded, {"positives": f"{sql.quote(label)} = 1", "negatives": f"{sql.quote(label)} = 0"})
     margins = alike.select("positives", "negatives", trees.running_margins().alias("margins"))
     tallies = elements(margins, "margins", ["positives", "negatives"], names="position, score")
     areas = metrics.auc(metrics.retally(tallies, ["position"]), ["position"])

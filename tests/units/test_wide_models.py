@@ -3,6 +3,7 @@ import math
 import pytest
 
 from tablesmith.models import trees
+from tablesmith.models.boosting import auc_by_tree
 from tablesmith.models.shapley import importances
 from tablesmith.models.trees import Node, TreeEnsemble
 from tests.data import assert_rows, tuples
@@ -31,3 +32,11 @@ def test_importances_of_a_wide_model_shuffle_no_rows_and_equal_the_folded_ones(r
         unfolded = tuples(importances(rows, WIDE, ["y"]))
     monkeypatch.setattr(trees, "MAX_FOLDED_CELLS", math.inf)
     assert_rows(importances(rows, WIDE, ["y"]), unfolded, 1e-12)
+
+
+def test_the_best_round_of_a_wide_model_is_found_without_folding(rows, monkeypatch):
+    with monkeypatch.context() as patched:
+        patched.setattr(TreeEnsemble, "fold_alike", None)
+        unfolded = tuples(auc_by_tree(rows, WIDE, "y"))
+    monkeypatch.setattr(trees, "MAX_FOLDED_CELLS", math.inf)
+    assert sorted(tuples(auc_by_tree(rows, WIDE, "y"))) == sorted(unfolded)
