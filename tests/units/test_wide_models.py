@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pytest
 
 from tablesmith.models import trees
@@ -40,3 +41,10 @@ def test_the_best_round_of_a_wide_model_is_found_without_folding(rows, monkeypat
         unfolded = tuples(auc_by_tree(rows, WIDE, "y"))
     monkeypatch.setattr(trees, "MAX_FOLDED_CELLS", math.inf)
     assert sorted(tuples(auc_by_tree(rows, WIDE, "y"))) == sorted(unfolded)
+
+
+def test_rows_wait_in_shallow_leaves_while_others_walk_on():
+    nodes = [Node("a", 0.0, 1, 2, None, 15), leaf(1.0), Node("b", None, 3, 4, None, 10, [7.0]), leaf(2.0), leaf(3.0)]
+    tree = trees._FlatTree(nodes, {"a": 0, "b": 1})
+    values = tree.leaf_values(np.array([[0, 7], [1, 7], [1, 8], [math.nan, math.nan]]))
+    assert tree.depth == 2 and values.tolist() == [1, 2, 3, 3]
