@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesmith.execution import setting, small_table
+from tablesmith.operators.tables import type_by_role
 from tablesmith.plans.ingest import export_one_csv, ingest_large_csv
+from tablesmith.roles import Roles
 from tablesmith.sources.csv_dialect import fields
 from tablesmith.sources.large_csv import read_records, write_one_csv
 from tablesmith.stays import KEY
@@ -62,3 +64,11 @@ def test_one_sorted_file_is_written_alike_by_tasks_and_by_a_stream(spark, many_p
     write_one_csv(table, [KEY], "viewfs://store/out/streamed.csv")
     assert (tmp_path / "streamed.csv").read_bytes() == exported.read_bytes()
     assert ingest_large_csv(spark, export_one_csv(spark, table.limit(0), output.root), output.root).isEmpty()
+
+
+def test_a_measure_is_parsed_once_and_overflow_is_still_a_gap(spark):
+    spellings = {" 1.5e1 ": 15.0, "1e999": None, "-1e999": None, "1d": None, "NaN": None, "": None, ".5": 0.5}
+    texts = small_table(spark, zip(spellings, spellings), "age string, written string").repartition(2).cache()
+    typed = type_by_role(texts, Roles(continuous=("age",)), keep=["written"])
+    assert {row.written: row.age for row in typed.collect()} == spellings
+    assert typed._jdf.queryExecution().optimizedPlan().toString().count("try_cast") == 1
