@@ -164,8 +164,8 @@ def test_blocks_stay_small_and_reach_python_one_at_a_time(spark, monkeypatch):
 
 
 def test_below_the_root_a_pass_counts_half_the_rows_at_most(rows, monkeypatch):
-    fits, counted, route = [Fit(replace(DEEP, rounds=1, max_depth=4, min_leaf_rows=5), FEATURES)], [], binned_rows._route
-    gathered = train(rows, fits).trees(0)
+    fits = [Fit(replace(DEEP, rounds=1, max_depth=4, min_leaf_rows=5), FEATURES)]
+    gathered, counted, route = train(rows, fits).trees(0), [], binned_rows._route
 
     def noting_route(requests, *sizes):
         routes, n_bytes = route(requests, *sizes)
